@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from inspect import getdoc, signature
 
 from farelens import catalog
-from farelens.config import DEFAULT_RULES, CleaningRules, InputError, Period, WeekStyle, parse_date
+from farelens.config import DEFAULT_RULES, CleaningRules, InputError, Period, WeekStyle
 from farelens.plans import datasets, export, month_load, reissue
 from farelens.plans.stored_reports import MonthlyReport, WeeklyReport
 from farelens.plans.trip_store import TripStore

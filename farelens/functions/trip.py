@@ -30,9 +30,7 @@ def rate_code() -> Column:
 
 def rate_category() -> Column:
     """``regular``, ``jfk`` or ``other``. A trip without a rate code counts as ``other``."""
-    return F.expr(
-        f"CASE {_RATE_CODE} WHEN {REGULAR_RATE} THEN 'regular' WHEN {JFK_RATE} THEN 'jfk' ELSE 'other' END"
-    )
+    return F.expr(f"CASE {_RATE_CODE} WHEN {REGULAR_RATE} THEN 'regular' WHEN {JFK_RATE} THEN 'jfk' ELSE 'other' END")
 
 
 def trip_metrics() -> dict[str, Column]:

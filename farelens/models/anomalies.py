@@ -43,7 +43,9 @@ def _aspects() -> dict[str, _Aspect]:
         "fare_for_distance": _Aspect(
             F.expr("ln(if(fare_amount < 0.01, 0.01, fare_amount))"), F.xxhash64(length, rate_code())
         ),
-        "total_for_fare": _Aspect(F.expr("ln(try_divide(total_amount, fare_amount))"), F.xxhash64(length, "payment_type")),
+        "extras_for_fare": _Aspect(
+            F.expr(f"ln(try_divide({charged}, fare_amount))"), F.xxhash64(length, "payment_type")
+        ),
         "total_for_charges": _Aspect(F.expr(f"ln(total_amount / greatest({charged}, 0.01))"), F.xxhash64("vendorid")),
     }
 
@@ -62,7 +64,7 @@ def learn_ordinary(records: DataFrame, min_records: int = 20) -> DataFrame:
     )
     spread = (quantiles.quantile(0.75) - quantiles.quantile(0.25)) / _QUARTILE_RANGE
     return materialize(
-        quantiles.rank_values(quantiles.count_values(measures, keys), keys)
+        quantiles.rank_few_values(quantiles.count_values(measures, keys), keys)
         .where(F.col("total_frequency") >= min_records)
         .groupBy(*keys)
         .agg(quantiles.quantile(0.5).alias("centre"), F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"))
@@ -76,16 +78,17 @@ def score_records(records: DataFrame, ordinary: DataFrame, threshold: float = 6)
     reason is that aspect. A context that wasn't learned is no evidence either way.
     """
     ordinary = broadcast_if_small(ordinary)
-    scored, deviations = records, []
-    for name, aspect in _aspects().items():
-        known = ordinary.selectExpr(f"struct(*) AS {name}")
-        matches = (F.col(f"{name}.aspect") == name) & (F.col(f"{name}.context") == aspect.context)
-        scored = scored.join(known, matches, "left")
-        deviation = F.abs(aspect.measure - F.col(f"{name}.centre")) / F.col(f"{name}.spread")
-        deviations.append(F.struct(deviation.alias("deviation"), F.lit(name).alias("aspect")))
-    return scored.withColumn("worst", F.greatest(*deviations)).selectExpr(
+    scored, aspects = records, _aspects()
+    for name, aspect in aspects.items():
+        scored = (
+            scored.withColumns({"context": aspect.context, "measure": aspect.measure})
+            .join(ordinary.where(F.col("aspect") == name), "context", "left")
+            .selectExpr(*scored.columns, f"abs(measure - centre) / spread AS {name}")
+        )
+    worst_aspect = " ".join(f"WHEN {name} THEN '{name}'" for name in aspects)
+    return scored.withColumn("worst", F.greatest(*aspects)).selectExpr(
         *records.columns,
-        "zeroifnull(worst.deviation) AS anomaly_score",
-        "if(worst.deviation IS NULL, NULL, worst.aspect) AS main_reason",
-        f"zeroifnull(worst.deviation) > {threshold!r} AS is_anomaly",
+        "zeroifnull(worst) AS anomaly_score",
+        f"CASE worst {worst_aspect} END AS main_reason",
+        f"zeroifnull(worst) > {threshold!r} AS is_anomaly",
     )

@@ -47,7 +47,8 @@ def _zone_shares(history: DataFrame) -> DataFrame:
     weights = history.groupBy("pulocationid").agg(
         F.expr(f"sum(pickups * pow(2, ahead / {_SHARE_HALF_LIFE_DAYS})) AS weight")
     )
-    return weights.select("pulocationid", F.try_divide("weight", F.sum("weight").over(Window.partitionBy())).alias("share"))
+    all_zones = F.sum("weight").over(Window.partitionBy())
+    return weights.select("pulocationid", F.try_divide("weight", all_zones).alias("share"))
 
 
 def _city_forecast(history: DataFrame, days: int) -> DataFrame:
@@ -69,5 +70,6 @@ def _city_forecast(history: DataFrame, days: int) -> DataFrame:
             }
         )
         .where("ahead >= 0")
-        .selectExpr("ahead", "factor * greatest(level + trust * zeroifnull(slope) * (ahead - centre), 0) AS city_pickups")
+        .withColumn("trend", F.expr("level + trust * zeroifnull(slope) * (ahead - centre)"))
+        .selectExpr("ahead", "factor * greatest(trend, 0) AS city_pickups")
     )

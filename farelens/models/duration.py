@@ -11,7 +11,6 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.config import InputError
 from farelens.functions.calendar import WEEKDAY, day_type
 from farelens.functions.trip import trip_seconds
 from farelens.models.tariff import MAX_METERED_SECONDS
@@ -22,10 +21,14 @@ _HOUR_SLOTS = 48
 _ZONE_FEATURES = 512
 # Each factor is pulled toward 1 as strongly as this many trips would pull it.
 _PRIOR_TRIPS = 5
+_CITY_SECONDS_PER_MILE = 300
 
 
 def fit_duration_model(records: DataFrame) -> LinearRegressionModel:
-    """Learn from valid records, reduced to one weighted row per hour slot, route and band of distance."""
+    """Learn from valid records, reduced to one weighted row per hour slot, route and band of distance.
+
+    Without any records, the model assumes a steady city pace.
+    """
     cells = materialize(
         _with_hour_slot(records.where(trip_seconds() <= MAX_METERED_SECONDS))
         .groupBy("hour_slot", *ROUTE, F.expr("floor(ln(trip_distance) * 10) AS band"))
@@ -37,19 +40,14 @@ def fit_duration_model(records: DataFrame) -> LinearRegressionModel:
     )
     trips = cells.agg(F.sum("trips")).first()[0]
     if trips is None:
-        raise InputError("there are no records to learn trip durations from")
-    regression = LinearRegression(weightCol="trips", regParam=_PRIOR_TRIPS / trips, standardization=False, solver="normal")
-    return regression.fit(_with_features(cells))
-
-
-def save_duration_model(model: LinearRegressionModel, path: str) -> None:
-    """Save a fitted model at a path that doesn't exist yet."""
-    model.save(path)
-
-
-def load_duration_model(path: str) -> LinearRegressionModel:
-    """Load a model that :func:`save_duration_model` saved."""
-    return LinearRegressionModel.load(path)
+        miles = records.sparkSession.range(1, 11, numPartitions=1).selectExpr("double(id) AS trip_distance")
+        steady_pace = miles.selectExpr(
+            "*", "0 AS hour_slot", f"ln(trip_distance * {_CITY_SECONDS_PER_MILE}) AS label", "1 AS trips"
+        )
+        cells = cells.unionByName(steady_pace, allowMissingColumns=True)
+    penalty = _PRIOR_TRIPS / trips if trips else 1e-6
+    ridge = LinearRegression(weightCol="trips", regParam=penalty, standardization=False, solver="normal")
+    return ridge.fit(_with_features(cells))
 
 
 def predict_durations(records: DataFrame, model: LinearRegressionModel) -> DataFrame:

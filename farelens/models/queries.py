@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +30,11 @@ def predict_trip_duration(
     """Learn durations before the cutoff, save the model, and predict every later record's with the saved one."""
     records = valid_records(read_table(spark, data_dir, "trips"), rules)
     path = scratch_path(spark, "duration-model")
-    duration.save_duration_model(duration.fit_duration_model(records.where(f"{DROPOFF} < TIMESTAMP_NTZ '{cutoff}'")), path)
+    duration.fit_duration_model(records.where(f"{DROPOFF} < TIMESTAMP_NTZ '{cutoff}'")).save(path)
     later = records.where(f"{PICKUP} >= TIMESTAMP_NTZ '{cutoff}'").select(
         PICKUP, *ROUTE, "trip_distance", trip_seconds().alias("trip_time_in_seconds")
     )
-    return duration.predict_durations(later, duration.load_duration_model(path))
+    return duration.predict_durations(later, LinearRegressionModel.load(path))
 
 
 def impute_rate_category(
@@ -59,9 +60,7 @@ def cluster_trips(spark: SparkSession, data_dir: str, rules: CleaningRules = DEF
     return trip_kinds.cluster_trips(clean_trips(read_table(spark, data_dir, "trips"), rules))
 
 
-def score_trip_anomalies(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def score_trip_anomalies(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every valid record with a score for how far it is from ordinary, and the aspect in which it is."""
     records = stage(valid_records(read_table(spark, data_dir, "trips"), rules), "records")
     return anomalies.score_records(records, anomalies.learn_ordinary(records))

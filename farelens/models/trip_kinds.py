@@ -22,7 +22,7 @@ def cluster_trips(trips: DataFrame, kinds: int = 6, seed: int = 0) -> DataFrame:
     Centres are learned from the weighted means of the cells of a fine grid, whose number stops growing
     with the trips. Every trip is then assigned to its nearest centre, so counts and errors are exact.
     """
-    points = stage(trips.select(*(F.log(value).alias(f"log_{name}") for name, value in trip_metrics().items())), "points")
+    points = stage(trips.select(*map(F.log, trip_metrics().values())).toDF(*_AXES), "points")
     centres = sorted(_learn_centres(points, kinds, seed), key=lambda centre: centre[_AXES.index("log_distance")])
     squared_distances = ", ".join(
         " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_AXES, centre)) for centre in centres
@@ -32,7 +32,8 @@ def cluster_trips(trips: DataFrame, kinds: int = 6, seed: int = 0) -> DataFrame:
         points.selectExpr(f"CAST(array({squared_distances}) AS ARRAY<DOUBLE>) AS distances")
         .groupBy(F.expr("int(array_position(distances, array_min(distances))) AS cluster_no"))
         .agg(F.expr("count(*) AS services"), F.expr("sum(array_min(distances)) AS squared_error"))
-        .select("cluster_no", *(centre[index].alias(axis) for index, axis in enumerate(_AXES)), "services", "squared_error")
+        .withColumns({axis: centre[index] for index, axis in enumerate(_AXES)})
+        .select("cluster_no", *_AXES, "services", "squared_error")
     )
 
 

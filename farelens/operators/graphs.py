@@ -25,9 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         contracted = materialize(_contract(edges, seed=len(merges)))
         merges.append(contracted.where("is_first").selectExpr("target AS node", "new_target AS component"))
-        edges = contracted.where("new_source < new_target").selectExpr(
-            "new_source AS source", "new_target AS target"
-        )
+        edges = contracted.where("new_source < new_target").selectExpr("new_source AS source", "new_target AS target")
     labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS merged_into")
@@ -65,7 +63,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             frontier.toDF("source", "via", "first_cost", "first_hops")
             # The join multiplies its rows, so it needs more tasks than the size of its input suggests.
             .repartition(edges.sparkSession.sparkContext.defaultParallelism, "via")
-            .join(paths.withColumnRenamed("source", "via"), "via")
+            .join(paths.withColumnRenamed("source", "via").hint("shuffle_hash"), "via")
             .where("source != target")
             .selectExpr("source", "target", "first_cost + cost AS cost", "first_hops + hops AS hops")
         )
@@ -119,9 +117,7 @@ def _walk_moves(edges: DataFrame, damping: float) -> DataFrame:
         .agg(F.expr("sum(weight) AS outflow"))
     )
     follow = f"double({damping!r})"
-    along_edges = edges.join(nodes, "source").selectExpr(
-        "source", "target", f"{follow} * weight / outflow AS chance"
-    )
+    along_edges = edges.join(nodes, "source").selectExpr("source", "target", f"{follow} * weight / outflow AS chance")
     per_node = nodes.selectExpr(
         f"""stack(3,
             source, NULL, if(outflow > 0, 1 - {follow}, 1D),

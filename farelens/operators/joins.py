@@ -58,9 +58,7 @@ def with_group_totals(
     their own piece.
     """
     salted = rows.withColumn("_salt", salt)
-    pieces = salted.groupBy(*keys, "_salt").agg(
-        *(total(value).alias(name) for name, (total, value) in totals.items())
-    )
+    pieces = salted.groupBy(*keys, "_salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
     group = Window.partitionBy(*keys)
     merged = pieces.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
-    return join_nulls_equal(salted, merged, [*keys, "_salt"]).drop("_salt")
+    return join_nulls_equal(salted, merged, [*keys, "_salt"], "left").drop("_salt")

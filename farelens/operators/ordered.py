@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.operators.joins import join_nulls_equal
+from farelens.sources.workspace import materialize
 
 
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, piece: Column, amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_<amount>``, the group's sum up to and including the row, and ``total_<amount>``."""
-    rows = rows.withColumn("_piece", piece)
+    """Add ``running_<amount>``, the group's sum up to and including the row, and ``total_<amount>``.
+
+    ``rows`` is needed twice and is therefore checkpointed.
+    """
+    rows = materialize(rows.withColumn("_piece", piece))
     group = Window.partitionBy(*keys)
     earlier_pieces = group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -32,7 +36,7 @@ def with_running_totals(
     )
     in_piece = Window.partitionBy(*keys, "_piece").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{amount}": F.col(f"running_{amount}") + F.sum(amount).over(in_piece) for amount in amounts}
-    return join_nulls_equal(rows, carried, [*keys, "_piece"]).withColumns(running).drop("_piece")
+    return join_nulls_equal(rows, carried, [*keys, "_piece"], "left").withColumns(running).drop("_piece")
 
 
 def with_next_value(rows: DataFrame, keys: Sequence[str], order: str, piece: Column, name: str) -> DataFrame:

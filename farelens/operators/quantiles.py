@@ -8,7 +8,7 @@ first, the counts are ranked in parallel, and a quantile is an ordinary aggregat
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.operators.ordered import with_running_totals
@@ -30,6 +30,18 @@ def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_running_totals(weighted, keys, "value", value_band(), ["frequency", "mass"])
 
 
+def rank_few_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A cheaper :func:`rank_values` for values on a grid that leaves no group more than one task can sort."""
+    group = Window.partitionBy(*keys)
+    return counts.withColumns(
+        {
+            "running_frequency": F.sum("frequency").over(group.orderBy("value")),
+            "total_frequency": F.sum("frequency").over(group),
+            "total_mass": F.expr("sum(double(value) * frequency)").over(group),
+        }
+    )
+
+
 def _value_at(position: str) -> str:
     return f"min(CASE WHEN running_frequency > {position} THEN value END)"
 

@@ -9,7 +9,7 @@ from farelens.plans.trip_store import TripStore
 from farelens.schema import TRIP
 from farelens.sources.tables import file_labels
 
-# The batch that a store starts from. A delivery's batch is named after its date.
+# The batches that a store starts from have names that begin with this. A delivery's is named after its date.
 ARCHIVE_BATCH = "archive"
 
 
@@ -27,7 +27,7 @@ def delivery_date() -> Column:
 
 def late_services() -> Column:
     """An aggregate of stored summaries: the trips that the archive lacked."""
-    return F.expr(f"sum(if(batch = '{ARCHIVE_BATCH}', 0, services)) AS late_services")
+    return F.expr(f"sum(if(startswith(batch, '{ARCHIVE_BATCH}'), 0, services)) AS late_services")
 
 
 def delivered_trips(store: TripStore) -> DataFrame:

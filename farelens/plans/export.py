@@ -33,7 +33,9 @@ def export_reports(
     The trips are read and cleaned once. All four files are made from their daily summary, so nothing of
     the size of the input is cached.
     """
-    summary = materialize(daily_summary(clean_trips(load_period(spark, template, rules.period), rules)))
+    trips = clean_trips(load_period(spark, template, rules.period), rules)
+    # The summary has three rows a day. In one partition, the reports need no further shuffle.
+    summary = materialize(daily_summary(trips)).coalesce(1)
     publish_weekly(weekly.weekly_report(summary, style), folder)
     publish_monthly(monthly.monthly_totals(summary), folder)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.operators.cleaning import fails, passes_rules
+from farelens.plans.deliveries import ARCHIVE_BATCH
 from farelens.plans.trip_store import TripStore
 from farelens.sources.monthly_files import read_months
 from farelens.sources.tables import read_stored
@@ -34,15 +35,15 @@ def load_months(store: TripStore, template: str, months: Iterable[str]) -> list[
     finished = {entry.source_month for entry in read_ledger(store).collect()}
     pending = sorted(set(months) - finished)
     for month in pending:
-        rows = read_months(store.spark, template, [month])
-        store.merge(rows, batch=month)
-        _ledger_entry(store, rows, month).write.parquet(f"{store.folder}/ledger", "append")
+        rows, batch = read_months(store.spark, template, [month]), f"{ARCHIVE_BATCH}-{month}"
+        store.merge(rows, batch)
+        _ledger_entry(store, rows, month, batch).write.parquet(f"{store.folder}/ledger", "append")
     return pending
 
 
-def _ledger_entry(store: TripStore, rows: DataFrame, month: str) -> DataFrame:
+def _ledger_entry(store: TripStore, rows: DataFrame, month: str, batch: str) -> DataFrame:
     in_file = rows.agg(F.expr("count(*) AS rows_read"), F.count_if(fails(passes_rules(store.rules))).alias("rejected"))
-    in_table = store.trips().agg(F.count_if(F.col("batch") == month).alias("inserted"), F.expr("count(*) AS table_rows"))
+    in_table = store.trips().agg(F.expr(f"count_if(batch = '{batch}') AS inserted"), F.expr("count(*) AS table_rows"))
     counts = in_file.unionByName(in_table, allowMissingColumns=True)
     return (
         counts.agg(*(F.max(name).alias(name) for name in counts.columns))

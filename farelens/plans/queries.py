@@ -42,9 +42,7 @@ def export_reports(spark: SparkSession, data_dir: str, rules: CleaningRules = DE
     return export.read_published(spark, _export(spark, data_dir, rules, WeekStyle.ISO))
 
 
-def export_reports_legacy_weeks(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def export_reports_legacy_weeks(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Run the whole report job with the old week labels and read its weekly file back."""
     return export.read_weekly(spark, _export(spark, data_dir, rules, WeekStyle.LEGACY))
 
@@ -72,16 +70,12 @@ def add_calendar(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFA
     return with_calendar(cleaning.clean_trips(rows, rules))
 
 
-def split_trips_by_segment(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def split_trips_by_segment(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Store each rate category's clean trips apart, and list what the three segments hold."""
     return datasets.store_segments(read_table(spark, data_dir, "trips"), scratch_path(spark, "segments"), rules)
 
 
-def quarantine_rejected_trips(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Store rejected and passing raw rows apart, and list the rejected ones with every rule they break."""
     rows = read_table(spark, data_dir, "trips")
     quarantine = datasets.store_quarantine(rows, scratch_path(spark, "screened"), rules)
@@ -108,17 +102,13 @@ def append_report(spark: SparkSession, data_dir: str, rules: CleaningRules = DEF
     return datasets.append_monthly_report(read_table(spark, data_dir, "trips_late"), folder, rules)
 
 
-def backfill_weekly_reports(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def backfill_weekly_reports(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Store a weekly report for every valid requested period, reading the trips only once."""
     requests, archive = read_table(spark, data_dir, "report_periods"), read_table(spark, data_dir, "trips")
     return backfill.backfill(requests, archive, scratch_path(spark, "backfill"), rules)
 
 
-def resumable_month_load(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def resumable_month_load(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Load two monthly files, stop, resume from the stored state alone, and return the load's ledger."""
     months = file_labels(read_table(spark, data_dir, "trips"), "source_month")
     template, folder = _monthly_files(spark, data_dir), scratch_path(spark, "store")
@@ -136,9 +126,7 @@ def merge_late_trips(spark: SparkSession, data_dir: str, rules: CleaningRules =
     return deliveries.delivered_trips(store)
 
 
-def upsert_weekly_report(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def upsert_weekly_report(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Bring a stored weekly report up to date after each late delivery."""
     report = stored_reports.WeeklyReport(TripStore(spark, scratch_path(spark, "store"), rules))
     for rows, batch in _batches(spark, data_dir):
@@ -156,9 +144,7 @@ def monthly_report_history(
     return history.read()
 
 
-def replace_reissued_month(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def replace_reissued_month(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Swap republished files into the stored archive, and set the new monthly figures beside the old."""
     folder = scratch_path(spark, "archive")
     store_months(read_table(spark, data_dir, "trips"), folder)

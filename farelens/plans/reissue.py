@@ -40,9 +40,10 @@ def diff_reissue(archive: DataFrame, reissued: DataFrame) -> DataFrame:
             *(F.expr(f"sum(total_amount * nullif({side}_copies, 0)) AS {side}_amount") for side in ("old", "new")),
         )
     )
+    change = F.expr("CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END")
     return journeys.where("differs").select(
         *_JOURNEY_IN_FILE,
-        F.expr("CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END AS change_type"),
+        change.alias("change_type"),
         "old_rows",
         "new_rows",
         *(round_half_even(amount).alias(amount) for amount in ("old_amount", "new_amount")),

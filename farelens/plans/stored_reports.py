@@ -49,7 +49,8 @@ class StoredReport(ABC):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Merge a batch of raw rows into the store, then update changed report rows and insert new ones."""
-        self.store.merge_and_summarise(rows, batch)
+        self.store.merge(rows, batch)
+        self.store.summarise(batch)
         stored = self.read().selectExpr(*self.compared, "true AS unchanged")
         outdated = (
             join_nulls_equal(self._current(), stored, self.compared, "left")
@@ -111,7 +112,7 @@ class MonthlyHistory(StoredReport):
         return self.read().where(in_force).select(*MONTHLY_REPORT)
 
     def _date(self, batch: str) -> date:
-        return self.archived_on if batch == ARCHIVE_BATCH else parse_date(batch)
+        return self.archived_on if batch.startswith(ARCHIVE_BATCH) else parse_date(batch)
 
     def _current(self) -> DataFrame:
         dated = self.store.summaries().withColumn("valid_from", F.coalesce(delivery_date(), F.lit(self.archived_on)))

@@ -1,14 +1,16 @@
 """The stored table of clean trips that monthly loads, late deliveries and streams all add to."""
 
+import re
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.config import CleaningRules
+from farelens.config import CleaningRules, InputError
 from farelens.functions.calendar import month_start, year_month
+from farelens.operators import joins
 from farelens.operators.cleaning import plausible_trips
-from farelens.operators.joins import distinct_rows_not_in, possible_matches
 from farelens.reports.summary import DAILY_SUMMARY, daily_summary
 from farelens.schema import TRIP
 from farelens.sources import filesystem
@@ -44,28 +46,44 @@ class TripStore:
         """The daily summaries of all summarised batches, with their ``batch``."""
         return read_stored(self.spark, f"{self.folder}/summaries", {**DAILY_SUMMARY, "batch": "string"})
 
-    def summarised_batches(self) -> list[str]:
+    def summarised_batches(self) -> set[str]:
         """The names of the summarised batches, including those that added nothing."""
-        return [path.rpartition("=")[2] for path in filesystem.glob(self.spark, f"{self.folder}/summaries/batch=*")]
+        return self._batches_in("summaries")
 
     def merge(self, rows: DataFrame, batch: str) -> None:
-        """Clean raw rows and append the trips that the table lacks.
-
-        Only the months that the rows touch are read. If the batch is small, stored trips that cannot
-        match are dropped at the scan, so the shuffle is the size of the batch and not of the table.
-        """
+        """Clean raw rows and append the trips that the table lacks."""
+        if not re.fullmatch(r"[\w-]+", batch, re.ASCII):
+            raise InputError(f"a batch name may hold only letters, digits, '_' and '-', unlike {batch!r}")
         incoming = plausible_trips(rows, self.rules)
         if filesystem.exists(self.spark, f"{self.folder}/trips"):
-            sizes = {f"{month:%Y-%m}": size for month, size in incoming.groupBy(month_start()).count().collect()}
-            held = self.trips().where(F.col("year_month").isin(list(sizes))).select(*TRIP)
-            new = distinct_rows_not_in(incoming, possible_matches(held, incoming, sum(sizes.values())))
+            new = joins.distinct_rows_not_in(incoming, self._possible_repeats(incoming))
         else:
             new = incoming.distinct()
         new.withColumns({"year_month": year_month(), "batch": F.lit(batch)}).write.parquet(
             f"{self.folder}/trips", "append", ["year_month", "batch"]
         )
 
-    def merge_and_summarise(self, rows: DataFrame, batch: str) -> None:
-        """Merge a batch and store the daily summary of the trips that it added."""
-        self.merge(rows, batch)
-        daily_summary(self.batch_trips(batch)).write.parquet(f"{self.folder}/summaries/batch={batch}", "overwrite")
+    def summarise(self, batch: str) -> None:
+        """Store the daily summary of the trips that a batch added, and of any batch that has none yet."""
+        for name in sorted({batch} | (self._batches_in("trips/*") - self.summarised_batches())):
+            daily_summary(self.batch_trips(name)).write.parquet(f"{self.folder}/summaries/batch={name}", "overwrite")
+
+    def _batches_in(self, folders: str) -> set[str]:
+        return {path.rpartition("=")[2] for path in filesystem.glob(self.spark, f"{self.folder}/{folders}/batch=*")}
+
+    def _possible_repeats(self, incoming: DataFrame) -> DataFrame:
+        """The stored trips that must be shuffled to be compared with the incoming ones.
+
+        Months that the batch doesn't touch aren't read. Where it brings few trips, stored ones that cannot
+        match are dropped at the scan. Only the months for which it brings many are taken whole.
+        """
+        sizes = dict(incoming.groupBy(month_start()).count().collect())
+        months = sorted(sizes, key=sizes.get)
+        light = sum(total <= joins.MAX_BROADCAST_HASHES for total in accumulate(map(sizes.get, months)))
+        trips = self.trips()
+        thinned, whole = (
+            trips.where(F.col("year_month").isin([f"{month:%Y-%m}" for month in part])).select(*TRIP)
+            for part in (months[:light], months[light:])
+        )
+        strays = incoming.where(month_start().isin(months[:light]))
+        return joins.possible_matches(thinned, strays, sum(map(sizes.get, months[:light]))).union(whole)

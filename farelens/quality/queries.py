@@ -36,9 +36,7 @@ def vendor_fault_days(spark: SparkSession, data_dir: str, rules: CleaningRules =
     return rule_effects.vendor_fault_days(read_table(spark, data_dir, "trips"), rules)
 
 
-def threshold_sensitivity(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def threshold_sensitivity(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The kept trips and their means under 64 combinations of duration, speed and amount limits."""
     return rule_effects.threshold_sensitivity(read_table(spark, data_dir, "trips"), rules)
 

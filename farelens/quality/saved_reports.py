@@ -5,6 +5,7 @@ Weekly files come as a table of raw lines: ``run_id``, ``side`` (which version o
 come as a table of sheet rows with their ``run_id`` and ``sheet``.
 """
 
+import re
 from functools import reduce
 from operator import and_
 
@@ -27,7 +28,7 @@ _LINES_PER_TASK = 100_000
 
 
 def _split(column: str) -> Column:
-    return F.expr(f"split({column}, '[{DELIMITER}]')")
+    return F.split(column, re.escape(DELIMITER))
 
 
 def _with_standard_header(lines: DataFrame, keys: list[str], **files: str) -> DataFrame:
@@ -178,7 +179,7 @@ def reconcile_files(lines: DataFrame) -> DataFrame:
         " ELSE 'changed' END AS finding",
         *(f"if(field = 0, NULL, nullif({side}[field], '')) AS {side}_value" for side in SIDES),
     )
-    agree = F.expr("baseline_value <=> candidate_value") | (
-        parse_decimal("baseline_value") == parse_decimal("candidate_value")
-    )
-    return fields.where(F.when(F.expr("finding = 'changed'"), fails(agree)).otherwise(F.expr("column_name = 'year_week'")))
+    same_text = F.expr("baseline_value <=> candidate_value")
+    same_number = parse_decimal("baseline_value") == parse_decimal("candidate_value")
+    is_paired, is_label = F.expr("finding = 'changed'"), F.expr("column_name = 'year_week'")
+    return fields.where(F.when(is_paired, fails(same_text | same_number)).otherwise(is_label))

@@ -33,9 +33,7 @@ def monthly_report(spark: SparkSession, data_dir: str, rules: CleaningRules = DE
     return monthly.monthly_report(daily_summary(clean_trips(_period_files(spark, data_dir, rules), rules)))
 
 
-def monthly_report_whole_end_day(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def monthly_report_whole_end_day(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The monthly report through the end of the last day, with the trips that the midnight bound drops."""
     return monthly.report_with_end_day(_period_files(spark, data_dir, rules), rules)
 
@@ -45,9 +43,7 @@ def monthly_subtotals(spark: SparkSession, data_dir: str, rules: CleaningRules =
     return monthly.subtotals(daily_summary(_trips(spark, data_dir, rules)))
 
 
-def weekly_variation_by_segment(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def weekly_variation_by_segment(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """How much of each week's change in trips comes from each rate category."""
     return weekly.variation_by_category(daily_summary(_trips(spark, data_dir, rules)))
 
@@ -57,9 +53,7 @@ def daily_report(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFA
     return activity.daily_report(daily_summary(_trips(spark, data_dir, rules)))
 
 
-def hour_of_week_profile(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def hour_of_week_profile(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Demand, riders, mean amount and speed in each of the week's 168 hours."""
     return activity.hour_of_week_profile(_trips(spark, data_dir, rules))
 
@@ -69,9 +63,7 @@ def trips_in_progress(spark: SparkSession, data_dir: str, rules: CleaningRules =
     return activity.trips_in_progress(_trips(spark, data_dir, rules))
 
 
-def pickup_gaps_by_zone(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def pickup_gaps_by_zone(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """How long each zone goes without a pickup, typically and at worst."""
     return activity.pickup_gaps(_records(spark, data_dir, rules))
 
@@ -81,30 +73,22 @@ def weekly_percentiles(spark: SparkSession, data_dir: str, rules: CleaningRules
     return distributions.weekly_percentiles(_trips(spark, data_dir, rules))
 
 
-def monthly_distribution_drift(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def monthly_distribution_drift(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The distance between consecutive months' distributions of duration, distance and amount."""
     return distributions.monthly_drift(_trips(spark, data_dir, rules))
 
 
-def weekly_extreme_trips(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def weekly_extreme_trips(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The ten trips at the top of each week by duration, by distance and by amount."""
     return distributions.weekly_extremes(plausible_trips(read_table(spark, data_dir, "trips"), rules))
 
 
-def trimmed_weekly_durations(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def trimmed_weekly_durations(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Weekly mean duration without the meters left running, which cleaning lets through."""
     return distributions.trimmed_weekly_durations(_trips(spark, data_dir, rules))
 
 
-def weekly_report_by_zone(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def weekly_report_by_zone(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """A gapless weekly series of trips, means and change for each pickup zone."""
     return zones.weekly_report_by_zone(_records(spark, data_dir, rules), read_table(spark, data_dir, "zones"))
 
@@ -129,9 +113,7 @@ def zone_travel_times(spark: SparkSession, data_dir: str, rules: CleaningRules =
     return zones.travel_times(_records(spark, data_dir, rules))
 
 
-def approx_weekly_percentiles(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def approx_weekly_percentiles(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Sketched percentiles of duration, distance and amount for each week and for the whole period."""
     return sketches.approx_weekly_percentiles(_trips(spark, data_dir, rules))
 
@@ -148,8 +130,6 @@ def approx_frequent_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_amounts(read_table(spark, data_dir, "trips"))
 
 
-def stratified_trip_sample(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def stratified_trip_sample(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """A repeatable sample of one clean trip in a hundred from every monthly report row, with weights."""
     return sampling.stratified_sample(plausible_trips(read_table(spark, data_dir, "trips"), rules))

@@ -97,9 +97,7 @@ def zone_rank(records: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
 
     The score is the zone's PageRank in the graph of routes, weighted by their number of records.
     """
-    routes = materialize(
-        records.dropna(subset=list(ROUTE)).groupBy(*ROUTE).count().toDF("source", "target", "weight")
-    )
+    routes = materialize(records.dropna(subset=list(ROUTE)).groupBy(*ROUTE).count().toDF("source", "target", "weight"))
     traffic = (
         routes.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, arriving)")
         .groupBy("node")
@@ -117,7 +115,7 @@ def travel_times(records: DataFrame, min_records: int = 3) -> DataFrame:
     """
     timed = records.where("pulocationid != dolocationid").withColumn("value", F.floor(trip_seconds()))
     legs = materialize(
-        quantiles.rank_values(quantiles.count_values(timed, ROUTE), ROUTE)
+        quantiles.rank_few_values(quantiles.count_values(timed, ROUTE), ROUTE)
         .groupBy(*ROUTE)
         .agg(quantiles.lower_median().alias("cost"), quantiles.group_size().alias("records"))
         .where(F.col("records") >= min_records)

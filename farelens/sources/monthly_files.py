@@ -26,9 +26,7 @@ def month_paths(spark: SparkSession, template: str, months: Sequence[str]) -> li
     return list(paths.values())
 
 
-def read_months(
-    spark: SparkSession, template: str, months: Sequence[str], columns: Columns = TRIP
-) -> DataFrame:
+def read_months(spark: SparkSession, template: str, months: Sequence[str], columns: Columns = TRIP) -> DataFrame:
     """Read only ``columns`` of only the given months' files, as the declared types.
 
     One scan cannot read a column that is an integer in one file and a double in the next, so files are

@@ -23,18 +23,14 @@ def write_delimited(report: DataFrame, path: str, order: Sequence[str]) -> None:
     """
     spark = report.sparkSession
     draft = scratch_path(spark, "draft")
-    report.repartition(1).sortWithinPartitions(*order).write.csv(
-        draft, sep=DELIMITER, header=True, compression="none"
-    )
+    report.coalesce(1).sortWithinPartitions(*order).write.csv(draft, sep=DELIMITER, header=True, compression="none")
     (part,) = filesystem.glob(spark, f"{draft}/part-*")
     filesystem.copy_file(spark, part, path)
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read a published report back as typed rows. Another header or a malformed line is an error."""
-    return spark.read.csv(
-        path, ddl(columns), sep=DELIMITER, header=True, enforceSchema=False, mode="FAILFAST"
-    )
+    return spark.read.csv(path, ddl(columns), sep=DELIMITER, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def write_sheet_archive(sheets: DataFrame, folder: str) -> None:

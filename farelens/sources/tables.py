@@ -46,9 +46,7 @@ def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> No
         raise InputError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
-def conform(
-    rows: DataFrame, columns: Columns, required: Iterable[str] = TRIP, source: str = "the input"
-) -> DataFrame:
+def conform(rows: DataFrame, columns: Columns, required: Iterable[str] = TRIP, source: str = "the input") -> DataFrame:
     """Give ``rows`` exactly the declared columns and types.
 
     Columns are matched by name in any case, since publishers write ``RatecodeID`` and ``Airport_fee`` as
@@ -62,7 +60,8 @@ def conform(
         if (found_kind, kind) == ("timestamp", "timestamp_ntz"):
             # Writers without a zoneless type store the clock reading as UTC; a cast would shift it.
             value = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({value}) * INTERVAL '0.000001' SECOND"
-        fields.append(f"CAST({value} AS {kind}) AS {name}")
+        is_unchanged = (value, found_kind) == (f"`{name}`", kind)
+        fields.append(name if is_unchanged else f"CAST({value} AS {kind}) AS {name}")
     return rows.selectExpr(*fields)
 
 

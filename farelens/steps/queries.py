@@ -66,16 +66,12 @@ def filter_period(spark: SparkSession, data_dir: str, rules: CleaningRules = DEF
     return _passing(spark, data_dir, rules, "period")
 
 
-def filter_chronological(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def filter_chronological(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The raw rows that end after they start."""
     return _passing(spark, data_dir, rules, "chronology")
 
 
-def filter_min_duration(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def filter_min_duration(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The raw rows that last at least the shortest plausible time."""
     return _passing(spark, data_dir, rules, "duration")
 
@@ -164,13 +160,15 @@ def weekly_stats(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFA
 
 def previous_period(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each week's trip count beside the week and the count that its variation is measured against."""
-    previous = {"previous_week": weekly.previous_week("year_week"), "previous_services": weekly.previous_week("total_services")}
-    return weekly_stats(spark, data_dir, rules).select("year_week", "total_services").withColumns(previous)
+    return weekly_stats(spark, data_dir, rules).select(
+        "year_week",
+        "total_services",
+        weekly.previous_week("year_week").alias("previous_week"),
+        weekly.previous_week("total_services").alias("previous_services"),
+    )
 
 
-def percentage_variation(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def percentage_variation(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each week's trip count and its unrounded change in percent."""
     return weekly.with_variation(weekly_stats(spark, data_dir, rules).select("year_week", "total_services"))
 
@@ -182,7 +180,8 @@ def round_metrics(spark: SparkSession, data_dir: str, rules: CleaningRules = DEF
 
 def order_weekly(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The weekly counts in the order of their legacy labels, which puts the first days of January last."""
-    return weekly.weekly_report(_summary(spark, data_dir, rules), WeekStyle.LEGACY).select("year_week", "total_services")
+    report = weekly.weekly_report(_summary(spark, data_dir, rules), WeekStyle.LEGACY)
+    return report.select("year_week", "total_services")
 
 
 def monthly_segment_totals(
@@ -193,9 +192,7 @@ def monthly_segment_totals(
     return monthly.monthly_totals(daily_summary(trips)).drop("rate_category")
 
 
-def monthly_category_totals(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def monthly_category_totals(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The monthly figures of all rate categories from one grouping, unordered."""
     return monthly.monthly_totals(_summary(spark, data_dir, rules))
 

@@ -128,4 +128,5 @@ def _publishing(state: DataFrame, folder: str, to_result: Callable[[DataFrame],
     def publish(whole_state: DataFrame, _batch_number: int) -> None:
         replace_table(to_result(whole_state), folder, "result")
 
-    return state.writeStream.outputMode("complete").option("checkpointLocation", f"{folder}/progress").foreachBatch(publish)
+    writer = state.writeStream.outputMode("complete").option("checkpointLocation", f"{folder}/progress")
+    return writer.foreachBatch(publish)

@@ -27,18 +27,14 @@ def stream_clean_trips(spark: SparkSession, data_dir: str, rules: CleaningRules
     return store.trips().select(*TRIP)
 
 
-def stream_weekly_report(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def stream_weekly_report(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Refresh a stored, unrounded weekly report whenever trip files arrive."""
     report = WeeklyReport(TripStore(spark, scratch_path(spark, "store"), rules))
     replay(read_table(spark, data_dir, "trips"), "source_month", TRIP, partial(into_report, report=report))
     return report.read().select(*WEEKLY_REPORT)
 
 
-def stream_monthly_report(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def stream_monthly_report(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add arriving late deliveries to the archive's monthly report, except for trips that it already has."""
     report = MonthlyReport(TripStore(spark, scratch_path(spark, "store"), rules))
     report.apply(read_table(spark, data_dir, "trips"), ARCHIVE_BATCH)
@@ -47,9 +43,7 @@ def stream_monthly_report(
     return report.read()
 
 
-def stream_rule_violations(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def stream_rule_violations(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Count arriving rows by vendor, day and the first cleaning rule that they fail."""
     folder = scratch_path(spark, "rule-monitor")
     job = partial(monitors.rule_violations, folder=folder, rules=rules)
@@ -57,9 +51,7 @@ def stream_rule_violations(
     return monitors.read_result(spark, folder, monitors.RULE_COUNTS)
 
 
-def stream_borough_demand(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def stream_borough_demand(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Follow each borough's pickups and riders in hour-long windows that open every quarter of an hour."""
     folder, zones = scratch_path(spark, "demand-monitor"), read_table(spark, data_dir, "zones")
     job = partial(monitors.borough_demand, zones=zones, folder=folder, rules=rules)
@@ -67,9 +59,7 @@ def stream_borough_demand(
     return monitors.read_result(spark, folder, monitors.BOROUGH_DEMAND)
 
 
-def stream_zone_busy_spells(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
+def stream_zone_busy_spells(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Track the spells in which a zone never waits more than ten minutes for its next pickup."""
     folder = scratch_path(spark, "spell-monitor")
     job = partial(monitors.busy_spells, folder=folder, rules=rules)

@@ -91,7 +91,8 @@ def frequent_amounts(rows: DataFrame, share: float = 0.002, error: float = 0.000
     shards = _by_shard(amounts).agg(
         F.expr("count(*) AS total_rows"), F.expr(f"approx_top_k_accumulate(amount, {counters}) AS sketch")
     )
-    merged = shards.agg(
+    # Without a grouping key, a task with no shards would emit an untyped sketch, on which Spark 4.1 fails.
+    merged = shards.groupBy(F.lit("all")).agg(
         F.expr("sum(total_rows) AS total_rows"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     )
     return merged.selectExpr(

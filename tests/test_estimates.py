@@ -12,9 +12,10 @@ from farelens.operators.cleaning import plausible_trips
 from farelens.reports import queries
 from farelens.reports.distributions import PERCENTILES
 from farelens.reports.sampling import stratified_sample
+from farelens.reports.sketches import frequent_amounts
 from farelens.schema import MONTHLY_KEYS, PICKUP, TRIP
 from farelens.sources.tables import read_table
-from tests.builders import bag, values
+from tests.builders import NAN, bag, frame, record, values
 
 
 @pytest.fixture(params=["typical", "awkward"])
@@ -66,6 +67,11 @@ def test_frequent_amounts_are_all_found_and_rare_ones_never(spark, tables):
         assert abs(estimated_rows - exact[amount]) <= 0.0005 * total
 
 
+@pytest.mark.parametrize(("amounts", "expected"), [([None, NAN], []), ([0.0, -0.0, None], [(0, 2, 2)])])
+def test_frequent_amounts_without_amounts_and_with_both_zeros(spark, amounts, expected):
+    assert values(frequent_amounts(frame(spark, [record(total_amount=amount) for amount in amounts]))) == expected
+
+
 def test_the_sample_takes_its_quota_of_each_stratum_evenly(spark, tables):
     folder, db = tables
     trips = db.sql(with_relations(f"SELECT {', '.join([*MONTHLY_KEYS, *TRIP])} FROM clean")).fetchall()

@@ -10,9 +10,11 @@ from farelens.config import DEFAULT_RULES, CleaningRules, InputError, Period, We
 from farelens.plans import datasets, export, month_load, reissue
 from farelens.plans.stored_reports import MonthlyReport, WeeklyReport
 from farelens.plans.trip_store import TripStore
+from farelens.quality import saved_reports
 from farelens.schema import DELIVERED_TRIP, TRIP
 from farelens.session import build_session
 from farelens.sources.monthly_files import load_period
+from farelens.sources.report_files import read_lines
 from farelens.sources.tables import replace_table
 from farelens.streaming import inbox
 from farelens.streaming.trips import into_report
@@ -24,11 +26,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Unusable parameters or files give a one-line message and exit status 2."""
     options = _parser().parse_args(argv)
     try:
-        options.run(options)
+        return options.run(options) or 0
     except InputError as error:
         print(f"farelens: {error}", file=sys.stderr)
         return 2
-    return 0
 
 
 def _rules(options: Namespace) -> CleaningRules:
@@ -78,6 +79,18 @@ def _reissue(options: Namespace) -> None:
     replace_table(changes, options.output, "report_changes")
 
 
+def _compare(options: Namespace) -> int:
+    """Compare two weekly files by header, length and figures. The exit status is 1 if they differ."""
+    spark = build_session()
+    baseline, candidate = (read_lines(spark, vars(options)[side], 1, side) for side in saved_reports.SIDES)
+    lines = baseline.unionByName(candidate)
+    verdict, differences = saved_reports.compare_files(lines), saved_reports.reconcile_files(lines)
+    difference_count = differences.count()
+    verdict.drop("run_id").show()
+    differences.drop("run_id").orderBy("year_week", "column_name").show(difference_count, truncate=False)
+    return int(difference_count > 0 or verdict.where("verdict = 'match'").isEmpty())
+
+
 def _query(options: Namespace) -> None:
     """Run a ready-made query on a folder of tables, and store or show its result."""
     query = catalog.all_queries()[options.name]
@@ -111,7 +124,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="farelens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable[[Namespace], None], *parents: ArgumentParser, **paths: str) -> ArgumentParser:
+    def command(run: Callable[[Namespace], int | None], *parents: ArgumentParser, **paths: str) -> ArgumentParser:
         options = commands.add_parser(run.__name__.lstrip("_"), parents=parents, help=run.__doc__)
         options.set_defaults(run=run)
         for name, meaning in paths.items():
@@ -138,6 +151,8 @@ def _parser() -> ArgumentParser:
     archive = "folder with one Parquet source per source_month"
     command(_reissue, rules, records="republished records with their source_month", archive=archive, output=output)
 
+    command(_compare, baseline="a published weekly file", candidate="another version of it")
+
     querying = command(_query, _rule_options(period_required=False), data="folder with one NAME.parquet per table")
     querying.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
     querying.add_argument("--output", help="folder for the result; without it, the first rows are shown")

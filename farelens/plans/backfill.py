@@ -31,16 +31,21 @@ def weekly_reports(periods: DataFrame, archive: DataFrame, rules: CleaningRules)
     """The weekly report of each valid parsed request, equal to a run on that period's files alone.
 
     Trips are never joined to requests. They are summarised once by all that decides which requests take
-    them: the files that they are in, the day that they start and the first midnight by which they have
-    ended. That leaves a few rows per day to be matched with the requests of their month.
+    them: the day that they start, the first midnight by which they have ended, and the nearest files on
+    either side of their own month that hold them. That leaves a few rows per day to be matched with the
+    requests of their month.
     """
     months = periods.withColumn("month", F.explode(months_touched()))
     files = broadcast_if_small(months.select(year_month("month").alias("source_month")).distinct())
     rows = archive.join(files, "source_month", "semi").where(passes_rules(rules, ignoring=["period"]))
     trips = (
         nan_as_null(rows.select(*TRIP, month_number("source_month").alias("file")))
+        .withColumn("own_month", month_number())
         .groupBy(*TRIP)
-        .agg(F.expr("sort_array(collect_set(file)) AS files"))
+        .agg(
+            F.expr("max(if(file <= own_month, file, NULL)) AS file_before"),
+            F.expr("min(if(file >= own_month, file, NULL)) AS file_after"),
+        )
         .withColumns(
             {
                 "started_on": day_of(PICKUP),
@@ -48,12 +53,13 @@ def weekly_reports(periods: DataFrame, archive: DataFrame, rules: CleaningRules)
             }
         )
     )
-    summary = daily_summary(trips, "files", "started_on", "ended_by").withColumn("month", month_start("day"))
     first_file, last_file = month_number("period_start"), month_number("period_end")
     taken = (
-        summary.join(months, "month")
+        daily_summary(trips, "started_on", "ended_by", "file_before", "file_after")
+        .withColumn("month", month_start("day"))
+        .join(months, "month")
         .where("started_on >= date(period_start) AND ended_by <= date(period_end)")
-        .where(F.exists("files", lambda file: file.between(first_file, last_file)))
+        .where((F.col("file_before") >= first_file) | (F.col("file_after") <= last_file))
     )
     per = ["request_id"]
     return weekly.round_figures(weekly.with_variation(weekly.weekly_stats(taken, per=per), per))

@@ -1,7 +1,5 @@
 """Late deliveries: dated batches of records that arrive after the monthly files."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +11,10 @@ from farelens.sources.tables import file_labels
 ARCHIVE_BATCH = "archive"
 
 
-def archive_then_deliveries(archive: DataFrame, late: DataFrame) -> Iterator[tuple[DataFrame, str]]:
-    """The rows and batch name of the archive, and then of each delivery in ``delivered_on`` order."""
-    yield archive, ARCHIVE_BATCH
-    for day in file_labels(late, "delivered_on"):
-        yield late.where(F.col("delivered_on") == day), day.isoformat()
+def archive_then_deliveries(archive: DataFrame, late: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each batch by its name: first the archive, then the deliveries in ``delivered_on`` order."""
+    days = file_labels(late, "delivered_on")
+    return {ARCHIVE_BATCH: archive} | {day.isoformat(): late.where(F.col("delivered_on") == day) for day in days}
 
 
 def delivery_date() -> Column:

@@ -32,9 +32,9 @@ def _export(spark: SparkSession, data_dir: str, rules: CleaningRules, style: Wee
     return folder
 
 
-def _batches(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, str]]:
+def _batches(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     archive, late = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trips_late")
-    return list(deliveries.archive_then_deliveries(archive, late))
+    return deliveries.archive_then_deliveries(archive, late)
 
 
 def export_reports(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -121,7 +121,7 @@ def resumable_month_load(spark: SparkSession, data_dir: str, rules: CleaningRule
 def merge_late_trips(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Merge each late delivery into the stored clean trips, and show which delivery brought each trip."""
     store = TripStore(spark, scratch_path(spark, "store"), rules)
-    for rows, batch in _batches(spark, data_dir):
+    for batch, rows in _batches(spark, data_dir).items():
         store.merge(rows, batch)
     return deliveries.delivered_trips(store)
 
@@ -129,7 +129,7 @@ def merge_late_trips(spark: SparkSession, data_dir: str, rules: CleaningRules =
 def upsert_weekly_report(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Bring a stored weekly report up to date after each late delivery."""
     report = stored_reports.WeeklyReport(TripStore(spark, scratch_path(spark, "store"), rules))
-    for rows, batch in _batches(spark, data_dir):
+    for batch, rows in _batches(spark, data_dir).items():
         report.apply(rows, batch)
     return report.read()
 
@@ -139,8 +139,9 @@ def monthly_report_history(
 ) -> DataFrame:
     """Keep a dated version of each monthly figure for every late delivery that changes it."""
     history = stored_reports.MonthlyHistory(TripStore(spark, scratch_path(spark, "store"), rules), archived_on)
-    for rows, batch in _batches(spark, data_dir):
-        history.apply(rows, batch)
+    batches = _batches(spark, data_dir)
+    for batch in sorted(batches, key=history.arrival):
+        history.apply(batches[batch], batch)
     return history.read()
 
 

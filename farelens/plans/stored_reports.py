@@ -102,7 +102,7 @@ class MonthlyHistory(StoredReport):
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Apply the archive or a dated delivery. A new one from before the latest would rewrite history."""
         applied = self.store.summarised_batches()
-        if batch not in applied and self._date(batch) < max(map(self._date, applied), default=self.archived_on):
+        if batch not in applied and any(self.arrival(batch) < self.arrival(other) for other in applied):
             raise InputError(f"batch {batch} is older than the latest version of {self.path}")
         super().apply(rows, batch)
 
@@ -111,7 +111,8 @@ class MonthlyHistory(StoredReport):
         in_force = (F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day))
         return self.read().where(in_force).select(*MONTHLY_REPORT)
 
-    def _date(self, batch: str) -> date:
+    def arrival(self, batch: str) -> date:
+        """The date from which a batch counts. Batches must be applied in this order."""
         return self.archived_on if batch.startswith(ARCHIVE_BATCH) else parse_date(batch)
 
     def _current(self) -> DataFrame:

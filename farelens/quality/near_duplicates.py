@@ -8,10 +8,10 @@ as the tolerance, so the records in a cell are all linked and other links only j
 sorted sweep decides whether two cells are linked, and clusters are the components of the graph of cells.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelens.functions.clock import clock_micros
+from farelens.functions.clock import clock_micros, slot_number
 from farelens.operators.graphs import connected_components
 from farelens.operators.joins import with_group_totals
 from farelens.schema import DROPOFF, PICKUP, ROUTE
@@ -19,6 +19,7 @@ from farelens.sources.workspace import materialize
 
 _SAME_VALUES = ("vendorid", *ROUTE, "trip_distance", "total_amount")
 _RECORD = (*_SAME_VALUES, PICKUP, DROPOFF)
+_AXES = {"x": PICKUP, "y": DROPOFF}
 
 # Records with the same values are sorted in square tiles of this many cells a side, never all together.
 _TILE_CELLS = 360
@@ -29,9 +30,8 @@ _NEIGHBOUR_STEPS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
 def near_duplicate_clusters(rows: DataFrame, tolerance_seconds: int = 5) -> DataFrame:
     """Every record in a cluster of two or more, with the cluster's size and the times of its earliest."""
-    tolerance = tolerance_seconds * 1_000_000
-    suspects = materialize(_suspects(rows.select(*_RECORD).dropna().distinct(), tolerance))
-    components = connected_components(_linked_cells(suspects, tolerance)).withColumnRenamed("node", "cell")
+    suspects = materialize(_suspects(rows.select(*_RECORD).dropna().distinct(), tolerance_seconds))
+    components = connected_components(_linked_cells(suspects, tolerance_seconds)).withColumnRenamed("node", "cell")
     clustered = suspects.join(components, "cell", "left").withColumn("cluster", F.coalesce("component", "cell"))
     return (
         with_group_totals(
@@ -46,36 +46,39 @@ def near_duplicate_clusters(rows: DataFrame, tolerance_seconds: int = 5) -> Data
     )
 
 
-def _suspects(records: DataFrame, tolerance: int) -> DataFrame:
+def _suspects(records: DataFrame, tolerance_seconds: int) -> DataFrame:
     """The few records that may have a link, as points (``x``, ``y``) with an id for their ``cell``.
 
     Those are the ones with a close pickup in their tile, and the ones at its border.
     """
-    placed = records.withColumns({"x": clock_micros(PICKUP), "y": clock_micros(DROPOFF)}).selectExpr(
-        "*",
-        *(f"{axis} DIV {tolerance} AS cell_{axis}" for axis in "xy"),
-        *(f"{axis} DIV {tolerance * _TILE_CELLS} AS tile_{axis}" for axis in "xy"),
-    )
     tile = (*_SAME_VALUES, "tile_x", "tile_y")
-    by_pickup = Window.partitionBy(*tile).orderBy("x")
-    nearest = F.least(F.col("x") - F.lag("x").over(by_pickup), F.lead("x").over(by_pickup) - F.col("x"))
-    at_border = " OR ".join(f"cell_{axis} % {_TILE_CELLS} IN (0, {_TILE_CELLS - 1})" for axis in "xy")
+    by_pickup = Window.partitionBy(*tile).orderBy(PICKUP)
+    has_close_pickup = f"least({PICKUP} - earlier, later - {PICKUP}) <= INTERVAL '{tolerance_seconds:d}' SECOND"
+    at_border = " OR ".join(f"cell_{axis} % {_TILE_CELLS} IN (0, {_TILE_CELLS - 1})" for axis in _AXES)
     return (
-        placed.withColumn("nearest", nearest)
-        .where(f"nearest <= {tolerance} OR {at_border}")
+        records.withColumns(_grid("tile", tolerance_seconds * _TILE_CELLS))
+        .withColumns({"earlier": F.lag(PICKUP).over(by_pickup), "later": F.lead(PICKUP).over(by_pickup)})
+        .withColumns(_grid("cell", tolerance_seconds))
+        .where(f"{has_close_pickup} OR {at_border}")
+        .withColumns({axis: clock_micros(time) for axis, time in _AXES.items()})
         .withColumn("id", F.monotonically_increasing_id())
         .withColumn("cell", F.min("id").over(Window.partitionBy(*tile, "cell_x", "cell_y")))
-        .drop("nearest", "id")
+        .drop("earlier", "later", "id")
     )
 
 
-def _linked_cells(suspects: DataFrame, tolerance: int) -> DataFrame:
+def _grid(name: str, seconds: int) -> dict[str, Column]:
+    return {f"{name}_{axis}": slot_number(time, seconds) for axis, time in _AXES.items()}
+
+
+def _linked_cells(suspects: DataFrame, tolerance_seconds: int) -> DataFrame:
     """One edge for each two touching cells that hold a linked pair of records.
 
     Each record enters a pair of cells as its near or its far side. Coordinates are mirrored so that the far
     cell lies up and to the right, and its points are moved back by the tolerance. The cells are linked if
     some far point then lies neither right of nor above some near point, which a running minimum finds.
     """
+    tolerance = tolerance_seconds * 1_000_000
     roles = ", ".join(f"struct({dx}, {dy}, {far})" for dx, dy in _NEIGHBOUR_STEPS for far in (0, 1))
     points = suspects.selectExpr("*", f"inline(array({roles})) AS (step_x, step_y, far)").selectExpr(
         *_SAME_VALUES,
@@ -83,8 +86,8 @@ def _linked_cells(suspects: DataFrame, tolerance: int) -> DataFrame:
         "far",
         "step_x",
         "step_y",
-        *(f"cell_{axis} - far * step_{axis} AS near_{axis}" for axis in "xy"),
-        *(f"step_{axis} * {axis} - far * abs(step_{axis}) * {tolerance}L AS {axis}" for axis in "xy"),
+        *(f"cell_{axis} - far * step_{axis} AS near_{axis}" for axis in _AXES),
+        *(f"step_{axis} * {axis} - far * abs(step_{axis}) * {tolerance}L AS {axis}" for axis in _AXES),
     )
     sweep = (
         Window.partitionBy(*_SAME_VALUES, "near_x", "near_y", "step_x", "step_y")

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.config import InputError
 from farelens.schema import MONTHLY_SHEET, Columns, ddl
 from farelens.sources import filesystem
 from farelens.sources.tables import replace_table
@@ -12,7 +13,7 @@ from farelens.sources.workspace import scratch_path
 
 DELIMITER = "|"
 
-_SHEET_ARCHIVE: Columns = {"run_id": "bigint", **MONTHLY_SHEET, "sheet": "string"}
+_SHEET_ARCHIVE: Columns = {"run_id": "bigint", **MONTHLY_SHEET, "sheet_name": "string", "sheet": "string"}
 
 
 def write_delimited(report: DataFrame, path: str, order: Sequence[str]) -> None:
@@ -33,12 +34,35 @@ def read_delimited(spark: SparkSession, path: str, columns: Columns) -> DataFram
     return spark.read.csv(path, ddl(columns), sep=DELIMITER, header=True, enforceSchema=False, mode="FAILFAST")
 
 
+def read_lines(spark: SparkSession, path: str, run_id: int, side: str) -> DataFrame:
+    """A published weekly file as the numbered raw lines that the checks of saved reports take.
+
+    Numbering needs the file in one piece, which is a line per week. A missing file is an error.
+    """
+    if not filesystem.exists(spark, path):
+        raise InputError(f"there is no report at {path}")
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(lines).alias("position", "line_text"))
+    return numbered.select(
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(side).alias("side"),
+        F.expr("position + 1 AS line_no"),
+        "line_text",
+    )
+
+
 def write_sheet_archive(sheets: DataFrame, folder: str) -> None:
     """Store the monthly sheets of many runs in ``<folder>/sheets``, with one folder per sheet name."""
-    replace_table(sheets.select(*_SHEET_ARCHIVE), folder, "sheets", partition="sheet")
+    filed = sheets.withColumns({"sheet_name": F.col("sheet"), "sheet": _folder_name(F.col("sheet"))})
+    replace_table(filed.select(*_SHEET_ARCHIVE), folder, "sheets", partition="sheet")
 
 
 def read_sheet(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
     """Read one sheet of the archive without opening the others. An absent sheet has no rows."""
     archive = spark.read.schema(ddl(_SHEET_ARCHIVE)).parquet(f"{folder}/sheets")
-    return archive.where(F.col("sheet") == sheet).drop("sheet")
+    return archive.where(F.col("sheet") == _folder_name(F.lit(sheet))).drop("sheet", "sheet_name")
+
+
+def _folder_name(sheet: Column) -> Column:
+    """A sheet's name, or a digest of it if it is empty, long or has characters that a file system may refuse."""
+    return F.when(sheet.rlike(r"\A\w{1,60}\z"), sheet).otherwise(F.sha2(sheet, 256))

@@ -42,6 +42,8 @@ _ODD_VALUES = {
     "total_amount": (None, NAN, INFINITY, 0, -0.0, -10, -10, 5000, 5000.01, 100),
     "source_month": ("2021-12", "2022-01", "2022-03", "2022-04"),
 }
+# Before the archive was complete, on that very day, and with a regular delivery.
+_DELIVERY_DATES = (date(2022, 4, 1), date(2022, 4, 4), date(2022, 4, 19))
 _WEEK_LINE = "2020-01|60|900.0|300.5|0.1|20|3.2|3|99|15|100|-1.5"
 _ODD_NUMBERS = ("6.0E1", "6e+1", "60.0", "-0.0", "0", "9" * 19)
 _NOT_NUMBERS = ("", "+5", ".5", "5.", " 5", "5\n", "NaN", "1,5", "5d", "٥")
@@ -55,7 +57,7 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         # One record makes up about a third of the table.
         "trips": [*trips, *[record("2022-02-10 08:00")] * 2500, {"source_month": "2022-02"}],
         "trips_late": [
-            {**_whole_numbers(row), "delivered_on": chance.choice((date(2022, 4, 5), date(2022, 4, 19)))}
+            {**_whole_numbers(row), "delivered_on": chance.choice(_DELIVERY_DATES)}
             for row in trips[:100] + [_odd_record(chance) for _ in range(300)]
         ],
         "trips_reissued": [
@@ -121,7 +123,7 @@ def _odd_sheets(chance: random.Random) -> list[dict]:
     return [
         {
             "run_id": chance.randrange(30),
-            "sheet": chance.choice(("JFK", "Regular", "Others") * 4 + ("JFK ", "", "a/b=c")),
+            "sheet": chance.choice(("JFK", "Regular", "Others") * 4 + ("JFK ", "", "a/b=c", "Übrige " * 60)),
             "year_month": chance.choice(("2020-01", "2020-02", "2020-03", None)),
             "day_type": chance.choice((1, 2, 1, 2, 0, None)),
             "services": chance.choice((5, 5, 5, None)),

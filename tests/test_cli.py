@@ -91,6 +91,14 @@ def test_reissue_stores_the_changes_to_the_report(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/report_changes"), "old_services", "services") == [(1, 2)]
 
 
+@pytest.mark.parametrize(("shortest", "status"), [("60.0", 0), ("61.5", 1)])
+def test_weekly_files_are_compared_by_value(tmp_path, capsys, shortest, status):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n2022-01|60|900|300|1|2|1.5|3|9|5|7|\n")
+    (tmp_path / "b.csv").write_text(f"{HEADER}\r\n2022-01|{shortest}|900|300|1|2|1.5|3|9|5|7|")
+    assert main(["compare", "--baseline", f"{tmp_path}/a.csv", "--candidate", f"{tmp_path}/b.csv"]) == status
+    assert ("min_trip_time" in capsys.readouterr().out) == bool(status)
+
+
 def test_a_query_runs_with_the_given_period(spark, tmp_path):
     write_file(tmp_path / "trips.parquet", [record("2019-05-06"), record("2022-02-02")])
     period = ["--start", "2019-01-01", "--end", "2019-12-31"]

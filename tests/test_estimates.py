@@ -12,7 +12,7 @@ from farelens.operators.cleaning import plausible_trips
 from farelens.reports import queries
 from farelens.reports.distributions import PERCENTILES
 from farelens.reports.sampling import stratified_sample
-from farelens.reports.sketches import frequent_amounts
+from farelens.reports.sketches import distinct_counts, frequent_amounts, sketch_files
 from farelens.schema import MONTHLY_KEYS, PICKUP, TRIP
 from farelens.sources.tables import read_table
 from tests.builders import NAN, bag, frame, record, values
@@ -55,6 +55,16 @@ def test_distinct_counts_are_within_three_percent(spark, tables):
         assert file[2:] == pytest.approx(alone[1:] + so_far[1:], rel=0.03, abs=2)
 
 
+def test_distinct_counts_tell_nulls_apart_and_allow_a_file_without_routes(spark):
+    rows = [
+        record(passenger_count=None, trip_distance=1, pulocationid=None, source_month="2022-01"),
+        record(passenger_count=1, trip_distance=None),
+        record(passenger_count=1, trip_distance=NAN),
+    ]
+    counts = distinct_counts(sketch_files(frame(spark, rows)))
+    assert sorted(values(counts)) == [("2022-01", 1, 1, 0, 1, 0), ("2022-02", 2, 1, 1, 2, 1)]
+
+
 def test_frequent_amounts_are_all_found_and_rare_ones_never(spark, tables):
     folder, db = tables
     exact = dict(db.sql("SELECT total_amount, count(*) FROM trips WHERE NOT isnan(total_amount) GROUP BY 1").fetchall())

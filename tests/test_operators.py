@@ -69,8 +69,9 @@ def test_rows_are_new_unless_held_with_nulls_equal(spark):
 
 
 def test_thinning_keeps_every_match_and_is_skipped_for_many_wanted_rows(spark):
-    rows, wanted = frame(spark, [("a", None), ("a", None), ("b", 2)], KEYED), frame(spark, [("a", None)], KEYED)
-    assert bag(joins.possible_matches(rows, wanted, 1)) == {("a", None): 2}
+    rows = frame(spark, [("a", None), ("a", None), ("b", 2), ("c", -0.0)], KEYED)
+    wanted = frame(spark, [("a", None), ("c", 0.0)], KEYED)
+    assert bag(joins.possible_matches(rows, wanted, 2)) == {("a", None): 2, ("c", 0): 1}
     assert joins.possible_matches(rows, wanted, joins.MAX_BROADCAST_HASHES + 1) is rows
 
 

@@ -1,70 +1,67 @@
 """Trip duration, predicted from what is known at the start: pickup time, zones and distance.
 
-The model is a ridge regression of the logarithm of the duration. It has a curve over distance, a factor
-for each hour of weekdays and of weekends, and a factor for each zone. Zone ids are hashed, so that null
-and unseen ones need no special care.
+A prediction is the distance at a city pace, times one learned factor each for the type of day, the length
+of the trip, the hour and the route. A model is a table with the logarithm (``effect``) of every ``factor``
+at every ``level``, so it is saved as Parquet and applied by joins. An unseen level has no effect.
 """
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions.calendar import WEEKDAY, day_type
+from farelens.functions.calendar import day_type
 from farelens.functions.trip import trip_seconds
 from farelens.models.tariff import MAX_METERED_SECONDS
+from farelens.operators.joins import broadcast_if_small
 from farelens.schema import PICKUP, ROUTE
 from farelens.sources.workspace import materialize
 
-_HOUR_SLOTS = 48
-_ZONE_FEATURES = 512
-# Each factor is pulled toward 1 as strongly as this many trips would pull it.
-_PRIOR_TRIPS = 5
 _CITY_SECONDS_PER_MILE = 300
 
+# An effect is pulled toward none as strongly as this many trips would pull it, so rare levels count little.
+_PRIOR_TRIPS = 10
+
+
+def _factors() -> dict[str, Column]:
+    return {
+        "day_type": day_type(PICKUP).cast("bigint"),
+        "length": F.expr("floor(ln(trip_distance) * 5)"),
+        "hour": (day_type(PICKUP) * 24 + F.hour(PICKUP)).cast("bigint"),
+        "route": F.xxhash64(*ROUTE, F.isnull("pulocationid")),
+    }
 
-def fit_duration_model(records: DataFrame) -> LinearRegressionModel:
-    """Learn from valid records, reduced to one weighted row per hour slot, route and band of distance.
 
-    Without any records, the model assumes a steady city pace.
-    """
+def fit_duration_model(records: DataFrame) -> DataFrame:
+    """Learn the factors from valid records, coarsest first, each from what the earlier ones leave unexplained."""
+    factors = _factors()
+    log_slowness = F.log(trip_seconds() / _CITY_SECONDS_PER_MILE) - F.log("trip_distance")
     cells = materialize(
-        _with_hour_slot(records.where(trip_seconds() <= MAX_METERED_SECONDS))
-        .groupBy("hour_slot", *ROUTE, F.expr("floor(ln(trip_distance) * 10) AS band"))
-        .agg(
-            F.expr("exp(avg(ln(trip_distance))) AS trip_distance"),
-            F.avg(F.log(trip_seconds())).alias("label"),
-            F.expr("count(*) AS trips"),
-        )
+        records.where(trip_seconds() <= MAX_METERED_SECONDS)
+        .withColumns(factors)
+        .groupBy(*factors)
+        .agg(F.avg(log_slowness).alias("unexplained"), F.expr("count(*) AS trips"))
     )
-    trips = cells.agg(F.sum("trips")).first()[0]
-    if trips is None:
-        miles = records.sparkSession.range(1, 11, numPartitions=1).selectExpr("double(id) AS trip_distance")
-        steady_pace = miles.selectExpr(
-            "*", "0 AS hour_slot", f"ln(trip_distance * {_CITY_SECONDS_PER_MILE}) AS label", "1 AS trips"
+    learned = []
+    for factor in factors:
+        effects = materialize(
+            cells.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level")).agg(
+                F.expr(f"sum(unexplained * trips) / (sum(trips) + {_PRIOR_TRIPS}) AS effect")
+            )
+        )
+        learned.append(effects)
+        cells = cells.join(broadcast_if_small(effects), F.col(factor) == F.col("level")).selectExpr(
+            *factors, "unexplained - effect AS unexplained", "trips"
         )
-        cells = cells.unionByName(steady_pace, allowMissingColumns=True)
-    penalty = _PRIOR_TRIPS / trips if trips else 1e-6
-    ridge = LinearRegression(weightCol="trips", regParam=penalty, standardization=False, solver="normal")
-    return ridge.fit(_with_features(cells))
+    return reduce(DataFrame.unionByName, learned)
 
 
-def predict_durations(records: DataFrame, model: LinearRegressionModel) -> DataFrame:
+def predict_durations(records: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_seconds``. Only the pickup time, the two zones and the distance are needed."""
-    predicted = model.transform(_with_features(_with_hour_slot(records)))
-    return predicted.selectExpr(*records.columns, "exp(prediction) AS predicted_seconds")
-
-
-def _with_hour_slot(records: DataFrame) -> DataFrame:
-    return records.withColumn("hour_slot", (day_type(PICKUP) - WEEKDAY) * 24 + F.hour(PICKUP))
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    hours = ", ".join(f"double(hour_slot = {slot})" for slot in range(_HOUR_SLOTS))
-    curve_and_hours = array_to_vector(F.expr(f"array(ln(trip_distance), log1p(trip_distance), {hours})"))
-    zones = FeatureHasher(inputCols=ROUTE, categoricalCols=ROUTE, outputCol="zones", numFeatures=_ZONE_FEATURES)
-    assembler = VectorAssembler(inputCols=["curve_and_hours", "zones"], outputCol="features")
-    # With its length in the metadata, the assembler needn't run the query to look at a first vector.
-    sized = curve_and_hours.alias("curve_and_hours", metadata={"ml_attr": {"num_attrs": _HOUR_SLOTS + 2}})
-    return assembler.transform(zones.transform(rows.select("*", sized)))
+    model = broadcast_if_small(model)
+    predicted = records.withColumn("predicted_seconds", F.col("trip_distance") * _CITY_SECONDS_PER_MILE)
+    for factor, level in _factors().items():
+        predicted = predicted.join(model.where(F.col("factor") == factor), level == F.col("level"), "left").selectExpr(
+            *records.columns, "predicted_seconds * exp(zeroifnull(effect)) AS predicted_seconds"
+        )
+    return predicted

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from farelens.functions.trip import rate_category, trip_seconds
 from farelens.models import anomalies, demand, duration, rate_imputation, tariff, trip_kinds
 from farelens.operators.cleaning import clean_trips, valid_records
 from farelens.schema import DROPOFF, PICKUP, ROUTE
-from farelens.sources.tables import read_table
+from farelens.sources.tables import read_table, replace_table
 from farelens.sources.workspace import scratch_path, stage
 
 # Within the default period, the last month is held out from training, and the last two weeks are forecast.
@@ -29,12 +28,12 @@ def predict_trip_duration(
 ) -> DataFrame:
     """Learn durations before the cutoff, save the model, and predict every later record's with the saved one."""
     records = valid_records(read_table(spark, data_dir, "trips"), rules)
-    path = scratch_path(spark, "duration-model")
-    duration.fit_duration_model(records.where(f"{DROPOFF} < TIMESTAMP_NTZ '{cutoff}'")).save(path)
+    fitted = duration.fit_duration_model(records.where(f"{DROPOFF} < TIMESTAMP_NTZ '{cutoff}'"))
+    reloaded = replace_table(fitted, scratch_path(spark, "models"), "duration_model")
     later = records.where(f"{PICKUP} >= TIMESTAMP_NTZ '{cutoff}'").select(
         PICKUP, *ROUTE, "trip_distance", trip_seconds().alias("trip_time_in_seconds")
     )
-    return duration.predict_durations(later, LinearRegressionModel.load(path))
+    return duration.predict_durations(later, reloaded)
 
 
 def impute_rate_category(

@@ -1,62 +1,97 @@
-"""Typical kinds of trip: k-means over the logarithms of duration, distance and amount."""
+"""Typical kinds of trip: k-means over the logarithms of duration, distance and amount.
+
+MLlib's k-means cannot be given its first centres, and its random start tends to spend some on a few meters
+that were left running. Here the centres start on a line from small to large trips, so the result is the
+same in every run, and each pass of Lloyd's algorithm is one aggregation.
+"""
+
+from math import dist, hypot
+from statistics import NormalDist
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions.trip import trip_metrics
 from farelens.sources.workspace import materialize, stage
 
+Point = list[float]
+
 _AXES = ("log_time", "log_distance", "log_amount")
 
 # Grid cells are 5% wide in each metric. Trips that fill fewer cells than this per kind aren't gridded.
 _CELLS_PER_UNIT = 20
 _MIN_CELLS_PER_KIND = 100
-_ATTEMPTS = 5
+
+# Centres have settled once none moves further than this share of the points' spread.
+_SETTLED = 0.02
 
 
-def cluster_trips(trips: DataFrame, kinds: int = 6, seed: int = 0) -> DataFrame:
+def cluster_trips(trips: DataFrame, kinds: int = 6) -> DataFrame:
     """One row per learned centre, numbered by distance, with its trips and their squared error.
 
     Centres are learned from the weighted means of the cells of a fine grid, whose number stops growing
     with the trips. Every trip is then assigned to its nearest centre, so counts and errors are exact.
     """
     points = stage(trips.select(*map(F.log, trip_metrics().values())).toDF(*_AXES), "points")
-    centres = sorted(_learn_centres(points, kinds, seed), key=lambda centre: centre[_AXES.index("log_distance")])
-    squared_distances = ", ".join(
-        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_AXES, centre)) for centre in centres
-    )
+    cells = _cell_means(points, [f"floor({axis} * {_CELLS_PER_UNIT})" for axis in _AXES])
+    if cells.count() < kinds * _MIN_CELLS_PER_KIND:
+        cells = materialize(points.groupBy(*_AXES).agg(F.expr("count(*) AS trips")))
+    centres = sorted(_learn_centres(cells, kinds), key=lambda centre: centre[_AXES.index("log_distance")])
     centre = F.element_at(F.lit(centres).cast("array<array<double>>"), F.col("cluster_no"))
     return (
-        points.selectExpr(f"CAST(array({squared_distances}) AS ARRAY<DOUBLE>) AS distances")
-        .groupBy(F.expr("int(array_position(distances, array_min(distances))) AS cluster_no"))
-        .agg(F.expr("count(*) AS services"), F.expr("sum(array_min(distances)) AS squared_error"))
+        _assigned(points, centres)
+        .groupBy("cluster_no")
+        .agg(F.expr("count(*) AS services"), F.expr("sum(error) AS squared_error"))
         .withColumns({axis: centre[index] for index, axis in enumerate(_AXES)})
         .select("cluster_no", *_AXES, "services", "squared_error")
     )
 
 
-def _learn_centres(points: DataFrame, kinds: int, seed: int) -> list[list[float]]:
-    weighted, size = _weighted_means(points, [f"floor({axis} * {_CELLS_PER_UNIT})" for axis in _AXES])
-    if size < kinds * _MIN_CELLS_PER_KIND:
-        weighted, size = _weighted_means(points, list(_AXES))
-    if size <= kinds:
-        return [list(point) for point in weighted.select(*_AXES).collect()]
-
-    vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform(weighted)
-    # Once in a while k-means leaves a centre without points; another seed mends that.
-    for attempt in range(_ATTEMPTS):
-        model = KMeans(k=kinds, weightCol="trips", seed=seed + attempt, tol=0.01, maxIter=300).fit(vectors)
-        if sum(points > 0 for points in model.summary.clusterSizes) == kinds:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
-
-
-def _weighted_means(points: DataFrame, cell: list[str]) -> tuple[DataFrame, int]:
-    means = materialize(
-        points.groupBy(*(F.expr(f"{side} AS side_{index}") for index, side in enumerate(cell)))
+def _cell_means(points: DataFrame, sides: list[str]) -> DataFrame:
+    return materialize(
+        points.groupBy(*map(F.expr, sides))
         .agg(*(F.avg(axis).alias(axis) for axis in _AXES), F.expr("count(*) AS trips"))
         .select(*_AXES, "trips")
     )
-    return means, means.count()
+
+
+def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add the number of the nearest centre, the lowest on ties, and the squared distance to it."""
+    errors = (" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
+    return points.selectExpr("*", f"CAST(array({', '.join(errors)}) AS ARRAY<DOUBLE>) AS errors").selectExpr(
+        *points.columns, "int(array_position(errors, array_min(errors))) AS cluster_no", "array_min(errors) AS error"
+    )
+
+
+def _per_axis(expression: str) -> str:
+    return f"array({', '.join(expression.format(axis=axis) for axis in _AXES)})"
+
+
+def _learn_centres(cells: DataFrame, kinds: int) -> list[Point]:
+    """Up to ``kinds`` centres, none without points; fewer only if there are fewer points."""
+    weighted_mean = _per_axis("if(count(*) = 1, min({axis}), sum({axis} * trips) / sum(trips))")
+    size, middle, spreads = cells.selectExpr("count(*)", weighted_mean, _per_axis("stddev_pop({axis})")).first()
+    if size == 0:
+        return []
+    steps = (NormalDist().inv_cdf((kind + 0.5) / kinds) for kind in range(kinds))
+    centres = [[at + step * spread for at, spread in zip(middle, spreads)] for step in steps]
+    while True:
+        clusters = (
+            _assigned(cells, centres)
+            .groupBy("cluster_no")
+            .agg(
+                F.expr(f"{weighted_mean} AS mean"),
+                F.expr("count(*) > 1 AS divisible"),
+                F.expr("max(error) AS worst_error"),
+                F.expr(f"max_by({_per_axis('{axis}')}, error) AS worst_point"),
+            )
+            .collect()
+        )
+        moved = [cluster.mean for cluster in clusters]
+        shift = max(dist(cluster.mean, centres[cluster.cluster_no - 1]) for cluster in clusters)
+        if len(clusters) < min(kinds, size):
+            # A centre without points restarts at the worst served point of a cluster that can spare one.
+            moved.append(max(clusters, key=lambda cluster: (cluster.divisible, cluster.worst_error)).worst_point)
+        elif len(clusters) == len(centres) and shift <= _SETTLED * hypot(*spreads):
+            return centres
+        centres = moved

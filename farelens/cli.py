@@ -13,7 +13,7 @@ from farelens.plans.trip_store import TripStore
 from farelens.quality import saved_reports
 from farelens.schema import DELIVERED_TRIP, TRIP
 from farelens.session import build_session
-from farelens.sources.monthly_files import load_period
+from farelens.sources.monthly_files import load_period, read_months
 from farelens.sources.report_files import read_lines
 from farelens.sources.tables import replace_table
 from farelens.streaming import inbox
@@ -53,7 +53,7 @@ def _load(options: Namespace) -> None:
     """Load a period's monthly files into a trip store, resuming where an earlier load stopped."""
     rules = _rules(options)
     store = TripStore(build_session(), options.store, rules)
-    month_load.load_months(store, options.input, rules.period.months)
+    month_load.load_months(store, rules.period.months, lambda month: read_months(store.spark, options.input, [month]))
     month_load.read_ledger(store).orderBy("source_month").show(len(rules.period.months))
 
 

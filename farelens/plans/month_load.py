@@ -1,6 +1,6 @@
 """Loading monthly files one by one, with a ledger that lets a stopped load resume."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from farelens.operators.cleaning import fails, passes_rules
 from farelens.plans.deliveries import ARCHIVE_BATCH
 from farelens.plans.trip_store import TripStore
-from farelens.sources.monthly_files import read_months
 from farelens.sources.tables import read_stored
 
 LEDGER = {
@@ -26,7 +25,7 @@ def read_ledger(store: TripStore) -> DataFrame:
     return read_stored(store.spark, f"{store.folder}/ledger", LEDGER)
 
 
-def load_months(store: TripStore, template: str, months: Iterable[str]) -> list[str]:
+def load_months(store: TripStore, months: Iterable[str], read_month: Callable[[str], DataFrame]) -> list[str]:
     """Load the given months' files that the ledger doesn't list, oldest first, and return their months.
 
     A file's ledger row is written last, and counts the rows that the table holds from that file. So a load
@@ -35,7 +34,7 @@ def load_months(store: TripStore, template: str, months: Iterable[str]) -> list[
     finished = {entry.source_month for entry in read_ledger(store).collect()}
     pending = sorted(set(months) - finished)
     for month in pending:
-        rows, batch = read_months(store.spark, template, [month]), f"{ARCHIVE_BATCH}-{month}"
+        rows, batch = read_month(month), f"{ARCHIVE_BATCH}-{month}"
         store.merge(rows, batch)
         _ledger_entry(store, rows, month, batch).write.parquet(f"{store.folder}/ledger", "append")
     return pending

@@ -110,11 +110,15 @@ def backfill_weekly_reports(spark: SparkSession, data_dir: str, rules: CleaningR
 
 def resumable_month_load(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Load two monthly files, stop, resume from the stored state alone, and return the load's ledger."""
-    months = file_labels(read_table(spark, data_dir, "trips"), "source_month")
-    template, folder = _monthly_files(spark, data_dir), scratch_path(spark, "store")
-    month_load.load_months(TripStore(spark, folder, rules), template, months[:2])
+    archive, folder = read_table(spark, data_dir, "trips"), scratch_path(spark, "store")
+    months = file_labels(archive, "source_month")
+
+    def read_month(month: str) -> DataFrame:
+        return archive.where(archive["source_month"] == month)
+
+    month_load.load_months(TripStore(spark, folder, rules), months[:2], read_month)
     resumed = TripStore(spark, folder, rules)
-    month_load.load_months(resumed, template, months)
+    month_load.load_months(resumed, months, read_month)
     return month_load.read_ledger(resumed)
 
 

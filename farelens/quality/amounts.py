@@ -11,7 +11,9 @@ from farelens.functions.trip import rate_category
 from farelens.operators import quantiles
 from farelens.operators.cleaning import nan_as_null
 from farelens.operators.joins import broadcast_if_small, possible_matches
-from farelens.schema import CHARGES, JOURNEY, RECORD, TRIP
+from farelens.reports.monthly import by_report_row
+from farelens.reports.summary import daily_summary
+from farelens.schema import CHARGES, DROPOFF, JOURNEY, PICKUP, RECORD, TRIP
 from farelens.sources.workspace import materialize
 
 # Keeps an amount that equals its fence from being reported because of floating-point error.
@@ -58,6 +60,24 @@ def match_reversals(rows: DataFrame) -> DataFrame:
     )
 
 
+def report_net_of_reversals(trips: DataFrame, reversals: DataFrame) -> DataFrame:
+    """The trips and takings of each monthly report row, before and after those that were reversed.
+
+    ``reversals`` comes from :func:`match_reversals`. A clean trip is reversed if a charge with its times
+    and amount was cancelled.
+    """
+    keys = [PICKUP, DROPOFF, "total_amount"]
+    cancelled = reversals.where("cancelled > 0").withColumnRenamed("amount", "total_amount")
+    voided = materialize(cancelled.selectExpr(*keys, "true AS is_reversed").distinct())
+    summary = daily_summary(trips.join(broadcast_if_small(voided), keys, "left"), "is_reversed")
+    return by_report_row(summary).agg(
+        F.expr("sum(services) AS services"),
+        F.expr("sum(sum_amount) AS amounts"),
+        F.expr("sum(if(is_reversed, 0, services)) AS net_services"),
+        F.expr("sum(if(is_reversed, 0, sum_amount)) AS net_amounts"),
+    )
+
+
 def amount_outliers(plausible: DataFrame, min_peers: int = 20, reach: float = 3) -> DataFrame:
     """Clean trips that cost far more than those of the same rate category and whole miles.
 

@@ -1,4 +1,4 @@
-"""Checks of whole monthly files: their presence, completeness, content and place."""
+"""Checks of whole monthly files and deliveries: their presence, completeness, content and place."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from farelens.config import CleaningRules
 from farelens.functions.calendar import month_number, month_start, week_start, year_month
 from farelens.functions.trip import rate_category
-from farelens.operators.cleaning import nan_as_null, passes_rules
+from farelens.operators.cleaning import fails, nan_as_null, passes_rules, plausible_rows, plausible_trips
+from farelens.operators.joins import possible_matches
 from farelens.operators.periods import months_touched, parse_requests
 from farelens.schema import ARCHIVE, DROPOFF, PICKUP, RATE_CATEGORIES, RECORD, TRIP
+from farelens.sources.tables import conform
 
 
 def _file_sizes(archive: DataFrame, name: str) -> DataFrame:
@@ -95,6 +97,28 @@ def misfiled_trips(archive: DataFrame) -> DataFrame:
     )
 
 
+def delivery_audit(archive: DataFrame, late: DataFrame, rules: CleaningRules) -> DataFrame:
+    """What merging each late delivery would do, without storing anything.
+
+    A delivered row is ``rejected`` by the rules, is one of the ``new_trips`` that neither the archive nor
+    an earlier delivery holds, or is among the ``duplicates``.
+    """
+    delivered = plausible_rows(conform(late, {**TRIP, "delivered_on": "date"}), rules)
+    held = possible_matches(plausible_trips(archive, rules), delivered.select(*TRIP), delivered.count())
+    new_trips = (
+        delivered.unionByName(held, allowMissingColumns=True)
+        .groupBy(*TRIP)
+        .agg(F.expr("any(delivered_on IS NULL) AS is_held"), F.expr("min(delivered_on) AS delivered_on"))
+        .groupBy("delivered_on")
+        .agg(F.expr("count_if(NOT is_held) AS new_trips"))
+    )
+    deliveries = late.groupBy("delivered_on").agg(
+        F.expr("count(*) AS rows_read"), F.count_if(fails(passes_rules(rules))).alias("rejected")
+    )
+    audit = deliveries.join(new_trips, "delivered_on", "left").fillna(0)
+    return audit.withColumn("duplicates", F.expr("rows_read - rejected - new_trips"))
+
+
 def column_profile(archive: DataFrame) -> DataFrame:
     """Nulls, NaNs, the exact number of distinct values and the range of every column of every file.
 

@@ -57,6 +57,11 @@ def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.misfiled_trips(read_table(spark, data_dir, "trips"))
 
 
+def delivery_audit(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """How many rows of each late delivery are rejected, new or already known, before any is merged."""
+    return files.delivery_audit(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trips_late"), rules)
+
+
 def profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, distinct values and ranges for each column of each raw monthly file."""
     return files.column_profile(read_table(spark, data_dir, "trips"))
@@ -87,6 +92,12 @@ def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.match_reversals(read_table(spark, data_dir, "trips"))
 
 
+def monthly_report_net(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """How far reversed trips overstate each monthly figure: trips and takings with and without them."""
+    rows = read_table(spark, data_dir, "trips")
+    return amounts.report_net_of_reversals(clean_trips(rows, rules), amounts.match_reversals(rows))
+
+
 def amount_outliers(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean trips with an amount far above what their rate category and length usually cost."""
     return amounts.amount_outliers(plausible_trips(read_table(spark, data_dir, "trips"), rules))

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -89,11 +89,12 @@ def test_history_closes_versions_without_altering_them(spark, store):
         history.apply(new, "2022-04-06")
 
 
-def test_a_load_that_was_cut_short_resumes_with_the_figures_of_a_whole_one(spark, store, tmp_path, monkeypatch):
+def test_a_load_that_was_cut_short_resumes_with_the_figures_of_a_whole_one(spark, store, monkeypatch):
     february = [record("2022-02-02"), record("2022-02-03"), record("2022-01-05", source_month="2022-02")]
     rows = [record("2022-01-05"), record("2022-01-05"), *february, record("2022-03-01", total_amount=0)]
-    template, months = store_months(frame(spark, rows), str(tmp_path / "files")), DEFAULT_RULES.period.months
-    assert month_load.load_months(store, template, months[:1]) == ["2022-01"]
+    months = DEFAULT_RULES.period.months
+    files = {month: frame(spark, [row for row in rows if row["source_month"] == month]) for month in months}
+    assert month_load.load_months(store, months[:1], files.get) == ["2022-01"]
 
     merge = TripStore.merge
 
@@ -103,10 +104,10 @@ def test_a_load_that_was_cut_short_resumes_with_the_figures_of_a_whole_one(spark
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(TripStore, "merge", merge_one_trip_and_die)
-        month_load.load_months(store, template, months)
+        month_load.load_months(store, months, files.get)
 
-    assert month_load.load_months(store, template, months) == ["2022-02", "2022-03"]
-    assert month_load.load_months(store, template, months) == []
+    assert month_load.load_months(store, months, files.get) == ["2022-02", "2022-03"]
+    assert month_load.load_months(store, months, files.get) == []
     assert store.trips().count() == 3
     assert sorted(values(month_load.read_ledger(store))) == [
         ("2022-01", 2, 0, 1, 1, 1),

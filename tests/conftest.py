@@ -18,10 +18,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            # The tests run many short queries, for which the JVM's optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Clocks in this zone jump inside the default period, which exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

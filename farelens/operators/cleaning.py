@@ -20,13 +20,16 @@ from farelens.schema import DROPOFF, PICKUP, RECORD, TRIP
 from farelens.sources.tables import conform
 
 
+def period_bounds(period: Period) -> tuple[Column, Column]:
+    """The first and the last instant of a period on the wall clock."""
+    last_time = "23:59:59.999999" if period.include_end_day else "00:00:00"
+    return F.expr(f"TIMESTAMP_NTZ '{period.start} 00:00:00'"), F.expr(f"TIMESTAMP_NTZ '{period.end} {last_time}'")
+
+
 def within_period(period: Period) -> Column:
     """Whether a trip starts and ends inside the period."""
-    last_time = "23:59:59.999999" if period.include_end_day else "00:00:00"
-    return F.expr(
-        f"{PICKUP} >= TIMESTAMP_NTZ '{period.start} 00:00:00'"
-        f" AND {DROPOFF} <= TIMESTAMP_NTZ '{period.end} {last_time}'"
-    )
+    start, end = period_bounds(period)
+    return (F.col(PICKUP) >= start) & (F.col(DROPOFF) <= end)
 
 
 def rule_checks(rules: CleaningRules) -> dict[str, Column]:

@@ -66,5 +66,5 @@ def append_monthly_report(rows: DataFrame, folder: str, rules: CleaningRules) ->
     Held rows stay as they are and equal keys aren't merged, so this is the one job whose rerun adds rows.
     """
     path = f"{folder}/monthly_rows"
-    monthly_totals(daily_summary(clean_trips(rows, rules))).write.parquet(path, "append")
+    monthly_totals(daily_summary(clean_trips(rows, rules))).write.parquet(path, mode="append")
     return read_stored(rows.sparkSession, path, MONTHLY_REPORT)

@@ -36,7 +36,7 @@ def load_months(store: TripStore, months: Iterable[str], read_month: Callable[[s
     for month in pending:
         rows, batch = read_month(month), f"{ARCHIVE_BATCH}-{month}"
         store.merge(rows, batch)
-        _ledger_entry(store, rows, month, batch).write.parquet(f"{store.folder}/ledger", "append")
+        _ledger_entry(store, rows, month, batch).write.parquet(f"{store.folder}/ledger", mode="append")
     return pending
 
 

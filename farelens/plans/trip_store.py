@@ -1,8 +1,9 @@
 """The stored table of clean trips that monthly loads, late deliveries and streams all add to."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import accumulate
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,17 +39,13 @@ class TripStore:
         """The stored trips with their ``year_month`` and ``batch``."""
         return read_stored(self.spark, f"{self.folder}/trips", {**TRIP, "year_month": "string", "batch": "string"})
 
-    def batch_trips(self, batch: str) -> DataFrame:
-        """The trips that one batch added."""
-        return self.trips().where(F.col("batch") == batch)
-
     def summaries(self) -> DataFrame:
         """The daily summaries of all summarised batches, with their ``batch``."""
         return read_stored(self.spark, f"{self.folder}/summaries", {**DAILY_SUMMARY, "batch": "string"})
 
     def summarised_batches(self) -> set[str]:
         """The names of the summarised batches, including those that added nothing."""
-        return self._batches_in("summaries")
+        return self._batches_in("summaries/batch=*/_SUCCESS")
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Clean raw rows and append the trips that the table lacks."""
@@ -60,16 +57,23 @@ class TripStore:
         else:
             new = incoming.distinct()
         new.withColumns({"year_month": year_month(), "batch": F.lit(batch)}).write.parquet(
-            f"{self.folder}/trips", "append", ["year_month", "batch"]
+            f"{self.folder}/trips", mode="append", partitionBy=["year_month", "batch"]
         )
+        if batch in self.summarised_batches():
+            self._write_summary(batch)
 
     def summarise(self, batch: str) -> None:
-        """Store the daily summary of the trips that a batch added, and of any batch that has none yet."""
-        for name in sorted({batch} | (self._batches_in("trips/*") - self.summarised_batches())):
-            daily_summary(self.batch_trips(name)).write.parquet(f"{self.folder}/summaries/batch={name}", "overwrite")
+        """Make sure that a merged batch, and every other that added trips, has its summary."""
+        for name in sorted({batch, *self._batches_in("trips/*/batch=*")} - self.summarised_batches()):
+            self._write_summary(name)
+
+    def _write_summary(self, batch: str) -> None:
+        added = self.trips().where(F.col("batch") == batch)
+        daily_summary(added).write.parquet(f"{self.folder}/summaries/batch={batch}", mode="overwrite")
 
-    def _batches_in(self, folders: str) -> set[str]:
-        return {path.rpartition("=")[2] for path in filesystem.glob(self.spark, f"{self.folder}/{folders}/batch=*")}
+    def _batches_in(self, pattern: str) -> set[str]:
+        paths = filesystem.glob(self.spark, f"{self.folder}/{pattern}")
+        return {path.rpartition("batch=")[2].partition("/")[0] for path in paths}
 
     def _possible_repeats(self, incoming: DataFrame) -> DataFrame:
         """The stored trips that must be shuffled to be compared with the incoming ones.
@@ -78,12 +82,11 @@ class TripStore:
         match are dropped at the scan. Only the months for which it brings many are taken whole.
         """
         sizes = dict(incoming.groupBy(month_start()).count().collect())
-        months = sorted(sizes, key=sizes.get)
-        light = sum(total <= joins.MAX_BROADCAST_HASHES for total in accumulate(map(sizes.get, months)))
+        light = {month: size for month, size in sizes.items() if size * len(sizes) <= joins.MAX_BROADCAST_HASHES}
         trips = self.trips()
-        thinned, whole = (
-            trips.where(F.col("year_month").isin([f"{month:%Y-%m}" for month in part])).select(*TRIP)
-            for part in (months[:light], months[light:])
-        )
-        strays = incoming.where(month_start().isin(months[:light]))
-        return joins.possible_matches(thinned, strays, sum(map(sizes.get, months[:light]))).union(whole)
+
+        def stored(months: Iterable[date]) -> DataFrame:
+            return trips.where(F.col("year_month").isin([month.isoformat()[:7] for month in months])).select(*TRIP)
+
+        few = incoming.where(month_start().isin(list(light)))
+        return joins.possible_matches(stored(light), few, sum(light.values())).union(stored(sizes.keys() - light))

@@ -6,13 +6,11 @@ come as a table of sheet rows with their ``run_id`` and ``sheet``.
 """
 
 import re
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.functions.numeric import parse_count, parse_decimal
+from farelens.functions.numeric import COUNT_PATTERN, DECIMAL_PATTERN, parse_count, parse_decimal
 from farelens.operators.cleaning import fails
 from farelens.operators.joins import with_group_totals
 from farelens.schema import MONTHLY_FIGURES, SHEET_NAMES, WEEKLY_REPORT
@@ -31,28 +29,32 @@ def _split(column: str) -> Column:
     return F.split(column, re.escape(DELIMITER))
 
 
-def _with_standard_header(lines: DataFrame, keys: list[str], **files: str) -> DataFrame:
-    """Add one flag per keyword: whether the group's lines that meet its condition open with the header.
+def _with_header_flags(lines: DataFrame) -> DataFrame:
+    """Add whether a line is its file's first (``is_header``), and whether that one is the standard header.
 
-    ``is_header`` marks those opening lines. Even a huge file is handled in blocks of lines.
+    ``header_ok`` is about the line's own file, and ``both_headers_ok`` about both files of its run. Even a
+    huge file is handled in blocks of lines.
     """
-    line_numbers = {}
-    for flag, condition in files.items():
-        line_numbers[f"{flag}_start"] = F.expr(f"if({condition}, line_no, NULL)")
-        line_numbers[f"{flag}_header"] = F.expr(f"if({condition} AND line_text = '{HEADER}', line_no, NULL)")
-    totals = {name: (F.min, number) for name, number in line_numbers.items()}
-    return with_group_totals(lines, keys, F.expr(f"line_no DIV {_LINES_PER_TASK}"), **totals).selectExpr(
-        *lines.columns,
-        *(f"({flag}_start = {flag}_header) IS TRUE AS {flag}" for flag in files),
-        " OR ".join(f"({condition} AND line_no = {flag}_start)" for flag, condition in files.items())
-        + " AS is_header",
+    lowest = {}
+    for side in SIDES:
+        lowest[f"{side}_start"] = (F.min, F.expr(f"if(side = '{side}', line_no, NULL)"))
+        lowest[f"{side}_header"] = (F.min, F.expr(f"if(side = '{side}' AND line_text = '{HEADER}', line_no, NULL)"))
+    return (
+        with_group_totals(lines, ["run_id"], F.expr(f"line_no DIV {_LINES_PER_TASK}"), **lowest)
+        .withColumns({f"{side}_ok": F.expr(f"({side}_start = {side}_header) IS TRUE") for side in SIDES})
+        .selectExpr(
+            *lines.columns,
+            "line_no = if(side = 'baseline', baseline_start, candidate_start) AS is_header",
+            "if(side = 'baseline', baseline_ok, candidate_ok) AS header_ok",
+            "baseline_ok AND candidate_ok AS both_headers_ok",
+        )
     )
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``header_ok``, ``is_header``, ``has_all_fields``, and each standard field as text or null if empty."""
+    """Add the header flags, ``has_all_fields``, and each standard field as text or null if empty."""
     return (
-        _with_standard_header(lines, ["run_id", "side"], header_ok="true")
+        _with_header_flags(lines)
         .withColumn("fields", _split("line_text"))
         .selectExpr(
             "* EXCEPT (fields)",
@@ -73,17 +75,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is ``unreadable_file`` for all lines of a file with another header, else ``field_count`` or
     ``bad_number``. Nothing is trimmed or unquoted.
     """
-    figures = _typed_figures()
-    all_numbers = reduce(and_, (F.isnull(name) | figure.isNotNull() for name, figure in figures.items()))
+    patterns = {"string": f"[^{DELIMITER}]*", "double": DECIMAL_PATTERN, "bigint": COUNT_PATTERN}
+    good_line = re.escape(DELIMITER).join(f"(?:{patterns[kind]})?" for kind in WEEKLY_REPORT.values())
     reason = (
         F.when(~F.col("header_ok"), "unreadable_file")
         .when(~F.col("has_all_fields"), "field_count")
-        .when(~all_numbers, "bad_number")
+        .when(~F.col("line_text").rlike(rf"\A{good_line}\z"), "bad_number")
     )
     return (
         _with_fields(lines)
         .where("NOT (header_ok AND is_header)")
-        .withColumns({"reason": reason, **figures})
+        .withColumn("reason", reason)
+        .withColumns({name: F.expr(f"try_cast({name} AS {kind})") for name, kind in WEEKLY_REPORT.items()})
         .select(*lines.columns, "reason", *WEEKLY_REPORT)
     )
 
@@ -161,11 +164,10 @@ def reconcile_files(lines: DataFrame) -> DataFrame:
     Only runs whose files both have the standard header are compared. Of lines with the same label the
     first counts, and numbers are compared by value, so ``60`` agrees with ``60.0``.
     """
-    headers = {f"{side}_ok": f"side = '{side}'" for side in SIDES}
     weeks = (
-        _with_standard_header(lines, ["run_id"], **headers)
+        _with_header_flags(lines)
         .withColumn("fields", _split("line_text"))
-        .where(f"baseline_ok AND candidate_ok AND NOT is_header AND size(fields) = {len(WEEKLY_REPORT)}")
+        .where(f"both_headers_ok AND NOT is_header AND size(fields) = {len(WEEKLY_REPORT)}")
         .groupBy("run_id", F.expr("fields[0] AS year_week"))
         .agg(*(_first_text(side).alias(side) for side in SIDES))
         .where("baseline IS DISTINCT FROM candidate")

@@ -29,13 +29,13 @@ def read_stored(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 def replace_table(rows: DataFrame, folder: str, name: str, partition: str | None = None) -> DataFrame:
     """Store ``rows`` as the table ``name`` in ``folder``, in place of an earlier one, and read it back."""
     path = f"{folder}/{name}"
-    rows.write.parquet(path, "overwrite", partition)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition)
     return read_stored(rows.sparkSession, path, dict(rows.dtypes))
 
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions of a table that occur in ``rows`` and leave the files of all others alone."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition)
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition)
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> None:
@@ -53,16 +53,20 @@ def conform(rows: DataFrame, columns: Columns, required: Iterable[str] = TRIP, s
     they please. An absent column becomes null unless it is required.
     """
     require_columns(rows, required, source)
-    found = {name.lower(): (f"`{name}`", kind) for name, kind in rows.dtypes}
-    fields = []
-    for name, kind in columns.items():
-        value, found_kind = found.get(name, ("NULL", "void"))
-        if (found_kind, kind) == ("timestamp", "timestamp_ntz"):
-            # Writers without a zoneless type store the clock reading as UTC; a cast would shift it.
-            value = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({value}) * INTERVAL '0.000001' SECOND"
-        is_unchanged = (value, found_kind) == (f"`{name}`", kind)
-        fields.append(name if is_unchanged else f"CAST({value} AS {kind}) AS {name}")
-    return rows.selectExpr(*fields)
+    found = {name.lower(): (name, kind) for name, kind in rows.dtypes}
+    return rows.selectExpr(*(_conversion(found.get(name), name, kind) for name, kind in columns.items()))
+
+
+def _conversion(found: tuple[str, str] | None, name: str, kind: str) -> str:
+    if found is None:
+        return f"CAST(NULL AS {kind}) AS {name}"
+    if found == (name, kind):
+        return name
+    found_name, found_kind = found
+    if (found_kind, kind) == ("timestamp", "timestamp_ntz"):
+        # Writers without a zoneless type store the clock reading as UTC; a cast would shift it.
+        return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({found_name}) * INTERVAL '0.000001' SECOND AS {name}"
+    return f"CAST({found_name} AS {kind}) AS {name}"
 
 
 def stack_trip_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

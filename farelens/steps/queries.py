@@ -5,11 +5,11 @@ effect on dirty values can be seen.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.config import DEFAULT_RULES, CleaningRules, WeekStyle
 from farelens.functions import calendar, trip
-from farelens.operators.cleaning import clean_trips, nan_as_null, rule_checks
-from farelens.operators.periods import parse_requests
+from farelens.operators import cleaning
 from farelens.plans import export
 from farelens.reports import monthly, weekly
 from farelens.reports.summary import daily_summary
@@ -20,15 +20,15 @@ from farelens.sources.workspace import materialize, scratch_path
 
 
 def _passing(spark: SparkSession, data_dir: str, rules: CleaningRules, rule: str) -> DataFrame:
-    return select_required(spark, data_dir).where(rule_checks(rules)[rule])
+    return select_required(spark, data_dir).where(cleaning.rule_checks(rules)[rule])
 
 
 def _derived(spark: SparkSession, data_dir: str, *inputs: str, **derived: Column) -> DataFrame:
-    return nan_as_null(read_table(spark, data_dir, "trips").select(*inputs)).withColumns(derived)
+    return cleaning.nan_as_null(read_table(spark, data_dir, "trips").select(*inputs)).withColumns(derived)
 
 
 def _clean(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
-    return clean_trips(files_of_period(read_table(spark, data_dir, "trips"), rules.period), rules)
+    return cleaning.clean_trips(files_of_period(read_table(spark, data_dir, "trips"), rules.period), rules)
 
 
 def _summary(spark: SparkSession, data_dir: str, rules: CleaningRules) -> DataFrame:
@@ -103,9 +103,16 @@ def filter_segment(
     return _clean(spark, data_dir, rules).where(trip.rate_category() == category)
 
 
-def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested period with its two bounds as timestamps, or the reason why it has none."""
-    return parse_requests(read_table(spark, data_dir, "report_periods"))
+def period_bounds(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The period's two bounds as timestamps, and how many rows of each monthly file lie beyond them."""
+    start, end = cleaning.period_bounds(rules.period)
+    files = read_table(spark, data_dir, "trips").groupBy("source_month")
+    return files.agg(
+        start.alias("period_start"),
+        end.alias("period_end"),
+        F.count_if(F.col(PICKUP) < start).alias("start_too_early"),
+        F.count_if(F.col(DROPOFF) > end).alias("end_too_late"),
+    )
 
 
 def trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:

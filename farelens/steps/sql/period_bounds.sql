@@ -1,6 +1,5 @@
-SELECT request_id, start_date, end_date,
-       if(first_day <= last_day, first_day, NULL) AS period_start,
-       if(first_day <= last_day, last_day, NULL) AS period_end,
-       CASE WHEN first_day <= last_day THEN NULL WHEN first_day > last_day THEN 'reversed' ELSE 'bad_date' END
-           AS problem
-FROM requests
+SELECT source_month, TIMESTAMP '2022-01-01' AS period_start, TIMESTAMP '2022-03-31' AS period_end,
+       count(*) FILTER (tpep_pickup_datetime < TIMESTAMP '2022-01-01') AS start_too_early,
+       count(*) FILTER (tpep_dropoff_datetime > TIMESTAMP '2022-03-31') AS end_too_late
+FROM trips
+GROUP BY source_month

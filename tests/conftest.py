@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Clocks in this zone jump inside the default period, which exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.crossJoin.enabled": "false",
+            # Many clusters set this, and a job that replaces a whole table must not depend on it.
+            "spark.sql.sources.partitionOverwriteMode": "dynamic",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -12,11 +12,14 @@ from tests.builders import bag, data_files, frame, record, values, write_file
 
 WINTER = Period.parse("2022-01-15", "2022-02-10")
 
+# Made-up damage, so that a test fails if the file is opened.
+NOT_PARQUET = "not a Parquet file"
+
 
 def test_only_the_periods_files_are_opened(spark, tmp_path):
     write_file(tmp_path / "2022-01.parquet", [record("2009-05-05"), record("2009-05-05")])
     write_file(tmp_path / "2022-02.parquet", [record(total_amount=-1)])
-    (tmp_path / "2022-03.parquet").write_text("deliberately not Parquet")
+    (tmp_path / "2022-03.parquet").write_text(NOT_PARQUET)
     loaded = monthly_files.load_period(spark, f"{tmp_path}/{{month}}.parquet", WINTER)
     assert loaded.dtypes == list(TRIP.items())
     assert bag(loaded, "total_amount") == {10: 2, -1: 1}
@@ -80,7 +83,7 @@ def test_one_sheet_is_read_without_opening_the_others(spark, tmp_path):
     sheets = frame(spark, [(1, "JFK"), (1, "JFK"), (2, "JFK "), (3, "Regular")], columns)
     report_files.write_sheet_archive(sheets, str(tmp_path))
     for path in (tmp_path / "sheets" / "sheet=Regular").glob("*.parquet"):
-        path.write_text("deliberately not Parquet")
+        path.write_text(NOT_PARQUET)
     assert values(report_files.read_sheet(spark, str(tmp_path), "JFK"), "run_id") == [1, 1]
     absent = report_files.read_sheet(spark, str(tmp_path), "Others")
     assert (absent.count(), absent.columns) == (0, ["run_id", *MONTHLY_SHEET])

@@ -30,7 +30,7 @@ def store(spark, tmp_path):
     return TripStore(spark, str(tmp_path / "store"), DEFAULT_RULES)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1, 100], ids=["shuffled", "mixed", "thinned"])
+@pytest.mark.parametrize("broadcast_limit", [0, 2, 100], ids=["shuffled", "mixed", "thinned"])
 def test_a_merge_adds_only_missing_trips_and_can_be_repeated(spark, store, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
     store.merge(frame(spark, [record("2022-01-05"), record(ratecodeid=NAN)]), ARCHIVE_BATCH)
@@ -75,6 +75,15 @@ def test_a_delivery_that_dies_after_its_merge_still_reaches_the_report(spark, st
     assert values(report.read(), "total_services") == [1]
 
 
+def test_a_report_counts_trips_that_were_merged_without_it(spark, store):
+    report = WeeklyReport(store)
+    store.merge(frame(spark, [record("2022-02-01")]), ARCHIVE_BATCH)
+    report.apply(frame(spark, [record("2022-02-02")]), "2022-04-05")
+    store.merge(frame(spark, [record("2022-02-01"), record("2022-02-03")]), ARCHIVE_BATCH)
+    report.apply(frame(spark, []), "2022-04-12")
+    assert values(report.read(), "total_services", "late_services") == [(3, 1)]
+
+
 def test_history_closes_versions_without_altering_them(spark, store):
     history = MonthlyHistory(store, archived_on=date(2022, 4, 4))
     known, new = frame(spark, [record(trip_distance=0.1)]), frame(spark, [record(trip_distance=0.25)])

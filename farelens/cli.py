@@ -16,7 +16,7 @@ from farelens.session import build_session
 from farelens.sources.monthly_files import load_period, read_months
 from farelens.sources.report_files import read_lines
 from farelens.sources.tables import replace_table
-from farelens.streaming import inbox
+from farelens.streaming.inbox import read_inbox
 from farelens.streaming.trips import into_report
 
 _STORED_REPORTS = {"weekly": WeeklyReport, "monthly": MonthlyReport}
@@ -68,8 +68,8 @@ def _watch(options: Namespace) -> None:
     """Merge the files that have arrived in a folder since the last run, and update a stored report."""
     rules, spark = _rules(options), build_session()
     columns = DELIVERED_TRIP if options.whole_numbers else TRIP
-    stream = inbox.read_inbox(spark, options.inbox, columns, options.files_per_batch)
-    inbox.drain(into_report(stream, _STORED_REPORTS[options.report](TripStore(spark, options.store, rules))))
+    report = _STORED_REPORTS[options.report](TripStore(spark, options.store, rules))
+    into_report(read_inbox(spark, options.inbox, columns, options.files_per_batch), report).awaitTermination()
 
 
 def _reissue(options: Namespace) -> None:

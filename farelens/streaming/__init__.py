@@ -1,5 +1,9 @@
 """Structured Streaming jobs on a folder in which trip files arrive.
 
+Each job starts from its saved progress and returns the running query. By default that stops once it has
+handled every file that has arrived; pass a ``trigger`` such as ``{"processingTime": "1 minute"}`` to keep it
+running.
+
 None of them sets a watermark. Files arrive months late and in any order, and one meter with its clock set
 to 2037 would push a watermark past every honest row. State is kept small in other ways instead: repeats
 are found against the stored trip table, and running aggregates are keyed only by calendar slots and codes.

@@ -1,17 +1,21 @@
 """The folder that a streaming job watches, and the replay of a stored table through it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from farelens.schema import Columns, ddl
 from farelens.sources import filesystem
 from farelens.sources.tables import conform, file_labels
 from farelens.sources.workspace import scratch_path
 
+# The keyword arguments of a stream writer's trigger.
+Trigger = Mapping[str, bool | str]
+UNTIL_DRAINED: Trigger = {"availableNow": True}
+
 _BATCHES_PER_RUN = 2
 
 
@@ -24,12 +28,7 @@ def read_inbox(spark: SparkSession, folder: str, columns: Columns, files_per_bat
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def drain(job: DataStreamWriter) -> None:
-    """Run a job from its saved progress until it has handled every file that has arrived, then stop it."""
-    job.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay(table: DataFrame, file_column: str, columns: Columns, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+def replay(table: DataFrame, file_column: str, columns: Columns, job: Callable[[DataFrame], StreamingQuery]) -> None:
     """Feed a stored table to a streaming job as the files that it was made of, named by ``file_column``.
 
     The newer half arrives first. The job handles it and stops, and is restarted from its saved progress for
@@ -45,4 +44,4 @@ def replay(table: DataFrame, file_column: str, columns: Columns, job: Callable[[
             f"{inbox}/{wave}", partitionBy=file_column
         )
         arrived = len(filesystem.glob(spark, f"{inbox}/{wave}/*/part-*"))
-        drain(job(read_inbox(spark, inbox, columns, max(1, ceil(arrived / _BATCHES_PER_RUN)))))
+        job(read_inbox(spark, inbox, columns, max(1, ceil(arrived / _BATCHES_PER_RUN)))).awaitTermination()

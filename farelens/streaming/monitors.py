@@ -5,11 +5,12 @@ number of trips, and each task sums its rows before the shuffle, so a busy zone
 batch the whole state is turned into the table ``result`` in the job's folder.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from farelens.config import CleaningRules
 from farelens.functions.calendar import day_of
@@ -19,6 +20,7 @@ from farelens.operators.joins import broadcast_if_small
 from farelens.reports.zones import UNKNOWN_BOROUGH
 from farelens.schema import PICKUP, TRIP, Columns
 from farelens.sources.tables import read_stored, replace_table
+from farelens.streaming.inbox import UNTIL_DRAINED, Trigger
 
 # The columns that the monitors read from arriving files.
 MONITORED: Columns = {"vendorid": "bigint", "pulocationid": "bigint", **TRIP}
@@ -46,13 +48,15 @@ def read_result(spark: SparkSession, folder: str, columns: Columns) -> DataFrame
     return read_stored(spark, f"{folder}/result", columns)
 
 
-def rule_violations(stream: DataFrame, folder: str, rules: CleaningRules) -> DataStreamWriter:
-    """A job that counts rows per vendor, drop-off date and outcome: the first failed rule, or ``passed``."""
+def rule_violations(
+    stream: DataFrame, folder: str, rules: CleaningRules, trigger: Trigger = UNTIL_DRAINED
+) -> StreamingQuery:
+    """Count rows per vendor, drop-off date and outcome: the first failed rule, or ``passed``."""
     outcome = F.coalesce(first_failed_rule(rules), F.lit("passed"))
     counts = stream.groupBy("vendorid", day_of().alias("dropoff_date"), outcome.alias("outcome")).agg(
         F.expr("count(*) AS row_count")
     )
-    return _publishing(counts, folder, lambda state: state)
+    return _start(counts, lambda state: state, folder, trigger)
 
 
 def borough_demand(
@@ -62,8 +66,9 @@ def borough_demand(
     rules: CleaningRules,
     slide_seconds: int = 900,
     slides_per_window: int = 4,
-) -> DataStreamWriter:
-    """A job that follows plausible pickups and riders per borough in sliding windows.
+    trigger: Trigger = UNTIL_DRAINED,
+) -> StreamingQuery:
+    """Follow plausible pickups and riders per borough in sliding windows.
 
     A pickup is added to the state once, in its own slide. Slides are summed into the overlapping windows
     only when they are published.
@@ -84,11 +89,13 @@ def borough_demand(
             .agg(F.expr("sum(pickups) AS pickups"), F.expr("sum(passengers) AS passengers"))
         )
 
-    return _publishing(slides, folder, windows)
+    return _start(slides, windows, folder, trigger)
 
 
-def busy_spells(stream: DataFrame, folder: str, rules: CleaningRules, gap_seconds: int = 600) -> DataStreamWriter:
-    """A job that tracks each zone's spells of plausible pickups at most ``gap_seconds`` apart.
+def busy_spells(
+    stream: DataFrame, folder: str, rules: CleaningRules, gap_seconds: int = 600, trigger: Trigger = UNTIL_DRAINED
+) -> StreamingQuery:
+    """Track each zone's spells of plausible pickups at most ``gap_seconds`` apart.
 
     A session window would sort all of a zone's pickups in one task. Instead the state has one row per zone
     and slot of ``gap_seconds``, whose pickups always belong to one spell. Neighbouring slots are joined into
@@ -121,12 +128,39 @@ def busy_spells(stream: DataFrame, folder: str, rules: CleaningRules, gap_second
             .drop("spell")
         )
 
-    return _publishing(slots, folder, spells)
+    return _start(slots, spells, folder, trigger)
 
 
-def _publishing(state: DataFrame, folder: str, to_result: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+def _start(
+    state: DataFrame, to_result: Callable[[DataFrame], DataFrame], folder: str, trigger: Trigger
+) -> StreamingQuery:
     def publish(whole_state: DataFrame, _batch_number: int) -> None:
         replace_table(to_result(whole_state), folder, "result")
 
-    writer = state.writeStream.outputMode("complete").option("checkpointLocation", f"{folder}/progress")
-    return writer.foreachBatch(publish)
+    writer = state.writeStream.outputMode("complete").foreachBatch(publish).trigger(**trigger)
+    with _state_partition_per_core(state.sparkSession):
+        return writer.start(checkpointLocation=f"{folder}/progress")
+
+
+@contextmanager
+def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Lower the session's shuffle partitions for the moment in which a starting stream copies its settings.
+
+    Batch jobs want many and let adaptive execution merge them. A stream would keep a state store for each,
+    and write to all of them in every batch. Where executors come and go, the present cores say nothing, and
+    the session's number stands.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    explicit, cores = spark.conf.get(setting, None), spark.sparkContext.defaultParallelism
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    if is_elastic or int(spark.conf.get(setting)) <= cores:
+        yield
+        return
+    spark.conf.set(setting, cores)
+    try:
+        yield
+    finally:
+        if explicit is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, explicit)

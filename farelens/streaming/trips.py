@@ -8,23 +8,25 @@ loses and doubles nothing.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from farelens.plans.stored_reports import StoredReport
 from farelens.plans.trip_store import TripStore
+from farelens.streaming.inbox import UNTIL_DRAINED, Trigger
 
 
-def into_store(stream: DataFrame, store: TripStore) -> DataStreamWriter:
-    """A job that cleans arriving rows and appends the trips that the store lacks."""
-    return _each_batch(stream, store.merge, f"{store.folder}/progress/trips")
+def into_store(stream: DataFrame, store: TripStore, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+    """Clean arriving rows and append the trips that the store lacks."""
+    return _start(stream, store.merge, f"{store.folder}/progress/trips", trigger)
 
 
-def into_report(stream: DataFrame, report: StoredReport) -> DataStreamWriter:
-    """A job that merges arriving rows into a report's store and updates the report after each batch."""
-    return _each_batch(stream, report.apply, f"{report.store.folder}/progress/{report.name}")
+def into_report(stream: DataFrame, report: StoredReport, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+    """Merge arriving rows into a report's store, and update the report after each batch."""
+    return _start(stream, report.apply, f"{report.store.folder}/progress/{report.name}", trigger)
 
 
-def _each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None], progress: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(
-        lambda rows, number: handle(rows, f"stream-{number:06d}")
-    )
+def _start(
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], progress: str, trigger: Trigger
+) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"stream-{number:06d}"))
+    return writer.trigger(**trigger).start(checkpointLocation=progress)

@@ -11,7 +11,7 @@ from farelens.plans.stored_reports import MonthlyReport
 from farelens.plans.trip_store import TripStore
 from farelens.schema import TRIP
 from farelens.streaming import monitors
-from farelens.streaming.inbox import drain, read_inbox, replay
+from farelens.streaming.inbox import read_inbox, replay
 from farelens.streaming.trips import into_report
 from tests.builders import frame, record, values, write_file
 
@@ -22,8 +22,8 @@ def test_a_replay_delivers_every_row_once_over_several_batches_and_two_runs(spar
 
     def job(stream):
         runs.append([])
-        writer = stream.writeStream.option("checkpointLocation", str(tmp_path))
-        return writer.foreachBatch(lambda rows, _number: runs[-1].append(values(rows, "total_amount")))
+        writer = stream.writeStream.foreachBatch(lambda rows, _number: runs[-1].append(values(rows, "total_amount")))
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
 
     table = frame(spark, [record(source_month=month, total_amount=number) for number, month in enumerate(months)])
     replay(table, "source_month", TRIP, job)
@@ -41,10 +41,10 @@ def test_a_batch_that_fails_after_writing_is_redone_without_doubling(spark, tmp_
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died before"):
         patch.setattr(MonthlyReport, "apply", apply_and_die)
-        drain(into_report(read_inbox(spark, str(tmp_path / "inbox"), TRIP), report))
+        into_report(read_inbox(spark, str(tmp_path / "inbox"), TRIP), report).awaitTermination()
 
     write_file(tmp_path / "inbox" / "b.parquet", [record("2022-02-03"), record("2022-02-04")])
-    drain(into_report(read_inbox(spark, str(tmp_path / "inbox"), TRIP), report))
+    into_report(read_inbox(spark, str(tmp_path / "inbox"), TRIP), report).awaitTermination()
     assert values(report.read(), "services") == [3]
     assert report.store.trips().count() == 3
 
@@ -53,7 +53,8 @@ def test_a_late_pickup_in_an_old_file_bridges_two_spells_despite_a_wrong_clock(s
     inbox, folder = tmp_path / "inbox", str(tmp_path / "monitor")
 
     def spells_after_a_run():
-        drain(monitors.busy_spells(read_inbox(spark, str(inbox), monitors.MONITORED), folder, DEFAULT_RULES))
+        stream = read_inbox(spark, str(inbox), monitors.MONITORED)
+        monitors.busy_spells(stream, folder, DEFAULT_RULES).awaitTermination()
         return sorted(values(monitors.read_result(spark, folder, monitors.BUSY_SPELLS), "first_pickup", "pickups"))
 
     pickups = [datetime(2022, 2, 2, 10), datetime(2022, 2, 2, 10, 20), datetime(2022, 2, 2, 10, 30, 0, 1)]
@@ -64,3 +65,22 @@ def test_a_late_pickup_in_an_old_file_bridges_two_spells_despite_a_wrong_clock(s
     long_ago = datetime(2001, 1, 1).timestamp()
     os.utime(inbox / "late.parquet", (long_ago, long_ago))
     assert spells_after_a_run() == [(pickups[0], 3), (pickups[2], 1)]
+
+
+def test_a_running_monitor_refreshes_its_table_and_keeps_few_state_partitions(spark, tmp_path):
+    session, inbox, folder = spark.newSession(), tmp_path / "inbox", str(tmp_path / "monitor")
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    inbox.mkdir()
+    stream = read_inbox(session, str(inbox), monitors.MONITORED)
+    query = monitors.rule_violations(stream, folder, DEFAULT_RULES, trigger={"processingTime": "100 milliseconds"})
+    try:
+        for arrived in (1, 2):
+            write_file(tmp_path / "upload.parquet", [record(total_amount=0)])
+            (tmp_path / "upload.parquet").rename(inbox / f"{arrived}.parquet")
+            query.processAllAvailable()
+            counts = monitors.read_result(session, folder, monitors.RULE_COUNTS)
+            assert values(counts, "outcome", "row_count") == [("amount", arrived)]
+        assert query.lastProgress.stateOperators[0].numShufflePartitions <= max(8, os.cpu_count())
+    finally:
+        query.stop()
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"

@@ -3,23 +3,32 @@
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from inspect import getdoc, signature
 
+from pyspark.sql import DataFrame, SparkSession
+
 from farelens import catalog
 from farelens.config import DEFAULT_RULES, CleaningRules, InputError, Period, WeekStyle
 from farelens.plans import datasets, export, month_load, reissue
 from farelens.plans.stored_reports import MonthlyReport, WeeklyReport
 from farelens.plans.trip_store import TripStore
 from farelens.quality import saved_reports
-from farelens.schema import DELIVERED_TRIP, TRIP
+from farelens.schema import DELIVERED_TRIP, TRIP, Columns
 from farelens.session import build_session
 from farelens.sources.monthly_files import load_period, read_months
 from farelens.sources.report_files import read_lines
 from farelens.sources.tables import replace_table
+from farelens.streaming import monitors
 from farelens.streaming.inbox import read_inbox
 from farelens.streaming.trips import into_report
 
 _STORED_REPORTS = {"weekly": WeeklyReport, "monthly": MonthlyReport}
+_MONITORS = {
+    "rule_violations": monitors.rule_violations,
+    "borough_demand": monitors.borough_demand,
+    "busy_spells": monitors.busy_spells,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -67,9 +76,24 @@ def _deliver(options: Namespace) -> None:
 def _watch(options: Namespace) -> None:
     """Merge the files that have arrived in a folder since the last run, and update a stored report."""
     rules, spark = _rules(options), build_session()
-    columns = DELIVERED_TRIP if options.whole_numbers else TRIP
     report = _STORED_REPORTS[options.report](TripStore(spark, options.store, rules))
-    into_report(read_inbox(spark, options.inbox, columns, options.files_per_batch), report).awaitTermination()
+    into_report(_arrivals(spark, options, TRIP), report).awaitTermination()
+
+
+def _monitor(options: Namespace) -> None:
+    """Add the files that have arrived in a folder since the last run to a monitor's table."""
+    rules, spark = _rules(options), build_session()
+    job = _MONITORS[options.name]
+    if job is monitors.borough_demand:
+        if options.zones is None:
+            raise InputError(f"{options.name} needs --zones")
+        job = partial(job, zones=spark.read.parquet(options.zones))
+    job(_arrivals(spark, options, monitors.MONITORED), folder=options.output, rules=rules).awaitTermination()
+
+
+def _arrivals(spark: SparkSession, options: Namespace, columns: Columns) -> DataFrame:
+    declared = {**columns, **DELIVERED_TRIP} if options.whole_numbers else columns
+    return read_inbox(spark, options.inbox, declared, options.files_per_batch)
 
 
 def _reissue(options: Namespace) -> None:
@@ -120,6 +144,14 @@ def _rule_options(period_required: bool) -> ArgumentParser:
     return options
 
 
+def _inbox_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    options.add_argument("--files-per-batch", type=int, help="by default, all waiting files make one batch")
+    options.add_argument("--whole-numbers", action="store_true", help="riders and rate codes arrive as bigint")
+    return options
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="farelens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -143,10 +175,12 @@ def _parser() -> ArgumentParser:
     delivering.add_argument("--batch", required=True, help="the delivery's date, or 'archive' for the first load")
     delivering.add_argument("--report", choices=_STORED_REPORTS, default="weekly")
 
-    watching = command(_watch, rules, inbox="folder in which Parquet files arrive", store=store)
+    watching = command(_watch, rules, _inbox_options(), store=store)
     watching.add_argument("--report", choices=_STORED_REPORTS, default="weekly")
-    watching.add_argument("--files-per-batch", type=int)
-    watching.add_argument("--whole-numbers", action="store_true", help="riders and rate codes arrive as bigint")
+
+    monitoring = command(_monitor, rules, _inbox_options(), output="folder for the monitor's table and progress")
+    monitoring.add_argument("name", choices=_MONITORS)
+    monitoring.add_argument("--zones", help="Parquet table with each zone's borough")
 
     archive = "folder with one Parquet source per source_month"
     command(_reissue, rules, records="republished records with their source_month", archive=archive, output=output)

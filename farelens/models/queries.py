@@ -1,8 +1,8 @@
 """The models, ready to fit and apply on a folder of tables."""
 
-from datetime import date
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.config import DEFAULT_RULES, CleaningRules
@@ -13,9 +13,12 @@ from farelens.schema import DROPOFF, PICKUP, ROUTE
 from farelens.sources.tables import read_table, replace_table
 from farelens.sources.workspace import scratch_path, stage
 
-# Within the default period, the last month is held out from training, and the last two weeks are forecast.
-_HELD_OUT_FROM = date(2022, 3, 1)
-_FORECAST_FROM = date(2022, 3, 17)
+_FORECAST_DAYS = 14
+
+
+def _before_last_month(column: str, rules: CleaningRules) -> Column:
+    """The period's last month is held out from training."""
+    return F.expr(f"{column} < TIMESTAMP_NTZ '{rules.period.end.replace(day=1)}'")
 
 
 def fit_amount_model(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -23,35 +26,30 @@ def fit_amount_model(spark: SparkSession, data_dir: str, rules: CleaningRules =
     return tariff.fit_tariffs(clean_trips(read_table(spark, data_dir, "trips"), rules))
 
 
-def predict_trip_duration(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES, cutoff: date = _HELD_OUT_FROM
-) -> DataFrame:
-    """Learn durations before the cutoff, save the model, and predict every later record's with the saved one."""
+def predict_trip_duration(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Learn durations up to the period's last month, save the model, and predict that month with the saved one."""
     records = valid_records(read_table(spark, data_dir, "trips"), rules)
-    fitted = duration.fit_duration_model(records.where(f"{DROPOFF} < TIMESTAMP_NTZ '{cutoff}'"))
+    fitted = duration.fit_duration_model(records.where(_before_last_month(DROPOFF, rules)))
     reloaded = replace_table(fitted, scratch_path(spark, "models"), "duration_model")
-    later = records.where(f"{PICKUP} >= TIMESTAMP_NTZ '{cutoff}'").select(
+    later = records.where(~_before_last_month(PICKUP, rules)).select(
         PICKUP, *ROUTE, "trip_distance", trip_seconds().alias("trip_time_in_seconds")
     )
     return duration.predict_durations(later, reloaded)
 
 
-def impute_rate_category(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES, cutoff: date = _HELD_OUT_FROM
-) -> DataFrame:
-    """Predict the rate category of records without a code and, as a check, of all records after the cutoff."""
+def impute_rate_category(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Predict the rate category of records without a code and, as a check, of the period's last month."""
     records = valid_records(read_table(spark, data_dir, "trips"), rules)
-    is_training = F.expr(f"ratecodeid IS NOT NULL AND {DROPOFF} < TIMESTAMP_NTZ '{cutoff}'")
+    is_training = F.isnotnull("ratecodeid") & _before_last_month(DROPOFF, rules)
     imputed = rate_imputation.impute_rate_categories(records.where(is_training), records.where(~is_training))
     known = F.when(F.isnotnull("ratecodeid"), rate_category()).alias("known_category")
     return imputed.select(PICKUP, DROPOFF, *ROUTE, "trip_distance", "total_amount", known, "predicted_category")
 
 
-def forecast_zone_demand(
-    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES, cutoff: date = _FORECAST_FROM
-) -> DataFrame:
-    """Each zone's forecast and actual pickups for the fourteen days from the cutoff."""
-    return demand.forecast_pickups(valid_records(read_table(spark, data_dir, "trips"), rules), cutoff)
+def forecast_zone_demand(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Each zone's forecast and actual pickups for the period's last fourteen days."""
+    records = valid_records(read_table(spark, data_dir, "trips"), rules)
+    return demand.forecast_pickups(records, rules.period.end - timedelta(days=_FORECAST_DAYS), _FORECAST_DAYS)
 
 
 def cluster_trips(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

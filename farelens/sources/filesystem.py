@@ -8,20 +8,21 @@ def _configuration(spark: SparkSession) -> JavaObject:
     return spark.sparkContext._jsc.hadoopConfiguration()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(_configuration(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a shell-style pattern."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
@@ -29,5 +30,5 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, replacing the content of ``target`` if that exists."""
     delete_source, overwrite = False, True
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_resolve(spark, source), *_resolve(spark, target), delete_source, overwrite, _configuration(spark)
+        *resolve(spark, source), *resolve(spark, target), delete_source, overwrite, _configuration(spark)
     )

@@ -9,7 +9,7 @@ from farelens.config import InputError
 from farelens.schema import MONTHLY_SHEET, Columns, ddl
 from farelens.sources import filesystem
 from farelens.sources.tables import replace_table
-from farelens.sources.workspace import scratch_path
+from farelens.sources.workspace import temporary_path
 
 DELIMITER = "|"
 
@@ -23,10 +23,10 @@ def write_delimited(report: DataFrame, path: str, order: Sequence[str]) -> None:
     stays in place until the new content is complete.
     """
     spark = report.sparkSession
-    draft = scratch_path(spark, "draft")
-    report.coalesce(1).sortWithinPartitions(*order).write.csv(draft, sep=DELIMITER, header=True, compression="none")
-    (part,) = filesystem.glob(spark, f"{draft}/part-*")
-    filesystem.copy_file(spark, part, path)
+    with temporary_path(spark, "draft") as draft:
+        report.coalesce(1).sortWithinPartitions(*order).write.csv(draft, sep=DELIMITER, header=True, compression="none")
+        (part,) = filesystem.glob(spark, f"{draft}/part-*")
+        filesystem.copy_file(spark, part, path)
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

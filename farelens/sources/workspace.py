@@ -1,15 +1,18 @@
 """Intermediate results that must outlive the loss of an executor.
 
-They go to the shared folder that the cluster names in ``spark.checkpoint.dir``. Results are lazy and may
-read them at any later time, so the library leaves them in place; expire that folder's content by age.
+They go to the shared folder that the cluster names in ``spark.checkpoint.dir``. Results are lazy, so what
+they read is left in place; expire that folder's content by age.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelens.config import InputError
+from farelens.sources import filesystem
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +35,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/farelens-{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch path for data that no result reads. What the block writes there is removed afterwards."""
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        system, location = filesystem.resolve(spark, path)
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, with a reliable checkpoint."""
     shared_folder(rows.sparkSession)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelens.schema import Columns, ddl
 from farelens.sources import filesystem
 from farelens.sources.tables import conform, file_labels
-from farelens.sources.workspace import scratch_path
+from farelens.sources.workspace import temporary_path
 
 # The keyword arguments of a stream writer's trigger.
 Trigger = Mapping[str, bool | str]
@@ -35,13 +35,12 @@ def replay(table: DataFrame, file_column: str, columns: Columns, job: Callable[[
     the older half, so that a replay also proves the job against late files and restarts.
     """
     spark = table.sparkSession
-    inbox = scratch_path(spark, "inbox")
     labels = file_labels(table, file_column)
-    files = conform(table, {**columns, file_column: "string"})
     middle = len(labels) // 2
-    for wave, arriving in (("newer", labels[middle:]), ("older", labels[:middle])):
-        files.where(F.col(file_column).isin([str(label) for label in arriving])).write.parquet(
-            f"{inbox}/{wave}", partitionBy=file_column
-        )
-        arrived = len(filesystem.glob(spark, f"{inbox}/{wave}/*/part-*"))
-        job(read_inbox(spark, inbox, columns, max(1, ceil(arrived / _BATCHES_PER_RUN)))).awaitTermination()
+    with temporary_path(spark, "inbox") as inbox:
+        for wave, arriving in (("newer", labels[middle:]), ("older", labels[:middle])):
+            files = conform(table.where(F.col(file_column).isin(arriving)), {**columns, file_column: "string"})
+            files.write.parquet(f"{inbox}/{wave}", partitionBy=file_column)
+            arrived = len(filesystem.glob(spark, f"{inbox}/{wave}/*/part-*"))
+            files_per_batch = max(1, ceil(arrived / _BATCHES_PER_RUN))
+            job(read_inbox(spark, inbox, columns, files_per_batch)).awaitTermination()

@@ -83,6 +83,15 @@ def test_loads_deliveries_and_arriving_files_share_one_store(spark, template, tm
     assert values(report, "total_services", "late_services") == [(1, 0), (3, 1), (1, 1)]
 
 
+def test_a_monitor_counts_a_pickup_in_four_windows(spark, tmp_path):
+    write_file(tmp_path / "inbox" / "a.parquet", [record()])
+    write_file(tmp_path / "zones.parquet", [(1, "North")], {"locationid": "bigint", "borough": "string"})
+    monitor = ["monitor", "borough_demand", *PERIOD, "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"]
+    assert main(monitor) == 2
+    assert main([*monitor, "--zones", f"{tmp_path}/zones.parquet"]) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/out/result"), "borough", "pickups") == {("North", 1): 4}
+
+
 def test_reissue_stores_the_changes_to_the_report(spark, tmp_path):
     store_months(frame(spark, [record()]), str(tmp_path / "archive"))
     write_file(tmp_path / "again.parquet", [record(), record("2022-02-03")])

@@ -103,6 +103,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert set(configured.rglob("rdd-*")) > before
 
 
+def test_a_temporary_path_is_removed_and_its_neighbours_are_not(spark):
+    kept = workspace.stage(spark.range(3), "numbers")
+    with workspace.temporary_path(spark, "numbers") as path:
+        spark.range(3).write.parquet(path)
+    assert not Path(path).exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):

@@ -22,7 +22,7 @@ _AXES = ("log_time", "log_distance", "log_amount")
 _CELLS_PER_UNIT = 20
 _MIN_CELLS_PER_KIND = 100
 
-# Centres have settled once none moves further than this share of the points' spread.
+# Centres have settled once none moves further than this, or than this share of the points' spread if that is less.
 _SETTLED = 0.02
 
 
@@ -92,6 +92,6 @@ def _learn_centres(cells: DataFrame, kinds: int) -> list[Point]:
         if len(clusters) < min(kinds, size):
             # A centre without points restarts at the worst served point of a cluster that can spare one.
             moved.append(max(clusters, key=lambda cluster: (cluster.divisible, cluster.worst_error)).worst_point)
-        elif len(clusters) == len(centres) and shift <= _SETTLED * hypot(*spreads):
+        elif len(clusters) == len(centres) and shift <= _SETTLED * min(1, hypot(*spreads)):
             return centres
         centres = moved

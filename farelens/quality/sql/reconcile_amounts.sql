@@ -3,7 +3,7 @@ SELECT vendorid, payment_type, count(*) AS record_count, count(*) FILTER (gap <>
 FROM (
     SELECT vendorid, payment_type,
            round_even(total_amount * 100, 0) - list_sum([
-               if(isfinite(charge), round_even(charge * 100, 0), 0)
+               coalesce(try_cast(round_even(charge * 100, 0) AS BIGINT), 0)
                FOR charge IN [fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
                               congestion_surcharge, airport_fee]
            ]) AS gap

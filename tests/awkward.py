@@ -74,6 +74,13 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), target / f"{name}.parquet")
 
 
+def sparse_records() -> list[dict]:
+    """So few awkward records that most hours, days and weeks, and all of February, have none."""
+    chance = random.Random(12)
+    rows = (_odd_record(chance) for _ in range(120))
+    return [row for row in rows if row[DROPOFF] is None or row[DROPOFF].month != 2]
+
+
 def _odd_record(chance: random.Random) -> dict:
     pickup = datetime.fromisoformat(chance.choice(_MOMENTS)) + timedelta(seconds=chance.choice(_OFFSETS))
     changes = {name: chance.choice(odd) for name, odd in _ODD_VALUES.items() if chance.random() < 0.12}

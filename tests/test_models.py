@@ -122,6 +122,15 @@ def test_nearly_equal_trips_still_fill_as_many_clusters_as_they_can(spark, disti
     assert (len(sizes), sum(sizes)) == (min(distinct_points, 6), len(trips))
 
 
+def test_one_absurd_trip_does_not_stop_the_other_centres_from_settling(spark):
+    trips = [record(seconds=60 * n, trip_distance=n / 4, total_amount=3 + n) for n in range(1, 60)]
+    trips.append(record(trip_distance=1e-300))
+    points = np.log([[(t[DROPOFF] - t[PICKUP]).total_seconds(), t["trip_distance"], t["total_amount"]] for t in trips])
+    centres = np.array(sorted(values(trip_kinds.cluster_trips(frame(spark, trips, TRIP)))))[:, 1:4]
+    nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert max(np.linalg.norm(points[nearest == n].mean(axis=0) - centres[n]) for n in range(6)) < 0.05
+
+
 def test_planted_faults_are_flagged_with_their_reason_and_ordinary_records_rarely(spark, typical_dir):
     records = valid_records(read_table(spark, typical_dir, "trips"), DEFAULT_RULES)
     ordinary = anomalies.learn_ordinary(records.where(f"month(date({DROPOFF})) < 3"))

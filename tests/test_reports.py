@@ -6,9 +6,12 @@ import pytest
 
 from farelens import WeekStyle
 from farelens.catalog import with_relations
+from farelens.config import DEFAULT_RULES
+from farelens.operators.cleaning import clean_trips
 from farelens.reports import activity, distributions, monthly, queries, weekly
 from farelens.reports.summary import DAILY_SUMMARY, daily_summary
 from farelens.schema import MONTHLY_REPORT, TRIP, WEEKLY_REPORT
+from farelens.sources.tables import read_table
 from tests import brute_force
 from tests.builders import frame, record, values
 
@@ -65,6 +68,14 @@ def test_the_monthly_report_is_ordered_and_dated_by_drop_off(spark):
     ]
 
 
+def test_both_reports_count_every_clean_trip_however_the_rows_are_repeated_and_split(spark, awkward_dir):
+    rows = read_table(spark, awkward_dir, "trips")
+    summary = daily_summary(clean_trips(rows.union(rows).repartition(7), DEFAULT_RULES))
+    trips = clean_trips(rows, DEFAULT_RULES).count()
+    assert sum(values(weekly.weekly_report(summary), "total_services")) == trips
+    assert sum(values(monthly.monthly_report(summary), "services")) == trips
+
+
 def test_trips_that_only_touch_do_not_overlap_and_long_ones_fill_quiet_hours(spark):
     trips = [
         record("2022-03-13 00:30", 1800),

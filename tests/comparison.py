@@ -1,11 +1,15 @@
 """Comparing a Spark result with that of a DuckDB statement over the same tables."""
 
+from types import SimpleNamespace
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from farelens.catalog import with_relations
+
 TABLES = ("trips", "trips_reissued", "trips_late", "zones", "report_periods", "report_lines", "report_sheets")
 
 
@@ -17,6 +21,12 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_of(connection: duckdb.DuckDBPyConnection, relation: str) -> list[SimpleNamespace]:
+    """The rows of one of the library's shared SQL relations, such as ``clean``, as input for brute force."""
+    table = connection.sql(with_relations(f"FROM {relation}")).to_arrow_table()
+    return [SimpleNamespace(**row) for row in table.to_pylist()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, rounded_means: bool = False) -> None:
     """Require the same columns, types and rows, in any order. Doubles may differ by summation error.
 

@@ -1,21 +1,22 @@
 """Sketches and samples stay within their stated error of the exact figures."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from math import ceil, sqrt
+from operator import attrgetter
 
 import numpy as np
 import pytest
 
-from farelens.catalog import with_relations
 from farelens.config import DEFAULT_RULES
 from farelens.operators.cleaning import plausible_trips
 from farelens.reports import queries
 from farelens.reports.distributions import PERCENTILES
 from farelens.reports.sampling import stratified_sample
 from farelens.reports.sketches import distinct_counts, frequent_amounts, sketch_files
-from farelens.schema import MONTHLY_KEYS, PICKUP, TRIP
+from farelens.schema import MONTHLY_KEYS, PICKUP, ROUTE, TRIP
 from farelens.sources.tables import read_table
 from tests.builders import NAN, bag, frame, record, values
+from tests.comparison import rows_of
 
 
 @pytest.fixture(params=["typical", "awkward"])
@@ -25,12 +26,14 @@ def tables(request):
 
 def test_percentiles_are_within_their_rank_error(spark, tables):
     folder, db = tables
-    groups = "SELECT coalesce(year_week, 'all'), metric, list(metric_value) FROM clean_metrics"
-    exact = db.sql(with_relations(f"{groups} GROUP BY metric, ROLLUP (year_week)")).fetchall()
+    exact = defaultdict(list)
+    for row in rows_of(db, "clean_metrics"):
+        for week in (row.year_week, "all"):
+            exact[week, row.metric].append(row.metric_value)
     estimates = {(row.year_week, row.metric): row for row in queries.approx_weekly_percentiles(spark, folder).collect()}
-    assert len(estimates) == len(exact)
-    for week, metric, measured in exact:
-        row, measured = estimates[week, metric], np.array(measured)
+    assert estimates.keys() == exact.keys()
+    for group, row in estimates.items():
+        measured = np.array(exact[group])
         assert row.services == len(measured)
         assert measured.min() <= row.p50 <= row.p90 <= row.p99 <= measured.max()
         for name, rank in PERCENTILES.items():
@@ -40,17 +43,17 @@ def test_percentiles_are_within_their_rank_error(spark, tables):
 
 def test_distinct_counts_are_within_three_percent(spark, tables):
     folder, db = tables
-    counts = f"""
-        SELECT count(*), count(DISTINCT ({", ".join(TRIP)})),
-               count(DISTINCT (pulocationid, dolocationid)) FILTER (pulocationid + dolocationid IS NOT NULL)
-        FROM raw_rows WHERE source_month
-    """
+    rows = rows_of(db, "raw_rows")
+
+    def counts(part):
+        routes = {route for route in map(attrgetter(*ROUTE), part) if None not in route}
+        return len(part), len(set(map(attrgetter(*TRIP), part))), len(routes)
+
     files = queries.approx_distinct_trips(spark, folder).collect()
-    assert len(files) == 5
+    assert sorted(file.source_month for file in files) == sorted({row.source_month for row in rows})
     for file in files:
-        (alone,), (so_far,) = (
-            db.sql(with_relations(f"{counts} {test} '{file.source_month}'")).fetchall() for test in ("=", "<=")
-        )
+        alone = counts([row for row in rows if row.source_month == file.source_month])
+        so_far = counts([row for row in rows if row.source_month <= file.source_month])
         assert file.row_count == alone[0]
         assert file[2:] == pytest.approx(alone[1:] + so_far[1:], rel=0.03, abs=2)
 
@@ -67,7 +70,7 @@ def test_distinct_counts_tell_nulls_apart_and_allow_a_file_without_routes(spark)
 
 def test_frequent_amounts_are_all_found_and_rare_ones_never(spark, tables):
     folder, db = tables
-    exact = dict(db.sql("SELECT total_amount, count(*) FROM trips WHERE NOT isnan(total_amount) GROUP BY 1").fetchall())
+    exact = Counter(row.total_amount for row in rows_of(db, "raw_rows") if row.total_amount is not None)
     total = sum(exact.values())
     found = values(queries.approx_frequent_amounts(spark, folder))
     assert {amount for amount, rows in exact.items() if rows >= 0.002 * total} <= {row[0] for row in found}
@@ -84,7 +87,7 @@ def test_frequent_amounts_without_amounts_and_with_both_zeros(spark, amounts, ex
 
 def test_the_sample_takes_its_quota_of_each_stratum_evenly(spark, tables):
     folder, db = tables
-    trips = db.sql(with_relations(f"SELECT {', '.join([*MONTHLY_KEYS, *TRIP])} FROM clean")).fetchall()
+    trips = list(map(attrgetter(*MONTHLY_KEYS, *TRIP), rows_of(db, "clean")))
     sample = values(queries.stratified_trip_sample(spark, folder), *MONTHLY_KEYS, *TRIP, "weight")
     sizes = Counter(trip[:3] for trip in trips)
     assert Counter(row[:3] for row in sample) == {stratum: ceil(size / 100) for stratum, size in sizes.items()}

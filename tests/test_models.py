@@ -1,23 +1,28 @@
 """The models against least squares, held-out records and planted faults."""
 
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelens.catalog import with_relations
 from farelens.config import DEFAULT_RULES
 from farelens.models import anomalies, demand, duration, queries, rate_imputation, tariff, trip_kinds
 from farelens.operators.cleaning import valid_records
 from farelens.schema import DROPOFF, PICKUP, RATE_CATEGORIES, RECORD, TRIP
 from farelens.sources.tables import read_table
 from tests.builders import INFINITY, frame, record, values
+from tests.comparison import rows_of
+
+MARCH = datetime(2022, 3, 1)
 
 
 def test_tariffs_equal_least_squares(spark, awkward_dir, awkward_db):
-    metered = "SELECT rate_category, list([1, trip_distance, trip_seconds / 60, total_amount]) FROM clean"
-    groups = dict(awkward_db.sql(with_relations(f"{metered} WHERE trip_seconds <= 10800 GROUP BY 1")).fetchall())
+    groups = defaultdict(list)
+    for trip in rows_of(awkward_db, "clean"):
+        if trip.trip_seconds <= 10_800:
+            groups[trip.rate_category].append([1, trip.trip_distance, trip.trip_seconds / 60, trip.total_amount])
     fits = values(queries.fit_amount_model(spark, awkward_dir))
     assert len(fits) == len(groups) == 3
     for category, services, *fit in fits:
@@ -43,14 +48,11 @@ def test_a_tariff_is_null_unless_it_is_unique(spark):
 
 
 def test_predicted_durations_beat_the_median_on_held_out_records(spark, typical_dir, typical_db):
-    facts = f"""
-        SELECT median(trip_seconds) FILTER ({DROPOFF} < '2022-03-01'), count(*) FILTER ({PICKUP} >= '2022-03-01')
-        FROM valid_records
-    """
-    ((median, held_out),) = typical_db.sql(with_relations(facts)).fetchall()
+    records = rows_of(typical_db, "valid_records")
+    median = np.median([row.trip_seconds for row in records if row.tpep_dropoff_datetime < MARCH])
     result = queries.predict_trip_duration(spark, typical_dir)
     actual, predicted = np.array(values(result, "trip_time_in_seconds", "predicted_seconds")).T
-    assert len(actual) == held_out
+    assert sorted(actual) == sorted(row.trip_seconds for row in records if row.tpep_pickup_datetime >= MARCH)
     assert np.all(np.isfinite(predicted) & (predicted > 0))
     assert np.median(abs(predicted - actual)) < 0.35 * np.median(abs(median - actual))
 
@@ -62,9 +64,9 @@ def test_durations_are_predicted_for_unknown_zones_even_without_training_records
 
 
 def test_imputed_categories_are_mostly_right_on_held_out_records(spark, typical_dir, typical_db):
-    asked = f"SELECT count(*) FROM valid_records WHERE ratecodeid IS NULL OR {DROPOFF} >= '2022-03-01'"
+    records = rows_of(typical_db, "valid_records")
     pairs = values(queries.impute_rate_category(spark, typical_dir), "known_category", "predicted_category")
-    assert [(len(pairs),)] == typical_db.sql(with_relations(asked)).fetchall()
+    assert len(pairs) == sum(row.ratecodeid is None or row.tpep_dropoff_datetime >= MARCH for row in records)
     assert {predicted for _, predicted in pairs} == set(RATE_CATEGORIES)
     known, predicted = np.array([pair for pair in pairs if pair[0] is not None]).T
     assert (known != predicted).sum() < 0.2 * (known != "regular").sum()
@@ -80,14 +82,12 @@ def test_imputation_ignores_the_records_own_code_and_copes_with_missing_charges(
 
 
 def test_forecast_errors_are_close_to_counting_noise(spark, typical_dir, typical_db):
-    pickups = f"""
-        SELECT pulocationid, {PICKUP}::DATE, count(*) FROM valid_records WHERE pulocationid IS NOT NULL GROUP BY ALL
-    """
-    counts = {(zone, day): count for zone, day, count in typical_db.sql(with_relations(pickups)).fetchall()}
-    zones = {zone for zone, day in counts if day < date(2022, 3, 17)}
+    records = rows_of(typical_db, "valid_records")
+    counts = Counter((row.pulocationid, row.tpep_pickup_datetime.date()) for row in records)
+    zones = {zone for zone, day in counts if zone is not None and day < date(2022, 3, 17)}
     cells = [(zone, date(2022, 3, day)) for zone in sorted(zones) for day in range(17, 31)]
     rows = sorted(values(queries.forecast_zone_demand(spark, typical_dir)))
-    assert [row[:3] for row in rows] == [(*cell, counts.get(cell, 0)) for cell in cells]
+    assert [row[:3] for row in rows] == [(*cell, counts[cell]) for cell in cells]
     actual, forecast = np.array([row[2:] for row in rows]).T
     assert forecast.min() >= 0
     assert ((forecast - actual) ** 2).sum() < 1.3 * actual.sum()
@@ -101,8 +101,7 @@ def test_the_forecast_follows_the_week_and_never_sees_the_future(spark):
 
 
 def test_clusters_are_tight_and_their_figures_exact(spark, typical_dir, typical_db):
-    logs = "SELECT ln(trip_seconds), ln(trip_distance), ln(total_amount) FROM clean"
-    points = np.array(typical_db.sql(with_relations(logs)).fetchall())
+    points = np.log([(row.trip_seconds, row.trip_distance, row.total_amount) for row in rows_of(typical_db, "clean")])
     clusters = np.array(sorted(values(queries.cluster_trips(spark, typical_dir))))
     centres = clusters[:, 1:4]
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)

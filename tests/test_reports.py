@@ -1,11 +1,12 @@
 """The reports on hand-made trips, and the zone graph against brute force."""
 
+from collections import defaultdict
 from datetime import date, datetime, timedelta
+from statistics import median_low
 
 import pytest
 
 from farelens import WeekStyle
-from farelens.catalog import with_relations
 from farelens.config import DEFAULT_RULES
 from farelens.operators.cleaning import clean_trips
 from farelens.reports import activity, distributions, monthly, queries, weekly
@@ -14,6 +15,7 @@ from farelens.schema import MONTHLY_REPORT, TRIP, WEEKLY_REPORT
 from farelens.sources.tables import read_table
 from tests import brute_force
 from tests.builders import frame, record, values
+from tests.comparison import rows_of
 
 # The trip counts of the fourteen weeks of a published quarter, and the changes that were published with them.
 QUARTER_SERVICES = [
@@ -118,9 +120,16 @@ def test_repeats_do_not_crowd_out_other_extreme_trips(spark):
     assert sorted(values(extremes, "trip_rank", "metric_value")) == [(1, 900.01), (2, 900), (3, 20)]
 
 
-def test_zone_rank_solves_the_balance_equations(spark, awkward_dir, awkward_db):
-    routes = "SELECT pulocationid, dolocationid, count(*) FROM valid_records WHERE COLUMNS('locationid') NOT NULL"
-    edges = awkward_db.sql(with_relations(f"{routes} GROUP BY ALL")).fetchall()
+@pytest.fixture
+def seconds_by_route(awkward_db):
+    routes = defaultdict(list)
+    for row in rows_of(awkward_db, "valid_records"):
+        routes[row.pulocationid, row.dolocationid].append(row.trip_seconds)
+    return {route: seconds for route, seconds in routes.items() if None not in route}
+
+
+def test_zone_rank_solves_the_balance_equations(spark, awkward_dir, seconds_by_route):
+    edges = [(*route, len(seconds)) for route, seconds in seconds_by_route.items()]
     expected = brute_force.page_rank(edges, 0.85)
     ranked = values(queries.zone_rank(spark, awkward_dir))
     assert {zone: score for zone, _, _, score in ranked} == pytest.approx(expected, abs=1e-10)
@@ -129,12 +138,12 @@ def test_zone_rank_solves_the_balance_equations(spark, awkward_dir, awkward_db):
         assert arrivals == sum(count for _, target, count in edges if target == zone)
 
 
-def test_travel_times_equal_brute_force(spark, awkward_dir, awkward_db):
-    medians = """
-        SELECT pulocationid, dolocationid, floor(quantile_disc(trip_seconds, 0.5))::BIGINT FROM valid_records
-        WHERE pulocationid <> dolocationid GROUP BY ALL HAVING count(*) >= 3
-    """
-    legs = awkward_db.sql(with_relations(medians)).fetchall()
+def test_travel_times_equal_brute_force(spark, awkward_dir, seconds_by_route):
+    legs = [
+        (source, target, int(median_low(seconds)))
+        for (source, target), seconds in seconds_by_route.items()
+        if source != target and len(seconds) >= 3
+    ]
     direct = {(source, target): seconds for source, target, seconds in legs}
     expected = [(*ends, *best, direct.get(ends)) for ends, best in brute_force.shortest_paths(legs).items()]
     assert sorted(values(queries.zone_travel_times(spark, awkward_dir))) == sorted(expected)

@@ -17,6 +17,9 @@ from farelens.sources.workspace import materialize
 _TREND_DAYS = 56
 _SHARE_HALF_LIFE_DAYS = 56
 
+# A storm or a flood of faulty records counts as no further than this factor from its weekday's median.
+_USUAL_RANGE = 1.4
+
 
 def forecast_pickups(records: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` for each zone with earlier pickups, beside the actual ones.
@@ -57,8 +60,11 @@ def _city_forecast(history: DataFrame, days: int) -> DataFrame:
     recent = history.where(F.col("ahead") >= -_TREND_DAYS).groupBy("ahead").agg(F.expr("sum(pickups) AS pickups"))
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.expr("pmod(ahead, 7)"))
     weekday_factor = F.avg("pickups").over(same_weekday) / F.avg("pickups").over(all_days)
+    within_range = F.expr(f"least(greatest(pickups, usual / {_USUAL_RANGE}), usual * {_USUAL_RANGE})")
     return (
         recent.unionByName(calendar, allowMissingColumns=True)
+        .withColumn("usual", F.median("pickups").over(same_weekday))
+        .withColumn("pickups", F.when(F.isnotnull("pickups"), within_range))
         .withColumn("factor", F.coalesce(weekday_factor, F.lit(1)))
         .withColumn("adjusted", F.expr("pickups / factor"))
         .withColumns(

@@ -100,6 +100,13 @@ def test_the_forecast_follows_the_week_and_never_sees_the_future(spark):
     assert values(forecast.orderBy("pickup_date"), "forecast_pickups") == pytest.approx([6] * 5 + [2] * 2)
 
 
+def test_one_freak_day_barely_moves_the_forecast(spark):
+    days = [datetime(2022, 1, 3, 9) + timedelta(days=day) for day in range(56)]
+    history = [record(day) for day in days for _ in range(10)] + [record(days[-2])] * 300
+    forecast = demand.forecast_pickups(frame(spark, history), date(2022, 2, 28))
+    assert values(forecast, "forecast_pickups") == pytest.approx([10] * 14, rel=0.1)
+
+
 def test_clusters_are_tight_and_their_figures_exact(spark, typical_dir, typical_db):
     points = np.log([(row.trip_seconds, row.trip_distance, row.total_amount) for row in rows_of(typical_db, "clean")])
     clusters = np.array(sorted(values(queries.cluster_trips(spark, typical_dir))))

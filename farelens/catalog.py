@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 from importlib import import_module, resources
-from inspect import isfunction
+from inspect import getfile, isfunction
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -31,8 +32,7 @@ def equivalent_sql(query: Query) -> str | None:
 
     It is kept in ``sql/`` beside the query, and may use the relations that ``relations.sql`` defines.
     """
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(getfile(query)).with_name("sql") / f"{query.__name__}.sql"
     return with_relations(statement.read_text()) if statement.is_file() else None
 
 

@@ -3,6 +3,9 @@
 A record is measured in several aspects, each against the records in the same context: its distance against
 those of its route, its duration against trips of its length at its time of day, and so on. What is
 ordinary in a context is its median and interquartile range, which the anomalies themselves barely move.
+
+Anomalies tend to lie in contexts with few records. So every context leans on a coarser one, the more the fewer
+records it has, and the coarsest is that of all records.
 """
 
 from typing import NamedTuple
@@ -21,74 +24,109 @@ from farelens.sources.workspace import materialize
 _QUARTILE_RANGE = 1.349
 # Measures are logarithms, so this floor lets even a flat fare vary by a tenth before it stands out.
 _MIN_SPREAD = 0.1
+# A context with this many records counts as much as the coarser one behind it.
+_HALF_TRUST_RECORDS = 5
+# The score of a measure that isn't finite, and the highest of all.
+MAX_SCORE = 1000.0
 
 
 class _Aspect(NamedTuple):
     measure: Column
-    context: Column
+    coarse: Column
+    fine: Column
+
+
+def _aspect(measure: Column, coarse: Column, *details: Column | str) -> _Aspect:
+    # A hash skips nulls, so it is also told where they are.
+    parts = [marked for part in (coarse, *details) for marked in (part, F.isnull(part))]
+    return _Aspect(measure, F.xxhash64(*parts[:2]), F.xxhash64(*parts))
 
 
 def _aspects() -> dict[str, _Aspect]:
-    log_miles = F.expr("ln(trip_distance)")
-    length = F.expr("floor(ln(trip_distance) * 3)")
-    # Rides inside one zone, or between unknown ones, have no typical length.
-    route = F.when(F.expr("pulocationid != dolocationid"), F.xxhash64(*ROUTE))
-    time_of_day = F.expr(f"hour({PICKUP}) DIV 3")
-    charged = " + ".join(f"zeroifnull({charge})" for charge in CHARGES)
+    log_miles, length = F.expr("ln(trip_distance)"), F.expr("floor(ln(trip_distance) * 3)")
+    charges = " + ".join(f"zeroifnull({charge})" for charge in CHARGES)
+    fare, charged = "if(fare_amount < 0.01, 0.01, fare_amount)", f"greatest({charges}, 0.01)"
     return {
-        "distance_for_route": _Aspect(log_miles, route),
-        "duration_for_distance": _Aspect(
-            F.log(trip_seconds()) - log_miles, F.xxhash64(length, day_type(PICKUP), time_of_day)
-        ),
-        "fare_for_distance": _Aspect(
-            F.expr("ln(if(fare_amount < 0.01, 0.01, fare_amount))"), F.xxhash64(length, rate_code())
+        "distance_for_route": _aspect(log_miles, F.expr("pulocationid = dolocationid"), *ROUTE),
+        "duration_for_distance": _aspect(
+            F.log(trip_seconds()) - log_miles, length, day_type(PICKUP), F.expr(f"hour({PICKUP}) DIV 3")
         ),
-        "extras_for_fare": _Aspect(
-            F.expr(f"ln(try_divide({charged}, fare_amount))"), F.xxhash64(length, "payment_type")
-        ),
-        "total_for_charges": _Aspect(F.expr(f"ln(total_amount / greatest({charged}, 0.01))"), F.xxhash64("vendorid")),
+        # Starting the meter costs about as much as a mile.
+        "fare_for_distance": _aspect(F.expr(f"ln({fare}) - ln(1 + trip_distance)"), length, rate_code()),
+        "extras_for_fare": _aspect(F.expr(f"ln({charged}) - ln({fare})"), length, "payment_type"),
+        "total_for_charges": _aspect(F.expr(f"ln(total_amount) - ln({charged})"), F.col("vendorid"), "payment_type"),
     }
 
 
-def learn_ordinary(records: DataFrame, min_records: int = 20) -> DataFrame:
-    """The ``centre`` and ``spread`` of each ``aspect`` in each ``context`` with at least ``min_records``."""
+def learn_ordinary(records: DataFrame) -> DataFrame:
+    """The ``records``, ``centre`` and ``spread`` of each ``aspect`` in each ``context``; null is that of all."""
     aspects = _aspects()
-    triples = [
-        column for name, aspect in aspects.items() for column in (F.lit(name), aspect.context, aspect.measure)
-    ]
-    keys = ["aspect", "context"]
+    columns = [column for name, aspect in aspects.items() for column in (F.lit(name), *aspect)]
     measures = (
-        records.select(F.stack(F.lit(len(aspects)), *triples).alias(*keys, "measure"))
-        .where("context IS NOT NULL AND abs(measure) < double('infinity')")
+        records.select(F.stack(F.lit(len(aspects)), *columns).alias("aspect", *_Aspect._fields))
+        .where("abs(measure) < double('infinity')")
         .withColumn("value", F.expr("rint(measure * 100) / 100"))
     )
+    keys = ["aspect", "context"]
+    counts = (
+        quantiles.count_values(measures, ["aspect", "coarse", "fine"])
+        .withColumn("context", F.expr("explode(array(NULL, coarse, fine))"))
+        .groupBy(*keys, "value")
+        .agg(F.expr("sum(frequency) AS frequency"))
+    )
     spread = (quantiles.quantile(0.75) - quantiles.quantile(0.25)) / _QUARTILE_RANGE
     return materialize(
-        quantiles.rank_few_values(quantiles.count_values(measures, keys), keys)
-        .where(F.col("total_frequency") >= min_records)
+        quantiles.rank_few_values(counts, keys)
         .groupBy(*keys)
-        .agg(quantiles.quantile(0.5).alias("centre"), F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"))
+        .agg(
+            quantiles.group_size().alias("records"),
+            quantiles.quantile(0.5).alias("centre"),
+            F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"),
+        )
     )
 
 
 def score_records(records: DataFrame, ordinary: DataFrame, threshold: float = 6) -> DataFrame:
-    """Add ``anomaly_score``, ``main_reason`` and ``is_anomaly`` to valid records.
+    """Add ``anomaly_score``, from 0 to ``MAX_SCORE``, ``main_reason`` and ``is_anomaly`` to valid records.
 
-    The score is the record's largest distance from the centre of one of its contexts, in spreads, and the
-    reason is that aspect. A context that wasn't learned is no evidence either way.
+    The score is the record's largest distance from what is ordinary for it, in spreads, and the reason is that
+    aspect. How rare its rate code is for its length counts too, as the distance that would be equally unlikely.
     """
-    ordinary = broadcast_if_small(ordinary)
+    overall = {row.aspect: row for row in ordinary.where("context IS NULL").collect()}
+    contexts = broadcast_if_small(ordinary)
     scored, aspects = records, _aspects()
     for name, aspect in aspects.items():
-        scored = (
-            scored.withColumns({"context": aspect.context, "measure": aspect.measure})
-            .join(ordinary.where(F.col("aspect") == name), "context", "left")
-            .selectExpr(*scored.columns, f"abs(measure - centre) / spread AS {name}")
-        )
-    worst_aspect = " ".join(f"WHEN {name} THEN '{name}'" for name in aspects)
-    return scored.withColumn("worst", F.greatest(*aspects)).selectExpr(
+        _, _, size, centre, spread = overall.get(name, (name, None, 0, None, None))
+        kept = scored.columns
+        scored = scored.withColumns({"expected": F.lit(centre).cast("double"), "leeway": F.lit(spread).cast("double")})
+        for context in (aspect.coarse, aspect.fine):
+            scored = _lean_toward(scored.drop("records"), context, contexts.where(F.col("aspect") == name))
+        scores = [(F.abs(aspect.measure - F.col("expected")) / F.col("leeway")).alias(name)]
+        if name == "fare_for_distance":
+            scores.append(F.expr(f"sqrt(2 * ln({size + 1} / (zeroifnull(records) + 1))) AS rare_rate_for_distance"))
+        scored = scored.select(*kept, *scores)
+    reasons = [*aspects, "rare_rate_for_distance"]
+    worst_reason = " ".join(f"WHEN {name} THEN '{name}'" for name in reasons)
+    # Spark ranks NaN above every number.
+    return scored.withColumn("worst", F.greatest(*reasons)).selectExpr(
         *records.columns,
-        "zeroifnull(worst) AS anomaly_score",
-        f"CASE worst {worst_aspect} END AS main_reason",
-        f"zeroifnull(worst) > {threshold!r} AS is_anomaly",
+        f"least(worst, {MAX_SCORE}D) AS anomaly_score",
+        f"CASE worst {worst_reason} END AS main_reason",
+        f"worst > {threshold!r} AS is_anomaly",
+    )
+
+
+def _lean_toward(scored: DataFrame, context: Column, learned: DataFrame) -> DataFrame:
+    """Move ``expected`` and ``leeway`` toward those of the row's context, and add that one's ``records``."""
+    trust = f"pow(records, 2) / (pow(records, 2) + {_HALF_TRUST_RECORDS**2})"
+    return (
+        scored.withColumn("context", context)
+        .join(learned, "context", "left")
+        .withColumns(
+            {
+                held: F.expr(f"{held} + zeroifnull({trust} * ({own} - {held}))")
+                for held, own in (("expected", "centre"), ("leeway", "spread"))
+            }
+        )
+        .select(*scored.columns, "records")
     )

@@ -1,24 +1,29 @@
 """Daily pickups per zone, forecast as the city's trend, times a weekday factor, times the zone's share.
 
 Most zones have too few pickups for a trend or a weekly pattern of their own, so both are learned from the
-whole city. Everything after the first grouping has at most one row per zone and day.
+whole city. Every past day counts, with a weight that fades with its age. Everything after the first grouping
+has at most one row per zone and day.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions.calendar import day_of
 from farelens.schema import PICKUP
 from farelens.sources.workspace import materialize
 
-# The trend is fitted to this many days at most, and is trusted in proportion to how many of them there are.
-_TREND_DAYS = 56
+_CITY_HALF_LIFE_DAYS = 28
 _SHARE_HALF_LIFE_DAYS = 56
 
+# A trend is trusted in full once it rests on this many days, and is carried on for this many at most.
+_TREND_REACH_DAYS = 56
+
 # A storm or a flood of faulty records counts as no further than this factor from its weekday's median.
 _USUAL_RANGE = 1.4
+# A zone's day may exceed that by so many standard deviations of counting noise.
+_NOISE_ALLOWANCE = 5
 
 
 def forecast_pickups(records: DataFrame, first_day: date, days: int = 14) -> DataFrame:
@@ -31,7 +36,7 @@ def forecast_pickups(records: DataFrame, first_day: date, days: int = 14) -> Dat
         .groupBy("pulocationid", F.datediff(day_of(PICKUP), F.lit(first_day)).alias("ahead"))
         .agg(F.expr("count(*) AS pickups"))
     )
-    history = counts.where("ahead < 0")
+    history = _without_floods(counts.where("ahead < 0"))
     return (
         _zone_shares(history)
         .withColumn("ahead", F.expr(f"explode(sequence(0, {days - 1:d}))"))
@@ -46,9 +51,30 @@ def forecast_pickups(records: DataFrame, first_day: date, days: int = 14) -> Dat
     )
 
 
+def _without_floods(history: DataFrame) -> DataFrame:
+    """Hold each zone's days near their weekday's median, and add each day's ``age`` at the last one observed."""
+    days = history.select("ahead").distinct().withColumn("weekday", F.expr("pmod(ahead, 7)"))
+    days = days.withColumns(
+        {
+            "like_days": F.count("*").over(Window.partitionBy("weekday")),
+            "age": F.max("ahead").over(Window.partitionBy()) - F.col("ahead"),
+        }
+    )
+    alike = Window.partitionBy("pulocationid", "weekday")
+    # A zone has no row for a day without pickups, so its median is counted from the busiest day down.
+    is_median = F.row_number().over(alike.orderBy(F.desc("pickups"))) == F.expr("like_days DIV 2 + 1")
+    ceiling = f"usual * {_USUAL_RANGE}D + {_NOISE_ALLOWANCE} * sqrt(usual + 1)"
+    return (
+        history.join(days, "ahead")
+        .withColumn("usual", F.when(is_median, F.col("pickups")))
+        .withColumn("usual", F.zeroifnull(F.max("usual").over(alike)))
+        .selectExpr("pulocationid", "ahead", "age", f"least(pickups, {ceiling}) AS pickups")
+    )
+
+
 def _zone_shares(history: DataFrame) -> DataFrame:
     weights = history.groupBy("pulocationid").agg(
-        F.expr(f"sum(pickups * pow(2, ahead / {_SHARE_HALF_LIFE_DAYS})) AS weight")
+        F.expr(f"sum(pickups * pow(0.5, age / {_SHARE_HALF_LIFE_DAYS})) AS weight")
     )
     all_zones = F.sum("weight").over(Window.partitionBy())
     return weights.select("pulocationid", F.try_divide("weight", all_zones).alias("share"))
@@ -57,25 +83,34 @@ def _zone_shares(history: DataFrame) -> DataFrame:
 def _city_forecast(history: DataFrame, days: int) -> DataFrame:
     """The pickups expected in the whole city on each day ahead. Past days without any count as unobserved."""
     calendar = history.sparkSession.range(days, numPartitions=1).selectExpr("int(id) AS ahead")
-    recent = history.where(F.col("ahead") >= -_TREND_DAYS).groupBy("ahead").agg(F.expr("sum(pickups) AS pickups"))
+    past = history.groupBy("ahead", F.expr(f"pow(0.5, age / {_CITY_HALF_LIFE_DAYS}) AS weight")).agg(
+        F.expr("sum(pickups) AS pickups")
+    )
     all_days, same_weekday = Window.partitionBy(), Window.partitionBy(F.expr("pmod(ahead, 7)"))
+
+    def mean(value: str) -> Column:
+        return F.try_divide(F.expr(f"sum(weight * {value})").over(all_days), F.sum("weight").over(all_days))
+
+    # The weekly pattern outlasts level and trend, so its days don't fade.
     weekday_factor = F.avg("pickups").over(same_weekday) / F.avg("pickups").over(all_days)
     within_range = F.expr(f"least(greatest(pickups, usual / {_USUAL_RANGE}), usual * {_USUAL_RANGE})")
+    reached = f"least(ahead, last_seen + {_TREND_REACH_DAYS})"
     return (
-        recent.unionByName(calendar, allowMissingColumns=True)
+        past.unionByName(calendar, allowMissingColumns=True)
         .withColumn("usual", F.median("pickups").over(same_weekday))
         .withColumn("pickups", F.when(F.isnotnull("pickups"), within_range))
         .withColumn("factor", F.coalesce(weekday_factor, F.lit(1)))
-        .withColumn("adjusted", F.expr("pickups / factor"))
+        .withColumns({"level": mean("pickups / factor"), "centre": mean("ahead")})
         .withColumns(
             {
-                "level": F.regr_avgy("adjusted", "ahead").over(all_days),
-                "centre": F.regr_avgx("adjusted", "ahead").over(all_days),
-                "slope": F.regr_slope("adjusted", "ahead").over(all_days),
-                "trust": F.count("adjusted").over(all_days) / _TREND_DAYS,
+                "slope": F.try_divide(
+                    mean("(pickups / factor - level) * (ahead - centre)"), mean("pow(ahead - centre, 2)")
+                ),
+                "trust": F.least((F.count("pickups").over(all_days) - 1) / _TREND_REACH_DAYS, F.lit(1)),
+                "last_seen": F.expr("max(if(pickups IS NULL, NULL, ahead))").over(all_days),
             }
         )
         .where("ahead >= 0")
-        .withColumn("trend", F.expr("level + trust * zeroifnull(slope) * (ahead - centre)"))
+        .withColumn("trend", F.expr(f"level + trust * zeroifnull(slope) * ({reached} - centre)"))
         .selectExpr("ahead", "factor * greatest(trend, 0) AS city_pickups")
     )

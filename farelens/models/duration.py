@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from farelens.functions.calendar import day_type
 from farelens.functions.trip import trip_seconds
-from farelens.models.tariff import MAX_METERED_SECONDS
 from farelens.operators.joins import broadcast_if_small
 from farelens.schema import PICKUP, ROUTE
 from farelens.sources.workspace import materialize
@@ -22,6 +21,11 @@ _CITY_SECONDS_PER_MILE = 300
 # An effect is pulled toward none as strongly as this many trips would pull it, so rare levels count little.
 _PRIOR_TRIPS = 10
 
+# No trip pulls a logarithm harder than this (Huber's loss), so a meter left running counts as a slow trip.
+_MAX_PULL = 1.0
+# Trips are counted in bands of slowness this narrow, so that the limit applies to them and not to their mean.
+_BAND = 0.5
+
 
 def _factors() -> dict[str, Column]:
     return {
@@ -33,20 +37,19 @@ def _factors() -> dict[str, Column]:
 
 
 def fit_duration_model(records: DataFrame) -> DataFrame:
-    """Learn the factors from valid records, coarsest first, each from what the earlier ones leave unexplained."""
+    """Learn the factors from all valid records, coarsest first, each from what the earlier ones leave over."""
     factors = _factors()
     log_slowness = F.log(trip_seconds() / _CITY_SECONDS_PER_MILE) - F.log("trip_distance")
     cells = materialize(
-        records.where(trip_seconds() <= MAX_METERED_SECONDS)
-        .withColumns(factors)
-        .groupBy(*factors)
+        records.withColumns(factors)
+        .groupBy(*factors, F.floor(log_slowness / _BAND).alias("band"))
         .agg(F.avg(log_slowness).alias("unexplained"), F.expr("count(*) AS trips"))
     )
-    learned = []
+    learned, pull = [], f"least(greatest(unexplained, -{_MAX_PULL}), {_MAX_PULL})"
     for factor in factors:
         effects = materialize(
             cells.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level")).agg(
-                F.expr(f"sum(unexplained * trips) / (sum(trips) + {_PRIOR_TRIPS}) AS effect")
+                F.expr(f"sum({pull} * trips) / (sum(trips) + {_PRIOR_TRIPS}) AS effect")
             )
         )
         learned.append(effects)

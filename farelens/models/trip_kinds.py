@@ -18,25 +18,26 @@ Point = list[float]
 
 _AXES = ("log_time", "log_distance", "log_amount")
 
-# Grid cells are 5% wide in each metric. Trips that fill fewer cells than this per kind aren't gridded.
+# Grid cells are 5% wide in each metric.
 _CELLS_PER_UNIT = 20
-_MIN_CELLS_PER_KIND = 100
 
 # Centres have settled once none moves further than this, or than this share of the points' spread if that is less.
 _SETTLED = 0.02
+_ROUNDING_ERROR = 1e-9
 
 
 def cluster_trips(trips: DataFrame, kinds: int = 6) -> DataFrame:
     """One row per learned centre, numbered by distance, with its trips and their squared error.
 
-    Centres are learned from the weighted means of the cells of a fine grid, whose number stops growing
-    with the trips. Every trip is then assigned to its nearest centre, so counts and errors are exact.
+    Centres first settle on the weighted means of the cells of a fine grid, whose number stops growing with the
+    trips, and then on the trips themselves, which usually takes one pass. Counts and errors are exact.
     """
     points = stage(trips.select(*map(F.log, trip_metrics().values())).toDF(*_AXES), "points")
-    cells = _cell_means(points, [f"floor({axis} * {_CELLS_PER_UNIT})" for axis in _AXES])
-    if cells.count() < kinds * _MIN_CELLS_PER_KIND:
-        cells = materialize(points.groupBy(*_AXES).agg(F.expr("count(*) AS trips")))
-    centres = sorted(_learn_centres(cells, kinds), key=lambda centre: centre[_AXES.index("log_distance")])
+    cells = _cell_means(points)
+    centres, tolerance = _first_centres(cells, kinds)
+    for weighted in (cells, points.withColumn("trips", F.lit(1))):
+        centres = _settle(weighted, centres, kinds, tolerance)
+    centres.sort(key=lambda centre: centre[_AXES.index("log_distance")])
     centre = F.element_at(F.lit(centres).cast("array<array<double>>"), F.col("cluster_no"))
     return (
         _assigned(points, centres)
@@ -47,9 +48,9 @@ def cluster_trips(trips: DataFrame, kinds: int = 6) -> DataFrame:
     )
 
 
-def _cell_means(points: DataFrame, sides: list[str]) -> DataFrame:
+def _cell_means(points: DataFrame) -> DataFrame:
     return materialize(
-        points.groupBy(*map(F.expr, sides))
+        points.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_UNIT) for axis in _AXES))
         .agg(*(F.avg(axis).alias(axis) for axis in _AXES), F.expr("count(*) AS trips"))
         .select(*_AXES, "trips")
     )
@@ -67,31 +68,38 @@ def _per_axis(expression: str) -> str:
     return f"array({', '.join(expression.format(axis=axis) for axis in _AXES)})"
 
 
-def _learn_centres(cells: DataFrame, kinds: int) -> list[Point]:
-    """Up to ``kinds`` centres, none without points; fewer only if there are fewer points."""
-    weighted_mean = _per_axis("if(count(*) = 1, min({axis}), sum({axis} * trips) / sum(trips))")
-    size, middle, spreads = cells.selectExpr("count(*)", weighted_mean, _per_axis("stddev_pop({axis})")).first()
-    if size == 0:
-        return []
+def _first_centres(cells: DataFrame, kinds: int) -> tuple[list[Point], float]:
+    """Centres on a line through the cells, none if there are no cells, and the move that counts as settled."""
+    middle, spreads = cells.selectExpr(
+        _per_axis("sum({axis} * trips) / sum(trips)"), _per_axis("stddev_pop({axis})")
+    ).first()
+    if None in middle:
+        return [], 0.0
     steps = (NormalDist().inv_cdf((kind + 0.5) / kinds) for kind in range(kinds))
     centres = [[at + step * spread for at, spread in zip(middle, spreads)] for step in steps]
-    while True:
+    return centres, max(_ROUNDING_ERROR, _SETTLED * min(1, hypot(*spreads)))
+
+
+def _settle(points: DataFrame, centres: list[Point], kinds: int, tolerance: float) -> list[Point]:
+    """Lloyd's algorithm on weighted points. It ends with ``kinds`` centres that all have points, or one per point."""
+    while centres:
         clusters = (
-            _assigned(cells, centres)
+            _assigned(points, centres)
             .groupBy("cluster_no")
             .agg(
-                F.expr(f"{weighted_mean} AS mean"),
-                F.expr("count(*) > 1 AS divisible"),
+                F.expr(f"{_per_axis('sum({axis} * trips) / sum(trips)')} AS mean"),
+                F.expr(f"{_per_axis('min({axis})')} != {_per_axis('max({axis})')} AS divisible"),
                 F.expr("max(error) AS worst_error"),
-                F.expr(f"max_by({_per_axis('{axis}')}, error) AS worst_point"),
+                F.expr(f"{_per_axis('max_by({axis}, error)')} AS worst_point"),
             )
             .collect()
         )
-        moved = [cluster.mean for cluster in clusters]
-        shift = max(dist(cluster.mean, centres[cluster.cluster_no - 1]) for cluster in clusters)
-        if len(clusters) < min(kinds, size):
+        moved = [cluster.mean if cluster.divisible else cluster.worst_point for cluster in clusters]
+        divisible = [cluster for cluster in clusters if cluster.divisible]
+        if len(clusters) < kinds and divisible:
             # A centre without points restarts at the worst served point of a cluster that can spare one.
-            moved.append(max(clusters, key=lambda cluster: (cluster.divisible, cluster.worst_error)).worst_point)
-        elif len(clusters) == len(centres) and shift <= _SETTLED * min(1, hypot(*spreads)):
-            return centres
+            moved.append(max(divisible, key=lambda cluster: cluster.worst_error).worst_point)
+        elif all(dist(cluster.mean, centres[cluster.cluster_no - 1]) <= tolerance for cluster in clusters):
+            return [centres[cluster.cluster_no - 1] for cluster in clusters]
         centres = moved
+    return []

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -63,6 +64,16 @@ def test_durations_are_predicted_for_unknown_zones_even_without_training_records
     assert values(duration.predict_durations(asked, model), "predicted_seconds") == pytest.approx([600], rel=0.01)
 
 
+def test_very_long_trips_are_learned_from_but_a_running_meter_counts_little(spark):
+    def predicted(training: list[dict], miles: float) -> float:
+        model = duration.fit_duration_model(frame(spark, training, RECORD))
+        asked = frame(spark, [record(trip_distance=miles)], RECORD)
+        return values(duration.predict_durations(asked, model), "predicted_seconds")[0]
+
+    assert predicted([record(seconds=14_400, trip_distance=200)] * 200, 200) == pytest.approx(14_400, rel=0.05)
+    assert predicted([record()] * 200 + [record(seconds=400_000)] * 10, 1) == pytest.approx(600, rel=0.1)
+
+
 def test_imputed_categories_are_mostly_right_on_held_out_records(spark, typical_dir, typical_db):
     records = rows_of(typical_db, "valid_records")
     pairs = values(queries.impute_rate_category(spark, typical_dir), "known_category", "predicted_category")
@@ -107,6 +118,25 @@ def test_one_freak_day_barely_moves_the_forecast(spark):
     assert values(forecast, "forecast_pickups") == pytest.approx([10] * 14, rel=0.1)
 
 
+def test_a_chain_of_resent_records_in_one_zone_does_not_spoil_the_forecast(spark, typical_dir):
+    records = valid_records(read_table(spark, typical_dir, "trips"), DEFAULT_RULES)
+    chain = [record(datetime(2022, 2, 22) + timedelta(seconds=3 * step), pulocationid=17) for step in range(10_000)]
+    forecast = demand.forecast_pickups(records.unionByName(frame(spark, chain, RECORD)), date(2022, 3, 17))
+    actual, expected = np.array(values(forecast, "actual_pickups", "forecast_pickups")).T
+    assert ((expected - actual) ** 2).sum() < 1.3 * actual.sum()
+
+
+def test_days_long_past_still_count_in_the_forecast(spark):
+    def total(days_and_pickups: dict[int, int]) -> float:
+        days = [datetime(2022, 1, 3, 9) + timedelta(days=day) for day, n in days_and_pickups.items() for _ in range(n)]
+        forecast = demand.forecast_pickups(frame(spark, map(record, days)), date(2022, 4, 25), days=7)
+        return sum(values(forecast, "forecast_pickups"))
+
+    long_ago, recent = dict.fromkeys(range(14), 8), dict.fromkeys(range(84, 112), 10)
+    assert (total(long_ago), total(recent)) == pytest.approx((56, 70))
+    assert total(long_ago | recent) != pytest.approx(70)
+
+
 def test_clusters_are_tight_and_their_figures_exact(spark, typical_dir, typical_db):
     points = np.log([(row.trip_seconds, row.trip_distance, row.total_amount) for row in rows_of(typical_db, "clean")])
     clusters = np.array(sorted(values(queries.cluster_trips(spark, typical_dir))))
@@ -128,6 +158,27 @@ def test_nearly_equal_trips_still_fill_as_many_clusters_as_they_can(spark, disti
     assert (len(sizes), sum(sizes)) == (min(distinct_points, 6), len(trips))
 
 
+def test_an_outlier_beside_trips_in_one_grid_cell_leaves_no_kind_unused(spark):
+    trips = [record(seconds=600 + point / 1000) for point in range(9)] + [record(total_amount=4000)]
+    sizes = values(trip_kinds.cluster_trips(frame(spark, trips, TRIP)), "services")
+    assert (len(sizes), sum(sizes)) == (6, len(trips))
+
+
+@pytest.mark.parametrize("side", [3, 12])
+def test_few_and_many_grid_cells_take_the_same_steps(spark, monkeypatch, side):
+    settle, sizes = trip_kinds._settle, []
+
+    def count_and_settle(points, *arguments):
+        sizes.append(points.count())
+        return settle(points, *arguments)
+
+    monkeypatch.setattr(trip_kinds, "_settle", count_and_settle)
+    steps = product([1.2**step for step in range(side)], repeat=3)
+    trips = [record(seconds=600 * a, trip_distance=b, total_amount=c) for a, b, c in steps] * 2
+    trip_kinds.cluster_trips(frame(spark, trips, TRIP), kinds=2)
+    assert sizes == [side**3, len(trips)]
+
+
 def test_one_absurd_trip_does_not_stop_the_other_centres_from_settling(spark):
     trips = [record(seconds=60 * n, trip_distance=n / 4, total_amount=3 + n) for n in range(1, 60)]
     trips.append(record(trip_distance=1e-300))
@@ -155,3 +206,24 @@ def test_planted_faults_are_flagged_with_their_reason_and_ordinary_records_rarel
         flagged, explained = scored.selectExpr("avg(int(is_anomaly))", f"avg(int(main_reason = '{fault}'))").first()
         assert flagged > 0.95, fault
         assert explained > 0.9, fault
+
+
+def test_absurd_records_in_rare_contexts_are_flagged_with_finite_scores(spark, typical_dir):
+    def charged(fare: float, **changes) -> dict:
+        return record(fare_amount=fare, total_amount=fare, store_and_fwd_flag="P", **changes)
+
+    absurd = [
+        charged(3, seconds=18_000, trip_distance=400, dolocationid=1),
+        charged(4000, seconds=3 * 86_400, trip_distance=0.001),
+        *(charged(4900, ratecodeid=code) for code in (6, 7)),
+        charged(10, tip_amount=INFINITY),
+        {**charged(10, tip_amount=-INFINITY), "fare_amount": INFINITY},
+    ]
+    records = valid_records(read_table(spark, typical_dir, "trips").unionByName(frame(spark, absurd)), DEFAULT_RULES)
+    ordinary = anomalies.learn_ordinary(records)
+    scored = anomalies.score_records(records.withColumn("planted", F.expr("store_and_fwd_flag <=> 'P'")), ordinary)
+    planted, flagged, scores = map(np.array, zip(*values(scored, "planted", "is_anomaly", "anomaly_score")))
+    assert list(flagged[planted]) == [True] * len(absurd)
+    assert flagged[~planted].mean() < 0.02
+    assert np.all((scores > 0) & (scores <= anomalies.MAX_SCORE))
+    assert ordinary.where("aspect = 'distance_for_route'").agg(F.sum("records")).first()[0] == 3 * len(scores)

@@ -17,8 +17,34 @@ def round_half_even(column: str, decimals: int = 2) -> Column:
 
 
 def cents(column: str) -> Column:
-    """An amount in whole cents; 0 if it is missing or has no finite number of cents."""
-    return F.expr(f"coalesce(try_cast(rint({column} * 100) AS BIGINT), 0)")
+    """An amount in whole cents, as a decimal wide enough for any sum of them.
+
+    It is 0 if the amount is missing or infinite, and null if it has more cents than a bigint holds.
+    """
+    rounded = f"rint({column} * 100)"
+    return F.expr(
+        f"""CAST(CASE
+            WHEN (abs({column}) < double('infinity')) IS NOT TRUE THEN 0
+            WHEN {rounded} >= -pow(2, 63) AND {rounded} < pow(2, 63) THEN bigint({rounded})
+        END AS DECIMAL(20, 0))"""
+    )
+
+
+def plain_decimal(column: str) -> Column:
+    """A double as text with the fewest digits that read back the same, a decimal point and no exponent."""
+    forms = f"transform(sequence(0, 17), places -> format_string('%.' || string(places) || 'e', abs({column})))"
+    shortest = f"array(split(filter({forms}, form -> double(form) = abs({column}))[0], 'e'))"
+    digits, power = "replace(parts[0], '.', '')", "int(parts[1])"
+    padded = f"repeat('0', -{power}) || {digits} || repeat('0', {power} + 2 - length({digits}))"
+    pointed = f"transform({shortest}, parts -> overlay({padded} PLACING '.' FROM greatest({power}, 0) + 2 FOR 0))[0]"
+    # Spark's own text is right unless it has an exponent or so many digits that some may be needless.
+    return F.expr(
+        f"""CASE
+            WHEN contains(string({column}), 'E') OR length(string({column})) > 16
+            THEN if({column} < 0, '-', '') || {pointed}
+            ELSE string({column})
+        END"""
+    )
 
 
 def percent_change(current: Column, previous: Column) -> Column:

@@ -1,17 +1,33 @@
 """The few file operations that Spark's readers and writers don't offer, through Hadoop's file API."""
 
+import re
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _configuration(spark: SparkSession) -> JavaObject:
+def configuration(spark: SparkSession) -> JavaObject:
+    """The session's Hadoop settings."""
     return spark.sparkContext._jsc.hadoopConfiguration()
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(_configuration(spark)), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(configuration(spark)), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def literal(path: str) -> str:
+    """A pattern that matches only ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,9 +42,50 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file, replacing the content of ``target`` if that exists."""
-    delete_source, overwrite = False, True
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *resolve(spark, source), *resolve(spark, target), delete_source, overwrite, _configuration(spark)
-    )
+def data_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The sizes of the files at or below the matches of a pattern. Like Spark, it skips names with ``_`` or ``.``."""
+    system, location = resolve(spark, pattern)
+    sizes, waiting = {}, list(system.globStatus(location) or [])
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            children = system.listStatus(status.getPath())
+            waiting.extend(child for child in children if not child.getPath().getName().startswith(("_", ".")))
+        else:
+            sizes[status.getPath().toString()] = status.getLen()
+    return dict(sorted(sizes.items()))
+
+
+def publish(spark: SparkSession, draft: str, target: str) -> None:
+    """Rename a finished file to ``target``, which until then keeps its earlier content. Its folder must exist."""
+    (system, source), (_, destination) = resolve(spark, draft), resolve(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if system.getUri().getScheme() == "file":
+        # Spark's local file system refuses to replace a file, whereas Hadoop's own does it in one step.
+        system = hadoop.LocalFileSystem(system.getRawFileSystem())
+    elif system.exists(destination):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), configuration(spark)).rename(source, destination, options)
+        return
+    if not system.rename(source, destination):
+        raise OSError(f"{draft} could not be renamed to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text, so that it appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    system, location = resolve(spark, draft)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+    publish(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A short stored text; None if there is none."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -1,16 +1,14 @@
 """Trip records as they are published: one Parquet file, or folder of files, per month."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.config import InputError, Period
-from farelens.schema import ARCHIVE, TRIP, Columns, ddl
-from farelens.sources import filesystem
-from farelens.sources.tables import conform, replace_partitions, require_columns
+from farelens.schema import ARCHIVE, TRIP, Columns
+from farelens.sources import filesystem, mixed_files
+from farelens.sources.tables import conform, replace_partitions
 
 MONTH_FIELD = "{month}"
 
@@ -29,20 +27,10 @@ def month_paths(spark: SparkSession, template: str, months: Sequence[str]) -> li
 def read_months(spark: SparkSession, template: str, months: Sequence[str], columns: Columns = TRIP) -> DataFrame:
     """Read only ``columns`` of only the given months' files, as the declared types.
 
-    One scan cannot read a column that is an integer in one file and a double in the next, so files are
-    grouped by their own types and each group is scanned once.
+    The files may differ in their types, also within a month. Fails if one is unusable, since a report without it
+    would be wrong.
     """
-    paths_by_layout = defaultdict(list)
-    for path in month_paths(spark, template, months):
-        published = spark.read.parquet(path)
-        require_columns(published, TRIP, path)
-        layout = {name: kind for name, kind in sorted(published.dtypes) if name.lower() in columns}
-        paths_by_layout[ddl(layout)].append(path)
-    scans = (
-        conform(spark.read.schema(layout).parquet(*paths, recursiveFileLookup=True), columns)
-        for layout, paths in paths_by_layout.items()
-    )
-    return reduce(DataFrame.unionByName, scans)
+    return mixed_files.read_all(spark, month_paths(spark, template, months), columns)
 
 
 def load_period(spark: SparkSession, template: str, period: Period) -> DataFrame:

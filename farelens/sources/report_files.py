@@ -1,11 +1,13 @@
 """Published reports: pipe-delimited files, and the archive of monthly sheets."""
 
+import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelens.config import InputError
+from farelens.functions.numeric import plain_decimal
 from farelens.schema import MONTHLY_SHEET, Columns, ddl
 from farelens.sources import filesystem
 from farelens.sources.tables import replace_table
@@ -13,20 +15,28 @@ from farelens.sources.workspace import temporary_path
 
 DELIMITER = "|"
 
+REPORT_LINES: Columns = {"run_id": "bigint", "side": "string", "line_no": "int", "line_text": "string"}
+
 _SHEET_ARCHIVE: Columns = {"run_id": "bigint", **MONTHLY_SHEET, "sheet_name": "string", "sheet": "string"}
 
 
+def as_published(report: DataFrame) -> DataFrame:
+    """A report with its doubles as plain decimal texts, which Spark would write with exponents."""
+    return report.withColumns({name: plain_decimal(name) for name, kind in report.dtypes if kind == "double"})
+
+
 def write_delimited(report: DataFrame, path: str, order: Sequence[str]) -> None:
     """Publish a report as the one file ``path``: a header, rows in ``order``, null as an empty field.
 
-    This is for reports with a few rows per week or month, since one task writes them. An earlier file
-    stays in place until the new content is complete.
+    This is for reports with a few rows per week or month, since one task writes them. The new file is written
+    beside an earlier one and then renamed over it, so a reader sees either of them whole.
     """
     spark = report.sparkSession
-    with temporary_path(spark, "draft") as draft:
-        report.coalesce(1).sortWithinPartitions(*order).write.csv(draft, sep=DELIMITER, header=True, compression="none")
+    lines = as_published(report.coalesce(1).sortWithinPartitions(*order))
+    with temporary_path(spark, "draft", inside=posixpath.dirname(path) or ".") as draft:
+        lines.write.csv(draft, sep=DELIMITER, header=True, compression="none")
         (part,) = filesystem.glob(spark, f"{draft}/part-*")
-        filesystem.copy_file(spark, part, path)
+        filesystem.publish(spark, part, path)
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -35,20 +45,18 @@ def read_delimited(spark: SparkSession, path: str, columns: Columns) -> DataFram
 
 
 def read_lines(spark: SparkSession, path: str, run_id: int, side: str) -> DataFrame:
-    """A published weekly file as the numbered raw lines that the checks of saved reports take.
-
-    Numbering needs the file in one piece, which is a line per week. A missing file is an error.
-    """
+    """A published weekly file as the raw lines that the checks of saved reports take. A missing one is an error."""
     if not filesystem.exists(spark, path):
         raise InputError(f"there is no report at {path}")
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(lines).alias("position", "line_text"))
-    return numbered.select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(side).alias("side"),
-        F.expr("position + 1 AS line_no"),
-        "line_text",
-    )
+    lines = spark.read.text(path).withColumns({"run_id": F.lit(run_id).cast("bigint"), "side": F.lit(side)})
+    return number_lines(lines)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn what a text reader gives, with the ``run_id`` and ``side`` of each file, into lines counted from 1."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    line_no = F.row_number().over(Window.partitionBy("run_id", "side").orderBy("place"))
+    return lines.withColumn("place", place).select("run_id", "side", line_no, "value").toDF(*REPORT_LINES)
 
 
 def write_sheet_archive(sheets: DataFrame, folder: str) -> None:

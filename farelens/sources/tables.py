@@ -16,13 +16,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
+    """No rows, with the declared columns."""
+    return conform(spark.range(0).limit(0), columns, required=())
+
+
 def read_stored(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read a table that a job maintains. It is empty if nothing has been written yet.
 
     Declaring the schema saves a pass over file footers and keeps partition values in their own types.
     """
     if not filesystem.exists(spark, path):
-        return conform(spark.range(0).limit(0), columns, required=())
+        return empty_table(spark, columns)
     return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
 
 

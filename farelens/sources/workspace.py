@@ -36,9 +36,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new scratch path for data that no result reads. What the block writes there is removed afterwards."""
-    path = scratch_path(spark, label)
+def temporary_path(spark: SparkSession, label: str, inside: str | None = None) -> Iterator[str]:
+    """A new scratch path for data that no result reads. What the block writes there is removed afterwards.
+
+    With ``inside``, it lies in that folder, hidden from Spark's readers, so that files can be renamed out of it.
+    """
+    path = scratch_path(spark, label) if inside is None else f"{inside}/_{label}-{uuid.uuid4().hex}"
     try:
         yield path
     finally:

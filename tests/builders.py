@@ -25,6 +25,14 @@ NAN = float("nan")
 INFINITY = float("inf")
 
 
+class Interrupted(Exception):
+    """Stands for a job that dies."""
+
+
+def interrupt(*_arguments):
+    raise Interrupted
+
+
 def record(pickup: str | datetime = "2022-02-02 10:00:00", seconds: float = 600, **changes) -> dict:
     """A plausible record, filed under the month of its pickup, with any columns changed."""
     start = datetime.fromisoformat(pickup) if isinstance(pickup, str) else pickup

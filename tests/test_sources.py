@@ -1,14 +1,18 @@
 """Reading monthly files, report files and stored tables, and the shared folder."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from farelens import InputError, Period
 from farelens.schema import DELIVERED_TRIP, DROPOFF, MONTHLY_SHEET, PICKUP, TRIP
-from farelens.sources import monthly_files, report_files, tables, workspace
-from tests.builders import bag, data_files, frame, record, values, write_file
+from farelens.sources import filesystem, monthly_files, report_files, tables, workspace
+from tests.builders import Interrupted, bag, data_files, frame, interrupt, record, values, write_file
 
 WINTER = Period.parse("2022-01-15", "2022-02-10")
 
@@ -39,6 +43,26 @@ def test_files_load_together_despite_other_types_names_and_order(spark, tmp_path
     assert bag(loaded) == {tuple(trip[name] for name in TRIP): 2}
 
 
+def test_one_months_folder_may_mix_writers_nanoseconds_and_odd_names(spark, tmp_path):
+    trip = record("2022-03-13 02:30:00.000001", ratecodeid=None)
+    write_file(tmp_path / "2022-01" / "a.parquet", [trip], TRIP)
+    write_file(tmp_path / "2022-01" / "day=1" / "b [copy] 5%.parquet", [trip], DELIVERED_TRIP)
+    nanoseconds = {
+        PICKUP: pa.array([trip[PICKUP]], pa.timestamp("ns")),
+        DROPOFF: pa.array([-1], pa.timestamp("ns", "UTC")),
+        "passenger_count": pa.array([1], pa.uint8()),
+        "trip_distance": pa.array([1], pa.float32()),
+        "RatecodeID": pa.nulls(1),
+        "total_amount": pa.array([10], pa.decimal128(8, 2)),
+        "stops": [[1, 2]],
+    }
+    pq.write_table(pa.table(nanoseconds), tmp_path / "2022-01" / "c.parquet")
+    loaded = monthly_files.read_months(spark, f"{tmp_path}/{{month}}", ["2022-01"])
+    assert loaded.dtypes == list(TRIP.items())
+    assert bag(loaded.drop(DROPOFF)) == {(trip[PICKUP], 1, 1, None, 10): 3}
+    assert bag(loaded, DROPOFF) == {trip[DROPOFF]: 2, datetime(1969, 12, 31, 23, 59, 59, 999_999): 1}
+
+
 def test_all_missing_months_are_named(spark, tmp_path):
     with pytest.raises(InputError, match="2022-01, 2022-02"):
         monthly_files.load_period(spark, f"{tmp_path}/{{month}}.parquet", WINTER)
@@ -78,6 +102,30 @@ def test_a_delimited_file_is_ordered_and_reads_back_exactly(spark, tmp_path):
     assert values(report_files.read_delimited(spark, str(path), MONTHLY_SHEET)) == rows[::-1]
 
 
+def test_a_published_file_has_plain_decimals_and_outlives_a_failed_replacement(spark, tmp_path, monkeypatch):
+    def publish(miles: float) -> None:
+        report = frame(spark, [("2022-01", 2, 1, miles, 3.0)], MONTHLY_SHEET)
+        report_files.write_delimited(report, str(tmp_path / "sheet.csv"), ["year_month"])
+
+    publish(12345678.9)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(filesystem, "publish", interrupt)
+        publish(1)
+    with (tmp_path / "sheet.csv").open() as opened_earlier:
+        publish(2)
+        assert opened_earlier.read().splitlines()[1] == "2022-01|2|1|12345678.9|3.0"
+    assert (tmp_path / "sheet.csv").read_text().splitlines()[1] == "2022-01|2|1|2.0|3.0"
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["sheet.csv"]
+
+
+def test_published_numbers_are_the_shortest_that_read_back_the_same(spark):
+    choose = np.random.default_rng(0)
+    numbers = [0.0, -0.0, 2e23, 1e23, 5e-324, 1.7976931348623157e308, 2.0**-44, 2.0**63, 1e7, 0.00099, -0.1 - 0.2]
+    numbers += (choose.normal(size=300) * 10.0 ** choose.integers(-20, 15, 300)).tolist()
+    published = report_files.as_published(frame(spark, zip(numbers), {"figure": "double"}))
+    assert values(published, "figure") == [np.format_float_positional(number, trim="0") for number in numbers]
+
+
 def test_one_sheet_is_read_without_opening_the_others(spark, tmp_path):
     columns = {"run_id": "bigint", "sheet": "string", **MONTHLY_SHEET}
     sheets = frame(spark, [(1, "JFK"), (1, "JFK"), (2, "JFK "), (3, "Regular")], columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 from datetime import date
@@ -73,6 +74,11 @@ class CleaningRules:
     max_mph: float = 100
     max_amount: float = 5000
 
+    def as_json(self) -> str:
+        """The rules as a text that is equal for equal rules."""
+        limits = {name: float(limit) for name, limit in vars(self).items() if name != "period"}
+        return json.dumps({**vars(self.period), **limits}, default=str)
+
 
 # The rules of the ready-made queries, unless the caller passes others.
 DEFAULT_RULES = CleaningRules(Period(date(2022, 1, 1), date(2022, 3, 31)))

@@ -5,9 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of a narrow table, and 64-bit hashes, that fit a broadcast of about 100 MB.
+from farelens.sources.workspace import materialize
+
+# Rows of a narrow table that fit a broadcast of about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_HASHES = 2_000_000
+
+_MATCH_SALTS = 32
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -25,27 +28,17 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, wanted_count: int) -> DataFrame:
-    """Thin ``rows`` out before a shuffle, keeping at least those that equal a wanted row in its columns.
+def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Thin ``rows`` out to those that equal a wanted row in its columns, and a few with the same hash by chance.
 
-    If few rows are wanted, their hashes are broadcast and most other rows are dropped at the scan.
-    Otherwise all rows are returned. Either way the caller must still compare exactly.
+    The caller must still compare exactly. Each wanted hash is repeated for a number of salts, and a row takes
+    its salt from the task that reads it, so the copies of a much-repeated row never meet in one task.
     """
-    if wanted_count > MAX_BROADCAST_HASHES:
-        return rows
     fingerprint = F.xxhash64(*wanted.columns)
-    hashes = wanted.select(fingerprint.alias("_wanted"))
-    return rows.join(F.broadcast(hashes), fingerprint == F.col("_wanted"), "semi")
-
-
-def distinct_rows_not_in(rows: DataFrame, held: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that ``held`` lacks, nulls being equal.
-
-    ``subtract`` joins first and removes repeats afterwards, which takes two shuffles and sends every copy
-    of a row to one task. One grouping of both sides does neither.
-    """
-    tagged = rows.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)))
-    return tagged.groupBy(*rows.columns).agg(F.expr("max(_held) AS _held")).where("NOT _held").drop("_held")
+    hashes = materialize(wanted.select(fingerprint.alias("_hash")).distinct())
+    salted = hashes.withColumn("_salt", F.expr(f"explode(sequence(0, {_MATCH_SALTS - 1}))"))
+    marked = rows.withColumns({"_hash": fingerprint, "_salt": F.spark_partition_id() % _MATCH_SALTS})
+    return marked.join(broadcast_if_small(salted), ["_hash", "_salt"], "semi").drop("_hash", "_salt")
 
 
 def with_group_totals(

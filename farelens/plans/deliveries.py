@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelens.plans.trip_store import TripStore
+from farelens.plans.trip_store import TARGET_FILE_BYTES, TripStore
 from farelens.schema import TRIP
 from farelens.sources.tables import file_labels
 
@@ -30,3 +30,22 @@ def late_services() -> Column:
 def delivered_trips(store: TripStore) -> DataFrame:
     """The stored trips, each with the date of the delivery that brought it or null if the archive did."""
     return store.trips().select(*TRIP, delivery_date().alias("delivered_on"))
+
+
+def compact_store(store: TripStore, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a store, and describe each month: its trips as they are now stored, and its files before and after."""
+    files = store.spark.createDataFrame(
+        [
+            (month, before.buckets, before.files, after.files, before.bytes)
+            for month, (before, after) in store.compact(target_bytes).items()
+        ],
+        "year_month string, divisions bigint, files_before bigint, files_after bigint, bytes_before bigint",
+    )
+    trips = store.trips().groupBy("year_month")
+    return trips.agg(
+        F.expr("count(*) AS services"),
+        F.expr(f"count_if(NOT startswith(batch, '{ARCHIVE_BATCH}')) AS late_services"),
+        F.expr("sum(trip_distance) AS distances"),
+        F.expr("sum(passenger_count) AS passengers"),
+        F.expr("sum(total_amount) AS amounts"),
+    ).join(files, "year_month")

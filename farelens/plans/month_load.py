@@ -36,16 +36,17 @@ def load_months(store: TripStore, months: Iterable[str], read_month: Callable[[s
     for month in pending:
         rows, batch = read_month(month), f"{ARCHIVE_BATCH}-{month}"
         store.merge(rows, batch)
+        store.summarise()
         _ledger_entry(store, rows, month, batch).write.parquet(f"{store.folder}/ledger", mode="append")
     return pending
 
 
 def _ledger_entry(store: TripStore, rows: DataFrame, month: str, batch: str) -> DataFrame:
     in_file = rows.agg(F.expr("count(*) AS rows_read"), F.count_if(fails(passes_rules(store.rules))).alias("rejected"))
-    in_table = store.trips().agg(F.expr(f"count_if(batch = '{batch}') AS inserted"), F.expr("count(*) AS table_rows"))
+    in_table = store.summaries().selectExpr(f"if(batch = '{batch}', services, 0) AS inserted", "services AS table_rows")
     counts = in_file.unionByName(in_table, allowMissingColumns=True)
     return (
-        counts.agg(*(F.max(name).alias(name) for name in counts.columns))
+        counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
         .withColumns({"source_month": F.lit(month), "duplicates": F.expr("rows_read - rejected - inserted")})
         .select(*LEDGER)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelens.config import DEFAULT_RULES, CleaningRules, WeekStyle
 from farelens.operators import cleaning
 from farelens.operators.derived import with_calendar
-from farelens.plans import backfill, datasets, deliveries, export, month_load, reissue, stored_reports
+from farelens.plans import backfill, datasets, deliveries, export, month_load, reissue, republish, stored_reports
 from farelens.plans.trip_store import TripStore
 from farelens.schema import TRIP
 from farelens.sources import report_files
@@ -37,6 +37,23 @@ def _batches(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return deliveries.archive_then_deliveries(archive, late)
 
 
+def _merged_store(spark: SparkSession, data_dir: str, rules: CleaningRules) -> TripStore:
+    store = TripStore(spark, scratch_path(spark, "store"), rules)
+    for batch, rows in _batches(spark, data_dir).items():
+        store.merge(rows, batch)
+    return store
+
+
+def _history(
+    spark: SparkSession, data_dir: str, rules: CleaningRules, archived_on: date
+) -> stored_reports.MonthlyHistory:
+    history = stored_reports.MonthlyHistory(TripStore(spark, scratch_path(spark, "store"), rules), archived_on)
+    batches = _batches(spark, data_dir)
+    for batch in sorted(batches, key=history.arrival):
+        history.apply(batches[batch], batch)
+    return history
+
+
 def export_reports(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Run the whole report job on a period's monthly files and read its four published files back."""
     return export.read_published(spark, _export(spark, data_dir, rules, WeekStyle.ISO))
@@ -88,6 +105,13 @@ def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.import_weekly_files(lines, scratch_path(spark, "weekly-import"))
 
 
+def republish_weekly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the saved weekly files with one line per week, in order and in plain decimals, and read them back."""
+    folder = scratch_path(spark, "republished")
+    republish.republish_weekly_files(read_table(spark, data_dir, "report_lines"), folder)
+    return republish.read_republished(spark, folder)
+
+
 def read_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the saved monthly reports by sheet, and read back only the JFK sheet."""
     folder = scratch_path(spark, "sheet-archive")
@@ -124,10 +148,12 @@ def resumable_month_load(spark: SparkSession, data_dir: str, rules: CleaningRule
 
 def merge_late_trips(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Merge each late delivery into the stored clean trips, and show which delivery brought each trip."""
-    store = TripStore(spark, scratch_path(spark, "store"), rules)
-    for batch, rows in _batches(spark, data_dir).items():
-        store.merge(rows, batch)
-    return deliveries.delivered_trips(store)
+    return deliveries.delivered_trips(_merged_store(spark, data_dir, rules))
+
+
+def compact_trip_store(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Merge the small files that late deliveries leave in the stored clean trips, and describe each month."""
+    return deliveries.compact_store(_merged_store(spark, data_dir, rules))
 
 
 def upsert_weekly_report(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -142,11 +168,14 @@ def monthly_report_history(
     spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES, archived_on: date = _ARCHIVED_ON
 ) -> DataFrame:
     """Keep a dated version of each monthly figure for every late delivery that changes it."""
-    history = stored_reports.MonthlyHistory(TripStore(spark, scratch_path(spark, "store"), rules), archived_on)
-    batches = _batches(spark, data_dir)
-    for batch in sorted(batches, key=history.arrival):
-        history.apply(batches[batch], batch)
-    return history.read()
+    return _history(spark, data_dir, rules, archived_on).read()
+
+
+def monthly_report_as_of(
+    spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES, archived_on: date = _ARCHIVED_ON
+) -> DataFrame:
+    """The monthly report as it stood on each requested date, answered from its stored history."""
+    return _history(spark, data_dir, rules, archived_on).as_of_each(read_table(spark, data_dir, "report_dates"))
 
 
 def replace_reissued_month(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -156,6 +185,15 @@ def replace_reissued_month(spark: SparkSession, data_dir: str, rules: CleaningRu
     return reissue.replace_months(read_table(spark, data_dir, "trips_reissued"), folder, rules)
 
 
+def retract_reissued_trips(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Pass republished files on to the stored clean trips and reports, and count what each week loses and gains."""
+    archive, reissued = read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trips_reissued")
+    store = TripStore(spark, scratch_path(spark, "store"), rules)
+    stored_reports.WeeklyReport(store).apply(archive, deliveries.ARCHIVE_BATCH)
+    stored_reports.MonthlyReport(store).rebuild()
+    return reissue.apply_to_store(reissued, archive, store).drop("late_services")
+
+
 def diff_reissued_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journeys that republished files add, withdraw or correct."""
     return reissue.diff_reissue(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "trips_reissued"))

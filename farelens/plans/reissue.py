@@ -1,16 +1,25 @@
-"""Monthly files that are published a second time: what differs, and swapping them into the archive."""
+"""Monthly files that are published a second time: what differs, and passing that on to stored tables."""
+
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.config import CleaningRules
+from farelens.functions.calendar import year_week
 from farelens.functions.numeric import round_half_even
 from farelens.operators.cleaning import nan_as_null, plausible_rows, plausible_trips
+from farelens.operators.joins import join_nulls_equal, possible_matches
+from farelens.plans.deliveries import ARCHIVE_BATCH
+from farelens.plans.stored_reports import MonthlyReport, WeeklyReport
+from farelens.plans.trip_store import TripStore
 from farelens.reports.monthly import by_report_row
 from farelens.reports.summary import daily_summary
 from farelens.schema import ARCHIVE, JOURNEY, MONTHLY_FIGURES, TRIP
+from farelens.sources import filesystem
 from farelens.sources.monthly_files import store_months
-from farelens.sources.tables import conform, file_labels, read_stored
+from farelens.sources.tables import conform, file_labels, read_stored, replace_table
 from farelens.sources.workspace import materialize, stage
 
 _JOURNEY_IN_FILE = ("source_month", *JOURNEY)
@@ -53,24 +62,69 @@ def diff_reissue(archive: DataFrame, reissued: DataFrame) -> DataFrame:
 def replace_months(reissued: DataFrame, archive_folder: str, rules: CleaningRules) -> DataFrame:
     """Swap reissued files into a stored archive, and return the monthly report after and (``old_``) before.
 
-    The files of other months stay untouched, and the new ones are cast to the archive's types. The replaced
-    trips are set aside first, so that one pass over the new archive gives both reports. A withdrawn trip
-    still counts if another file holds it.
+    The files of other months stay untouched, and the new ones are cast to the archive's types. A withdrawn trip
+    still counts if another file holds it. The comparison is stored before the swap, so a reissue that is repeated,
+    or resumed after a failure, returns the same one.
     """
-    spark, is_reissued = reissued.sparkSession, _is_reissued(reissued)
-    replaced = stage(plausible_trips(read_stored(spark, archive_folder, ARCHIVE).where(is_reissued), rules), "replaced")
-    store_months(reissued, archive_folder)
-    current = read_stored(spark, archive_folder, ARCHIVE).select(*TRIP, (~is_reissued).alias("in_old"))
-    trips = (
-        plausible_rows(current, rules)
-        .withColumn("in_new", F.lit(True))
-        .unionByName(replaced.selectExpr("*", "true AS in_old", "false AS in_new"))
-        .groupBy(*TRIP)
-        .agg(F.expr("any(in_old) AS in_old"), F.expr("any(in_new) AS in_new"))
-    )
+    trips = _in_old_and_new(read_stored(reissued.sparkSession, archive_folder, ARCHIVE), reissued, rules)
     comparison = by_report_row(daily_summary(trips, "in_old", "in_new")).agg(
         *(F.expr(f"sum(if(in_new, {figure}, 0)) AS {figure}") for figure in MONTHLY_FIGURES),
         *(F.expr(f"sum(if(in_old, {figure}, 0)) AS old_{figure}") for figure in MONTHLY_FIGURES),
     )
-    # A later swap removes files that a lazy result would still need.
-    return materialize(comparison)
+    noted = _noted_once(lambda: comparison, f"{archive_folder}/_reissues/reports", reissued, rules)
+    store_months(reissued, archive_folder)
+    return noted
+
+
+def apply_to_store(reissued: DataFrame, archive: DataFrame, store: TripStore) -> DataFrame:
+    """Bring a trip store that was loaded from an archive, and its weekly and monthly report, in line with a reissue.
+
+    Call it before :func:`replace_months`. It returns the weekly report with each week's ``retracted`` and
+    ``inserted`` trips. These are stored first, so repeating or resuming the job gives the same counts. A trip stays
+    if another monthly file holds it, or if a late delivery brought it before any monthly file did.
+    """
+    changes = _noted_once(
+        lambda: _changed_trips(archive, reissued, store.rules), f"{store.folder}/reissues", reissued, store.rules
+    )
+    store.retract(changes.where("in_old"), ARCHIVE_BATCH)
+    store.merge(changes.where("in_new"), f"{ARCHIVE_BATCH}-reissued")
+    weekly = WeeklyReport(store)
+    weekly.rebuild()
+    MonthlyReport(store).rebuild()
+    counts = changes.groupBy(year_week().alias("year_week")).agg(
+        F.expr("count_if(in_old) AS retracted"), F.expr("count_if(in_new) AS inserted")
+    )
+    # A later job replaces files that a lazy result would still need.
+    return materialize(weekly.read().join(counts, "year_week", "left").fillna(0, ["retracted", "inserted"]))
+
+
+def _in_old_and_new(archive: DataFrame, reissued: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Each clean trip of the archive before or after the swap, with whether it is ``in_old`` and ``in_new``."""
+    old = archive.select(*TRIP, F.lit(True).alias("in_old"), (~_is_reissued(reissued)).alias("in_new"))
+    new = conform(reissued, TRIP).selectExpr("*", "false AS in_old", "true AS in_new")
+    return (
+        plausible_rows(old.unionByName(new), rules)
+        .groupBy(*TRIP)
+        .agg(F.expr("any(in_old) AS in_old"), F.expr("any(in_new) AS in_new"))
+    )
+
+
+def _changed_trips(archive: DataFrame, reissued: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The clean trips on one side of the swap only. Of other months' files, only rows like them are grouped."""
+    is_reissued = _is_reissued(reissued)
+    differing = stage(_in_old_and_new(archive.where(is_reissued), reissued, rules).where("in_old != in_new"), "changes")
+    elsewhere = possible_matches(plausible_trips(archive.where(~is_reissued), rules), differing.select(*TRIP))
+    return join_nulls_equal(differing, elsewhere.distinct(), list(TRIP), "anti")
+
+
+def _noted_once(
+    finding: Callable[[], DataFrame], journal: str, reissued: DataFrame, rules: CleaningRules
+) -> DataFrame:
+    """Store a finding in a journal, unless the latest entry is already about the same rows and rules."""
+    spark, row_hash = reissued.sparkSession, F.xxhash64(*ARCHIVE, *map(F.isnull, ARCHIVE))
+    content = conform(reissued, ARCHIVE).agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
+    name = hashlib.sha256(f"{tuple(content)} {rules.as_json()}".encode()).hexdigest()[:16]
+    entries = sorted(path.split("/")[-2] for path in filesystem.glob(spark, f"{journal}/*/_SUCCESS"))
+    if entries and entries[-1].endswith(name):
+        return spark.read.parquet(f"{journal}/{entries[-1]}")
+    return replace_table(finding(), journal, f"{len(entries):06d}-{name}")

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.config import InputError, parse_date
-from farelens.operators.joins import join_nulls_equal
+from farelens.operators.joins import broadcast_if_small, join_nulls_equal
 from farelens.plans.deliveries import ARCHIVE_BATCH, delivery_date, late_services
 from farelens.plans.trip_store import TripStore
 from farelens.reports import monthly, weekly
 from farelens.schema import MONTHLY_FIGURES, MONTHLY_KEYS, MONTHLY_REPORT, WEEKLY_REPORT, Columns
-from farelens.sources.tables import read_stored, replace_partitions
+from farelens.sources.tables import file_labels, read_stored, replace_partitions, replace_table
+from farelens.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class StoredReport(ABC):
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Merge a batch of raw rows into the store, then update changed report rows and insert new ones."""
         self.store.merge(rows, batch)
-        self.store.summarise(batch)
+        self.store.summarise()
         stored = self.read().selectExpr(*self.compared, "true AS unchanged")
         outdated = (
             join_nulls_equal(self._current(), stored, self.compared, "left")
@@ -59,6 +60,11 @@ class StoredReport(ABC):
         )
         replace_partitions(outdated.select(*self.columns), self.path, self.partition)
 
+    def rebuild(self) -> None:
+        """Store the whole report anew from the summaries, which also drops rows whose trips were all retracted."""
+        self.store.summarise()
+        replace_table(materialize(self._current().select(*self.columns)), self.store.folder, self.name, self.partition)
+
 
 class WeeklyReport(StoredReport):
     """The unrounded weekly report with ``late_services``. A late trip also moves the next week's variation."""
@@ -111,6 +117,21 @@ class MonthlyHistory(StoredReport):
         in_force = (F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day))
         return self.read().where(in_force).select(*MONTHLY_REPORT)
 
+    def as_of_each(self, lookups: DataFrame) -> DataFrame:
+        """For every row of ``lookups``, the report as it stood at the end of its ``as_of``, with ``valid_from``.
+
+        The report changes only on the few dates on which trips arrived. A lookup is joined on the latest of them
+        up to its own date, so there is no join on ranges. A null date, or one before all arrivals, gives no rows.
+        """
+        history = self.read()
+        arrivals = F.lit(file_labels(history, "valid_from")).cast("array<date>")
+        in_force = history.withColumn("arrival", F.explode(arrivals)).where(
+            "valid_from <= arrival AND (valid_to IS NULL OR valid_to > arrival)"
+        )
+        latest = F.array_max(F.filter(arrivals, lambda arrival: arrival <= F.col("as_of")))
+        answered = lookups.withColumn("arrival", latest).join(broadcast_if_small(in_force), "arrival")
+        return answered.select(*lookups.columns, *MONTHLY_REPORT, "valid_from")
+
     def arrival(self, batch: str) -> date:
         """The date from which a batch counts. Batches must be applied in this order."""
         return self.archived_on if batch.startswith(ARCHIVE_BATCH) else parse_date(batch)

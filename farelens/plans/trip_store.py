@@ -1,43 +1,63 @@
 """The stored table of clean trips that monthly loads, late deliveries and streams all add to."""
 
+import json
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.config import CleaningRules, InputError
-from farelens.functions.calendar import month_start, year_month
-from farelens.operators import joins
-from farelens.operators.cleaning import plausible_trips
+from farelens.functions.calendar import year_month
+from farelens.operators.cleaning import clean_trips
 from farelens.reports.summary import DAILY_SUMMARY, daily_summary
 from farelens.schema import TRIP
 from farelens.sources import filesystem
-from farelens.sources.tables import read_stored
+from farelens.sources.bucketed_table import BucketedTable, MonthFiles
+from farelens.sources.tables import file_labels, read_stored, replace_table
+from farelens.sources.workspace import materialize, temporary_path
+
+TARGET_FILE_BYTES = 128 << 20
+
+_STORED = {**TRIP, "trip_key": "bigint", "batch": "string"}
+_TRIPS_PER_BUCKET = 2_000_000
+_LEAST_BUCKETS = 4
 
 
 @dataclass(frozen=True)
 class TripStore:
-    """Two plain Parquet tables in one folder.
+    """A folder with every clean trip once.
 
-    * ``trips`` holds each clean trip once, partitioned by drop-off month and by the ``batch`` that first
-      brought it. Rows are only ever appended.
+    * ``trips`` holds them by drop-off month, with the ``batch`` that first brought each. It is bucketed by a hash
+      of the trip, so a merge shuffles only its batch.
     * ``summaries`` holds each batch's daily summary, so that reports can be kept current without reading
       the trips again.
+    * ``settings.json`` holds the rules and the number of buckets. Opening a store with other rules is refused.
 
     A merge adds what the table lacks, and a summary is made from what the table then holds. Both can
     therefore be repeated, or cut short and redone, without a transaction log. One job writes at a time.
+
+    ``buckets`` counts only for a new store. By default it suits the size of the first batch.
     """
 
     spark: SparkSession
     folder: str
     rules: CleaningRules
+    buckets: int | None = None
+
+    def __post_init__(self) -> None:
+        self._stored_buckets()
+
+    @property
+    def table(self) -> BucketedTable:
+        """The files behind :meth:`trips`."""
+        buckets = self._stored_buckets() or _LEAST_BUCKETS
+        return BucketedTable(self.spark, f"{self.folder}/trips", _STORED, "trip_key", buckets)
 
     def trips(self) -> DataFrame:
         """The stored trips with their ``year_month`` and ``batch``."""
-        return read_stored(self.spark, f"{self.folder}/trips", {**TRIP, "year_month": "string", "batch": "string"})
+        return self.table.read().select(*TRIP, "year_month", "batch")
 
     def summaries(self) -> DataFrame:
         """The daily summaries of all summarised batches, with their ``batch``."""
@@ -48,45 +68,98 @@ class TripStore:
         return self._batches_in("summaries/batch=*/_SUCCESS")
 
     def merge(self, rows: DataFrame, batch: str) -> None:
-        """Clean raw rows and append the trips that the table lacks."""
-        if not re.fullmatch(r"[\w-]+", batch, re.ASCII):
-            raise InputError(f"a batch name may hold only letters, digits, '_' and '-', unlike {batch!r}")
-        incoming = plausible_trips(rows, self.rules)
-        if filesystem.exists(self.spark, f"{self.folder}/trips"):
-            new = joins.distinct_rows_not_in(incoming, self._possible_repeats(incoming))
-        else:
-            new = incoming.distinct()
-        new.withColumns({"year_month": year_month(), "batch": F.lit(batch)}).write.parquet(
-            f"{self.folder}/trips", mode="append", partitionBy=["year_month", "batch"]
-        )
+        """Clean raw rows and append the trips that the table lacks. Months that they don't touch aren't read."""
+        check_batch_name(batch)
+        with temporary_path(self.spark, "batch") as scratch:
+            incoming = replace_table(_keyed(clean_trips(rows, self.rules)), scratch, "trips")
+            size, months = incoming.agg(F.count("*"), F.collect_set("year_month")).first()
+            self._begin(batch, size)
+            table = self.table
+            with table.read_bucketed(months) as stored:
+                new = _match(incoming.repartition(table.buckets, "trip_key"), stored, "anti")
+                table.append(new.withColumn("batch", F.lit(batch)))
         if batch in self.summarised_batches():
             self._write_summary(batch)
 
-    def summarise(self, batch: str) -> None:
-        """Make sure that a merged batch, and every other that added trips, has its summary."""
-        for name in sorted({batch, *self._batches_in("trips/*/batch=*")} - self.summarised_batches()):
-            self._write_summary(name)
+    def retract(self, trips: DataFrame, batch_prefix: str) -> None:
+        """Delete those of the stored clean ``trips`` that came in a batch whose name starts with ``batch_prefix``.
+
+        Only months that hold such a trip are rewritten. ``trips`` is read several times.
+        """
+        table, unwanted = self.table, _keyed(trips)
+        months, is_open = file_labels(unwanted, "year_month"), F.col("batch").startswith(batch_prefix)
+        with table.read_bucketed(months) as stored:
+            doomed = materialize(_match(unwanted, stored.where(is_open), "semi"))
+            for month in file_labels(doomed, "year_month"):
+                table.rewrite(month, _match(stored.where(F.col("year_month") == month), doomed, "anti"))
+        for batch in self.summarised_batches():
+            if months and batch.startswith(batch_prefix):
+                self._renew_summary(batch, months)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, tuple[MonthFiles, MonthFiles]]:
+        """Merge the small files that batches leave, and return each month's files before and after."""
+        table, changes = self.table, {}
+        for month in table.editions():
+            before = table.files(month)
+            table.compact(month, target_bytes)
+            changes[month] = before, table.files(month)
+        return changes
+
+    def summarise(self) -> None:
+        """Make sure that every merged batch has its summary."""
+        for batch in sorted(self._batches_in("batches/batch=*") - self.summarised_batches()):
+            self._write_summary(batch)
 
     def _write_summary(self, batch: str) -> None:
         added = self.trips().where(F.col("batch") == batch)
-        daily_summary(added).write.parquet(f"{self.folder}/summaries/batch={batch}", mode="overwrite")
+        replace_table(daily_summary(added), f"{self.folder}/summaries", f"batch={batch}")
+
+    def _renew_summary(self, batch: str, months: Sequence[str]) -> None:
+        """Like :meth:`_write_summary`, but without reading the trips of other months."""
+        in_batch = F.col("batch") == batch
+        kept = self.summaries().where(in_batch & ~year_month("day").isin(months)).drop("batch")
+        renewed = daily_summary(self.trips().where(in_batch & F.col("year_month").isin(months)))
+        replace_table(materialize(kept.unionByName(renewed)), f"{self.folder}/summaries", f"batch={batch}")
 
     def _batches_in(self, pattern: str) -> set[str]:
         paths = filesystem.glob(self.spark, f"{self.folder}/{pattern}")
         return {path.rpartition("batch=")[2].partition("/")[0] for path in paths}
 
-    def _possible_repeats(self, incoming: DataFrame) -> DataFrame:
-        """The stored trips that must be shuffled to be compared with the incoming ones.
-
-        Months that the batch doesn't touch aren't read. Where it brings few trips, stored ones that cannot
-        match are dropped at the scan. Only the months for which it brings many are taken whole.
-        """
-        sizes = dict(incoming.groupBy(month_start()).count().collect())
-        light = {month: size for month, size in sizes.items() if size * len(sizes) <= joins.MAX_BROADCAST_HASHES}
-        trips = self.trips()
-
-        def stored(months: Iterable[date]) -> DataFrame:
-            return trips.where(F.col("year_month").isin([month.isoformat()[:7] for month in months])).select(*TRIP)
-
-        few = incoming.where(month_start().isin(list(light)))
-        return joins.possible_matches(stored(light), few, sum(light.values())).union(stored(sizes.keys() - light))
+    def _begin(self, batch: str, trips: int) -> None:
+        """Note that a batch may have added trips, after settling the settings of a new store."""
+        if self._stored_buckets() is None:
+            buckets = self.buckets or max(_LEAST_BUCKETS, trips // _TRIPS_PER_BUCKET)
+            settings = json.dumps({"rules": json.loads(self.rules.as_json()), "buckets": buckets})
+            filesystem.write_text(self.spark, f"{self.folder}/settings.json", settings)
+        if not filesystem.exists(self.spark, f"{self.folder}/batches/batch={batch}"):
+            filesystem.write_text(self.spark, f"{self.folder}/batches/batch={batch}", "")
+
+    def _stored_buckets(self) -> int | None:
+        """The number of buckets, or None for a new store. Fails if the store's trips obey other rules."""
+        text = filesystem.read_text(self.spark, f"{self.folder}/settings.json")
+        if text is None:
+            if filesystem.exists(self.spark, f"{self.folder}/trips"):
+                raise InputError(f"{self.folder} doesn't say under which rules its trips were stored")
+            return None
+        settings = json.loads(text)
+        if settings["rules"] != json.loads(self.rules.as_json()):
+            raise InputError(f"{self.folder} was filled under other rules: {json.dumps(settings['rules'])}")
+        return settings["buckets"]
+
+
+def check_batch_name(batch: str) -> None:
+    """Refuse a name that couldn't be part of a folder's name."""
+    if not re.fullmatch(r"[\w-]+", batch, re.ASCII):
+        raise InputError(f"a batch name may hold only letters, digits, '_' and '-', unlike {batch!r}")
+
+
+def _keyed(trips: DataFrame) -> DataFrame:
+    return trips.select(*TRIP, F.xxhash64(*TRIP).alias("trip_key"), year_month().alias("year_month"))
+
+
+def _match(trips: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on equal trips, with ``trip_key`` as its only join key so that buckets apply."""
+    twins = others.select(F.col("trip_key").alias("twin_key"), F.array(F.struct(*TRIP)).alias("twin"))
+    # Written as an equality, the exact comparison would become a second key.
+    is_twin = (F.col("trip_key") == F.col("twin_key")) & F.array_contains("twin", F.struct(*TRIP))
+    return trips.join(twins, is_twin, how)

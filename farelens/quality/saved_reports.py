@@ -22,7 +22,7 @@ SIDES = ("baseline", "candidate")
 # A week label in either style.
 WEEK_LABEL_PATTERN = r"\A[0-9]{4}-[0-9]{2,3}\z"
 
-_LINES_PER_TASK = 100_000
+LINES_PER_TASK = 100_000
 
 
 def _split(column: str) -> Column:
@@ -40,7 +40,7 @@ def _with_header_flags(lines: DataFrame) -> DataFrame:
         lowest[f"{side}_start"] = (F.min, F.expr(f"if(side = '{side}', line_no, NULL)"))
         lowest[f"{side}_header"] = (F.min, F.expr(f"if(side = '{side}' AND line_text = '{HEADER}', line_no, NULL)"))
     return (
-        with_group_totals(lines, ["run_id"], F.expr(f"line_no DIV {_LINES_PER_TASK}"), **lowest)
+        with_group_totals(lines, ["run_id"], F.expr(f"line_no DIV {LINES_PER_TASK}"), **lowest)
         .withColumns({f"{side}_ok": F.expr(f"({side}_start = {side}_header) IS TRUE") for side in SIDES})
         .selectExpr(
             *lines.columns,
@@ -185,3 +185,49 @@ def reconcile_files(lines: DataFrame) -> DataFrame:
     same_number = parse_decimal("baseline_value") == parse_decimal("candidate_value")
     is_paired, is_label = F.expr("finding = 'changed'"), F.expr("column_name = 'year_week'")
     return fields.where(F.when(is_paired, fails(same_text | same_number)).otherwise(is_label))
+
+
+def balance_reports(lines: DataFrame, sheets: DataFrame) -> DataFrame:
+    """For both sides of each run, the trips in the weekly file against those in the monthly sheets.
+
+    A line counts if it isn't its file's first and has all fields and a whole ``total_services``; a sheet row, if
+    it has ``services`` and a known sheet. A sum over nothing is null, as is a figure too large for a bigint.
+    """
+    position, wide = list(WEEKLY_REPORT).index("total_services"), "DECIMAL(20, 0)"
+    count = F.when(F.size("fields") == len(WEEKLY_REPORT), parse_count(f"fields[{position}]"))
+    # The first line is taken off again afterwards, which saves finding it beforehand.
+    weekly = (
+        lines.withColumn("fields", _split("line_text"))
+        .withColumn("services", count.cast(wide))
+        .groupBy("run_id", "side")
+        .agg(
+            F.expr("count(services) - int(min_by(services IS NOT NULL, line_no)) AS weekly_lines"),
+            F.expr("sum(services) - min_by(zeroifnull(services), line_no) AS weekly_services"),
+        )
+    )
+    monthly = (
+        sheets.withColumn("services", F.when(F.col("sheet").isin(*SHEET_NAMES.values()), F.col("services").cast(wide)))
+        .groupBy("run_id")
+        .agg(F.expr("count(services) AS monthly_rows"), F.expr("try_cast(sum(services) AS BIGINT) AS monthly_services"))
+    )
+    status = """CASE
+        WHEN weekly_lines = 0 THEN 'no_weekly'
+        WHEN monthly_rows = 0 THEN 'no_monthly'
+        WHEN difference = 0 THEN 'balanced'
+        ELSE 'unbalanced'
+    END"""
+    return (
+        monthly.join(lines.select("run_id").distinct(), "run_id", "full")
+        .withColumn("side", F.explode(F.lit(list(SIDES))))
+        .join(weekly, ["run_id", "side"], "left")
+        .selectExpr(
+            "run_id",
+            "side",
+            "zeroifnull(weekly_lines) AS weekly_lines",
+            "if(weekly_lines > 0, try_cast(weekly_services AS BIGINT), NULL) AS weekly_services",
+            "zeroifnull(monthly_rows) AS monthly_rows",
+            "monthly_services",
+        )
+        .withColumn("difference", F.try_subtract("weekly_services", "monthly_services"))
+        .withColumn("status", F.expr(status))
+    )

@@ -66,6 +66,7 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         ],
         "zones": [{"locationid": -7, "borough": "unknown ", "zone_name": ""}],
         "report_periods": _odd_periods(),
+        "report_dates": [{"lookup_id": -n, "as_of": day} for n, day in enumerate([None, *_DELIVERY_DATES * 2], 1)],
         "report_lines": _damaged_lines(chance),
         "report_sheets": _odd_sheets(chance),
     }

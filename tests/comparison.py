@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 
 from farelens.catalog import with_relations
 
-TABLES = ("trips", "trips_reissued", "trips_late", "zones", "report_periods", "report_lines", "report_sheets")
+TABLES = (
+    *("trips", "trips_reissued", "trips_late", "zones"),
+    *("report_periods", "report_dates", "report_lines", "report_sheets"),
+)
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -62,17 +62,10 @@ def test_group_totals_span_all_salts_and_null_keys(spark):
     assert bag(totals, "key", "low", "size") == {("a", 1, 3): 3, (None, 4, 2): 2}
 
 
-def test_rows_are_new_unless_held_with_nulls_equal(spark):
-    rows = frame(spark, [("a", None), ("b", None), ("b", None), (None, 1)], KEYED)
-    held = frame(spark, [("a", None), ("z", 2)], KEYED)
-    assert bag(joins.distinct_rows_not_in(rows, held)) == {("b", None): 1, (None, 1): 1}
-
-
-def test_thinning_keeps_every_match_and_is_skipped_for_many_wanted_rows(spark):
+def test_thinning_keeps_every_match(spark):
     rows = frame(spark, [("a", None), ("a", None), ("b", 2), ("c", -0.0)], KEYED)
-    wanted = frame(spark, [("a", None), ("c", 0.0)], KEYED)
-    assert bag(joins.possible_matches(rows, wanted, 2)) == {("a", None): 2, ("c", 0): 1}
-    assert joins.possible_matches(rows, wanted, joins.MAX_BROADCAST_HASHES + 1) is rows
+    wanted = frame(spark, [("a", None), ("c", 0.0), ("c", 0.0)], KEYED)
+    assert bag(joins.possible_matches(rows, wanted)) == {("a", None): 2, ("c", 0): 1}
 
 
 def test_only_small_tables_are_marked_for_broadcast(spark):

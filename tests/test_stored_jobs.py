@@ -1,28 +1,22 @@
 """Jobs that store results: reruns, interruptions, and what they leave untouched."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from farelens import InputError
+from farelens import InputError, Period
 from farelens.config import DEFAULT_RULES
-from farelens.operators import joins
-from farelens.plans import backfill, datasets, month_load, reissue
-from farelens.plans.deliveries import ARCHIVE_BATCH, delivered_trips
-from farelens.plans.stored_reports import MonthlyHistory, WeeklyReport
+from farelens.plans import backfill, datasets, month_load, reissue, republish
+from farelens.plans.deliveries import ARCHIVE_BATCH, compact_store, delivered_trips
+from farelens.plans.stored_reports import MonthlyHistory, MonthlyReport, WeeklyReport
 from farelens.plans.trip_store import TripStore
 from farelens.quality.saved_reports import HEADER
 from farelens.schema import ARCHIVE, DELIVERED_TRIP
+from farelens.sources import filesystem
 from farelens.sources.monthly_files import store_months
-from tests.builders import NAN, bag, data_files, frame, record, values
-
-
-class Interrupted(Exception):
-    """Stands for a job that dies."""
-
-
-def interrupt(*_arguments):
-    raise Interrupted
+from farelens.sources.report_files import REPORT_LINES
+from tests.builders import NAN, Interrupted, bag, data_files, frame, interrupt, record, values
 
 
 @pytest.fixture
@@ -30,9 +24,7 @@ def store(spark, tmp_path):
     return TripStore(spark, str(tmp_path / "store"), DEFAULT_RULES)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 2, 100], ids=["shuffled", "mixed", "thinned"])
-def test_a_merge_adds_only_missing_trips_and_can_be_repeated(spark, store, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
+def test_a_merge_adds_only_missing_trips_and_can_be_repeated(spark, store):
     store.merge(frame(spark, [record("2022-01-05"), record(ratecodeid=NAN)]), ARCHIVE_BATCH)
     archived = data_files(store.folder)
     late = [record("2022-01-05"), record(ratecodeid=None), record(total_amount=7), record(total_amount=7)]
@@ -48,6 +40,65 @@ def test_a_batch_name_cannot_leave_the_store(spark, store):
         store.merge(frame(spark, [record()]), "../elsewhere")
 
 
+def test_a_store_keeps_its_buckets_and_refuses_other_rules(spark, store):
+    replace(store, buckets=3).merge(frame(spark, [record()]), ARCHIVE_BATCH)
+    assert replace(store, rules=replace(DEFAULT_RULES, max_mph=100.0), buckets=9).table.buckets == 3
+    assert spark.catalog.listTables(pattern="farelens*") == []
+    for change in ({"max_mph": 80}, {"period": Period.parse("2022-01-01", "2022-04-30")}):
+        with pytest.raises(InputError, match="other rules"):
+            TripStore(spark, store.folder, replace(DEFAULT_RULES, **change))
+
+
+def test_compaction_survives_a_failure_and_rewrites_only_what_it_can_merge(spark, store, monkeypatch):
+    def batch(amount: int):
+        return frame(spark, [record(seconds=100 + n, total_amount=amount) for n in range(40)])
+
+    store.merge(batch(1).union(frame(spark, [record("2022-01-05")])), ARCHIVE_BATCH)
+    store.merge(batch(2), "2022-04-05")
+    trips, january = bag(store.trips()), data_files(f"{store.folder}/trips/year_month=2022-01")
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(filesystem, "write_text", interrupt)
+        store.compact()
+    assert bag(store.trips()) == trips
+
+    columns = ("year_month", "services", "late_services", "amounts", "divisions", "files_before", "files_after")
+    assert sorted(values(compact_store(store), *columns)) == [
+        ("2022-01", 1, 0, 10, 1, 1, 1),
+        ("2022-02", 80, 40, 120, 4, 8, 4),
+    ]
+    compacted = data_files(store.folder)
+    store.merge(batch(2), "2022-04-05")
+    store.compact()
+    assert (bag(store.trips()), data_files(store.folder)) == (trips, compacted)
+    assert data_files(f"{store.folder}/trips/year_month=2022-01") == january
+    assert len(store.table.superseded()) == 2
+
+
+@pytest.mark.parametrize("fatal_step", ["_renew_summary", "merge"])
+def test_a_reissue_reaches_the_store_and_its_reports_despite_a_failure(spark, store, monkeypatch, fatal_step):
+    copied, unchanged = record("2022-01-12"), record("2022-02-08")
+    february = [unchanged, record("2022-02-09"), record("2022-03-09", ratecodeid=2), copied]
+    archive = frame(spark, [copied, *({**row, "source_month": "2022-02"} for row in february)])
+    reissued = frame(spark, [unchanged, record("2022-02-09", total_amount=30)], {**ARCHIVE, **DELIVERED_TRIP})
+    WeeklyReport(store).apply(archive, ARCHIVE_BATCH)
+    january = data_files(f"{store.folder}/trips/year_month=2022-01")
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(TripStore, fatal_step, interrupt)
+        reissue.apply_to_store(reissued, archive, store)
+
+    weeks = reissue.apply_to_store(reissued, archive, store)
+    assert sorted(values(weeks, "year_week", "total_services", "max_trip_amount", "retracted", "inserted")) == [
+        ("2022-02", 1, 10, 0, 0),
+        ("2022-06", 2, 30, 1, 1),
+    ]
+    assert bag(MonthlyReport(store).read(), "year_month", "services") == {("2022-01", 1): 1, ("2022-02", 2): 1}
+    assert data_files(f"{store.folder}/trips/year_month=2022-01") == january
+    if fatal_step == "merge":
+        files = data_files(f"{store.folder}/trips")
+        assert bag(reissue.apply_to_store(reissued, archive, store)) == bag(weeks)
+        assert data_files(f"{store.folder}/trips") == files
+
+
 def test_a_delivery_rewrites_only_its_week_and_the_next(spark, store):
     report = WeeklyReport(store)
     report.apply(frame(spark, [record(f"2022-01-{day}") for day in ("04", "11", "18", "25")]), ARCHIVE_BATCH)
@@ -125,15 +176,20 @@ def test_a_load_that_was_cut_short_resumes_with_the_figures_of_a_whole_one(spark
     ]
 
 
-def test_a_reissue_replaces_files_not_dates_and_can_be_repeated(spark, tmp_path):
+def test_a_reissue_replaces_files_not_dates_and_can_be_resumed_and_repeated(spark, tmp_path, monkeypatch):
     copied = record("2022-02-08")
     store_months(frame(spark, [record("2022-02-07"), copied, {**copied, "source_month": "2022-03"}]), str(tmp_path))
     march = data_files(tmp_path / "source_month=2022-03")
     reissued = frame(spark, [record("2022-02-09", passenger_count=5)], {**ARCHIVE, **DELIVERED_TRIP})
     figures = ("old_services", "old_passengers", "services", "passengers")
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(reissue, "store_months", lambda *arguments: interrupt(store_months(*arguments)))
+        reissue.replace_months(reissued, str(tmp_path), DEFAULT_RULES)
     first = reissue.replace_months(reissued, str(tmp_path), DEFAULT_RULES)
     second = reissue.replace_months(reissued, str(tmp_path), DEFAULT_RULES)
-    assert (values(first, *figures), values(second, *figures)) == ([(2, 2, 2, 6)], [(2, 6, 2, 6)])
+    assert values(first, *figures) == values(second, *figures) == [(2, 2, 2, 6)]
+    another = reissue.replace_months(frame(spark, [copied]), str(tmp_path), DEFAULT_RULES)
+    assert values(another, *figures) == [(2, 6, 1, 1)]
     assert data_files(tmp_path / "source_month=2022-03") == march
     assert dict(spark.read.parquet(str(tmp_path), mergeSchema=True).dtypes) == ARCHIVE
 
@@ -173,6 +229,27 @@ def test_bad_report_lines_are_stored_as_written(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/bad_lines")) == [(*lines[2], "field_count")]
 
 
+def test_weekly_files_are_republished_in_one_form(spark, tmp_path):
+    # All but the first two weeks are damaged on purpose.
+    texts = ["b|60|1.20455E7|-0.0|1e-4|0.10|||||007|", "|" * 11, "b|1" + "|" * 10, "a|1e999" + "|" * 10, "a|1", HEADER]
+    lines = [(1, "baseline", number, text) for number, text in enumerate([HEADER, *texts, "c\n" + "|" * 11], start=5)]
+    lines += [(1, "candidate", 1, HEADER), (2, "baseline", 1, texts[0])]
+    expected = [
+        (1, "baseline", 1, HEADER),
+        (1, "baseline", 2, "|" * 11),
+        (1, "baseline", 3, "b|60.0|12045500.0|-0.0|0.0001|0.1|||||7|"),
+        (1, "candidate", 1, HEADER),
+    ]
+    republish.republish_weekly_files(frame(spark, lines, REPORT_LINES), str(tmp_path))
+    assert sorted(values(republish.read_republished(spark, str(tmp_path)))) == expected
+    assert values(spark.read.parquet(f"{tmp_path}/quarantine").orderBy("run_id", "line_no"), "reason") == [
+        *("repeated_week", "bad_number", "field_count", "bad_number", "line_break", "unreadable_file")
+    ]
+    republish.republish_weekly_files(frame(spark, expected, REPORT_LINES), str(tmp_path))
+    assert sorted(values(republish.read_republished(spark, str(tmp_path)))) == expected
+    assert len(list(tmp_path.glob("files/*/*/part-*"))) == 2
+
+
 def test_a_backfill_lists_invalid_requests_and_uses_only_each_periods_files(spark, tmp_path):
     periods = [(1, "2022-01-01", "2022-01-31"), (2, "2022-01-01", "2022-02-01"), (3, "2022-02-02", "2022-02-01")]
     columns = {"request_id": "bigint", "start_date": "string", "end_date": "string"}

@@ -3,13 +3,14 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelens.config import CleaningRules
 from farelens.functions.numeric import cents
 from farelens.functions.trip import rate_category
 from farelens.operators import quantiles
-from farelens.operators.cleaning import nan_as_null
+from farelens.operators.cleaning import clean_trips, fails, nan_as_null, passes_rules
 from farelens.operators.joins import broadcast_if_small, possible_matches
 from farelens.reports.monthly import by_report_row
 from farelens.reports.summary import daily_summary
@@ -19,62 +20,86 @@ from farelens.sources.workspace import materialize
 # Keeps an amount that equals its fence from being reported because of floating-point error.
 _FENCE_MARGIN = 0.001
 
+_IS_IDENTIFIED = " AND ".join(f"{name} IS NOT NULL" for name in JOURNEY)
+
 
 def reconcile_amounts(records: DataFrame) -> DataFrame:
     """Per vendor and payment type, how often and how far the total differs from the sum of its charges.
 
-    The comparison is in whole cents, so floating-point error is never taken for a mismatch.
+    The comparison is in whole cents, so floating-point error is never taken for a mismatch. A charge with more
+    cents than a bigint holds is a mismatch of unknown size, which makes its group's gaps null. So is a gap
+    that doesn't fit one.
     """
     gap = cents("total_amount") - reduce(add, map(cents, CHARGES))
+    gaps = {"net_gap_cents": "sum(gap)", "max_gap_cents": "max(abs(gap))"}
     return (
         records.withColumn("gap", gap)
         .groupBy("vendorid", "payment_type")
         .agg(
             F.expr("count(*) AS record_count"),
-            F.expr("count_if(gap != 0) AS mismatched"),
-            F.expr("sum(gap) AS net_gap_cents"),
-            F.expr("max(abs(gap)) AS max_gap_cents"),
+            F.expr("count_if(gap IS DISTINCT FROM 0) AS mismatched"),
+            *(
+                F.expr(f"if(count(gap) = count(*), try_cast({total} AS BIGINT), NULL) AS {name}")
+                for name, total in gaps.items()
+            ),
         )
     )
 
 
+def _records_near_reversals(rows: DataFrame) -> DataFrame:
+    """The few distinct records that share their times and their absolute ``amount`` with a reversal."""
+    records = nan_as_null(rows.select(*RECORD)).where("total_amount != 0").withColumn("amount", F.abs("total_amount"))
+    reversals = rows.where("total_amount < 0").selectExpr(PICKUP, DROPOFF, "-total_amount AS amount")
+    return possible_matches(records, reversals).distinct()
+
+
 def match_reversals(rows: DataFrame) -> DataFrame:
     """Pair the distinct records with a negative total with the charges that they cancel.
 
     A charge matches if vendor, times and zones are all known and equal and its total is the exact
     opposite. It cancels one reversal at most. Both kinds are counted per journey and amount, not joined.
     """
-    records = nan_as_null(rows.select(*RECORD)).where("total_amount != 0")
-    reversed_journeys = rows.where("total_amount < 0").select(*JOURNEY)
-    identified = " AND ".join(f"{name} IS NOT NULL" for name in JOURNEY)
     return (
-        possible_matches(records, reversed_journeys, reversed_journeys.count())
-        .distinct()
-        .groupBy(*JOURNEY, F.expr("abs(total_amount) AS amount"))
+        _records_near_reversals(rows)
+        .groupBy(*JOURNEY, "amount")
         .agg(
             F.expr("count_if(total_amount < 0) AS reversals"),
-            F.expr(f"count_if(total_amount > 0 AND {identified}) AS charges"),
+            F.expr(f"count_if(total_amount > 0 AND {_IS_IDENTIFIED}) AS charges"),
         )
         .where("reversals > 0")
         .selectExpr("*", "least(reversals, charges) AS cancelled", "greatest(reversals - charges, 0) AS unmatched")
     )
 
 
-def report_net_of_reversals(trips: DataFrame, reversals: DataFrame) -> DataFrame:
-    """The trips and takings of each monthly report row, before and after those that were reversed.
+def reversed_trips(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The clean trips of which every record is cancelled.
 
-    ``reversals`` comes from :func:`match_reversals`. A clean trip is reversed if a charge with its times
-    and amount was cancelled.
+    Each reversal cancels one of the charges that match it as in :func:`match_reversals`: plausible ones first,
+    and among them those with the fewest riders, the shortest distance and the lowest rate code.
     """
-    keys = [PICKUP, DROPOFF, "total_amount"]
-    cancelled = reversals.where("cancelled > 0").withColumnRenamed("amount", "total_amount")
-    voided = materialize(cancelled.selectExpr(*keys, "true AS is_reversed").distinct())
-    summary = daily_summary(trips.join(broadcast_if_small(voided), keys, "left"), "is_reversed")
-    return by_report_row(summary).agg(
-        F.expr("sum(services) AS services"),
-        F.expr("sum(sum_amount) AS amounts"),
-        F.expr("sum(if(is_reversed, 0, services)) AS net_services"),
-        F.expr("sum(if(is_reversed, 0, sum_amount)) AS net_amounts"),
+    journey = Window.partitionBy(*JOURNEY, "amount")
+    turn = F.row_number().over(journey.orderBy(fails(passes_rules(rules)), *TRIP))
+    is_cancelled = F.expr(_IS_IDENTIFIED) & (turn <= F.expr("count_if(total_amount < 0)").over(journey))
+    return (
+        _records_near_reversals(rows)
+        .withColumn("is_cancelled", is_cancelled)
+        .where(passes_rules(rules))
+        .groupBy(*TRIP)
+        .agg(F.expr("every(is_cancelled) AS is_cancelled"))
+        .where("is_cancelled")
+        .select(*TRIP)
+    )
+
+
+def report_net_of_reversals(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The trips and takings of each monthly report row, with and without the :func:`reversed_trips`."""
+    gross = daily_summary(clean_trips(rows, rules)).withColumn("sign", F.lit(1))
+    voided = daily_summary(reversed_trips(rows, rules)).withColumn("sign", F.lit(-1))
+    return by_report_row(gross.unionByName(voided)).agg(
+        F.expr("sum(services) FILTER (WHERE sign = 1) AS services"),
+        F.expr("sum(sum_amount) FILTER (WHERE sign = 1) AS amounts"),
+        F.expr("sum(sign * services) AS net_services"),
+        F.expr("if(sum(sign * services) = 0, 0, sum(sign * sum_amount)) AS net_amounts"),
     )
 
 

@@ -104,7 +104,7 @@ def delivery_audit(archive: DataFrame, late: DataFrame, rules: CleaningRules) ->
     an earlier delivery holds, or is among the ``duplicates``.
     """
     delivered = plausible_rows(conform(late, {**TRIP, "delivered_on": "date"}), rules)
-    held = possible_matches(plausible_trips(archive, rules), delivered.select(*TRIP), delivered.count())
+    held = possible_matches(plausible_trips(archive, rules), delivered.select(*TRIP))
     new_trips = (
         delivered.unionByName(held, allowMissingColumns=True)
         .groupBy(*TRIP)

@@ -94,8 +94,7 @@ def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_report_net(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """How far reversed trips overstate each monthly figure: trips and takings with and without them."""
-    rows = read_table(spark, data_dir, "trips")
-    return amounts.report_net_of_reversals(clean_trips(rows, rules), amounts.match_reversals(rows))
+    return amounts.report_net_of_reversals(read_table(spark, data_dir, "trips"), rules)
 
 
 def amount_outliers(spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -128,3 +127,9 @@ def compare_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week and figure on which the two versions of a saved weekly report differ."""
     return saved_reports.reconcile_files(read_table(spark, data_dir, "report_lines"))
+
+
+def balance_saved_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved weekly file counts as many trips as the three monthly sheets of its run."""
+    lines, sheets = read_table(spark, data_dir, "report_lines"), read_table(spark, data_dir, "report_sheets")
+    return saved_reports.balance_reports(lines, sheets)

@@ -1,17 +1,22 @@
 """Properties of the executed plans on which the jobs' cost at scale depends."""
 
 import re
+from functools import partial
 
 import pytest
 
 from farelens.catalog import all_queries
 from farelens.config import DEFAULT_RULES
 from farelens.functions.clock import slot_number
+from farelens.operators import joins
 from farelens.operators.cleaning import valid_records
 from farelens.operators.ordered import with_next_value
+from farelens.plans.trip_store import TripStore
 from farelens.schema import PICKUP, TRIP
+from farelens.sources.bucketed_table import BucketedTable
 from farelens.sources.monthly_files import store_months
 from farelens.sources.tables import read_table
+from tests.builders import frame, record, write_file
 
 QUERIES = all_queries()
 
@@ -27,6 +32,16 @@ def executed_plan(capsys):
     return explain
 
 
+@pytest.fixture
+def unbroadcast(spark, monkeypatch):
+    """A session that plans as if every table were too large to broadcast."""
+    monkeypatch.setattr(joins, "broadcast_if_small", partial(joins.broadcast_if_small, max_rows=-1))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    return session
+
+
 def test_the_weekly_report_reads_six_columns_of_the_periods_partitions(spark, awkward_dir, tmp_path, executed_plan):
     store_months(read_table(spark, awkward_dir, "trips"), f"{tmp_path}/trips.parquet")
     plan = executed_plan(QUERIES["weekly_report"](spark, str(tmp_path)), "formatted")
@@ -63,3 +78,30 @@ def test_both_branches_of_a_next_value_share_one_scan(spark, awkward_dir, execut
     instants = records.groupBy("pulocationid", PICKUP).count()
     followed = with_next_value(instants, ["pulocationid"], PICKUP, slot_number(PICKUP, 3600), "next")
     assert executed_plan(followed).count("FileScan") == 1
+
+
+def test_a_merge_reads_its_batch_once_and_never_shuffles_the_store(unbroadcast, tmp_path, monkeypatch, executed_plan):
+    store, append, plans = TripStore(unbroadcast, str(tmp_path / "store"), DEFAULT_RULES), BucketedTable.append, []
+    store.merge(frame(unbroadcast, [record("2022-01-05"), record()]), "first")
+    write_file(tmp_path / "delivery.parquet", [record(), record(total_amount=7)])
+
+    def explain_and_append(table, rows):
+        plans.append(executed_plan(rows))
+        append(table, rows)
+
+    monkeypatch.setattr(BucketedTable, "append", explain_and_append)
+    store.merge(unbroadcast.read.parquet(str(tmp_path / "delivery.parquet")), "second")
+    batch_side, stored_side, stored_scan = plans[0].split("FileScan")
+    assert (batch_side.count("Exchange"), stored_side.count("Exchange")) == (1, 0)
+    assert "Bucketed: true" in stored_scan
+    assert "delivery" not in plans[0]
+
+
+@pytest.mark.parametrize("name", ["duplicate_collisions", "match_reversals", "monthly_report_net"])
+def test_raw_rows_are_counted_or_salted_before_any_shuffle(unbroadcast, awkward_dir, executed_plan, name):
+    plan = executed_plan(QUERIES[name](unbroadcast, awkward_dir))
+    *above_scans, _ = plan.split("FileScan")
+    assert above_scans and "Broadcast" not in plan
+    for steps in above_scans:
+        exchange, below = steps.rpartition("Exchange ")[2].splitlines()[:2]
+        assert "_salt" in exchange or "HashAggregate" in below

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -58,9 +59,9 @@ def test_collisions_name_the_differing_columns_and_treat_nan_as_null(spark):
     assert values(found, "copies", "variants", "differing_columns") == [(3, 2, "store_and_fwd_flag,vendorid")]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_a_charge_cancels_one_reversal_and_only_on_a_known_journey(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", broadcast_limit)
+    monkeypatch.setattr(joins, "broadcast_if_small", partial(joins.broadcast_if_small, max_rows=broadcast_limit))
     rows = [
         record(),
         record(source_month="2022-03"),

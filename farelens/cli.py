@@ -6,22 +6,23 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from inspect import getdoc, signature
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from farelens import catalog
 from farelens.config import DEFAULT_RULES, CleaningRules, InputError, Period, WeekStyle
 from farelens.plans import datasets, export, month_load, reissue
 from farelens.plans.stored_reports import MonthlyReport, WeeklyReport
-from farelens.plans.trip_store import TripStore
+from farelens.plans.trip_store import TARGET_FILE_BYTES, TripStore
 from farelens.quality import saved_reports
-from farelens.schema import DELIVERED_TRIP, TRIP, Columns
+from farelens.schema import ARCHIVE, TRIP
 from farelens.session import build_session
+from farelens.sources.mixed_files import read_all, read_refusals
 from farelens.sources.monthly_files import load_period, read_months
 from farelens.sources.report_files import read_lines
-from farelens.sources.tables import replace_table
+from farelens.sources.tables import read_stored, replace_table
 from farelens.streaming import monitors
-from farelens.streaming.inbox import read_inbox
-from farelens.streaming.trips import into_report
+from farelens.streaming.inbox import FILES_PER_BATCH, Inbox
+from farelens.streaming.trips import into_report, into_table
 
 _STORED_REPORTS = {"weekly": WeeklyReport, "monthly": MonthlyReport}
 _MONITORS = {
@@ -46,6 +47,11 @@ def _rules(options: Namespace) -> CleaningRules:
     return CleaningRules(period, options.min_seconds, options.max_mph, options.max_amount)
 
 
+def _store(options: Namespace) -> TripStore:
+    rules = _rules(options)
+    return TripStore(build_session(), options.store, rules, options.buckets)
+
+
 def _export(options: Namespace) -> None:
     """Publish the weekly file and the three monthly files of a period."""
     rules = _rules(options)
@@ -60,24 +66,33 @@ def _clean(options: Namespace) -> None:
 
 def _load(options: Namespace) -> None:
     """Load a period's monthly files into a trip store, resuming where an earlier load stopped."""
-    rules = _rules(options)
-    store = TripStore(build_session(), options.store, rules)
-    month_load.load_months(store, rules.period.months, lambda month: read_months(store.spark, options.input, [month]))
-    month_load.read_ledger(store).orderBy("source_month").show(len(rules.period.months))
+    store = _store(options)
+    months = store.rules.period.months
+    month_load.load_months(store, months, lambda month: read_months(store.spark, options.input, [month]))
+    month_load.read_ledger(store).orderBy("source_month").show(len(months))
 
 
 def _deliver(options: Namespace) -> None:
     """Merge one batch of records into a trip store and update its stored report."""
-    rules, spark = _rules(options), build_session()
-    report = _STORED_REPORTS[options.report](TripStore(spark, options.store, rules))
-    report.apply(spark.read.parquet(options.records), options.batch)
+    store = _store(options)
+    _STORED_REPORTS[options.report](store).apply(read_all(store.spark, [options.records], TRIP), options.batch)
 
 
 def _watch(options: Namespace) -> None:
     """Merge the files that have arrived in a folder since the last run, and update a stored report."""
-    rules, spark = _rules(options), build_session()
-    report = _STORED_REPORTS[options.report](TripStore(spark, options.store, rules))
-    into_report(_arrivals(spark, options, TRIP), report).awaitTermination()
+    store = _store(options)
+    inbox = Inbox(store.spark, options.inbox, options.files_per_batch)
+    into_report(inbox, _STORED_REPORTS[options.report](store)).awaitTermination()
+    _mention_refusals(store.spark, store.folder)
+
+
+def _compact(options: Namespace) -> None:
+    """Merge a trip store's small files, and list the folders that it no longer reads."""
+    store = _store(options)
+    for month, (before, after) in store.compact(options.target_bytes).items():
+        print(f"{month}: {before.files} files, now {after.files}")
+    for folder in store.table.superseded():
+        print(f"superseded: {folder}")
 
 
 def _monitor(options: Namespace) -> None:
@@ -88,19 +103,30 @@ def _monitor(options: Namespace) -> None:
         if options.zones is None:
             raise InputError(f"{options.name} needs --zones")
         job = partial(job, zones=spark.read.parquet(options.zones))
-    job(_arrivals(spark, options, monitors.MONITORED), folder=options.output, rules=rules).awaitTermination()
+    job(Inbox(spark, options.inbox, options.files_per_batch), folder=options.output, rules=rules).awaitTermination()
+    _mention_refusals(spark, options.output)
 
 
-def _arrivals(spark: SparkSession, options: Namespace, columns: Columns) -> DataFrame:
-    declared = {**columns, **DELIVERED_TRIP} if options.whole_numbers else columns
-    return read_inbox(spark, options.inbox, declared, options.files_per_batch)
+def _ingest(options: Namespace) -> None:
+    """Load the files that have arrived in a folder since the last run into one table, whoever wrote them."""
+    spark = build_session()
+    into_table(Inbox(spark, options.inbox, options.files_per_batch), options.output).awaitTermination()
+    _mention_refusals(spark, options.output)
+
+
+def _mention_refusals(spark: SparkSession, folder: str) -> None:
+    if refused := read_refusals(spark, folder).count():
+        print(f"farelens: {folder}/quarantine lists {refused} refused file(s)", file=sys.stderr)
 
 
 def _reissue(options: Namespace) -> None:
     """Swap republished monthly files into an archive and store how the monthly report changes."""
     rules, spark = _rules(options), build_session()
-    changes = reissue.replace_months(spark.read.parquet(options.records), options.archive, rules)
-    replace_table(changes, options.output, "report_changes")
+    reissued = spark.read.parquet(options.records)
+    if options.store is not None:
+        archive = read_stored(spark, options.archive, ARCHIVE)
+        reissue.apply_to_store(reissued, archive, TripStore(spark, options.store, rules))
+    replace_table(reissue.replace_months(reissued, options.archive, rules), options.output, "report_changes")
 
 
 def _compare(options: Namespace) -> int:
@@ -111,7 +137,8 @@ def _compare(options: Namespace) -> int:
     verdict, differences = saved_reports.compare_files(lines), saved_reports.reconcile_files(lines)
     difference_count = differences.count()
     verdict.drop("run_id").show()
-    differences.drop("run_id").orderBy("year_week", "column_name").show(difference_count, truncate=False)
+    print(f"{difference_count} differences")
+    differences.drop("run_id").orderBy("year_week", "column_name").show(options.show, truncate=False)
     return int(difference_count > 0 or verdict.where("verdict = 'match'").isEmpty())
 
 
@@ -147,8 +174,14 @@ def _rule_options(period_required: bool) -> ArgumentParser:
 def _inbox_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
-    options.add_argument("--files-per-batch", type=int, help="by default, all waiting files make one batch")
-    options.add_argument("--whole-numbers", action="store_true", help="riders and rate codes arrive as bigint")
+    options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch")
+    return options
+
+
+def _store_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--store", required=True, help="the trip store's folder")
+    options.add_argument("--buckets", type=int, help="for a new store; allow one for two million trips a month")
     return options
 
 
@@ -163,29 +196,37 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{name}", required=True, help=meaning)
         return options
 
-    rules = _rule_options(period_required=True)
-    template, output, store = "path with {month} for YYYY-MM", "folder for the results", "the trip store's folder"
+    rules, store = _rule_options(period_required=True), _store_options()
+    template, output = "path with {month} for YYYY-MM", "folder for the results"
 
     exporting = command(_export, rules, input=template, output=output)
     exporting.add_argument("--week-style", choices=[style.value for style in WeekStyle], default="iso")
     command(_clean, rules, input=template, output=output)
-    command(_load, rules, input=template, store=store)
+    command(_load, rules, store, input=template)
 
-    delivering = command(_deliver, rules, records="Parquet file or folder", store=store)
+    delivering = command(_deliver, rules, store, records="Parquet file or folder")
     delivering.add_argument("--batch", required=True, help="the delivery's date, or 'archive' for the first load")
     delivering.add_argument("--report", choices=_STORED_REPORTS, default="weekly")
 
-    watching = command(_watch, rules, _inbox_options(), store=store)
+    watching = command(_watch, rules, store, _inbox_options())
     watching.add_argument("--report", choices=_STORED_REPORTS, default="weekly")
 
+    compacting = command(_compact, rules, store)
+    compacting.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of a merged file")
+
+    command(_ingest, _inbox_options(), output="folder for the table, the quarantine list and the progress")
+
     monitoring = command(_monitor, rules, _inbox_options(), output="folder for the monitor's table and progress")
     monitoring.add_argument("name", choices=_MONITORS)
     monitoring.add_argument("--zones", help="Parquet table with each zone's borough")
 
     archive = "folder with one Parquet source per source_month"
-    command(_reissue, rules, records="republished records with their source_month", archive=archive, output=output)
+    records = "republished records with their source_month"
+    reissuing = command(_reissue, rules, records=records, archive=archive, output=output)
+    reissuing.add_argument("--store", help="a trip store that was loaded from the archive and should follow it")
 
-    command(_compare, baseline="a published weekly file", candidate="another version of it")
+    comparing = command(_compare, baseline="a published weekly file", candidate="another version of it")
+    comparing.add_argument("--show", type=int, default=100, help="how many of the differences to print")
 
     querying = command(_query, _rule_options(period_required=False), data="folder with one NAME.parquet per table")
     querying.add_argument("name", choices=catalog.all_queries(), metavar="NAME")

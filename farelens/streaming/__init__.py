@@ -5,6 +5,6 @@ handled every file that has arrived; pass a ``trigger`` such as ``{"processingTi
 running.
 
 None of them sets a watermark. Files arrive months late and in any order, and one meter with its clock set
-to 2037 would push a watermark past every honest row. State is kept small in other ways instead: repeats
-are found against the stored trip table, and running aggregates are keyed only by calendar slots and codes.
+to 2037 would push a watermark past every honest row. Nor do they use Spark's state store: repeats are
+found against the stored trip table, and running totals are added to the stored table that shows them.
 """

@@ -1,14 +1,15 @@
 """The folder that a streaming job watches, and the replay of a stored table through it."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelens.schema import Columns, ddl
-from farelens.sources import filesystem
+from farelens.schema import Columns
+from farelens.sources import filesystem, mixed_files
 from farelens.sources.tables import conform, file_labels
 from farelens.sources.workspace import temporary_path
 
@@ -16,19 +17,51 @@ from farelens.sources.workspace import temporary_path
 Trigger = Mapping[str, bool | str]
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+FILES_PER_BATCH = 1000
+
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _BATCHES_PER_RUN = 2
 
 
-def read_inbox(spark: SparkSession, folder: str, columns: Columns, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``, as a stream with the declared columns."""
-    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file whose modification time is a week behind the newest one's.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+@dataclass(frozen=True)
+class Inbox:
+    """The Parquet files that arrive anywhere under ``folder``. They must be moved there whole.
+
+    The stream carries the files' names, and each batch reads its own files. A stream of their rows would fix one
+    set of types for good: a file with others would block it, and one without a column would pass as nulls.
+    """
+
+    spark: SparkSession
+    folder: str
+    files_per_batch: int = FILES_PER_BATCH
+
+    def watch_files(
+        self, handle: Callable[[list[str], int], None], folder: str, job: str, trigger: Trigger
+    ) -> StreamingQuery:
+        """Give ``handle`` the paths and the number of each batch. Progress is saved in ``folder`` under ``job``."""
+        # By default Spark ignores a file whose modification time is a week behind the newest one's.
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        paths = self.spark.readStream.load(self.folder, "binaryFile", _FILE_LISTING, **options).select("path")
+        writer = paths.writeStream.foreachBatch(lambda files, number: handle(file_labels(files, "path"), number))
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/progress/{job}")
+
+    def watch_rows(
+        self, columns: Columns, handle: Callable[[DataFrame, int], None], folder: str, job: str, trigger: Trigger
+    ) -> StreamingQuery:
+        """Like :meth:`watch_files`, but with the declared ``columns`` of the files' rows.
+
+        A file that lacks one of them, or cannot be read, goes on the list ``quarantine`` in ``folder``.
+        """
+
+        def read(paths: list[str], number: int) -> None:
+            rows, refusals = mixed_files.read_files(self.spark, paths, columns, required=columns)
+            mixed_files.store_refusals(self.spark, refusals, folder, f"{job}-{number:06d}")
+            handle(rows, number)
+
+        return self.watch_files(read, folder, job, trigger)
 
 
-def replay(table: DataFrame, file_column: str, columns: Columns, job: Callable[[DataFrame], StreamingQuery]) -> None:
+def replay(table: DataFrame, file_column: str, columns: Columns, job: Callable[[Inbox], StreamingQuery]) -> None:
     """Feed a stored table to a streaming job as the files that it was made of, named by ``file_column``.
 
     The newer half arrives first. The job handles it and stops, and is restarted from its saved progress for
@@ -42,5 +75,4 @@ def replay(table: DataFrame, file_column: str, columns: Columns, job: Callable[[
             files = conform(table.where(F.col(file_column).isin(arriving)), {**columns, file_column: "string"})
             files.write.parquet(f"{inbox}/{wave}", partitionBy=file_column)
             arrived = len(filesystem.glob(spark, f"{inbox}/{wave}/*/part-*"))
-            files_per_batch = max(1, ceil(arrived / _BATCHES_PER_RUN))
-            job(read_inbox(spark, inbox, columns, files_per_batch)).awaitTermination()
+            job(Inbox(spark, inbox, max(1, ceil(arrived / _BATCHES_PER_RUN)))).awaitTermination()

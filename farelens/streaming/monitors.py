@@ -1,26 +1,28 @@
-"""Running aggregates over arriving rows, repeats included.
+"""Running totals over arriving rows, repeats included.
 
-Each is a streaming aggregation whose keys are calendar slots and codes, so its state doesn't grow with the
-number of trips, and each task sums its rows before the shuffle, so a busy zone skews nothing. After every
-batch the whole state is turned into the table ``result`` in the job's folder.
+A monitor's only state is its table, ``result`` in the job's folder, which has one small file per day or month.
+A batch is summed within each task before the shuffle, so a busy zone skews nothing. Its sums are then added to
+the files that it touches, and each of those is replaced by a rename. A file notes the last batch in it, so a batch
+that Spark runs again after a failure is added only where it is still missing.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelens.config import CleaningRules
-from farelens.functions.calendar import day_of
+from farelens.functions.calendar import day_of, year_month, year_month_day
 from farelens.functions.clock import seconds_between, slot_number, slot_start
 from farelens.operators.cleaning import first_failed_rule, plausible_rows
 from farelens.operators.joins import broadcast_if_small
 from farelens.reports.zones import UNKNOWN_BOROUGH
-from farelens.schema import PICKUP, TRIP, Columns
-from farelens.sources.tables import read_stored, replace_table
-from farelens.streaming.inbox import UNTIL_DRAINED, Trigger
+from farelens.schema import PICKUP, TRIP, Columns, ddl
+from farelens.sources import filesystem
+from farelens.sources.tables import empty_table, file_labels, read_stored
+from farelens.sources.workspace import materialize, temporary_path
+from farelens.streaming.inbox import UNTIL_DRAINED, Inbox, Trigger
 
 # The columns that the monitors read from arriving files.
 MONITORED: Columns = {"vendorid": "bigint", "pulocationid": "bigint", **TRIP}
@@ -42,6 +44,8 @@ BUSY_SPELLS: Columns = {
     "passengers": "double",
 }
 
+SPELL_GAP_SECONDS = 600
+
 
 def read_result(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
     """A monitor's table as of its last batch."""
@@ -49,18 +53,22 @@ def read_result(spark: SparkSession, folder: str, columns: Columns) -> DataFrame
 
 
 def rule_violations(
-    stream: DataFrame, folder: str, rules: CleaningRules, trigger: Trigger = UNTIL_DRAINED
+    inbox: Inbox, folder: str, rules: CleaningRules, trigger: Trigger = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Count rows per vendor, drop-off date and outcome: the first failed rule, or ``passed``."""
     outcome = F.coalesce(first_failed_rule(rules), F.lit("passed"))
-    counts = stream.groupBy("vendorid", day_of().alias("dropoff_date"), outcome.alias("outcome")).agg(
-        F.expr("count(*) AS row_count")
-    )
-    return _start(counts, lambda state: state, folder, trigger)
+
+    def combine(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("vendorid", "dropoff_date", "outcome").agg(F.expr("sum(row_count) AS row_count"))
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return combine(rows.select("vendorid", day_of(), outcome, F.lit(1)).toDF(*RULE_COUNTS))
+
+    return _start(inbox, summarise, combine, F.coalesce(year_month("dropoff_date"), F.lit("undated")), folder, trigger)
 
 
 def borough_demand(
-    stream: DataFrame,
+    inbox: Inbox,
     zones: DataFrame,
     folder: str,
     rules: CleaningRules,
@@ -70,97 +78,102 @@ def borough_demand(
 ) -> StreamingQuery:
     """Follow plausible pickups and riders per borough in sliding windows.
 
-    A pickup is added to the state once, in its own slide. Slides are summed into the overlapping windows
-    only when they are published.
+    A pickup is counted once, in its own slide. Only the slides' sums are copied into the overlapping windows.
     """
     boroughs = broadcast_if_small(zones.selectExpr("locationid AS pulocationid", "borough"))
-    slides = (
-        plausible_rows(stream, rules)
-        .join(boroughs, "pulocationid", "left")
-        .fillna(UNKNOWN_BOROUGH, "borough")
-        .groupBy("borough", slot_number(PICKUP, slide_seconds).alias("slide"))
-        .agg(F.expr("count(*) AS pickups"), F.expr("sum(passenger_count) AS passengers"))
-    )
-
-    def windows(state: DataFrame) -> DataFrame:
+
+    def combine(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("borough", "window_start").agg(*_summed_pickups())
+
+    def summarise(rows: DataFrame) -> DataFrame:
         return (
-            state.withColumn("opening", F.expr(f"explode(sequence(slide - {slides_per_window - 1:d}, slide))"))
-            .groupBy("borough", slot_start("opening", slide_seconds).alias("window_start"))
-            .agg(F.expr("sum(pickups) AS pickups"), F.expr("sum(passengers) AS passengers"))
+            plausible_rows(rows, rules)
+            .join(boroughs, "pulocationid", "left")
+            .fillna(UNKNOWN_BOROUGH, "borough")
+            .groupBy("borough", slot_number(PICKUP, slide_seconds).alias("slide"))
+            .agg(F.expr("count(*) AS pickups"), F.expr("sum(passenger_count) AS passengers"))
+            .withColumn("opening", F.expr(f"explode(sequence(slide - {slides_per_window - 1:d}, slide))"))
+            .withColumn("window_start", slot_start("opening", slide_seconds))
+            .select(*BOROUGH_DEMAND)
         )
 
-    return _start(slides, windows, folder, trigger)
+    return _start(inbox, summarise, combine, year_month("window_start"), folder, trigger)
 
 
 def busy_spells(
-    stream: DataFrame, folder: str, rules: CleaningRules, gap_seconds: int = 600, trigger: Trigger = UNTIL_DRAINED
+    inbox: Inbox,
+    folder: str,
+    rules: CleaningRules,
+    gap_seconds: int = SPELL_GAP_SECONDS,
+    trigger: Trigger = UNTIL_DRAINED,
 ) -> StreamingQuery:
-    """Track each zone's spells of plausible pickups at most ``gap_seconds`` apart.
+    """Track each zone's spells of plausible pickups at most ``gap_seconds`` apart. See :func:`read_spells`.
 
-    A session window would sort all of a zone's pickups in one task. Instead the state has one row per zone
-    and slot of ``gap_seconds``, whose pickups always belong to one spell. Neighbouring slots are joined into
-    spells when they are published, so a late pickup that bridges two spells merges them.
+    A session window would sort all of a zone's pickups in one task. Instead a batch is summed per zone and slot of
+    ``gap_seconds``, whose pickups always belong to one spell. Its slots are then joined with the stored spells of
+    their days, so a late pickup that bridges two spells merges them.
     """
-    slots = (
-        plausible_rows(stream.dropna(subset="pulocationid"), rules)
-        .groupBy("pulocationid", slot_number(PICKUP, gap_seconds).alias("slot"))
-        .agg(
-            F.expr(f"min({PICKUP}) AS first_pickup"),
-            F.expr(f"max({PICKUP}) AS last_pickup"),
-            F.expr("count(*) AS pickups"),
-            F.expr("sum(passenger_count) AS passengers"),
-        )
-    )
+    day = year_month_day("first_pickup")
 
-    def spells(state: DataFrame) -> DataFrame:
-        in_zone = Window.partitionBy("pulocationid").orderBy("slot")
-        opens_spell = seconds_between("previous_pickup", "first_pickup") > gap_seconds
-        return (
-            state.withColumn("previous_pickup", F.lag("last_pickup").over(in_zone))
-            .withColumn("spell", F.count_if(opens_spell).over(in_zone))
-            .groupBy("pulocationid", "spell")
-            .agg(
-                F.expr("min(first_pickup) AS first_pickup"),
-                F.expr("max(last_pickup) AS last_pickup"),
-                F.expr("sum(pickups) AS pickups"),
-                F.expr("sum(passengers) AS passengers"),
-            )
-            .drop("spell")
-        )
+    def summarise(rows: DataFrame) -> DataFrame:
+        pickups = plausible_rows(rows.dropna(subset="pulocationid"), rules)
+        alone = pickups.select("pulocationid", PICKUP, PICKUP, F.lit(1), "passenger_count").toDF(*BUSY_SPELLS)
+        return _merged(alone, day, slot_number("first_pickup", gap_seconds))
 
-    return _start(slots, spells, folder, trigger)
+    return _start(inbox, summarise, lambda spells: _joined(spells, gap_seconds, day), day, folder, trigger)
 
 
-def _start(
-    state: DataFrame, to_result: Callable[[DataFrame], DataFrame], folder: str, trigger: Trigger
-) -> StreamingQuery:
-    def publish(whole_state: DataFrame, _batch_number: int) -> None:
-        replace_table(to_result(whole_state), folder, "result")
+def read_spells(spark: SparkSession, folder: str, gap_seconds: int = SPELL_GAP_SECONDS) -> DataFrame:
+    """The whole spells of :func:`busy_spells`. Its table cuts them at midnight, so that days stay independent."""
+    return _joined(read_result(spark, folder, BUSY_SPELLS), gap_seconds)
 
-    writer = state.writeStream.outputMode("complete").foreachBatch(publish).trigger(**trigger)
-    with _state_partition_per_core(state.sparkSession):
-        return writer.start(checkpointLocation=f"{folder}/progress")
 
+def _summed_pickups() -> list[Column]:
+    return [F.expr("sum(pickups) AS pickups"), F.expr("sum(passengers) AS passengers")]
 
-@contextmanager
-def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Lower the session's shuffle partitions for the moment in which a starting stream copies its settings.
 
-    Batch jobs want many and let adaptive execution merge them. A stream would keep a state store for each,
-    and write to all of them in every batch. Where executors come and go, the present cores say nothing, and
-    the session's number stands.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    explicit, cores = spark.conf.get(setting, None), spark.sparkContext.defaultParallelism
-    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    if is_elastic or int(spark.conf.get(setting)) <= cores:
-        yield
-        return
-    spark.conf.set(setting, cores)
-    try:
-        yield
-    finally:
-        if explicit is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, explicit)
+def _merged(spells: DataFrame, *keys: Column) -> DataFrame:
+    named = (key.alias(f"key_{number}") for number, key in enumerate(keys))
+    bounds = F.expr("min(first_pickup) AS first_pickup"), F.expr("max(last_pickup) AS last_pickup")
+    return spells.groupBy("pulocationid", *named).agg(*bounds, *_summed_pickups()).select(*BUSY_SPELLS)
+
+
+def _joined(spells: DataFrame, gap_seconds: int, *within: Column) -> DataFrame:
+    """Merge a zone's spells that overlap or lie at most ``gap_seconds`` apart."""
+    in_order = Window.partitionBy("pulocationid", *within).orderBy("first_pickup")
+    numbered = spells.withColumn(
+        "reached", F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn("spell", F.count_if(seconds_between("reached", "first_pickup") > gap_seconds).over(in_order))
+    return _merged(numbered, *within, F.col("spell"))
+
+
+def _start(
+    inbox: Inbox,
+    summarise: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    file_of: Column,
+    folder: str,
+    trigger: Trigger,
+) -> StreamingQuery:
+    def add(rows: DataFrame, number: int) -> None:
+        _add_batch(materialize(summarise(rows)), number, combine, file_of, f"{folder}/result")
+
+    return inbox.watch_rows(MONITORED, add, folder, "monitor", trigger)
+
+
+def _add_batch(
+    totals: DataFrame, number: int, combine: Callable[[DataFrame], DataFrame], file_of: Column, path: str
+) -> None:
+    spark = totals.sparkSession
+    files = {label: f"{path}/{label}.parquet" for label in file_labels(totals.select(file_of.alias("file")), "file")}
+    columns = {**dict(totals.dtypes), "last_batch": "bigint"}
+    present = [file for file in files.values() if filesystem.exists(spark, file)]
+    held = spark.read.schema(ddl(columns)).parquet(*present) if present else empty_table(spark, columns)
+    done = file_labels(held.where(F.col("last_batch") >= number).select(file_of.alias("file")), "file")
+    merged = combine(held.drop("last_batch").unionByName(totals).where(~file_of.isin(done)))
+    with temporary_path(spark, "draft", inside=path) as draft:
+        marked = merged.withColumns({"last_batch": F.lit(number).cast("bigint"), "file": file_of})
+        marked.repartition("file").write.option("maxRecordsPerFile", 0).parquet(draft, partitionBy="file")
+        for label in sorted(files.keys() - done):
+            (written,) = filesystem.glob(spark, f"{draft}/file={label}/part-*")
+            filesystem.publish(spark, written, files[label])

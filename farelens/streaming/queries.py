@@ -64,4 +64,4 @@ def stream_zone_busy_spells(spark: SparkSession, data_dir: str, rules: CleaningR
     folder = scratch_path(spark, "spell-monitor")
     job = partial(monitors.busy_spells, folder=folder, rules=rules)
     replay(read_table(spark, data_dir, "trips"), "source_month", monitors.MONITORED, job)
-    return monitors.read_result(spark, folder, monitors.BUSY_SPELLS)
+    return monitors.read_spells(spark, folder)

@@ -10,23 +10,37 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farelens.plans.ingest import ingest_files
 from farelens.plans.stored_reports import StoredReport
 from farelens.plans.trip_store import TripStore
-from farelens.streaming.inbox import UNTIL_DRAINED, Trigger
+from farelens.schema import TRIP
+from farelens.streaming.inbox import UNTIL_DRAINED, Inbox, Trigger
 
 
-def into_store(stream: DataFrame, store: TripStore, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+def into_store(inbox: Inbox, store: TripStore, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
     """Clean arriving rows and append the trips that the store lacks."""
-    return _start(stream, store.merge, f"{store.folder}/progress/trips", trigger)
+    return _start(inbox, store.merge, store.folder, "trips", trigger)
 
 
-def into_report(stream: DataFrame, report: StoredReport, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+def into_report(inbox: Inbox, report: StoredReport, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
     """Merge arriving rows into a report's store, and update the report after each batch."""
-    return _start(stream, report.apply, f"{report.store.folder}/progress/{report.name}", trigger)
+    return _start(inbox, report.apply, report.store.folder, report.name, trigger)
+
+
+def into_table(inbox: Inbox, folder: str, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+    """Load arriving files uncleaned, with the same outcome as :func:`farelens.plans.ingest.ingest_folder`."""
+
+    def load(paths: list[str], number: int) -> None:
+        ingest_files(inbox.spark, paths, folder, _batch_name(number))
+
+    return inbox.watch_files(load, folder, "ingest", trigger)
 
 
 def _start(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], progress: str, trigger: Trigger
+    inbox: Inbox, handle: Callable[[DataFrame, str], None], folder: str, job: str, trigger: Trigger
 ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"stream-{number:06d}"))
-    return writer.trigger(**trigger).start(checkpointLocation=progress)
+    return inbox.watch_rows(TRIP, lambda rows, number: handle(rows, _batch_name(number)), folder, job, trigger)
+
+
+def _batch_name(number: int) -> str:
+    return f"stream-{number:06d}"

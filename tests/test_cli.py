@@ -78,9 +78,19 @@ def test_loads_deliveries_and_arriving_files_share_one_store(spark, template, tm
     write_file(tmp_path / "inbox" / "a.parquet", [record("2022-01-07"), record("2022-01-12")], DELIVERED_TRIP)
     main(["load", *store, "--input", template])
     main(["deliver", *store, "--records", str(tmp_path / "late.parquet"), "--batch", "2022-04-05"])
-    main(["watch", *store, "--inbox", str(tmp_path / "inbox"), "--whole-numbers"])
+    main(["watch", *store, "--inbox", str(tmp_path / "inbox")])
     report = spark.read.parquet(f"{tmp_path}/store/weekly_report").orderBy("year_week")
     assert values(report, "total_services", "late_services") == [(1, 0), (3, 1), (1, 1)]
+    assert main(["compact", *store]) == 0
+    assert main(["load", *store, "--input", template, "--end", "2022-01-31"]) == 2
+
+
+def test_ingest_loads_usable_files_and_mentions_the_others(spark, tmp_path, capsys):
+    write_file(tmp_path / "inbox" / "a.parquet", [record()], DELIVERED_TRIP)
+    write_file(tmp_path / "inbox" / "b.parquet", [record()], {"vendorid": "bigint"})
+    assert main(["ingest", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/out/loaded"), "total_amount") == [10]
+    assert "lists 1 refused" in capsys.readouterr().err
 
 
 def test_a_monitor_counts_a_pickup_in_four_windows(spark, tmp_path):

@@ -9,21 +9,25 @@ from pyspark.errors import StreamingQueryException
 from farelens.config import DEFAULT_RULES
 from farelens.plans.stored_reports import MonthlyReport
 from farelens.plans.trip_store import TripStore
-from farelens.schema import TRIP
+from farelens.schema import DELIVERED_TRIP, PICKUP, TRIP
+from farelens.sources import filesystem
+from farelens.sources.mixed_files import read_refusals
 from farelens.streaming import monitors
-from farelens.streaming.inbox import read_inbox, replay
-from farelens.streaming.trips import into_report
-from tests.builders import frame, record, values, write_file
+from farelens.streaming.inbox import UNTIL_DRAINED, Inbox, replay
+from farelens.streaming.trips import into_report, into_store
+from tests.builders import data_files, frame, interrupt, record, values, write_file
 
 
 def test_a_replay_delivers_every_row_once_over_several_batches_and_two_runs(spark, tmp_path):
     months = ["2022-01", "2022-02", "2022-03", "2022-04"]
     runs = []
 
-    def job(stream):
+    def note(rows, _number):
+        runs[-1].append(values(rows, "total_amount"))
+
+    def job(inbox):
         runs.append([])
-        writer = stream.writeStream.foreachBatch(lambda rows, _number: runs[-1].append(values(rows, "total_amount")))
-        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+        return inbox.watch_rows(TRIP, note, str(tmp_path), "notes", UNTIL_DRAINED)
 
     table = frame(spark, [record(source_month=month, total_amount=number) for number, month in enumerate(months)])
     replay(table, "source_month", TRIP, job)
@@ -41,10 +45,10 @@ def test_a_batch_that_fails_after_writing_is_redone_without_doubling(spark, tmp_
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died before"):
         patch.setattr(MonthlyReport, "apply", apply_and_die)
-        into_report(read_inbox(spark, str(tmp_path / "inbox"), TRIP), report).awaitTermination()
+        into_report(Inbox(spark, str(tmp_path / "inbox")), report).awaitTermination()
 
     write_file(tmp_path / "inbox" / "b.parquet", [record("2022-02-03"), record("2022-02-04")])
-    into_report(read_inbox(spark, str(tmp_path / "inbox"), TRIP), report).awaitTermination()
+    into_report(Inbox(spark, str(tmp_path / "inbox")), report).awaitTermination()
     assert values(report.read(), "services") == [3]
     assert report.store.trips().count() == 3
 
@@ -53,9 +57,8 @@ def test_a_late_pickup_in_an_old_file_bridges_two_spells_despite_a_wrong_clock(s
     inbox, folder = tmp_path / "inbox", str(tmp_path / "monitor")
 
     def spells_after_a_run():
-        stream = read_inbox(spark, str(inbox), monitors.MONITORED)
-        monitors.busy_spells(stream, folder, DEFAULT_RULES).awaitTermination()
-        return sorted(values(monitors.read_result(spark, folder, monitors.BUSY_SPELLS), "first_pickup", "pickups"))
+        monitors.busy_spells(Inbox(spark, str(inbox)), folder, DEFAULT_RULES).awaitTermination()
+        return sorted(values(monitors.read_spells(spark, folder), "first_pickup", "pickups"))
 
     pickups = [datetime(2022, 2, 2, 10), datetime(2022, 2, 2, 10, 20), datetime(2022, 2, 2, 10, 30, 0, 1)]
     write_file(inbox / "first.parquet", [*map(record, pickups), record("2037-01-01")])
@@ -67,20 +70,56 @@ def test_a_late_pickup_in_an_old_file_bridges_two_spells_despite_a_wrong_clock(s
     assert spells_after_a_run() == [(pickups[0], 3), (pickups[2], 1)]
 
 
-def test_a_running_monitor_refreshes_its_table_and_keeps_few_state_partitions(spark, tmp_path):
-    session, inbox, folder = spark.newSession(), tmp_path / "inbox", str(tmp_path / "monitor")
-    session.conf.set("spark.sql.shuffle.partitions", "5000")
+def test_a_batch_replaces_only_its_days_and_is_added_once_despite_a_failure(spark, tmp_path, monkeypatch):
+    inbox, folder, publish = tmp_path / "inbox", str(tmp_path / "monitor"), filesystem.publish
+
+    def watch():
+        monitors.busy_spells(Inbox(spark, str(inbox)), folder, DEFAULT_RULES).awaitTermination()
+
+    write_file(inbox / "a.parquet", [record("2022-02-02 23:55"), record("2022-02-03 00:05"), record("2022-02-09")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+        patch.setattr(filesystem, "publish", lambda *arguments: interrupt(publish(*arguments)))
+        watch()
+    watch()
+    before = data_files(f"{folder}/result")
+    write_file(inbox / "b.parquet", [record("2022-02-03 00:15")])
+    watch()
+    assert [name for name, _ in data_files(f"{folder}/result").items() - before.items()] == ["2022-02-03.parquet"]
+    assert sorted(values(monitors.read_spells(spark, folder), "first_pickup", "last_pickup", "pickups")) == [
+        (datetime(2022, 2, 2, 23, 55), datetime(2022, 2, 3, 0, 15), 3),
+        (datetime(2022, 2, 9), datetime(2022, 2, 9), 1),
+    ]
+
+
+def test_unusable_files_are_listed_and_hold_up_no_others(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", TripStore(spark, str(tmp_path / "store"), DEFAULT_RULES)
+    write_file(inbox / "cut.parquet", [record()], {name: TRIP[name] for name in list(TRIP)[:-1]})
+    write_file(inbox / "texts.parquet", [record(**{PICKUP: "soon"})], {**TRIP, PICKUP: "string"})
+    # Made-up damage.
+    (inbox / "broken.parquet").write_text("not what its name says")
+    write_file(inbox / "doubles.parquet", [record()], TRIP)
+    write_file(inbox / "whole numbers [5%].parquet", [record(), record(total_amount=7)], DELIVERED_TRIP)
+    into_store(Inbox(spark, str(inbox)), store).awaitTermination()
+    assert sorted(values(store.trips(), "total_amount")) == [7, 10]
+    assert sorted((os.path.basename(path), *why) for path, *why in values(read_refusals(spark, store.folder))) == [
+        ("broken.parquet", "is not a Parquet file", None),
+        ("cut.parquet", "lacks required columns: total_amount", "total_amount"),
+        ("texts.parquet", f"has columns of another kind: {PICKUP}", None),
+    ]
+
+
+def test_a_running_monitor_refreshes_its_table_and_keeps_no_other_state(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "monitor")
     inbox.mkdir()
-    stream = read_inbox(session, str(inbox), monitors.MONITORED)
-    query = monitors.rule_violations(stream, folder, DEFAULT_RULES, trigger={"processingTime": "100 milliseconds"})
+    trigger = {"processingTime": "100 milliseconds"}
+    query = monitors.rule_violations(Inbox(spark, str(inbox)), folder, DEFAULT_RULES, trigger)
     try:
         for arrived in (1, 2):
             write_file(tmp_path / "upload.parquet", [record(total_amount=0)])
             (tmp_path / "upload.parquet").rename(inbox / f"{arrived}.parquet")
             query.processAllAvailable()
-            counts = monitors.read_result(session, folder, monitors.RULE_COUNTS)
+            counts = monitors.read_result(spark, folder, monitors.RULE_COUNTS)
             assert values(counts, "outcome", "row_count") == [("amount", arrived)]
-        assert query.lastProgress.stateOperators[0].numShufflePartitions <= max(8, os.cpu_count())
+        assert query.lastProgress.stateOperators == []
     finally:
         query.stop()
-    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"

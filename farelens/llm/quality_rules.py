@@ -54,6 +54,11 @@ def _repeated_lines(texts: pa.StringArray) -> np.ndarray:
     return measures.count_duplicate_lines(texts) > np.maximum(2, 0.3 * measures.count_lines(texts))
 
 
+def _stutter(texts: pa.StringArray) -> np.ndarray:
+    """Over a third of the words repeat the one before them."""
+    return 3 * measures.count_stutters(texts) > measures.count_words(texts)
+
+
 def _symbols(texts: pa.StringArray) -> np.ndarray:
     """More than one for every four words, as in markup, menus and spam."""
     return 4 * measures.count_symbols(texts) > measures.count_words(texts)
@@ -77,6 +82,7 @@ PROSE_RULES = (
     Rule("too_short", _too_short),
     Rule("repeated_passages", _repeated_passages),
     Rule("repeated_lines", _repeated_lines),
+    Rule("stutter", _stutter),
     Rule("symbols", _symbols),
     Rule("mostly_capitals", _mostly_capitals),
     Rule("few_letters", _few_letters),

@@ -77,6 +77,16 @@ def count_repeated_words(texts: pa.StringArray) -> np.ndarray:
     return segment_sums(covered, words.offsets)
 
 
+def count_stutters(texts: pa.StringArray) -> np.ndarray:
+    """Words that equal the word just before them."""
+    lists = pc.ascii_split_whitespace(texts)
+    words, offsets = lists.values, lists.offsets.to_numpy()
+    is_echo = pc.binary_length(words).to_numpy() > 0
+    is_echo[1:] &= pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+    is_echo[offsets[:-1]] = False
+    return segment_sums(is_echo, offsets)
+
+
 def tuple_codes(*columns: np.ndarray) -> np.ndarray:
     """Number the distinct rows of some 32-bit columns from 0, in the order in which they first appear."""
     table = np.column_stack(columns).astype(np.int32, copy=False)

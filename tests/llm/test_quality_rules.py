@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ JUNK = {
     "too_short": prose(9),
     "repeated_passages": prose(39) + " a b c d e" * 2,
     "repeated_lines": prose(36) + "".join(f"\nRead more\nitem{n}x" for n in range(20)),
+    "stutter": " ".join(f"{word} {word}" for word in prose(12).split()),
     "symbols": prose(40).replace(" ", " | "),
     "mostly_capitals": prose(40).upper(),
     "few_letters": " ".join(map(str, range(100, 140))),
@@ -42,6 +44,8 @@ def test_repeats_are_never_found_across_the_texts_of_a_block():
     block = pa.array(texts)[1:]
     found = zip(text_measures.count_duplicate_lines(block), text_measures.count_repeated_words(block))
     assert list(found) == [counts_of(text)[3:] for text in texts[1:]]
+    stutters = [sum(a == b for a, b in pairwise(words_of(text))) for text in texts[1:]]
+    assert list(text_measures.count_stutters(block)) == stutters
 
 
 def test_the_query_counts_like_plain_python(spark, corpus, corpus_dir):

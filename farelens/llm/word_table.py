@@ -83,15 +83,16 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids") ->
     That is how the library decodes for a tokenizer without a decoder; one that has a decoder is refused. Null ids
     and ids outside the vocabulary are skipped, and a null or empty list gives an empty text.
     """
-    others = F.struct(*columns_except(encoded, ids_column, "text"), F.lit(True).alias("text"))
-    ids = F.col(ids_column)
-    tokens = encoded.select(others.alias("row"), F.size(ids).alias("count"), F.posexplode_outer(ids).alias("at", "id"))
-    # The broadcast join keeps each row's tokens together and in order. The last one carries the other columns.
-    pieces = tokens.join(F.broadcast(_piece_table(encoded.sparkSession, tokenizer_path)), "id", "left").selectExpr(
-        "piece", "CASE WHEN at IS NULL OR at = count - 1 THEN row END AS row"
+    others = columns_except(encoded, ids_column, "text")
+    rows = encoded.select(F.struct(*others, F.col(ids_column).alias("text")), F.array_distinct(ids_column))
+    # The broadcast join keeps each row's distinct ids together and in order. The row itself rides on the last one.
+    return (
+        rows.toDF("row", "used")
+        .selectExpr("row", "size(used) AS count", "posexplode_outer(used) AS (at, id)")
+        .join(F.broadcast(_piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
+        .selectExpr("id", "piece", "CASE WHEN at IS NULL OR at = count - 1 THEN row END AS row")
+        .mapInArrow(_spell_out, encoded.select(*others, F.lit("").alias("text")).schema.toNullable())
     )
-    texts = pieces.mapInArrow(_join_pieces, pieces.schema)
-    return texts.select(F.col("row").withField("text", F.col("piece")).alias("row")).select("row.*")
 
 
 def _common_words(texts: DataFrame, encoder: Callable[[], Encoder], limit: int) -> pa.Table:
@@ -180,17 +181,18 @@ def _piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}))
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each run of pieces to its last row, in which ``piece`` then holds the whole run."""
-    unfinished: list[pa.Array] = []
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the pieces that were joined to each row's ids at the positions of those ids."""
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        ends = pc.indices_nonzero(batch["row"].is_valid()).to_numpy().astype(np.int64)
-        unfinished.append(batch["piece"])
+        waiting.append(batch)
+        ends = pc.indices_nonzero(batch["row"].is_valid())
         if len(ends) == 0:
             continue
-        pieces = pa.concat_arrays(unfinished)
-        bounds = np.append(0, ends + 1 + len(pieces) - len(batch))
+        joined, rows = pa.concat_batches(waiting), pa.RecordBatch.from_struct_array(batch["row"].take(ends))
+        pieces = joined["piece"].take(pc.index_in(rows["text"].flatten(), value_set=joined["id"]))
+        bounds = offsets_of(rows["text"].value_lengths().fill_null(0).to_numpy())
         unknown = pc.indices_nonzero(pieces.is_null()).to_numpy()
         runs = pa.ListArray.from_arrays(bounds - np.searchsorted(unknown, bounds), pieces.drop_null())
-        yield pa.record_batch({"piece": pc.binary_join(runs, " "), "row": batch["row"].take(ends)})
-        unfinished = [pieces[bounds[-1] :]]
+        yield rows.drop_columns("text").append_column("text", pc.binary_join(runs, " "))
+        waiting = [batch[ends[-1].as_py() + 1 :]]

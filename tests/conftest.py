@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         "farelens-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "2g",
+            # Tests run much generated code only briefly, so the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

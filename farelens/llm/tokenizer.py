@@ -1,6 +1,8 @@
 """A tokenizer of the ``tokenizers`` library, shared with the executors and spared from repeating its work."""
 
 import os
+import re
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -10,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from farelens.llm.text import Words, cut_words, in_range, one_of, text_function, utf8, word_starts
+from farelens.llm.text import Words, cut_words, in_range, text_function, utf8, word_starts
 
 TOKEN_IDS = pa.list_(pa.int32())
 
@@ -19,8 +21,6 @@ ENCODER_BLOCK_BYTES = 1 << 22
 
 _MEMO_BYTES = 48 << 20
 _STRINGS_PER_CALL = 4096
-_MARKS = ",.;:!?"
-_SPACES = " \t\n\v\f\r"
 
 
 class Encoder:
@@ -35,25 +35,31 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_word = (
-            all(self._parts(f"{space}ab{space}cd{space}") == self._parts("ab", "cd") for space in _SPACES)
-            and all(self._parts(f"ab{mark}") == self._parts("ab", mark) for mark in _MARKS)
-            and not any(set(token) & set(_MARKS + _SPACES) for token in added)
+        self.by_word = not set("".join(added)) & set(string.whitespace) and all(
+            self._parts(f"{space}ab{space}cd{space}") == self._parts("ab", "cd") for space in string.whitespace
         )
-        self._folds_case = self._parts("Ab") == self._parts("ab") and not any(token[0].isalpha() for token in added)
+        self._ends_word = np.zeros(256, bool)
+        for mark in set(string.punctuation) - set("".join(added)):
+            self._ends_word[ord(mark)] = all(
+                self._parts(f"ab{tail}") == self._parts("ab", tail) for tail in (mark, f"{mark}s")
+            )
+        self._folds_case = self._parts("aAB") == self._parts("aab")
+        # Added tokens are matched as written, and an accent may compose with a small letter but not its capital.
+        self._case_matters = "|".join([r"[\x{300}-\x{36F}]", *map(re.escape, added)])
         self._seen_words, self._seen_ids = pa.array([], pa.string()), pa.array([], TOKEN_IDS)
 
     def split(self, texts: pa.StringArray) -> Words:
-        """The words of a block, for a ``by_word`` tokenizer. "Word," is "word" and "," if that keeps its ids."""
+        """The words of a block, for a ``by_word`` tokenizer. "WORD!!" is "word" and "!!" if that keeps its ids."""
         data, offsets = utf8(texts)
-        starts = word_starts(data, offsets)
-        if self._folds_case:
-            initials = starts & in_range(data, "A", "Z")
-            # A combining accent may compose with the small letter but not with the capital.
-            initials[:-1] &= data[1:] < 0x80
-            data = data | (initials.view(np.uint8) << 5)
-        starts[1:] |= one_of(data[1:], _MARKS) & in_range(data[:-1] | 0x20, "a", "z")
-        return cut_words(data, offsets, starts)
+        starts, is_letter = word_starts(data, offsets), in_range(data | 0x20, "a", "z")
+        marks = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & in_range(data[1:], "!", "~")) + 1
+        starts[marks] |= self._ends_word[data[marks]]
+        words = cut_words(data, offsets, starts)
+        if not self._folds_case:
+            return words
+        as_written = pc.match_substring_regex(words.vocabulary, self._case_matters, ignore_case=True)
+        folded = pc.if_else(as_written, words.vocabulary, pc.ascii_lower(words.vocabulary)).dictionary_encode()
+        return Words(folded.dictionary, folded.indices.to_numpy()[words.codes], words.offsets)
 
     def encode_each(self, strings: pa.StringArray) -> pa.ListArray:
         """The ids of every string, straight from the library."""

@@ -36,6 +36,7 @@ from farelens.llm.tokenizer import (
 )
 from farelens.operators.joins import MAX_BROADCAST_ROWS
 from farelens.schema import ddl
+from farelens.sources.workspace import stage
 
 _MAX_COMMON_WORD_BYTES = 40
 _GAP = -1
@@ -65,7 +66,8 @@ def encode(
     # The text's hash keeps rows apart that share an id.
     key = F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash"))
     keyed = docs.select(key.alias("key"), F.col(text_column).alias("text"))
-    rare = keyed.select("key", F.posexplode_outer(_rare_words(encoder, common)).alias("gap", "word")).dropna()
+    rare_lists = stage(keyed.select("key", _rare_words(encoder, common).alias("words")), "rare-words")
+    rare = rare_lists.select("key", F.posexplode("words").alias("gap", "word"))
     fillings = (
         rare.join(_encode_words(rare.select("word").distinct(), encoder), "word")
         # A document's rare words are scattered over all tasks, so gathering them before the shuffle gains nothing.

@@ -6,9 +6,9 @@ The tables are ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc
 
 import hashlib
 import os
-import zlib
 from collections.abc import Callable
 from itertools import pairwise
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,9 +73,13 @@ def store_token_ids(spark: SparkSession, data_dir: str, tokenizer_path: str | No
     folder = scratch_path(spark, "token-files")
     docs = read_table(spark, data_dir, "documents")
     token_files.write_token_files(docs, folder, tokenizer_path or default_tokenizer(), END_ID)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id", "start", F.expr("bigint(size(ids)) AS n_tokens"), _digest_ids(zlib.crc32, "long").alias("ids_crc32")
-    )
+
+    def describe(stored: pa.RecordBatch) -> pa.RecordBatch:
+        figures = {"n_tokens": stored["ids"].value_lengths().cast("int64"), "ids_crc32": _digests(stored["ids"], crc32)}
+        return pa.record_batch({"doc_id": stored["doc_id"], "start": stored["start"], **figures})
+
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return token_files.map_token_files(spark, folder, describe, schema)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +110,13 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer_path = tokenizer_path or default_tokenizer()
+
+    @F.arrow_udf("string")
+    def sha256_of(ids: pa.Array) -> pa.Array:
+        return _digests(ids, lambda data: hashlib.sha256(data).hexdigest())
+
     encoded = word_table.encode(read_table(spark, data_dir, "documents"), tokenizer_path).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": _digest_ids(lambda data: hashlib.sha256(data).hexdigest(), "string"),
-        }
+        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": sha256_of("ids")}
     )
     decoded = word_table.decode(encoded, tokenizer_path)
     return decoded.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(text, 256) AS decoded_sha256")
@@ -157,12 +163,7 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _digest_ids(digest: Callable[[memoryview], int | str], kind: str) -> Column:
-    """A digest of each row's ``ids`` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(kind)
-    def digest_rows(ids: pa.Array) -> pa.Array:
-        values = memoryview(ids.flatten().to_numpy().astype("<i4", copy=False))
-        return pa.array([digest(values[a:b]) for a, b in pairwise(offsets_of(ids.value_lengths().to_numpy()))])
-
-    return digest_rows("ids")
+def _digests(ids: pa.ListArray, digest: Callable[[memoryview], int | str]) -> pa.Array:
+    """A digest of each list of ids as little-endian unsigned 32-bit integers."""
+    values = memoryview(ids.flatten().to_numpy().astype("<i4", copy=False))
+    return pa.array([digest(values[a:b]) for a, b in pairwise(offsets_of(ids.value_lengths().to_numpy()))])

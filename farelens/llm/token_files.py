@@ -12,7 +12,7 @@ executor can leave a stray file, but never one that is read.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, groupby, pairwise
 
 import numpy as np
@@ -96,6 +96,17 @@ def read_token_files(spark: SparkSession, folder: str, wanted: Column | str = "t
 
     ``wanted`` is a condition on ``doc_id`` or ``start``. Blocks without a wanted document aren't read.
     """
+    return map_token_files(spark, folder, lambda batch: batch, "doc_id long, start long, ids array<int>", wanted)
+
+
+def map_token_files(
+    spark: SparkSession,
+    folder: str,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    wanted: Column | str = "true",
+) -> DataFrame:
+    """Apply a function to small batches of :func:`read_token_files` as they are unpacked, so no id enters the JVM."""
     location = _arrow_uri(spark, f"{folder}/ids")
 
     def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,15 +117,15 @@ def read_token_files(spark: SparkSession, folder: str, wanted: Column | str = "t
                 reader = PackedReader(source)
                 for run in runs_of_file:
                     position, offsets = run["position"][0].as_py(), offsets_of(run["n_tokens"].to_numpy())
-                    ids = reader.read(position, position + offsets[-1]).view(np.int32)
-                    yield run.select(["doc_id", "start"]).append_column("ids", pa.ListArray.from_arrays(offsets, ids))
+                    ids = pa.ListArray.from_arrays(offsets, reader.read(position, position + offsets[-1]).view("i4"))
+                    yield function(run.select(["doc_id", "start"]).append_column("ids", ids))
 
     return (
         spark.read.parquet(f"{folder}/documents")
         .join(broadcast_if_small(spark.read.parquet(f"{folder}/files")), "file")
         .selectExpr("doc_id", "tokens_before + position AS start", "file", "position", "n_tokens")
         .where(wanted)
-        .mapInArrow(read_partition, "doc_id long, start long, ids array<int>")
+        .mapInArrow(read_partition, schema)
     )
 
 

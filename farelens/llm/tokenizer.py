@@ -17,9 +17,9 @@ from farelens.llm.text import Words, cut_words, in_range, text_function, utf8, w
 TOKEN_IDS = pa.list_(pa.int32())
 
 # Larger blocks than usual, since each block's words are looked up in a large table.
-ENCODER_BLOCK_BYTES = 1 << 22
+ENCODER_BLOCK_BYTES = 1 << 21
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
 _STRINGS_PER_CALL = 4096
 
 
@@ -50,6 +50,8 @@ class Encoder:
 
     def split(self, texts: pa.StringArray) -> Words:
         """The words of a block, for a ``by_word`` tokenizer. "WORD!!" is "word" and "!!" if that keeps its ids."""
+        # Arrow would keep what earlier blocks used, also while the worker is idle.
+        pa.default_memory_pool().release_unused()
         data, offsets = utf8(texts)
         starts, is_letter = word_starts(data, offsets), in_range(data | 0x20, "a", "z")
         marks = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & in_range(data[1:], "!", "~")) + 1

@@ -56,10 +56,14 @@ def is_held_out() -> Column:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and slot, with shards of nearly equal bytes and equal texts in the same one."""
-    docs = read_table(spark, data_dir, "documents").selectExpr(
+    """Every document's shard and slot, with shards of nearly equal bytes and equal texts in the same one.
+
+    A null text counts as an empty one.
+    """
+    texts = read_table(spark, data_dir, "documents").selectExpr("doc_id", "nvl(text, '') AS text")
+    docs = texts.selectExpr(
         "doc_id",
-        f"nvl(octet_length(text), 0) + {RECORD_OVERHEAD_BYTES}L AS size",
+        f"octet_length(text) + {RECORD_OVERHEAD_BYTES}L AS size",
         "crc32(text) AS text_crc32",
         "'bytes' AS law",
         "unhex(sha2(text, 256)) AS digest",

@@ -76,8 +76,8 @@ def test_the_query_describes_every_document_and_keeps_equal_texts_together(spark
     assert len(found) == len(corpus)
     shards_of = defaultdict(set)
     for doc in corpus:
-        row, data = found[doc["doc_id"]], None if doc["text"] is None else doc["text"].encode()
-        assert (row.size, row.law, row.grown_shard) == (len(data or b"") + 16, "bytes", None)
-        assert row.text_crc32 == (None if data is None else zlib.crc32(data))
+        row, data = found[doc["doc_id"]], (doc["text"] or "").encode()
+        assert (row.size, row.law, row.grown_shard) == (len(data) + 16, "bytes", None)
+        assert row.text_crc32 == zlib.crc32(data)
         shards_of[data].add(row.shard)
     assert all(len(shards) == 1 and shards <= set(range(40)) for shards in shards_of.values())

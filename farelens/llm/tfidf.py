@@ -25,8 +25,8 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        """The product with a matrix that has one row per term."""
-        return segment_sums(dense.take(self.terms, axis=0) * self.values[:, None], self.offsets)
+        """The product with a matrix that has one row per term. Its width doesn't multiply the memory needed."""
+        return np.column_stack([segment_sums(column[self.terms] * self.values, self.offsets) for column in dense.T])
 
 
 TermCounter = Callable[[pa.StringArray], SparseRows]

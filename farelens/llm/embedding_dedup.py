@@ -62,7 +62,9 @@ def near_duplicate_vectors(
 
     links = stage(linking.link_within_cells(members, ["space", "cell"], match, cell_rows), "links")
     degrees = links.groupBy("node").agg(F.expr("sum(partners) AS partners"))
-    linked = nodes.join(degrees, "node", "left").selectExpr("digest", "node", "weight - 1 + nvl(partners, 0) AS n_links")
+    linked = nodes.join(degrees, "node", "left").selectExpr(
+        "digest", "node", "weight - 1 + nvl(partners, 0) AS n_links"
+    )
     rows = linking.look_up(keyed.select("id", "digest"), stage(linked.where("n_links > 0"), "linked"), ["digest"], "id")
     return linking.with_component_ids(stage(rows.drop("digest"), "rows"), links).selectExpr(
         "id AS vec_id", "nvl(n_links, 0) AS n_links", "component_id", "id <=> component_id AS kept"
@@ -120,7 +122,8 @@ def _place(nodes: DataFrame, radius: float, cell_rows: int, max_pivots: int) ->
             home, visits = cells_to_visit(_matrix(rows), _matrix(pivot_rows.sort_by("pivot")), radius)
         counts = visits.sum(axis=1)
         cells = np.insert(np.nonzero(visits)[1], offsets_of(counts)[:-1], home).astype(np.int32)
-        return rows.drop_columns("chunk").append_column("cells", pa.ListArray.from_arrays(offsets_of(counts + 1), cells))
+        lists = pa.ListArray.from_arrays(offsets_of(counts + 1), cells)
+        return rows.drop_columns("chunk").append_column("cells", lists)
 
     paired = chunked.groupBy("space", "chunk").cogroup(pivots.groupBy("pivot_space", "pivot_chunk"))
     return paired.applyInArrow(place_chunk, ddl({**dict(nodes.dtypes), "cells": "array<int>"}))

@@ -39,16 +39,13 @@ def assign_shards(
     if shards < 1:
         raise InputError("there must be at least one shard")
     placed = _lay_out(rows, size, group, order)
-    groups = stage(
-        placed.groupBy("group").agg(
-            F.expr("min(stop - size) AS start"),
-            F.expr("max(stop) AS stop"),
-            F.expr("min(rank) AS start_rank"),
-            F.expr("max(rank) + 1 AS stop_rank"),
-        ).drop("group"),
-        "shard-groups",
+    groups = placed.groupBy("group").agg(
+        F.expr("min(stop - size) AS start"),
+        F.expr("max(stop) AS stop"),
+        F.expr("min(rank) AS start_rank"),
+        F.expr("max(rank) + 1 AS stop_rank"),
     )
-    first_ranks = np.array(_first_ranks(groups, shards, probes_per_cut))
+    first_ranks = np.array(_first_ranks(stage(groups.drop("group"), "shard-groups"), shards, probes_per_cut))
 
     @F.arrow_udf("shard int, slot long")
     def locate(ranks: pa.Array) -> pa.Array:
@@ -75,7 +72,8 @@ def _lay_out(rows: DataFrame, size: Column | str, group: Column | str, order: Co
     # Ranges may end inside a group, so a large group is summed by many tasks.
     ranged = stage(keyed, "shard-keys").repartitionByRange("key")
     summed = with_running_totals(ranged, [], "key", F.spark_partition_id(), ["size", "one"])
-    return stage(summed.selectExpr("row", "key.group", "size", "running_size AS stop", "running_one - 1 AS rank"), "axis")
+    placed = summed.selectExpr("row", "key.group", "size", "running_size AS stop", "running_one - 1 AS rank")
+    return stage(placed, "shard-axis")
 
 
 class _Axis:

@@ -73,7 +73,8 @@ def lower_ascii(text: str | None) -> str:
 
 def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
     schema = SCHEMAS[name]
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def write_table(folder: Path, name: str, rows: list[dict | tuple]) -> None:

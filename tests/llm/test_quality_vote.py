@@ -36,7 +36,8 @@ def test_odd_labels_are_ignored_and_odd_texts_are_scored(spark):
     model = quality_vote.fit_neighbours(table(spark, rows * 2), table(spark, labels, "labels"))
     assert (len(model.labels), model.labels.sum()) == (41, 20)
 
-    texts = [prose(40, 77), prose(40, 77), prose(100_000, 78), prose(30, 79) + spam(79, 50_000), spam(80), "", " ", None]
+    texts = [prose(40, 77), prose(40, 77), prose(100_000, 78), prose(30, 79) + spam(79, 50_000), spam(80)]
+    texts += ["", " ", None]
     voted = quality_vote.vote_on_quality(table(spark, enumerate(texts)), model).orderBy("doc_id")
     scores, predicted = zip(*values(voted, "score", "predicted"))
     assert predicted == (1, 1, 1, 0, 0, 0, 0, 0)

@@ -11,6 +11,7 @@ import pytest
 from farelens import InputError
 from farelens.llm import queries, word_table
 from farelens.llm import tokenizer as encoders
+from farelens.sources.tables import read_table
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, prose, table
 
@@ -59,3 +60,12 @@ def test_the_query_agrees_with_the_library(spark, corpus, corpus_dir, tokenizer)
         contents = np.array(ids, "<u4"), tokenizer.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     assert sorted(values(queries.encode_and_decode(spark, corpus_dir))) == expected
+
+
+def test_texts_are_scanned_once_and_never_shuffled(spark, corpus_dir, tokenizer_path, capsys):
+    encoded = word_table.encode(read_table(spark, corpus_dir, "documents"), tokenizer_path, common_words=1000)
+    encoded.collect()
+    encoded.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    above_scan, _ = plan.split("FileScan")
+    assert "ArrowEvalPython" in above_scan.rpartition("Exchange")[2]

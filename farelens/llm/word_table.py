@@ -5,14 +5,13 @@ positions at which it stands. The table has two parts, because a few words make
 
 - *Common* words are limited in number and length. Their part is broadcast and joined inside the tasks, so no
   frequent word is ever a shuffle key.
-- All *rare* words go through a shuffle join. Meanwhile each document waits as the compressed list of its words'
-  rows in the common part, with a gap at every rare position.
+- All *rare* words go through a shuffle join. Meanwhile each document waits as an *outline*: the compressed list of
+  its words' rows in the common part, with a gap at every rare position.
 
 Which words count as common changes the cost, never the ids.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +23,9 @@ from pyspark.sql import functions as F
 
 from farelens.config import InputError
 from farelens.llm.sampling import some_texts
-from farelens.llm.text import blocks, columns_except, offsets_of, segment_sums, slices, text_function
-from farelens.llm.tokenizer import (
-    ENCODER_BLOCK_BYTES,
-    TOKEN_IDS,
-    Encoder,
-    concatenate_lists,
-    load_encoder,
-    positions_in,
-    share_encoder,
-)
+from farelens.llm.text import blocks, columns_except, offsets_of, segment_sums, slices, text_function, utf8
+from farelens.llm.tokenizer import ENCODER_BLOCK_BYTES, Encoder, load_encoder, positions_in, share_encoder
 from farelens.operators.joins import MAX_BROADCAST_ROWS
-from farelens.schema import ddl
-from farelens.sources.workspace import stage
 
 _MAX_COMMON_WORD_BYTES = 40
 _GAP = -1
@@ -56,27 +45,32 @@ def encode(
     ``sample_rows`` documents are broadcast. A null or empty text has no ids. Null ids and repeated ids or rows
     are fine: every input row gives one output row.
     """
-    if not load_encoder(tokenizer_path).by_word:
+    local = load_encoder(tokenizer_path)
+    if not local.by_word:
         raise InputError(f"{tokenizer_path} doesn't encode words independently of the white space around them")
-    spark = docs.sparkSession
+    spark, id_type = docs.sparkSession, np.min_scalar_type(max(local.tokenizer.get_vocab().values()))
     encoder = share_encoder(spark, tokenizer_path)
-    sample = some_texts(docs, text_column, sample_rows)
-    common = spark.sparkContext.broadcast(_common_words(sample, encoder, common_words))
-
-    # The text's hash keeps rows apart that share an id.
-    key = F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash"))
-    keyed = docs.select(key.alias("key"), F.col(text_column).alias("text"))
-    rare_lists = stage(keyed.select("key", _rare_words(encoder, common).alias("words")), "rare-words")
-    rare = rare_lists.select("key", F.posexplode("words").alias("gap", "word"))
+    encode_words = _word_encoder(encoder, id_type)
+    frequent = _frequent_words(some_texts(docs, text_column, sample_rows), encoder, common_words)
+    # With the most frequent words in the first rows, outlines compress best.
+    common_table = frequent.withColumn("ids", encode_words("word")).toArrow().sort_by([("uses", "descending")])
+    common = spark.sparkContext.broadcast(common_table.select(["word", "ids"]).combine_chunks())
+
+    # Both uses of the outlines share this shuffle, so texts are split only once.
+    outlines = docs.select(_row_key(docs, id_column, text_column), _outline(text_column, encoder, common))
+    outlines = outlines.toDF("key", "outline").repartition("key")
+    listed = F.split(F.substring_index(F.col("outline").cast("string"), "\n", 1), " ")
+    rare = outlines.select("key", F.posexplode(listed).alias("gap", "word")).where("word != ''")
+    rare_table = rare.select("word").distinct().withColumn("ids", encode_words("word"))
     fillings = (
-        rare.join(_encode_words(rare.select("word").distinct(), encoder), "word")
+        rare.join(rare_table, "word")
         # A document's rare words are scattered over all tasks, so gathering them before the shuffle gains nothing.
         .repartition("key")
         .groupBy("key")
         .agg(F.expr("sort_array(collect_set(struct(gap, ids))).ids AS fillings"))
     )
-    outlines = keyed.select("key", _outline(encoder, common).alias("outline"))
-    return outlines.join(fillings, "key", "left").select("key.doc_id", _filled_outline(common).alias("ids"))
+    filled = outlines.join(fillings, "key", "left")
+    return filled.select("key.doc_id", _filled_outline(common, id_type).alias("ids"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids") -> DataFrame:
@@ -97,8 +91,15 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids") ->
     )
 
 
-def _common_words(texts: DataFrame, encoder: Callable[[], Encoder], limit: int) -> pa.Table:
-    """Each of the most frequent short words with its ids. The most frequent come first, which keeps outlines small."""
+def _row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
+    """What tells rows apart. It is shuffled with every rare word, so it includes the text only if ids repeat."""
+    doc_id = F.col(id_column).alias("doc_id")
+    are_unique = docs.groupBy(doc_id).count().where("count > 1").isEmpty()
+    return F.struct(doc_id) if are_unique else F.struct(doc_id, F.xxhash64(text_column))
+
+
+def _frequent_words(texts: DataFrame, encoder: Callable[[], Encoder], limit: int) -> DataFrame:
+    """The most frequent short words with their number of ``uses``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,68 +107,62 @@ def _common_words(texts: DataFrame, encoder: Callable[[], Encoder], limit: int)
                 words = encoder().split(block)
                 yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
 
-    frequent = (
+    return (
         texts.mapInArrow(count, "word string, uses long")
         .where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
         .groupBy("word")
         .agg(F.expr("sum(uses) AS uses"))
-        .orderBy(F.desc("uses"), "word")
+        .orderBy(F.desc("uses"), F.octet_length("word"), "word")
         .limit(limit)
         .repartition(texts.sparkSession.sparkContext.defaultParallelism)
     )
-    table = _encode_words(frequent, encoder).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
-    return table.select(["word", "ids"]).combine_chunks()
-
-
-def _encode_words(words: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
-    def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("ids", encoder().encode_each(batch["word"]))
-
-    return words.mapInArrow(add_ids, ddl({**dict(words.dtypes), "ids": "array<int>"}))
 
 
-def _rare_words(encoder: Callable[[], Encoder], common: Broadcast) -> Column:
-    """The words of ``text`` that aren't common, in order."""
+def _word_encoder(encoder: Callable[[], Encoder], id_type: np.dtype) -> Callable[[str], Column]:
+    """A function from words to their ids as bytes, which take half the room of an array in a shuffle."""
 
-    def find(texts: pa.StringArray) -> dict:
-        words = encoder().split(texts)
-        is_rare = (positions_in(common.value["word"], words.vocabulary) == _GAP)[words.codes]
-        offsets = offsets_of(segment_sums(is_rare, words.offsets))
-        return {"words": pa.ListArray.from_arrays(offsets, words.vocabulary.take(words.codes[is_rare]))}
+    @F.arrow_udf("binary")
+    def encode_words(words: pa.Array) -> pa.Array:
+        ids = encoder().encode_each(words)
+        buffers = ids.offsets.to_numpy() * id_type.itemsize, ids.values.to_numpy().astype(id_type)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
 
-    return text_function(find, pa.struct({"words": pa.list_(pa.string())}), ENCODER_BLOCK_BYTES)("text")["words"]
+    return encode_words
 
 
-def _outline(encoder: Callable[[], Encoder], common: Broadcast) -> Column:
-    """For every word of ``text``, its row among the common words or a gap; compressed, lowest bytes first."""
+def _outline(text_column: str, encoder: Callable[[], Encoder], common: Broadcast) -> Column:
+    """A line with a text's rare words, and then each word's common row or a gap: compressed, lowest bytes first."""
 
     def draw(texts: pa.StringArray) -> dict:
         words, compressor = encoder().split(texts), zstandard.ZstdCompressor(level=1)
-        rows = positions_in(common.value["word"], words.vocabulary)
-        digits = (rows - _GAP).astype("<i4")[words.codes].view(np.uint8).reshape(-1, 4)
-        return {"outline": [compressor.compress(digits[a:b].T.tobytes()) for a, b in pairwise(words.offsets)]}
+        rows = positions_in(common.value["word"], words.vocabulary).astype("<i4")[words.codes]
+        rare_offsets = offsets_of(segment_sums(rows == _GAP, words.offsets))
+        rare = pa.ListArray.from_arrays(rare_offsets, words.vocabulary.take(words.codes[rows == _GAP]))
+        lines = pc.binary_join(rare, " ").cast(pa.binary()).to_pylist()
+        digits = np.split((rows - _GAP).view(np.uint8).reshape(-1, 4), words.offsets[1:-1])
+        return {"outline": [line + b"\n" + compressor.compress(own.T.tobytes()) for line, own in zip(lines, digits)]}
 
-    return text_function(draw, pa.struct({"outline": pa.binary()}), ENCODER_BLOCK_BYTES)("text")["outline"]
+    return text_function(draw, pa.struct({"outline": pa.binary()}), ENCODER_BLOCK_BYTES)(text_column)["outline"]
 
 
-def _filled_outline(common: Broadcast) -> Column:
+def _filled_outline(common: Broadcast, id_type: np.dtype) -> Column:
     """The ids of all words of ``outline``, with those of ``fillings`` in its gaps."""
 
-    def fill(outlines: pa.Array, fillings: pa.Array, common_ids: pa.ListArray) -> pa.ListArray:
-        decompressor = zstandard.ZstdDecompressor()
-        digits = [np.frombuffer(decompressor.decompress(one), np.uint8).reshape(4, -1) for one in outlines.to_pylist()]
+    def fill(outlines: pa.Array, fillings: pa.Array) -> pa.ListArray:
+        decompress = zstandard.ZstdDecompressor().decompress
+        unpacked = (decompress(outline.partition(b"\n")[2]) for outline in outlines.to_pylist())
+        digits = [np.frombuffer(own, np.uint8).reshape(4, -1) for own in unpacked]
         rows = np.frombuffer(np.hstack(digits).T.tobytes(), "<i4") + _GAP
-        rare_ids = fillings.flatten().cast(TOKEN_IDS)
+        common_ids, rare_ids = common.value["ids"], fillings.flatten()
         rows[rows == _GAP] = len(common_ids) + np.arange(len(rare_ids))
-        word_ids = pa.concat_arrays([common_ids, rare_ids]).take(rows)
-        return concatenate_lists(word_ids, offsets_of([one.shape[1] for one in digits]))
+        data, word_bounds = utf8(pa.concat_arrays([*common_ids.chunks, rare_ids]).cast(pa.binary()).take(rows))
+        bounds = word_bounds[offsets_of([own.shape[1] for own in digits])] // id_type.itemsize
+        return pa.ListArray.from_arrays(bounds, data.view(id_type).astype(np.int32))
 
     @F.arrow_udf("array<int>")
     def filled(outlines: pa.Array, fillings: pa.Array) -> pa.Array:
-        common_ids = common.value["ids"].combine_chunks().cast(TOKEN_IDS)
         parts = slices(pc.binary_length(outlines).to_numpy(), ENCODER_BLOCK_BYTES // 2)
-        return pa.concat_arrays([fill(outlines[part], fillings[part], common_ids) for part in parts])
+        return pa.concat_arrays([fill(outlines[part], fillings[part]) for part in parts])
 
     return filled("outline", "fillings")
 

@@ -12,7 +12,7 @@ from farelens.config import CleaningRules, InputError
 from farelens.functions.calendar import year_month
 from farelens.operators.cleaning import clean_trips
 from farelens.reports.summary import DAILY_SUMMARY, daily_summary
-from farelens.schema import TRIP
+from farelens.schema import DROPOFF, TRIP
 from farelens.sources import filesystem
 from farelens.sources.bucketed_table import BucketedTable, MonthFiles
 from farelens.sources.tables import file_labels, read_stored, replace_table
@@ -68,15 +68,19 @@ class TripStore:
         return self._batches_in("summaries/batch=*/_SUCCESS")
 
     def merge(self, rows: DataFrame, batch: str) -> None:
-        """Clean raw rows and append the trips that the table lacks. Months that they don't touch aren't read."""
+        """Clean raw rows and append the trips that the table lacks.
+
+        Months that they don't touch aren't read, nor row groups whose drop-offs all lie before or after theirs.
+        """
         check_batch_name(batch)
         with temporary_path(self.spark, "batch") as scratch:
             incoming = replace_table(_keyed(clean_trips(rows, self.rules)), scratch, "trips")
-            size, months = incoming.agg(F.count("*"), F.collect_set("year_month")).first()
-            self._begin(batch, size)
-            table = self.table
+            extremes = (f"string({end}({DROPOFF}))" for end in ("min", "max"))
+            size, months, *span = incoming.selectExpr("count(*)", "collect_set(year_month)", *extremes).first()
+            self._begin(batch, size, months)
+            table, in_span = self.table, F.col(DROPOFF).between(*(F.lit(end).cast("timestamp_ntz") for end in span))
             with table.read_bucketed(months) as stored:
-                new = _match(incoming.repartition(table.buckets, "trip_key"), stored, "anti")
+                new = _match(incoming.repartition(table.buckets, "trip_key"), stored.where(in_span), "anti")
                 table.append(new.withColumn("batch", F.lit(batch)))
         if batch in self.summarised_batches():
             self._write_summary(batch)
@@ -111,7 +115,7 @@ class TripStore:
             self._write_summary(batch)
 
     def _write_summary(self, batch: str) -> None:
-        added = self.trips().where(F.col("batch") == batch)
+        added = self.trips().where((F.col("batch") == batch) & F.col("year_month").isin(self._months_of(batch)))
         replace_table(daily_summary(added), f"{self.folder}/summaries", f"batch={batch}")
 
     def _renew_summary(self, batch: str, months: Sequence[str]) -> None:
@@ -125,14 +129,17 @@ class TripStore:
         paths = filesystem.glob(self.spark, f"{self.folder}/{pattern}")
         return {path.rpartition("batch=")[2].partition("/")[0] for path in paths}
 
-    def _begin(self, batch: str, trips: int) -> None:
-        """Note that a batch may have added trips, after settling the settings of a new store."""
+    def _months_of(self, batch: str) -> list[str]:
+        return (filesystem.read_text(self.spark, f"{self.folder}/batches/batch={batch}") or "").split()
+
+    def _begin(self, batch: str, trips: int, months: Sequence[str]) -> None:
+        """Note the months to which a batch may add trips, after settling the settings of a new store."""
         if self._stored_buckets() is None:
             buckets = self.buckets or max(_LEAST_BUCKETS, trips // _TRIPS_PER_BUCKET)
             settings = json.dumps({"rules": json.loads(self.rules.as_json()), "buckets": buckets})
             filesystem.write_text(self.spark, f"{self.folder}/settings.json", settings)
-        if not filesystem.exists(self.spark, f"{self.folder}/batches/batch={batch}"):
-            filesystem.write_text(self.spark, f"{self.folder}/batches/batch={batch}", "")
+        touched = " ".join(sorted({*self._months_of(batch), *months}))
+        filesystem.write_text(self.spark, f"{self.folder}/batches/batch={batch}", touched)
 
     def _stored_buckets(self) -> int | None:
         """The number of buckets, or None for a new store. Fails if the store's trips obey other rules."""

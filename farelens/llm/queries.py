@@ -171,3 +171,17 @@ def _digests(ids: pa.ListArray, digest: Callable[[memoryview], int | str]) -> pa
     """A digest of each list of ids as little-endian unsigned 32-bit integers."""
     values = memoryview(ids.flatten().to_numpy().astype("<i4", copy=False))
     return pa.array([digest(values[a:b]) for a, b in pairwise(offsets_of(ids.value_lengths().to_numpy()))])
+
+
+READY_MADE = (
+    apply_quality_rules,
+    score_quality,
+    identify_languages,
+    find_licenses,
+    group_similar_texts,
+    group_similar_embeddings,
+    encode_and_decode,
+    store_token_ids,
+    batch_documents,
+    shard_documents,
+)

@@ -14,16 +14,19 @@ from farelens.llm.tfidf import TERMS, SparseRows
 
 _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
+# This share of the labels is taken to be random, so that a sample without errors doesn't imply certainty.
+_LABEL_NOISE = 0.001
+
 
 @dataclass(frozen=True)
 class Ftrl:
     """Settings of the optimiser. ``l1`` and ``l2`` are the elastic-net penalties; ``l1`` sets weights to zero."""
 
-    l1: float = 0.05
+    l1: float = 0.005
     l2: float = 0.01
     learning_rate: float = 2.0
-    smoothing: float = 0.1
-    epochs: int = 2
+    smoothing: float = 0.02
+    epochs: int = 20
 
     def fit(self, batches: Sequence[tuple[SparseRows, np.ndarray]], classes: int) -> np.ndarray:
         """One weight for each term and class, from small batches of vectors and their class numbers."""
@@ -58,9 +61,9 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits under which unseen labels are likeliest; 1 if there are none."""
     if len(labels) == 0:
         return 1.0
+    expected = (1 - _LABEL_NOISE) * logits[np.arange(len(labels)), labels] + _LABEL_NOISE * logits.mean(axis=1)
 
     def surprise(temperature: float) -> float:
-        scaled = logits / temperature
-        return np.mean(np.logaddexp.reduce(scaled, axis=1) - scaled[np.arange(len(labels)), labels])
+        return np.mean(np.logaddexp.reduce(logits / temperature, axis=1) - expected / temperature)
 
     return float(min(_TEMPERATURES, key=surprise))

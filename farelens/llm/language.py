@@ -2,7 +2,6 @@
 
 import unicodedata
 from dataclasses import dataclass
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,7 @@ UNDETERMINED = "und"
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 _LONGEST_NGRAM = 3
-_PASSAGE_CHARACTERS = (400, 25, 100, 12, 800, 50, 200)
-_PASSAGES_PER_BATCH = 64
+_TEXTS_PER_BATCH = 64
 _CALIBRATION_INTERVAL = 5
 
 
@@ -79,7 +77,7 @@ def fit_language_model(
     for label, language in enumerate(languages):
         for number, text in enumerate(texts_of[language], start=1):
             part = training if number % _CALIBRATION_INTERVAL else calibration
-            part.extend((passage, label) for passage in _passages(text))
+            part.append((text, label))
     weights = optimiser.fit(_batches(training, idf), len(languages))
     unseen = _batches(calibration, idf)
     temperature = fit_temperature(
@@ -129,21 +127,10 @@ def count_ngrams(texts: pa.StringArray) -> tfidf.SparseRows:
     return tfidf.count_terms(keys, len(strings))
 
 
-def _passages(text: str) -> list[str]:
-    """All of a text in passages of varied length. Long texts alone are too easy to teach anything about short ones."""
-    passages, start, lengths = [], 0, cycle(_PASSAGE_CHARACTERS)
-    while start < len(text):
-        stop = start + next(lengths)
-        stop = max(stop, text.find(" ", stop, stop + 30))
-        passages.append(text[start:stop])
-        start = stop
-    return passages
-
-
 def _batches(examples: list[tuple[str, int]], idf: np.ndarray) -> list[tuple[tfidf.SparseRows, np.ndarray]]:
     order = np.random.default_rng(0).permutation(len(examples))
     batches = []
-    for start in range(0, len(order), _PASSAGES_PER_BATCH):
-        texts, labels = zip(*(examples[number] for number in order[start : start + _PASSAGES_PER_BATCH]))
+    for start in range(0, len(order), _TEXTS_PER_BATCH):
+        texts, labels = zip(*(examples[number] for number in order[start : start + _TEXTS_PER_BATCH]))
         batches.append((tfidf.weigh(count_ngrams(pa.array(texts)), idf), np.array(labels)))
     return batches

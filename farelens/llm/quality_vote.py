@@ -144,7 +144,9 @@ def _character_kinds(data: np.ndarray) -> np.ndarray:
 
 def _term_matrix(texts: pa.StringArray, idf: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """The unit TF-IDF vectors of a block, as a dense matrix over ``terms``."""
-    vectors = tfidf.weigh(count_style_terms(texts), idf)
+    counts = count_style_terms(texts)
+    # Roots let a short stretch of junk stand out, and do so alike in short and long texts.
+    vectors = tfidf.weigh(counts._replace(values=np.sqrt(counts.values)), idf)
     column = np.full(tfidf.TERMS, len(terms), np.int32)
     column[terms] = np.arange(len(terms))
     matrix = np.zeros((len(texts), len(terms) + 1))

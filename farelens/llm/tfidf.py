@@ -56,8 +56,8 @@ def count_terms(keys: list[np.ndarray], row_count: int) -> SparseRows:
 
 
 def weigh(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Unit-length TF-IDF vectors. The root of the count damps frequent terms alike in short and long texts."""
-    values = np.sqrt(counts.values) * idf[counts.terms]
+    """Unit-length TF-IDF vectors."""
+    values = counts.values * idf[counts.terms]
     norms = np.sqrt(segment_sums(values * values, counts.offsets))
     return counts._replace(values=values / norms[owners(counts.offsets)])
 

@@ -33,6 +33,12 @@ def test_rare_languages_and_odd_texts_are_identified_from_a_small_sample(spark,
     assert all(score == 0 if name == "und" else 0.5 < score <= 1 for name, score in found)
 
 
+@pytest.mark.parametrize(("main", "quoted"), [("aa", "bb"), ("bb", "aa")])
+def test_a_foreign_passage_does_not_change_a_texts_language(spark, model, main, quoted):
+    docs = table(spark, [(1, prose(400, 500, main) + prose(40, 500, quoted))])
+    assert values(language.identify_language(docs, model), "lang_pred") == [main]
+
+
 def test_filtering_drops_unknown_scripts_and_leaves_columns_alone(spark, model):
     docs = table(spark, [(1, prose(20)), (2, "漢字かな交じり文"), (3, None)])
     assert bag(language.keep_identified(docs, model)) == bag(docs.where("doc_id = 1"))

@@ -17,10 +17,10 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter, or that aren't more likely than not in one of the labelled languages.
+    """Drop documents that have no letter, or for which none of the labelled languages clearly beats a guess.
 
-    Every document is judged by its text, also if its own ``lang`` is null. If no label can be learned from,
-    all documents stay.
+    The model is learned as in ``queries.identify_languages``, whose held-out accuracy therefore applies. Every
+    document is judged by its text, also if its own ``lang`` is null. If there is no label to learn from, all stay.
     """
     return language.keep_identified(docs, language.fit_language_model(docs.where(~queries.is_held_out())))
 

@@ -98,13 +98,19 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
+    docs: DataFrame, model: LanguageModel, min_score: float | None = None, text_column: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, whose language is identified with more than ``min_score``.
 
-    Texts that are null or have no letter go. A model that knows no language can't judge, so it keeps all rows.
+    By default that is a third above guessing and at most 0.5, so that a text in two known languages stays and one
+    in an unknown script goes. So do texts that are null or have no letter. A model that knows no language can't
+    judge, so it keeps all rows.
     """
-    return docs.where(model.prediction(text_column)["score"] > min_score) if model.languages else docs
+    if not model.languages:
+        return docs
+    if min_score is None:
+        min_score = min(0.5, 4 / 3 / len(model.languages))
+    return docs.where(model.prediction(text_column)["score"] > min_score)
 
 
 def count_ngrams(texts: pa.StringArray) -> tfidf.SparseRows:

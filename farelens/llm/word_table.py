@@ -11,19 +11,19 @@ positions at which it stands. The table has two parts, because a few words make
 Which words count as common changes the cost, never the ids.
 """
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.config import InputError
 from farelens.llm.sampling import some_texts
-from farelens.llm.text import blocks, columns_except, offsets_of, segment_sums, slices, text_function, utf8
+from farelens.llm.text import BLOCK_BYTES, blocks, columns_except, offsets_of, segment_sums, slices, text_function, utf8
 from farelens.llm.tokenizer import ENCODER_BLOCK_BYTES, Encoder, load_encoder, positions_in, share_encoder
 from farelens.operators.joins import MAX_BROADCAST_ROWS
 
@@ -54,7 +54,7 @@ def encode(
     frequent = _frequent_words(some_texts(docs, text_column, sample_rows), encoder, common_words)
     # With the most frequent words in the first rows, outlines compress best.
     common_table = frequent.withColumn("ids", encode_words("word")).toArrow().sort_by([("uses", "descending")])
-    common = spark.sparkContext.broadcast(common_table.select(["word", "ids"]).combine_chunks())
+    common, common_ids = (_per_task(spark, common_table[name].combine_chunks()) for name in ("word", "ids"))
 
     # Both uses of the outlines share this shuffle, so texts are split only once.
     outlines = docs.select(_row_key(docs, id_column, text_column), _outline(text_column, encoder, common))
@@ -70,7 +70,7 @@ def encode(
         .agg(F.expr("sort_array(collect_set(struct(gap, ids))).ids AS fillings"))
     )
     filled = outlines.join(fillings, "key", "left")
-    return filled.select("key.doc_id", _filled_outline(common, id_type).alias("ids"))
+    return filled.select("key.doc_id", _filled_outline(common_ids, id_type).alias("ids"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids") -> DataFrame:
@@ -91,6 +91,27 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids") ->
     )
 
 
+def _per_task(spark: SparkSession, column: pa.Array) -> Callable[[], pa.Array]:
+    """Broadcast a column that a task unpacks at first use and drops when it ends.
+
+    Encoding and decoding in one stage take two Python workers per core, so workers must keep little between tasks.
+    """
+    packed, unpacked = spark.sparkContext.broadcast(zstandard.compress(pickle.dumps(column))), []
+
+    def get() -> pa.Array:
+        if not unpacked:
+            unpacked.append(pickle.loads(zstandard.decompress(packed.value)))
+        return unpacked[0]
+
+    return get
+
+
+def _release_memory() -> None:
+    """Hand memory that was freed back to the operating system."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
     """What tells rows apart. It is shuffled with every rare word, so it includes the text only if ids repeat."""
     doc_id = F.col(id_column).alias("doc_id")
@@ -130,12 +151,12 @@ def _word_encoder(encoder: Callable[[], Encoder], id_type: np.dtype) -> Callable
     return encode_words
 
 
-def _outline(text_column: str, encoder: Callable[[], Encoder], common: Broadcast) -> Column:
+def _outline(text_column: str, encoder: Callable[[], Encoder], common: Callable[[], pa.Array]) -> Column:
     """A line with a text's rare words, and then each word's common row or a gap: compressed, lowest bytes first."""
 
     def draw(texts: pa.StringArray) -> dict:
         words, compressor = encoder().split(texts), zstandard.ZstdCompressor(level=1)
-        rows = positions_in(common.value["word"], words.vocabulary).astype("<i4")[words.codes]
+        rows = positions_in(common(), words.vocabulary).astype("<i4")[words.codes]
         rare_offsets = offsets_of(segment_sums(rows == _GAP, words.offsets))
         rare = pa.ListArray.from_arrays(rare_offsets, words.vocabulary.take(words.codes[rows == _GAP]))
         lines = pc.binary_join(rare, " ").cast(pa.binary()).to_pylist()
@@ -145,7 +166,7 @@ def _outline(text_column: str, encoder: Callable[[], Encoder], common: Broadcast
     return text_function(draw, pa.struct({"outline": pa.binary()}), ENCODER_BLOCK_BYTES)(text_column)["outline"]
 
 
-def _filled_outline(common: Broadcast, id_type: np.dtype) -> Column:
+def _filled_outline(common_ids: Callable[[], pa.Array], id_type: np.dtype) -> Column:
     """The ids of all words of ``outline``, with those of ``fillings`` in its gaps."""
 
     def fill(outlines: pa.Array, fillings: pa.Array) -> pa.ListArray:
@@ -153,16 +174,18 @@ def _filled_outline(common: Broadcast, id_type: np.dtype) -> Column:
         unpacked = (decompress(outline.partition(b"\n")[2]) for outline in outlines.to_pylist())
         digits = [np.frombuffer(own, np.uint8).reshape(4, -1) for own in unpacked]
         rows = np.frombuffer(np.hstack(digits).T.tobytes(), "<i4") + _GAP
-        common_ids, rare_ids = common.value["ids"], fillings.flatten()
-        rows[rows == _GAP] = len(common_ids) + np.arange(len(rare_ids))
-        data, word_bounds = utf8(pa.concat_arrays([*common_ids.chunks, rare_ids]).cast(pa.binary()).take(rows))
+        rare_ids = fillings.flatten()
+        rows[rows == _GAP] = len(common_ids()) + np.arange(len(rare_ids))
+        data, word_bounds = utf8(pa.concat_arrays([common_ids(), rare_ids]).cast(pa.binary()).take(rows))
         bounds = word_bounds[offsets_of([own.shape[1] for own in digits])] // id_type.itemsize
         return pa.ListArray.from_arrays(bounds, data.view(id_type).astype(np.int32))
 
     @F.arrow_udf("array<int>")
     def filled(outlines: pa.Array, fillings: pa.Array) -> pa.Array:
-        parts = slices(pc.binary_length(outlines).to_numpy(), ENCODER_BLOCK_BYTES // 2)
-        return pa.concat_arrays([fill(outlines[part], fillings[part]) for part in parts])
+        parts = slices(pc.binary_length(outlines).to_numpy(), BLOCK_BYTES)
+        ids = pa.concat_arrays([fill(outlines[part], fillings[part]) for part in parts])
+        _release_memory()
+        return ids
 
     return filled("outline", "fillings")
 
@@ -180,6 +203,7 @@ def _piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the pieces that were joined to each row's ids at the positions of those ids."""
+    _release_memory()
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)

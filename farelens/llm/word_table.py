@@ -30,6 +30,9 @@ from farelens.operators.joins import MAX_BROADCAST_ROWS
 _MAX_COMMON_WORD_BYTES = 40
 _GAP = -1
 
+# Enough for more common words than could ever be broadcast.
+_MAX_DIGITS = 4
+
 
 def encode(
     docs: DataFrame,
@@ -152,16 +155,17 @@ def _word_encoder(encoder: Callable[[], Encoder], id_type: np.dtype) -> Callable
 
 
 def _outline(text_column: str, encoder: Callable[[], Encoder], common: Callable[[], pa.Array]) -> Column:
-    """A line with a text's rare words, and then each word's common row or a gap: compressed, lowest bytes first."""
+    """A line with a text's rare words, and then each word's common row or a gap, compressed."""
 
     def draw(texts: pa.StringArray) -> dict:
         words, compressor = encoder().split(texts), zstandard.ZstdCompressor(level=1)
-        rows = positions_in(common(), words.vocabulary).astype("<i4")[words.codes]
+        rows = positions_in(common(), words.vocabulary).astype(np.int32)[words.codes]
         rare_offsets = offsets_of(segment_sums(rows == _GAP, words.offsets))
         rare = pa.ListArray.from_arrays(rare_offsets, words.vocabulary.take(words.codes[rows == _GAP]))
         lines = pc.binary_join(rare, " ").cast(pa.binary()).to_pylist()
-        digits = np.split((rows - _GAP).view(np.uint8).reshape(-1, 4), words.offsets[1:-1])
-        return {"outline": [line + b"\n" + compressor.compress(own.T.tobytes()) for line, own in zip(lines, digits)]}
+        digits, bounds = _to_digits(rows - _GAP)
+        of_text = np.split(digits, bounds[words.offsets[1:-1]])
+        return {"outline": [line + b"\n" + compressor.compress(own.tobytes()) for line, own in zip(lines, of_text)]}
 
     return text_function(draw, pa.struct({"outline": pa.binary()}), ENCODER_BLOCK_BYTES)(text_column)["outline"]
 
@@ -171,13 +175,12 @@ def _filled_outline(common_ids: Callable[[], pa.Array], id_type: np.dtype) -> Co
 
     def fill(outlines: pa.Array, fillings: pa.Array) -> pa.ListArray:
         decompress = zstandard.ZstdDecompressor().decompress
-        unpacked = (decompress(outline.partition(b"\n")[2]) for outline in outlines.to_pylist())
-        digits = [np.frombuffer(own, np.uint8).reshape(4, -1) for own in unpacked]
-        rows = np.frombuffer(np.hstack(digits).T.tobytes(), "<i4") + _GAP
-        rare_ids = fillings.flatten()
+        of_text = [decompress(outline.partition(b"\n")[2]) for outline in outlines.to_pylist()]
+        numbers, starts = _from_digits(b"".join(of_text))
+        rows, rare_ids = numbers + _GAP, fillings.flatten()
         rows[rows == _GAP] = len(common_ids()) + np.arange(len(rare_ids))
         data, word_bounds = utf8(pa.concat_arrays([common_ids(), rare_ids]).cast(pa.binary()).take(rows))
-        bounds = word_bounds[offsets_of([own.shape[1] for own in digits])] // id_type.itemsize
+        bounds = word_bounds[np.searchsorted(starts, offsets_of([len(own) for own in of_text]))] // id_type.itemsize
         return pa.ListArray.from_arrays(bounds, data.view(id_type).astype(np.int32))
 
     @F.arrow_udf("array<int>")
@@ -190,6 +193,28 @@ def _filled_outline(common_ids: Callable[[], pa.Array], id_type: np.dtype) -> Co
     return filled("outline", "fillings")
 
 
+def _to_digits(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers in base 128, each starting with its lowest digit plus 128, and the offsets between the numbers."""
+    bounds = offsets_of(1 + sum(numbers >= 128**place for place in range(1, _MAX_DIGITS)))
+    digits = np.zeros(bounds[-1] + _MAX_DIGITS, np.uint8)
+    # The leading zeros of a short number land on those after it, whose lower digits are written later.
+    for place in reversed(range(_MAX_DIGITS)):
+        digits[place:][bounds[:-1]] = (numbers >> 7 * place) & 127 | (0 if place else 128)
+    return digits[: bounds[-1]], bounds
+
+
+def _from_digits(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that :func:`_to_digits` wrote, and where each starts."""
+    digits = np.frombuffer(data + b"\x80", np.uint8)
+    bounds = np.flatnonzero(digits >= 128)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    numbers = (digits[starts] & 127).astype(np.int32)
+    for place in range(1, _MAX_DIGITS):
+        longer = np.flatnonzero(lengths > place)
+        numbers[longer] |= digits[starts[longer] + place].astype(np.int32) << 7 * place
+    return numbers, starts
+
+
 def _piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
     """The ``piece`` of every ``id``. It is small enough to broadcast."""
     tokenizer = load_encoder(tokenizer_path).tokenizer

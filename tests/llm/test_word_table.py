@@ -35,6 +35,12 @@ def test_ids_do_not_depend_on_which_words_are_common(spark, tokenizer, tokenizer
     assert sorted(values(encoded), key=repr) == sorted(expected, key=repr)
 
 
+def test_rows_of_any_size_survive_in_an_outline():
+    numbers = np.random.default_rng(0).choice([0, 1, 127, 128, 2**14 - 1, 2**14, 2**21, 2**28 - 1], 500)
+    digits, bounds = word_table._to_digits(numbers)
+    assert [list(part) for part in word_table._from_digits(digits.tobytes())] == [list(numbers), list(bounds[:-1])]
+
+
 def test_decoding_skips_unknown_ids_and_keeps_other_columns(spark, tokenizer, tokenizer_path):
     lists = [None, [], [5, 49_407, 600], [None, 5, 60_000, 6, -1], [60_000], [5, 49_407, 600]]
     schema = "id int, row string, text string, ids array<int>"

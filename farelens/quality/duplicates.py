@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.calendar import month_start, year_month
 from farelens.operators.cleaning import nan_as_null
+from farelens.operators.joins import possible_matches
 from farelens.schema import ARCHIVE, RECORD, TRIP
 
 
@@ -24,8 +25,11 @@ def distinct_records(archive: DataFrame) -> DataFrame:
 def collisions(rows: DataFrame) -> DataFrame:
     """Trips whose records agree in the six report columns but not in all others, and where they differ.
 
-    Copies are counted within each task before any shuffle, so a much-repeated record skews nothing.
+    Few trips are repeated at all. They are found by shuffling nothing but a hash of each row, and only
+    their records are then compared, exactly and column by column.
     """
+    records = nan_as_null(rows.select(*RECORD)).withColumn("trip", F.xxhash64(*TRIP))
+    repeated = records.groupBy("trip").count().where("count > 1").select("trip")
     others = sorted(set(RECORD) - set(TRIP))
     # A column has several values if its extremes differ, or if it is null in only some variants.
     named_if_differing = ", ".join(
@@ -33,7 +37,7 @@ def collisions(rows: DataFrame) -> DataFrame:
         for name in others
     )
     return (
-        nan_as_null(rows.select(*RECORD))
+        possible_matches(records, repeated)
         .groupBy(*RECORD)
         .agg(F.expr("count(*) AS copies"))
         .groupBy(*TRIP)

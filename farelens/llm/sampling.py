@@ -1,13 +1,19 @@
 """Bounded samples for fitting models and estimating costs."""
 
+from collections import Counter
+from operator import itemgetter
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farelens.llm.text import valid_text
 from farelens.operators.joins import broadcast_if_small
 from farelens.sources.workspace import stage
 
+# A text is long if fewer than this many like it would fill a sample.
+_LONG_TEXTS_PER_SAMPLE = 100
+
 
 def some_texts(docs: DataFrame, text_column: str, rows: int) -> DataFrame:
     """The ``text`` of about ``rows`` random rows, or of all if there are fewer. They stay on the executors."""
@@ -29,7 +35,8 @@ def labelled_sample(
 
     ``labelled_keys`` are :func:`text_keys` with a ``label``; those with a null one are ignored. The choice
     follows a hash of the text, so it doesn't depend on partitioning, and copies of a text have one chance
-    together. With ``balanced``, every label gets about the same number of rows, as far as it has them.
+    together. Long texts get only the room that the others leave. With ``balanced``, every label has an equal
+    claim to the rows and to the bytes, and what it can't use goes to the others.
     """
     candidates = stage(
         labelled_keys.where("label IS NOT NULL").select("text_hash", "text_bytes", "label").distinct(), "candidates"
@@ -46,17 +53,28 @@ def labelled_sample(
         .select("text_hash", "text_bytes", "label")
         .take(max_rows)
     )
-    chosen, room = [], max_bytes
-    for leader in leaders:
-        if leader.text_bytes <= room:
-            chosen.append(leader)
-            room -= leader.text_bytes
+    chosen = _within_budget(leaders, max_bytes, balanced)
     texts = _texts_by_hash(docs, text_column, [row.text_hash for row in chosen])
     return pa.table(
         {"text": pa.array([texts[row.text_hash] for row in chosen], pa.string()), "label": [r.label for r in chosen]}
     )
 
 
+def _within_budget(drawn: list[Row], max_bytes: int, balanced: bool) -> list[Row]:
+    """The drawn texts that fit ``max_bytes``. With ``balanced``, the label with the fewest bytes so far goes next."""
+    claimed, turns = Counter(), []
+    for row in sorted(drawn, key=lambda row: max(row.text_bytes, max_bytes // _LONG_TEXTS_PER_SAMPLE)):
+        claimant = row.label if balanced else None
+        turns.append((claimed[claimant], row))
+        claimed[claimant] += row.text_bytes
+    chosen, room = [], max_bytes
+    for _, row in sorted(turns, key=itemgetter(0)):
+        if row.text_bytes <= room:
+            chosen.append(row)
+            room -= row.text_bytes
+    return chosen
+
+
 def _texts_by_hash(docs: DataFrame, text_column: str, hashes: list[int]) -> dict[int, str]:
     wanted = docs.sparkSession.createDataFrame(pa.table({"text_hash": pa.array(hashes, pa.int64())}))
     texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))

@@ -2,6 +2,7 @@
 
 import unicodedata
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from farelens.llm.text import offsets_of, owners, text_function, with_fields
 UNDETERMINED = "und"
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
-_LONGEST_NGRAM = 3
+_CHARACTERS_AT_ONCE = 1 << 20
 _TEXTS_PER_BATCH = 64
 _CALIBRATION_INTERVAL = 5
 
@@ -114,23 +115,35 @@ def keep_identified(
 
 
 def count_ngrams(texts: pa.StringArray) -> tfidf.SparseRows:
-    """Counts of the lower-case n-grams of one to three characters in each word, with its two edges as characters."""
+    """Counts of the lower-case n-grams of one to three characters in each word, with its two edges as characters.
+
+    Counting takes about 50 bytes for each character, so a very long text is counted in stretches that are added up.
+    """
     strings = texts.to_pylist()
-    points = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
+    # Each text owns the space before it. The n-grams that start in a stretch reach two characters beyond it.
+    line, offsets = " ".join(["", *strings, " "]), offsets_of([len(string) + 1 for string in strings])
+
+    def count_stretch(start: int) -> tfidf.SparseRows:
+        rows = owners(np.clip(offsets - start, 0, _CHARACTERS_AT_ONCE))
+        return tfidf.count_terms(_ngram_keys(line[start : start + len(rows) + 2], rows), len(strings))
+
+    return reduce(tfidf.add_counts, map(count_stretch, range(0, max(1, offsets[-1]), _CHARACTERS_AT_ONCE)))
+
+
+def _ngram_keys(stretch: str, rows: np.ndarray) -> list[np.ndarray]:
+    """The term keys of the n-grams that start at all but the last two characters, which lie in ``rows``."""
+    points = np.frombuffer(stretch.encode("utf-32-le"), "<u4").astype(np.intp)
     folded = np.zeros(points.max() + 1, np.uint32)
     for point in np.flatnonzero(np.bincount(points)):
         if unicodedata.category(chr(point))[0] in "LM":
             folded[point] = ord(chr(point).lower()[0])
     symbols = folded[points]
-    in_word = symbols != 0
-    # Each text owns the space before it; the one after the last text belongs to none.
-    rows = owners(offsets_of([len(string) + 1 for string in strings] + [1])).view(np.uint32)
-    inside = {1: in_word, 2: in_word[:-1] | in_word[1:], 3: in_word[1:-1]}
-    keys, hashes = [], np.ones(len(symbols) + 1, np.uint32)
-    for length in range(1, _LONGEST_NGRAM + 1):
-        hashes = tfidf.extend_hash(hashes[:-1], symbols[length - 1 :])
-        keys.append(tfidf.term_keys(rows[: len(hashes)], hashes)[inside[length]])
-    return tfidf.count_terms(keys, len(strings))
+    first, second, third = symbols[:-2], symbols[1:-1], symbols[2:]
+    keys, hashes = [], 1
+    for last, in_word in ((first, first != 0), (second, (first | second) != 0), (third, second != 0)):
+        hashes = tfidf.extend_hash(hashes, last)
+        keys.append(tfidf.term_keys(rows.view(np.uint32), hashes)[in_word])
+    return keys
 
 
 def _batches(examples: list[tuple[str, int]], idf: np.ndarray) -> list[tuple[tfidf.SparseRows, np.ndarray]]:

@@ -50,9 +50,20 @@ def count_terms(keys: list[np.ndarray], row_count: int) -> SparseRows:
     is_first = np.ones(len(ordered), bool)
     is_first[1:] = ordered[1:] != ordered[:-1]
     firsts = np.flatnonzero(is_first)
-    distinct = ordered[firsts]
-    offsets = np.searchsorted(distinct >> TERM_BITS, np.arange(row_count + 1, dtype=np.uint32))
-    return SparseRows(offsets, (distinct & (TERMS - 1)).astype(np.intp), np.diff(firsts, append=len(ordered)))
+    return _from_keys(ordered[firsts], np.diff(firsts, append=len(ordered)), row_count)
+
+
+def add_counts(first: SparseRows, second: SparseRows) -> SparseRows:
+    """The sum of two results of :func:`count_terms` for the same rows."""
+    keys = [(owners(part.offsets).astype(np.intp) << TERM_BITS) | part.terms for part in (first, second)]
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(places, np.concatenate([first.values, second.values])).astype(np.int64)
+    return _from_keys(distinct, sums, len(first.offsets) - 1)
+
+
+def _from_keys(ascending_keys: np.ndarray, values: np.ndarray, row_count: int) -> SparseRows:
+    offsets = np.searchsorted(ascending_keys >> TERM_BITS, np.arange(row_count + 1, dtype=np.uint32))
+    return SparseRows(offsets, (ascending_keys & (TERMS - 1)).astype(np.intp), values)
 
 
 def weigh(counts: SparseRows, idf: np.ndarray) -> SparseRows:

@@ -83,6 +83,14 @@ def test_ngram_counts_and_document_frequencies_equal_plain_counting(spark):
     assert sorted(idf[idf < idf.max()]) == pytest.approx(sorted(1 + np.log(5 / (1 + holders))))
 
 
+@pytest.mark.parametrize("characters", [1, 2, 7, 100])
+def test_counting_in_stretches_loses_no_ngram_at_a_cut(monkeypatch, characters):
+    texts = pa.array([prose(30, 1, "cc"), "", "!", "漢字" * 60, "a", prose(30, 2, "bb")])
+    whole = language.count_ngrams(texts)
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", characters)
+    assert [list(part) for part in language.count_ngrams(texts)] == [list(part) for part in whole]
+
+
 def test_single_examples_follow_the_published_update_and_weak_terms_stay_zero():
     optimiser, choose = ftrl.Ftrl(l1=0.3, l2=0.2, learning_rate=0.5, smoothing=1, epochs=1), np.random.default_rng(0)
     examples = [({label: 1.0, 3: choose.random(), 4: 0.001}, label) for label in choose.integers(0, 3, 60)]

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from farelens.config import InputError
 from farelens.llm import tfidf
 from farelens.llm.sampling import labelled_sample, text_keys
-from farelens.llm.text import blocks, in_range, owners, split_words, text_function, utf8, with_fields
+from farelens.llm.text import blocks, in_range, owners, segment_sums, split_words, text_function, utf8, with_fields
 from farelens.llm.text_measures import count_words, seen_before, tuple_codes
 
 _VOTE = pa.struct({"score": pa.float64(), "predicted": pa.int32()})
-_WORD_PREFIX_BYTES = 8
 _ROWS_PER_PRODUCT = 256
 _TIE = 1e-12
 
@@ -118,9 +117,9 @@ def count_style_terms(texts: pa.StringArray) -> tfidf.SparseRows:
     words = split_words(texts)
     data, bounds = utf8(words.vocabulary)
     first, last = bounds[:-1], bounds[1:] - 1
-    identity = tfidf.extend_hash(tfidf.extend_hash(1, np.diff(bounds)), data[last])
-    for step in range(_WORD_PREFIX_BYTES):
-        identity = tfidf.extend_hash(identity, data[np.minimum(first + step, last)])
+    places = tfidf.extend_hash(1, np.arange(len(data)) - first[owners(bounds)])
+    placed_bytes = tfidf.extend_hash(tfidf.extend_hash(places, data), data)
+    identity = tfidf.extend_hash(1, segment_sums(placed_bytes, bounds))
     shape = 2
     for position in (first, np.minimum(first + 1, last), last):
         shape = tfidf.extend_hash(shape, _character_kinds(data[position]))

@@ -1,6 +1,7 @@
 """Neighbour voting against brute force and on held-out labels."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farelens.llm import quality_vote, queries, sampling
@@ -65,3 +66,10 @@ def test_held_out_labels_are_predicted(spark, typical_dir):
     labels, predicted = np.array(values(scored.where("held_out"), "quality", "predicted")).T
     assert (predicted[labels == 1] == 1).mean() > 0.95
     assert (predicted[labels == 0] == 0).mean() > 0.85
+
+
+def test_words_that_differ_only_in_the_middle_are_different_terms():
+    words = [f"documentation{middle}page" for middle in ("ab", "ba", "cd", "dc")]
+    counts = quality_vote.count_style_terms(pa.array(words))
+    # Besides its own term, each word has the one of their common shape.
+    assert len(set(counts.terms)) == len(words) + 1

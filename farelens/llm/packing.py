@@ -9,6 +9,10 @@ from farelens.llm.text import offsets_of
 from farelens.operators.ordered import with_running_totals
 from farelens.sources.workspace import stage
 
+MAX_LENGTH = 4096
+BUCKETS = 16
+TOKEN_BUDGET = 65_536
+
 _SEQUENCES_PER_PIECE = 100_000
 _LEAST_PIECES = 256
 
@@ -16,9 +20,9 @@ _LEAST_PIECES = 256
 def batch_by_length(
     docs: DataFrame,
     n_tokens: Column | str,
-    max_length: int = 4096,
-    buckets: int = 16,
-    token_budget: int = 65_536,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
     id_column: str = "doc_id",
     seed: int = 0,
 ) -> DataFrame:
@@ -63,6 +67,38 @@ def batch_by_length(
     )
 
 
+def pack_batches(
+    encoded: DataFrame,
+    pad_id: int,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+    id_column: str = "doc_id",
+    ids_column: str = "ids",
+    seed: int = 0,
+) -> DataFrame:
+    """Fill the batches of :func:`batch_by_length` with token ids, with one row per batch.
+
+    The columns are ``batch_id``, ``padded_length`` and ``sequences``: for each ``slot``, its ``doc_id``,
+    ``first_token``, ``n_tokens`` and the ``ids``, followed by ``pad_id`` up to that length. A row holds at most
+    ``token_budget`` ids. A null or empty list is one sequence of padding. Null ids and repeated rows are all packed.
+    """
+    key, ids = F.col(id_column).alias("doc_id"), F.coalesce(ids_column, F.array()).alias("ids")
+    numbered = stage(encoded.select(key, ids, F.monotonically_increasing_id().alias("row")), "token-lists")
+    plan = batch_by_length(numbered, F.size("ids"), max_length, buckets, token_budget, "row", seed)
+    # Lists are cut before the shuffle, so a long one isn't sent once for each of its sequences.
+    cut = numbered.selectExpr("*", f"explode({_first_tokens('size(ids)', max_length)}) AS first_token")
+    pieces = cut.withColumn("ids", F.expr(f"slice(ids, first_token + 1, {max_length})"))
+    padded = F.concat("ids", F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))).alias("ids")
+    sequence = F.struct("slot", "doc_id", "first_token", "n_tokens", padded)
+    return (
+        pieces.join(plan.withColumnRenamed("doc_id", "row"), ["row", "first_token"])
+        .repartition("batch_id")
+        .groupBy("batch_id", "padded_length")
+        .agg(F.sort_array(F.collect_list(sequence)).alias("sequences"))
+    )
+
+
 def optimal_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
     """The ascending padded lengths, at most ``buckets``, under which a histogram takes the fewest padded tokens.
 
@@ -88,6 +124,11 @@ def optimal_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.
 def _sequences(docs: DataFrame, n_tokens: Column | str, max_length: int, id_column: str) -> DataFrame:
     return (
         docs.select(F.col(id_column).alias("doc_id"), F.greatest(n_tokens, F.lit(0)).cast("long").alias("total"))
-        .selectExpr("*", f"posexplode(sequence(0L, greatest(total - 1, 0), {max_length}L)) AS (part, first_token)")
+        .selectExpr("*", f"posexplode({_first_tokens('total', max_length)}) AS (part, first_token)")
         .selectExpr("doc_id", "part", "first_token", f"least(total - first_token, {max_length}) AS n_tokens")
     )
+
+
+def _first_tokens(total: str, max_length: int) -> str:
+    """The positions at which the sequences of a document start. An empty document has one."""
+    return f"sequence(0L, greatest({total} - 1, 0), {max_length}L)"

@@ -45,6 +45,22 @@ def test_long_empty_null_and_repeated_documents_are_all_placed(spark):
     ]
 
 
+def test_packed_batches_hold_every_id_once_and_padding_otherwise(spark):
+    lists = [(number, list(range(number, 3 * number))) for number in range(1, 40)] + [(40, list(range(5000)))]
+    lists += [(None, [7, None]), (None, [8]), (50, [9] * 20), (50, [9] * 20), (51, []), (52, None)]
+    encoded = spark.createDataFrame(lists, "doc_id long, ids array<int>").withColumn("row", F.lit("extra"))
+    found = Counter()
+    for batch in packing.pack_batches(encoded, pad_id=-1, max_length=16, buckets=3, token_budget=64).collect():
+        assert [sequence.slot for sequence in batch.sequences] == list(range(len(batch.sequences)))
+        assert len(batch.sequences) * batch.padded_length <= 64
+        for _, doc_id, first_token, n_tokens, ids in batch.sequences:
+            assert ids[n_tokens:] == [-1] * (batch.padded_length - n_tokens)
+            found[doc_id, first_token, tuple(ids[:n_tokens])] += 1
+    whole = [(doc_id, tuple(ids or ())) for doc_id, ids in lists]
+    assert found == Counter((key, at, ids[at : at + 16]) for key, ids in whole for at in range(0, len(ids) or 1, 16))
+    assert packing.pack_batches(encoded.limit(0), pad_id=-1).collect() == []
+
+
 def test_a_sequence_must_fit_the_budget(spark):
     with pytest.raises(InputError, match="budget"):
         packing.batch_by_length(table(spark, []), "doc_id", max_length=9, token_budget=8)

@@ -44,8 +44,10 @@ def _aspect(measure: Column, coarse: Column, *details: Column | str) -> _Aspect:
 
 def _aspects() -> dict[str, _Aspect]:
     log_miles, length = F.expr("ln(trip_distance)"), F.expr("floor(ln(trip_distance) * 3)")
-    charges = " + ".join(f"zeroifnull({charge})" for charge in CHARGES)
-    fare, charged = "if(fare_amount < 0.01, 0.01, fare_amount)", f"greatest({charges}, 0.01)"
+    extras = " + ".join(f"zeroifnull({charge})" for charge in CHARGES if charge != "fare_amount")
+    # A missing fare isn't a free ride. It is judged as what the total leaves after the other charges.
+    metered = f"nvl(fare_amount, total_amount - ({extras}))"
+    fare, charged = f"greatest({metered}, 0.01)", f"greatest({metered} + {extras}, 0.01)"
     return {
         "distance_for_route": _aspect(log_miles, F.expr("pulocationid = dolocationid"), *ROUTE),
         "duration_for_distance": _aspect(

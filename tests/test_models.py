@@ -227,3 +227,17 @@ def test_absurd_records_in_rare_contexts_are_flagged_with_finite_scores(spark, t
     assert flagged[~planted].mean() < 0.02
     assert np.all((scores > 0) & (scores <= anomalies.MAX_SCORE))
     assert ordinary.where("aspect = 'distance_for_route'").agg(F.sum("records")).first()[0] == 3 * len(scores)
+
+
+def test_a_missing_fare_is_judged_by_what_the_total_leaves_for_it(spark, typical_dir):
+    records = valid_records(read_table(spark, typical_dir, "trips"), DEFAULT_RULES)
+    ordinary = anomalies.learn_ordinary(records)
+    without_fare = records.where("ratecodeid = 1").withColumn("fare_amount", F.lit(None).cast("double"))
+
+    def share_flagged(total: str) -> float:
+        scored = anomalies.score_records(without_fare.withColumn("total_amount", F.expr(total)), ordinary)
+        return scored.selectExpr("avg(int(is_anomaly))").first()[0]
+
+    assert share_flagged("total_amount") < 0.02
+    assert share_flagged("total_amount * 10") > 0.95
+    assert share_flagged("total_amount / 10") > 0.95

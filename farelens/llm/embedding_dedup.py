@@ -25,6 +25,9 @@ from farelens.sources.workspace import stage
 # More than rounding can add to a distance, so that it never hides a partner.
 _SLACK = 1e-6
 
+# So many vectors at a time have their distances to all pivots in memory.
+_PLACED_AT_ONCE = 1024
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -58,7 +61,7 @@ def near_duplicate_vectors(
     )
 
     def match(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return np.divmod(np.flatnonzero(_cosines(_matrix(left), _matrix(right)) >= min_cosine), len(right))
+        return _close_pairs(_matrix(left), _matrix(right), min_cosine)
 
     links = stage(linking.link_within_cells(members, ["space", "cell"], match, cell_rows), "links")
     degrees = links.groupBy("node").agg(F.expr("sum(partners) AS partners"))
@@ -117,18 +120,23 @@ def _place(nodes: DataFrame, radius: float, cell_rows: int, max_pivots: int) ->
 
     def place_chunk(rows: pa.Table, pivot_rows: pa.Table) -> pa.Table:
         if len(rows) == 0 or len(pivot_rows) == 0:
-            home, visits = np.zeros(len(rows), np.int64), np.zeros((len(rows), 0), bool)
+            cells = pa.repeat(pa.scalar([0], pa.list_(pa.int32())), len(rows))
         else:
-            home, visits = cells_to_visit(_matrix(rows), _matrix(pivot_rows.sort_by("pivot")), radius)
-        counts = visits.sum(axis=1)
-        cells = np.insert(np.nonzero(visits)[1], offsets_of(counts)[:-1], home).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets_of(counts + 1), cells)
-        return rows.drop_columns("chunk").append_column("cells", lists)
+            centres = _matrix(pivot_rows.sort_by("pivot"))
+            parts = (_matrix(rows[at : at + _PLACED_AT_ONCE]) for at in range(0, len(rows), _PLACED_AT_ONCE))
+            cells = pa.concat_arrays([_cell_lists(*cells_to_visit(part, centres, radius)) for part in parts])
+        return rows.drop_columns("chunk").append_column("cells", cells)
 
     paired = chunked.groupBy("space", "chunk").cogroup(pivots.groupBy("pivot_space", "pivot_chunk"))
     return paired.applyInArrow(place_chunk, ddl({**dict(nodes.dtypes), "cells": "array<int>"}))
 
 
+def _cell_lists(home: np.ndarray, visits: np.ndarray) -> pa.ListArray:
+    counts = visits.sum(axis=1)
+    cells = np.insert(np.nonzero(visits)[1], offsets_of(counts)[:-1], home).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets_of(counts + 1), cells)
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     """Vectors as doubles, scaled by powers of two so that their squares neither overflow nor vanish."""
     matrix = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
@@ -136,9 +144,21 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
+def _squares(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", matrix, matrix)
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    squares = np.outer((left * left).sum(axis=1), (right * right).sum(axis=1))
-    return (left @ right.T) / np.sqrt(squares)
+    return (left / np.sqrt(_squares(left))[:, None]) @ (right / np.sqrt(_squares(right))[:, None]).T
+
+
+def _close_pairs(left: np.ndarray, right: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of pairs that reach ``min_cosine``. Only those near or above it are divided by their lengths."""
+    products, left_squares, right_squares = left @ right.T, _squares(left), _squares(right)
+    needed = np.outer((min_cosine - _SLACK) * np.sqrt(left_squares), np.sqrt(right_squares))
+    first, second = np.divmod(np.flatnonzero(products >= needed), len(right))
+    close = products[first, second] / np.sqrt(left_squares[first] * right_squares[second]) >= min_cosine
+    return first[close], second[close]
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 Pairs never leave a task. However many links a task finds, it reports one row for each linked node.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from farelens.operators import joins
 from farelens.sources.workspace import stage
 
-CHUNK_ROWS = 1024
+# A row is shuffled once for every chunk that it must meet, so chunks are large. A task compares them in small
+# tiles, whose pairs fit its memory even if all are linked.
+CHUNK_ROWS = 8192
+_TILES_PER_CHUNK = 16
 
 # The row numbers of all linked pairs from two tables.
 Matcher = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray]]
@@ -53,7 +57,7 @@ def link_within_cells(members: DataFrame, cell: Sequence[str], matcher: Matcher,
     opposite = "explode(sequence(0, resident_chunks + if(is_guest, 0, guest_chunks) - 1))"
 
     def link_chunks(rows: pa.Table) -> pa.Table:
-        return _link_chunks(rows, matcher)
+        return _summarise_links(rows, _linked_pairs(rows, matcher, max(1, chunk_rows // _TILES_PER_CHUNK)))
 
     return (
         look_up(members, divided, cell, "node")
@@ -67,31 +71,41 @@ def link_within_cells(members: DataFrame, cell: Sequence[str], matcher: Matcher,
     )
 
 
-def _link_chunks(rows: pa.Table, matcher: Matcher) -> pa.Table:
+def _linked_pairs(rows: pa.Table, matcher: Matcher, tile_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of every linked pair between two chunks or within one, once, a pair of tiles at a time."""
     chunk, low, high = rows["chunk"].to_numpy(), rows["low"][0].as_py(), rows["high"][0].as_py()
-    if low == high:
-        first, second = matcher(rows, rows)
-        first, second = first[first < second], second[first < second]
-    else:
-        left, right = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
-        in_left, in_right = matcher(rows.take(left), rows.take(right)) if len(left) and len(right) else ([], [])
-        first, second = left[in_left], right[in_right]
+
+    def tiles_of(wanted: int) -> list[tuple[np.ndarray, pa.Table]]:
+        numbers = np.flatnonzero(chunk == wanted)
+        members, starts = rows.take(numbers), range(0, len(numbers), tile_rows)
+        return [(numbers[at : at + tile_rows], members[at : at + tile_rows]) for at in starts]
+
+    meetings = combinations_with_replacement(tiles_of(low), 2) if low == high else product(*map(tiles_of, (low, high)))
+    for (left_numbers, left), (right_numbers, right) in meetings:
+        first, second = matcher(left, right)
+        if left is right:
+            first, second = first[first < second], second[first < second]
+        if len(first):
+            yield left_numbers[first], right_numbers[second]
+
+
+def _summarise_links(rows: pa.Table, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
     nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
-    partners = np.bincount(first, weights[second], len(rows)) + np.bincount(second, weights[first], len(rows))
+    partners, roots = np.zeros(len(rows)), np.arange(len(rows))
+    for first, second in pairs:
+        partners += np.bincount(first, weights[second], len(rows)) + np.bincount(second, weights[first], len(rows))
+        roots = _unite(roots, first, second)
     linked = np.flatnonzero(partners)
-    hubs = nodes[_local_roots(len(rows), first, second)[linked]]
-    return pa.table({"node": nodes[linked], "hub": hubs, "partners": partners[linked].astype(np.int64)})
+    return pa.table({"node": nodes[linked], "hub": nodes[roots[linked]], "partners": partners[linked].astype(np.int64)})
 
 
-def _local_roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of ``count`` rows, the lowest row that the pairs connect it to."""
-    roots = np.arange(count)
-    while len(first):
+def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each row, the lowest row that it is connected to through its earlier root or through the pairs."""
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
         while not np.array_equal(higher := roots[roots], roots):
             roots = higher
-        apart = roots[first] != roots[second]
-        first, second = roots[first[apart]], roots[second[apart]]
     return roots
 
 

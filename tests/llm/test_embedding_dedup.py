@@ -59,3 +59,10 @@ def test_null_ids_repeated_rows_and_a_cosine_exactly_on_the_limit(spark):
     rows = [(None, [3, 4]), (2, [1, 0]), (2, [1, 0]), (None, [-1, 0])]
     found = embedding_dedup.near_duplicate_vectors(table(spark, rows, "embeddings"), min_cosine=0.6)
     assert bag(found) == {(None, 2, 2, False): 1, (2, 2, 2, True): 2, (None, 0, None, True): 1}
+
+
+def test_a_crowd_of_near_copies_counts_every_link_once_across_tiles_and_chunks(spark):
+    vectors = 1 + np.random.default_rng(0).normal(size=(5000, 8)) / 100
+    rows = table(spark, enumerate(vectors.tolist()), "embeddings")
+    found = embedding_dedup.near_duplicate_vectors(rows, cell_rows=1500, max_pivots=2)
+    assert bag(found, "n_links", "component_id") == {(4999, 0): 5000}

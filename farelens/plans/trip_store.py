@@ -23,6 +23,8 @@ TARGET_FILE_BYTES = 128 << 20
 _STORED = {**TRIP, "trip_key": "bigint", "batch": "string"}
 _TRIPS_PER_BUCKET = 2_000_000
 _LEAST_BUCKETS = 4
+# A task's hash table of this many trips takes about 150 MB.
+_MAX_HASHED_TRIPS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ class TripStore:
             self._begin(batch, size, months)
             table, in_span = self.table, F.col(DROPOFF).between(*(F.lit(end).cast("timestamp_ntz") for end in span))
             with table.read_bucketed(months) as stored:
-                new = _match(incoming.repartition(table.buckets, "trip_key"), stored.where(in_span), "anti")
+                new = _not_yet_stored(incoming, size, stored.where(in_span), table.buckets)
                 table.append(new.withColumn("batch", F.lit(batch)))
         if batch in self.summarised_batches():
             self._write_summary(batch)
@@ -164,8 +166,20 @@ def _keyed(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP, F.xxhash64(*TRIP).alias("trip_key"), year_month().alias("year_month"))
 
 
+def _not_yet_stored(trips: DataFrame, size: int, stored: DataFrame, buckets: int) -> DataFrame:
+    """Those of ``size`` distinct trips that the bucketed ones lack.
+
+    If a bucket's share of them fits in memory, the stored trips stream past it and needn't be sorted. Spark can hash
+    the left side only of an outer join, not of an anti join.
+    """
+    by_bucket = trips.repartition(buckets, "trip_key")
+    if size <= buckets * _MAX_HASHED_TRIPS:
+        by_bucket = by_bucket.hint("shuffle_hash")
+    return _match(by_bucket, stored, "left").where("twin_key IS NULL").select(*trips.columns)
+
+
 def _match(trips: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on equal trips, with ``trip_key`` as its only join key so that buckets apply."""
+    """A join on equal trips, with ``trip_key`` as its only join key so that buckets apply."""
     twins = others.select(F.col("trip_key").alias("twin_key"), F.array(F.struct(*TRIP)).alias("twin"))
     # Written as an equality, the exact comparison would become a second key.
     is_twin = (F.col("trip_key") == F.col("twin_key")) & F.array_contains("twin", F.struct(*TRIP))

@@ -11,12 +11,13 @@ from farelens.functions.clock import slot_number
 from farelens.operators import joins
 from farelens.operators.cleaning import valid_records
 from farelens.operators.ordered import with_next_value
+from farelens.plans import trip_store
 from farelens.plans.trip_store import TripStore
 from farelens.schema import PICKUP, TRIP
 from farelens.sources.bucketed_table import BucketedTable
 from farelens.sources.monthly_files import store_months
 from farelens.sources.tables import read_table
-from tests.builders import frame, record, write_file
+from tests.builders import bag, frame, record, write_file
 
 QUERIES = all_queries()
 
@@ -80,7 +81,12 @@ def test_both_branches_of_a_next_value_share_one_scan(spark, awkward_dir, execut
     assert executed_plan(followed).count("FileScan") == 1
 
 
-def test_a_merge_reads_its_batch_once_and_never_shuffles_the_store(unbroadcast, tmp_path, monkeypatch, executed_plan):
+@pytest.mark.parametrize("fits_in_memory", [True, False])
+def test_a_merge_reads_its_batch_once_and_never_shuffles_the_store(
+    unbroadcast, tmp_path, monkeypatch, executed_plan, fits_in_memory
+):
+    if not fits_in_memory:
+        monkeypatch.setattr(trip_store, "_MAX_HASHED_TRIPS", 0)
     store, append, plans = TripStore(unbroadcast, str(tmp_path / "store"), DEFAULT_RULES), BucketedTable.append, []
     store.merge(frame(unbroadcast, [record("2022-01-05"), record()]), "first")
     write_file(tmp_path / "delivery.parquet", [record(), record(total_amount=7)])
@@ -95,6 +101,8 @@ def test_a_merge_reads_its_batch_once_and_never_shuffles_the_store(unbroadcast,
     assert (batch_side.count("Exchange"), stored_side.count("Exchange")) == (1, 0)
     assert "Bucketed: true" in stored_scan
     assert "delivery" not in plans[0]
+    assert ("Sort" not in plans[0]) == fits_in_memory
+    assert bag(store.trips(), "batch", "total_amount") == {("first", 10): 2, ("second", 7): 1}
 
 
 @pytest.mark.parametrize("name", ["duplicate_collisions", "match_reversals", "monthly_report_net"])

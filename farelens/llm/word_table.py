@@ -3,10 +3,10 @@
 A corpus has far fewer distinct words than words, so each is encoded once and its ids are joined back to the
 positions at which it stands. The table has two parts, because a few words make up most of any text:
 
-- *Common* words are limited in number and length. Their part is broadcast and joined inside the tasks, so no
-  frequent word is ever a shuffle key.
-- All *rare* words go through a shuffle join. Meanwhile each document waits as an *outline*: the compressed list of
-  its words' rows in the common part, with a gap at every rare position.
+- *Common* words are limited in number and length. Their part is broadcast and joined inside the tasks.
+- All other words are *rare* and go through a shuffle join, which is salted for those too long to be common.
+  Meanwhile each document waits as an *outline*: the compressed list of its words' rows in the common part, with a
+  gap at every rare position.
 
 Which words count as common changes the cost, never the ids.
 """
@@ -26,8 +26,10 @@ from farelens.llm.sampling import some_texts
 from farelens.llm.text import BLOCK_BYTES, blocks, columns_except, offsets_of, segment_sums, slices, text_function, utf8
 from farelens.llm.tokenizer import ENCODER_BLOCK_BYTES, Encoder, load_encoder, positions_in, share_encoder
 from farelens.operators.joins import MAX_BROADCAST_ROWS
+from farelens.sources.workspace import stage
 
 _MAX_COMMON_WORD_BYTES = 40
+_SALT_BITS = 10
 _GAP = -1
 
 # Enough for more common words than could ever be broadcast.
@@ -59,18 +61,17 @@ def encode(
     common_table = frequent.withColumn("ids", encode_words("word")).toArrow().sort_by([("uses", "descending")])
     common, common_ids = (_per_task(spark, common_table[name].combine_chunks()) for name in ("word", "ids"))
 
-    # Both uses of the outlines share this shuffle, so texts are split only once.
-    outlines = docs.select(_row_key(docs, id_column, text_column), _outline(text_column, encoder, common))
-    outlines = outlines.toDF("key", "outline").repartition("key")
+    drawn = docs.select(F.col(id_column), _outline(text_column, encoder, common)).toDF("doc_id", "outline")
+    # All uses of the outlines share this shuffle, so texts are split only once.
+    outlines = _with_row_keys(drawn).repartition("key")
     listed = F.split(F.substring_index(F.col("outline").cast("string"), "\n", 1), " ")
     rare = outlines.select("key", F.posexplode(listed).alias("gap", "word")).where("word != ''")
-    rare_table = rare.select("word").distinct().withColumn("ids", encode_words("word"))
     fillings = (
-        rare.join(rare_table, "word")
+        _with_ids(rare, encode_words)
         # A document's rare words are scattered over all tasks, so gathering them before the shuffle gains nothing.
         .repartition("key")
         .groupBy("key")
-        .agg(F.expr("sort_array(collect_set(struct(gap, ids))).ids AS fillings"))
+        .agg(F.expr("sort_array(collect_list(struct(gap, ids))).ids AS fillings"))
     )
     filled = outlines.join(fillings, "key", "left")
     return filled.select("key.doc_id", _filled_outline(common_ids, id_type).alias("ids"))
@@ -115,11 +116,35 @@ def _release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-def _row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
-    """What tells rows apart. It is shuffled with every rare word, so it includes the text only if ids repeat."""
-    doc_id = F.col(id_column).alias("doc_id")
-    are_unique = docs.groupBy(doc_id).count().where("count > 1").isEmpty()
-    return F.struct(doc_id) if are_unique else F.struct(doc_id, F.xxhash64(text_column))
+def _with_row_keys(drawn: DataFrame) -> DataFrame:
+    """Each ``outline`` under a ``key`` of its own. That is shuffled with every rare word, so it is kept short.
+
+    Only if ids repeat does it include a row number. The rows are then stored, so a retry finds the same numbers.
+    """
+    if drawn.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return drawn.selectExpr("struct(doc_id) AS key", "outline")
+    numbered = drawn.selectExpr("struct(doc_id, monotonically_increasing_id() AS number) AS key", "outline")
+    return stage(numbered, "outlines")
+
+
+def _with_ids(rare: DataFrame, encode_words: Callable[[str], Column]) -> DataFrame:
+    """The ``ids`` for each ``key`` and ``gap`` at which a rare ``word`` stands. Each distinct word is encoded once.
+
+    A long word, such as a link in a footer, may stand in any share of the documents, so its uses are salted.
+    """
+    is_long = F.octet_length("word") > _MAX_COMMON_WORD_BYTES
+    short = rare.where(~is_long)
+    short_table = short.select("word").distinct().withColumn("ids", encode_words("word"))
+    # A remainder could be null, and the filter that Spark infers from that would keep it from sharing the shuffle.
+    long = rare.where(is_long).withColumn("salt", F.shiftrightunsigned(F.xxhash64("key"), 64 - _SALT_BITS))
+    long_table = (
+        long.groupBy("word")
+        .agg(F.expr("collect_set(salt) AS salts"))
+        .withColumn("ids", encode_words("word"))
+        .selectExpr("word", "ids", "explode(salts) AS salt")
+    )
+    long_uses = long.join(long_table, ["word", "salt"]).drop("salt")
+    return short.join(short_table, "word").unionByName(long_uses).drop("word")
 
 
 def _frequent_words(texts: DataFrame, encoder: Callable[[], Encoder], limit: int) -> DataFrame:

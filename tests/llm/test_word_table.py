@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from farelens import InputError
 from farelens.llm import queries, word_table
@@ -35,6 +36,33 @@ def test_ids_do_not_depend_on_which_words_are_common(spark, tokenizer, tokenizer
     assert sorted(values(encoded), key=repr) == sorted(expected, key=repr)
 
 
+@pytest.fixture
+def large_scale(spark):
+    """A session that plans as for large tables: it neither broadcasts on its own nor merges partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def fullest_partition(rows) -> int:
+    return max(values(rows.groupBy(F.spark_partition_id()).agg(F.count("ids").alias("rows")), "rows"))
+
+
+def test_a_long_word_in_every_document_is_spread_over_the_tasks(large_scale):
+    rare = large_scale.range(1000).selectExpr("struct(id) AS key", "0 AS gap", "repeat('=', 72 + id DIV 1000) AS word")
+    filled = word_table._with_ids(rare, lambda word: F.length(word))
+    assert values(filled, "ids") == [72] * 1000
+    assert fullest_partition(filled) < 400
+
+
+def test_copies_of_one_row_are_spread_over_the_tasks(large_scale, tokenizer, tokenizer_path):
+    text = f"{prose(30)} {'=' * 72}"
+    encoded = word_table.encode(table(large_scale, [(7, text)] * 1000), tokenizer_path, common_words=5)
+    assert values(encoded) == [(7, tokenizer.encode(text).ids)] * 1000
+    assert fullest_partition(encoded) < 400
+
+
 def test_rows_of_any_size_survive_in_an_outline():
     numbers = np.random.default_rng(0).choice([0, 1, 127, 128, 2**14 - 1, 2**14, 2**21, 2**28 - 1], 500)
     digits, bounds = word_table._to_digits(numbers)

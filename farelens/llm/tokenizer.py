@@ -4,6 +4,7 @@ import os
 import re
 import string
 from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -23,11 +24,39 @@ _MEMO_BYTES = 32 << 20
 _STRINGS_PER_CALL = 4096
 
 
+@dataclass(frozen=True, eq=False)
+class WordSplitter:
+    """Cuts texts where a tokenizer never merges. It holds no vocabulary, so it takes no room in a worker.
+
+    ``ends_word`` marks the bytes that start a new word after a letter. With ``folds_case``, A to Z are lower-cased
+    in all words that don't match the pattern ``case_matters``.
+    """
+
+    ends_word: np.ndarray
+    folds_case: bool
+    case_matters: str
+
+    def __call__(self, texts: pa.StringArray) -> Words:
+        """The words of a block. "WORD!!" is "word" and "!!" if that keeps its ids."""
+        # Arrow would keep what earlier blocks used, also while the worker is idle.
+        pa.default_memory_pool().release_unused()
+        data, offsets = utf8(texts)
+        starts, is_letter = word_starts(data, offsets), in_range(data | 0x20, "a", "z")
+        marks = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & in_range(data[1:], "!", "~")) + 1
+        starts[marks] |= self.ends_word[data[marks]]
+        words = cut_words(data, offsets, starts)
+        if not self.folds_case:
+            return words
+        as_written = pc.match_substring_regex(words.vocabulary, self.case_matters, ignore_case=True)
+        folded = pc.if_else(as_written, words.vocabulary, pc.ascii_lower(words.vocabulary)).dictionary_encode()
+        return Words(folded.dictionary, folded.indices.to_numpy()[words.codes], words.offsets)
+
+
 class Encoder:
     """Encodes as the library does without special tokens, truncation or padding.
 
     Many tokenizers drop white space and never merge across it, or across the punctuation after a word. For
-    those (``by_word``), the ids of a text are the ids of its words in a row, so a word needs encoding only once.
+    those (``by_word``), a text's ids are those of the words that ``split`` finds, so each is encoded only once.
     """
 
     def __init__(self, definition: str) -> None:
@@ -38,31 +67,16 @@ class Encoder:
         self.by_word = not set("".join(added)) & set(string.whitespace) and all(
             self._parts(f"{space}ab{space}cd{space}") == self._parts("ab", "cd") for space in string.whitespace
         )
-        self._ends_word = np.zeros(256, bool)
+        ends_word = np.zeros(256, bool)
         for mark in set(string.punctuation) - set("".join(added)):
-            self._ends_word[ord(mark)] = all(
+            ends_word[ord(mark)] = all(
                 self._parts(f"ab{tail}") == self._parts("ab", tail) for tail in (mark, f"{mark}s")
             )
-        self._folds_case = self._parts("aAB") == self._parts("aab")
         # Added tokens are matched as written, and an accent may compose with a small letter but not its capital.
-        self._case_matters = "|".join([r"[\x{300}-\x{36F}]", *map(re.escape, added)])
+        case_matters = "|".join([r"[\x{300}-\x{36F}]", *map(re.escape, added)])
+        self.split = WordSplitter(ends_word, self._parts("aAB") == self._parts("aab"), case_matters)
         self._seen_words, self._seen_ids = pa.array([], pa.string()), pa.array([], TOKEN_IDS)
 
-    def split(self, texts: pa.StringArray) -> Words:
-        """The words of a block, for a ``by_word`` tokenizer. "WORD!!" is "word" and "!!" if that keeps its ids."""
-        # Arrow would keep what earlier blocks used, also while the worker is idle.
-        pa.default_memory_pool().release_unused()
-        data, offsets = utf8(texts)
-        starts, is_letter = word_starts(data, offsets), in_range(data | 0x20, "a", "z")
-        marks = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & in_range(data[1:], "!", "~")) + 1
-        starts[marks] |= self._ends_word[data[marks]]
-        words = cut_words(data, offsets, starts)
-        if not self._folds_case:
-            return words
-        as_written = pc.match_substring_regex(words.vocabulary, self._case_matters, ignore_case=True)
-        folded = pc.if_else(as_written, words.vocabulary, pc.ascii_lower(words.vocabulary)).dictionary_encode()
-        return Words(folded.dictionary, folded.indices.to_numpy()[words.codes], words.offsets)
-
     def encode_each(self, strings: pa.StringArray) -> pa.ListArray:
         """The ids of every string, straight from the library."""
         parts = [pa.array([], TOKEN_IDS)]

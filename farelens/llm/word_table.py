@@ -9,10 +9,16 @@ positions at which it stands. The table has two parts, because a few words make
   gap at every rare position.
 
 Which words count as common changes the cost, never the ids.
+
+Encoding and decoding in one stage take two Python workers per core, and they outlive it. So only tasks that
+encode words are sent the tokenizer, and every task hands back the memory that it has freed.
 """
 
+import ctypes
 import pickle
+import platform
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +29,8 @@ from pyspark.sql import functions as F
 
 from farelens.config import InputError
 from farelens.llm.sampling import some_texts
-from farelens.llm.text import BLOCK_BYTES, blocks, columns_except, offsets_of, segment_sums, slices, text_function, utf8
-from farelens.llm.tokenizer import ENCODER_BLOCK_BYTES, Encoder, load_encoder, positions_in, share_encoder
+from farelens.llm.text import BLOCK_BYTES, blocks, columns_except, offsets_of, segment_sums, slices, utf8, valid_text
+from farelens.llm.tokenizer import Encoder, WordSplitter, load_encoder, positions_in, share_encoder
 from farelens.operators.joins import MAX_BROADCAST_ROWS
 from farelens.sources.workspace import stage
 
@@ -32,9 +38,14 @@ _MAX_COMMON_WORD_BYTES = 40
 _SALT_BITS = 10
 _GAP = -1
 
+# Splitting a block takes about twenty times its size, but each block costs a pass over the common words.
+_SPLIT_BYTES = 1 << 20
+
 # Enough for more common words than could ever be broadcast.
 _MAX_DIGITS = 4
 
+_Value = TypeVar("_Value")
+
 
 def encode(
     docs: DataFrame,
@@ -54,14 +65,13 @@ def encode(
     if not local.by_word:
         raise InputError(f"{tokenizer_path} doesn't encode words independently of the white space around them")
     spark, id_type = docs.sparkSession, np.min_scalar_type(max(local.tokenizer.get_vocab().values()))
-    encoder = share_encoder(spark, tokenizer_path)
-    encode_words = _word_encoder(encoder, id_type)
-    frequent = _frequent_words(some_texts(docs, text_column, sample_rows), encoder, common_words)
+    encode_words = _word_encoder(share_encoder(spark, tokenizer_path), id_type)
+    frequent = _frequent_words(some_texts(docs, text_column, sample_rows), local.split, common_words)
     # With the most frequent words in the first rows, outlines compress best.
     common_table = frequent.withColumn("ids", encode_words("word")).toArrow().sort_by([("uses", "descending")])
     common, common_ids = (_per_task(spark, common_table[name].combine_chunks()) for name in ("word", "ids"))
 
-    drawn = docs.select(F.col(id_column), _outline(text_column, encoder, common)).toDF("doc_id", "outline")
+    drawn = docs.select(F.col(id_column), _outline(text_column, local.split, common)).toDF("doc_id", "outline")
     # All uses of the outlines share this shuffle, so texts are split only once.
     outlines = _with_row_keys(drawn).repartition("key")
     listed = F.split(F.substring_index(F.col("outline").cast("string"), "\n", 1), " ")
@@ -85,21 +95,19 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids") ->
     """
     others = columns_except(encoded, ids_column, "text")
     rows = encoded.select(F.struct(*others, F.col(ids_column).alias("text")), F.array_distinct(ids_column))
+    schema = encoded.select(*others, F.lit("").alias("text")).schema.toNullable()
     # The broadcast join keeps each row's distinct ids together and in order. The row itself rides on the last one.
     return (
         rows.toDF("row", "used")
         .selectExpr("row", "size(used) AS count", "posexplode_outer(used) AS (at, id)")
         .join(F.broadcast(_piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
         .selectExpr("id", "piece", "CASE WHEN at IS NULL OR at = count - 1 THEN row END AS row")
-        .mapInArrow(_spell_out, encoded.select(*others, F.lit("").alias("text")).schema.toNullable())
+        .mapInArrow(lambda batches: _then_release(_spell_out(batches)), schema)
     )
 
 
 def _per_task(spark: SparkSession, column: pa.Array) -> Callable[[], pa.Array]:
-    """Broadcast a column that a task unpacks at first use and drops when it ends.
-
-    Encoding and decoding in one stage take two Python workers per core, so workers must keep little between tasks.
-    """
+    """Broadcast a column that a task unpacks at first use and drops when it ends."""
     packed, unpacked = spark.sparkContext.broadcast(zstandard.compress(pickle.dumps(column))), []
 
     def get() -> pa.Array:
@@ -111,9 +119,15 @@ def _per_task(spark: SparkSession, column: pa.Array) -> Callable[[], pa.Array]:
 
 
 def _release_memory() -> None:
-    """Hand memory that was freed back to the operating system."""
+    """Hand freed memory back to the operating system: Arrow's, and the C heap that numpy and the tokenizer use."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def _then_release(results: Iterator[_Value]) -> Iterator[_Value]:
+    yield from results
+    _release_memory()
 
 
 def _with_row_keys(drawn: DataFrame) -> DataFrame:
@@ -147,17 +161,16 @@ def _with_ids(rare: DataFrame, encode_words: Callable[[str], Column]) -> DataFra
     return short.join(short_table, "word").unionByName(long_uses).drop("word")
 
 
-def _frequent_words(texts: DataFrame, encoder: Callable[[], Encoder], limit: int) -> DataFrame:
+def _frequent_words(texts: DataFrame, split: WordSplitter, limit: int) -> DataFrame:
     """The most frequent short words with their number of ``uses``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"], ENCODER_BLOCK_BYTES):
-                words = encoder().split(block)
+            for words in map(split, blocks(batch["text"], _SPLIT_BYTES)):
                 yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
 
     return (
-        texts.mapInArrow(count, "word string, uses long")
+        texts.mapInArrow(lambda batches: _then_release(count(batches)), "word string, uses long")
         .where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
         .groupBy("word")
         .agg(F.expr("sum(uses) AS uses"))
@@ -173,26 +186,32 @@ def _word_encoder(encoder: Callable[[], Encoder], id_type: np.dtype) -> Callable
     @F.arrow_udf("binary")
     def encode_words(words: pa.Array) -> pa.Array:
         ids = encoder().encode_each(words)
+        _release_memory()
         buffers = ids.offsets.to_numpy() * id_type.itemsize, ids.values.to_numpy().astype(id_type)
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
 
     return encode_words
 
 
-def _outline(text_column: str, encoder: Callable[[], Encoder], common: Callable[[], pa.Array]) -> Column:
+def _outline(text_column: str, split: WordSplitter, common: Callable[[], pa.Array]) -> Column:
     """A line with a text's rare words, and then each word's common row or a gap, compressed."""
 
-    def draw(texts: pa.StringArray) -> dict:
-        words, compressor = encoder().split(texts), zstandard.ZstdCompressor(level=1)
+    def draw(texts: pa.StringArray) -> pa.BinaryArray:
+        words, compressor = split(texts), zstandard.ZstdCompressor(level=1)
         rows = positions_in(common(), words.vocabulary).astype(np.int32)[words.codes]
         rare_offsets = offsets_of(segment_sums(rows == _GAP, words.offsets))
         rare = pa.ListArray.from_arrays(rare_offsets, words.vocabulary.take(words.codes[rows == _GAP]))
         lines = pc.binary_join(rare, " ").cast(pa.binary()).to_pylist()
         digits, bounds = _to_digits(rows - _GAP)
         of_text = np.split(digits, bounds[words.offsets[1:-1]])
-        return {"outline": [line + b"\n" + compressor.compress(own.tobytes()) for line, own in zip(lines, of_text)]}
+        outlines = [line + b"\n" + compressor.compress(own.tobytes()) for line, own in zip(lines, of_text)]
+        return pa.array(outlines, pa.binary())
+
+    @F.arrow_udf("binary")
+    def drawn(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(pa.concat_arrays([*map(draw, blocks(texts, _SPLIT_BYTES))]) for texts in batches)
 
-    return text_function(draw, pa.struct({"outline": pa.binary()}), ENCODER_BLOCK_BYTES)(text_column)["outline"]
+    return drawn(valid_text(text_column))
 
 
 def _filled_outline(common_ids: Callable[[], pa.Array], id_type: np.dtype) -> Column:

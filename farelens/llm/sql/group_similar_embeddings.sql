@@ -6,7 +6,7 @@ WITH RECURSIVE usable AS (
 ), links AS (
     SELECT one.vec_id, other.vec_id AS partner
     FROM usable AS one JOIN usable AS other ON one.label = other.label AND one.vec_id != other.vec_id
-    WHERE CASE WHEN len(one.vector) = len(other.vector) THEN list_cosine_similarity(one.vector, other.vector) END >= 0.93
+    WHERE if(len(one.vector) = len(other.vector), list_cosine_similarity(one.vector, other.vector), NULL) >= 0.93
 ), reached(vec_id, other) AS (
     SELECT vec_id, vec_id FROM embeddings
     UNION

@@ -22,10 +22,13 @@ _VOTE = pa.struct({"score": pa.float64(), "predicted": pa.int32()})
 _ROWS_PER_PRODUCT = 256
 _TIE = 1e-12
 
+# What is smaller than this share of the largest eigenvalue counts as rounding error.
+_PRECISION = 1e-10
+
 
 @dataclass(frozen=True, eq=False)
 class LatentSpace:
-    """A projection of texts. ``basis`` has one row for each of the ``terms``."""
+    """A projection of texts. ``basis`` has one row for each of the ``terms``, and is zero for all others."""
 
     idf: np.ndarray
     terms: np.ndarray
@@ -33,7 +36,7 @@ class LatentSpace:
 
     def embed(self, texts: pa.StringArray) -> np.ndarray:
         """A unit vector for each text of a block; zeros for one without a known term."""
-        return _unit_rows(_term_matrix(texts, self.idf, self.terms) @ self.basis)
+        return _unit_rows(_term_vectors(texts, self.idf).over(self.terms).times(self.basis))
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,24 +56,25 @@ def fit_neighbours(
     text_column: str = "text",
     max_rows: int = 4000,
     max_bytes: int = 16_000_000,
-    vocabulary: int = 1024,
     dimensions: int = 48,
 ) -> NeighbourModel:
     """Choose labelled examples and embed them.
 
-    Document frequencies cover all ``docs`` and pick the ``vocabulary`` most widespread terms. The examples are at
-    most ``max_rows`` distinct texts of ``max_bytes`` in all, which also bounds what is broadcast later. Labels
-    other than 0 and 1, and those without a document, are ignored. A text that has both labels votes for both.
+    The space is built from every term of the examples. Document frequencies cover all ``docs`` and only weigh the
+    terms, so copies of a text can't crowd any out. The examples are at most ``max_rows`` distinct texts of
+    ``max_bytes`` in all, which also bounds what is broadcast later. Labels other than 0 and 1, and those without a
+    document, are ignored. A text that has both labels votes for both.
     """
     idf = tfidf.inverse_document_frequencies(docs, text_column, count_style_terms)
-    terms = np.argsort(idf, kind="stable")[:vocabulary]
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
     keys = text_keys(docs, text_column, id=id_column).join(known.where("label IN (0, 1)").distinct(), "id")
     sample = labelled_sample(docs, text_column, keys, max_rows, max_bytes, balanced=False)
-    matrix = np.vstack([_term_matrix(block, idf, terms) for block in blocks(sample["text"].combine_chunks())])
-    _, directions = np.linalg.eigh(matrix.T @ matrix)
-    basis = directions[:, ::-1][:, :dimensions].copy()
-    return NeighbourModel(LatentSpace(idf, terms, basis), _unit_rows(matrix @ basis), np.array(sample["label"], float))
+    vectors = tfidf.stack([_term_vectors(block, idf) for block in blocks(sample["text"].combine_chunks())])
+    terms = np.unique(vectors.terms)
+    matrix = vectors.over(terms)
+    basis = singular_vectors(matrix, len(terms), dimensions)
+    examples = _unit_rows(matrix.times(basis))
+    return NeighbourModel(LatentSpace(idf, terms, basis), examples, np.array(sample["label"], float))
 
 
 def vote_on_quality(
@@ -84,10 +88,12 @@ def vote_on_quality(
     """
     if neighbours < 1:
         raise InputError("at least one neighbour must vote")
-    space, examples = model.space, docs.sparkSession.sparkContext.broadcast((model.vectors, model.labels))
+    # Only arrays are broadcast, since an executor may be unable to import the classes.
+    shared = docs.sparkSession.sparkContext.broadcast((vars(model.space), model.vectors, model.labels))
 
     def score_block(texts: pa.StringArray) -> dict:
-        scores = weighted_vote(space.embed(texts), *examples.value, neighbours) * (count_words(texts) > 0)
+        space, *examples = shared.value
+        scores = weighted_vote(LatentSpace(**space).embed(texts), *examples, neighbours) * (count_words(texts) > 0)
         return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
     return with_fields(docs, text_function(score_block, _VOTE)(text_column), _VOTE)
@@ -108,6 +114,30 @@ def weighted_vote(queries: np.ndarray, vectors: np.ndarray, labels: np.ndarray,
     return scores
 
 
+def singular_vectors(matrix: tfidf.SparseRows, width: int, count: int) -> np.ndarray:
+    """The ``count`` leading right singular vectors of a matrix of ``width`` columns; zeros beyond its rank.
+
+    Block Lanczos iteration finds the eigenvectors of the rows' Gram matrix without forming it. The search space
+    grows until they have converged, which at the latest is when it spans all rows.
+    """
+    rows = len(matrix.offsets) - 1
+    space = images = np.zeros((rows, 0))
+    block = np.random.default_rng(0).normal(size=(rows, count))
+    left = np.zeros((rows, count))
+    while width and space.shape[1] < rows:
+        fresh = np.linalg.qr(np.hstack([space, block])).Q[:, space.shape[1] :]
+        block = matrix.times(matrix.transposed_times(fresh, width))
+        space, images = np.hstack([space, fresh]), np.hstack([images, block])
+        squares, mixes = np.linalg.eigh(space.T @ images)
+        noise = _PRECISION * squares[-1]
+        leading = np.flatnonzero(squares > noise)[::-1][:count]
+        squares, mixes = squares[leading], mixes[:, leading]
+        left[:, : len(leading)] = space @ mixes / np.sqrt(squares)
+        if np.linalg.norm(images @ mixes - space @ mixes * squares, axis=0).max() <= noise:
+            break
+    return matrix.transposed_times(left, width)
+
+
 def count_style_terms(texts: pa.StringArray) -> tfidf.SparseRows:
     """Counts of three terms for each word: itself, its shape, and its shape after the shape before it.
 
@@ -141,16 +171,11 @@ def _character_kinds(data: np.ndarray) -> np.ndarray:
     return np.select(kinds, np.frombuffer(b"A0a", np.uint8), data)
 
 
-def _term_matrix(texts: pa.StringArray, idf: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """The unit TF-IDF vectors of a block, as a dense matrix over ``terms``."""
+def _term_vectors(texts: pa.StringArray, idf: np.ndarray) -> tfidf.SparseRows:
+    """The unit TF-IDF vectors of a block."""
     counts = count_style_terms(texts)
     # Roots let a short stretch of junk stand out, and do so alike in short and long texts.
-    vectors = tfidf.weigh(counts._replace(values=np.sqrt(counts.values)), idf)
-    column = np.full(tfidf.TERMS, len(terms), np.int32)
-    column[terms] = np.arange(len(terms))
-    matrix = np.zeros((len(texts), len(terms) + 1))
-    matrix[owners(vectors.offsets), column[vectors.terms]] = vectors.values
-    return _unit_rows(matrix[:, :-1])
+    return tfidf.weigh(counts._replace(values=np.sqrt(counts.values)), idf)
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelens.llm.text import blocks, owners, segment_sums, valid_text
+from farelens.llm.text import blocks, offsets_of, owners, segment_sums, valid_text
 
 TERM_BITS = 18
 TERMS = 1 << TERM_BITS
@@ -28,6 +28,21 @@ class SparseRows(NamedTuple):
         """The product with a matrix that has one row per term. Its width doesn't multiply the memory needed."""
         return np.column_stack([segment_sums(column[self.terms] * self.values, self.offsets) for column in dense.T])
 
+    def transposed_times(self, dense: np.ndarray, width: int) -> np.ndarray:
+        """The product of the transpose, which has ``width`` rows, with a matrix that has one row per row."""
+        rows, product = owners(self.offsets), np.empty((width, dense.shape[1]), order="F")
+        for number, column in enumerate(dense.T):
+            product[:, number] = np.bincount(self.terms, column[rows] * self.values, width)
+        return product
+
+    def over(self, terms: np.ndarray) -> "SparseRows":
+        """The columns of the distinct ``terms``, numbered in that order."""
+        column_of = np.full(TERMS, -1)
+        column_of[terms] = np.arange(len(terms))
+        columns = column_of[self.terms]
+        kept = columns >= 0
+        return SparseRows(offsets_of(kept)[self.offsets], columns[kept], self.values[kept])
+
 
 TermCounter = Callable[[pa.StringArray], SparseRows]
 
@@ -61,6 +76,13 @@ def add_counts(first: SparseRows, second: SparseRows) -> SparseRows:
     return _from_keys(distinct, sums, len(first.offsets) - 1)
 
 
+def stack(parts: list[SparseRows]) -> SparseRows:
+    """The rows of one or more matrices, one below the other."""
+    offsets, terms, values = zip(*parts)
+    lengths = np.concatenate([np.diff(bounds) for bounds in offsets])
+    return SparseRows(offsets_of(lengths), np.concatenate(terms), np.concatenate(values))
+
+
 def _from_keys(ascending_keys: np.ndarray, values: np.ndarray, row_count: int) -> SparseRows:
     offsets = np.searchsorted(ascending_keys >> TERM_BITS, np.arange(row_count + 1, dtype=np.uint32))
     return SparseRows(offsets, (ascending_keys & (TERMS - 1)).astype(np.intp), values)

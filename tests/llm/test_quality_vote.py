@@ -3,8 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from farelens.llm import quality_vote, queries, sampling
+from farelens.llm import quality_vote, queries, sampling, tfidf
 from farelens.sources.tables import read_table
 from tests.builders import values
 from tests.llm.corpus import prose, table
@@ -68,6 +69,28 @@ def test_held_out_labels_are_predicted(spark, typical_dir):
     assert (predicted[labels == 0] == 0).mean() > 0.85
 
 
+def test_bad_documents_are_caught_when_a_third_of_the_rows_are_copies_of_one_long_text(spark, typical_dir):
+    docs = read_table(spark, typical_dir, "documents").select("doc_id", "text")
+    known = read_table(spark, typical_dir, "labels")
+    copies = spark.range(-docs.count() // 2, 0).select(F.col("id").alias("doc_id"), F.lit(prose(6000)).alias("text"))
+    model = quality_vote.fit_neighbours(docs.union(copies), known.where(~queries.is_held_out()))
+    scored = quality_vote.vote_on_quality(docs.where(queries.is_held_out()), model).join(known, "doc_id")
+    labels, predicted = np.array(values(scored, "quality", "predicted")).T
+    assert (predicted[labels == 1] == 1).mean() > 0.95
+    assert (predicted[labels == 0] == 0).mean() > 0.85
+
+
+@pytest.mark.parametrize("distinct", [1, 3, 150])
+def test_the_sparse_decomposition_equals_a_dense_one_over_all_terms(distinct):
+    counts = quality_vote.count_style_terms(pa.array([prose(60, seed) for seed in range(distinct)] * 2 + [""]))
+    terms = np.unique(counts.terms)
+    matrix = tfidf.weigh(counts, np.ones(tfidf.TERMS)).over(terms)
+    expected = np.linalg.svd(matrix.times(np.eye(len(terms))), full_matrices=False).Vh[: min(distinct, 6)]
+    basis = quality_vote.singular_vectors(matrix, len(terms), 6)
+    assert np.abs(expected @ basis) == pytest.approx(np.eye(len(expected), 6), abs=1e-6)
+    assert not basis[:, len(expected) :].any()
+
+
 def test_words_that_differ_only_in_the_middle_are_different_terms():
     words = [f"documentation{middle}page" for middle in ("ab", "ba", "cd", "dc")]
     counts = quality_vote.count_style_terms(pa.array(words))

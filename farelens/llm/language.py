@@ -12,25 +12,39 @@ from pyspark.sql import functions as F
 from farelens.llm import tfidf
 from farelens.llm.ftrl import Ftrl, fit_temperature, softmax
 from farelens.llm.sampling import labelled_sample, text_keys
-from farelens.llm.text import offsets_of, owners, text_function, with_fields
+from farelens.llm.text import offsets_of, owners, segment_sums, text_function, with_fields
 
 UNDETERMINED = "und"
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+_JUDGEMENT = pa.struct([*_PREDICTION, pa.field("is_familiar", pa.bool_())])
 _CHARACTERS_AT_ONCE = 1 << 20
 _TEXTS_PER_BATCH = 64
 _CALIBRATION_INTERVAL = 5
 
+# The rarest n-grams of a language, up to this share of its text, may come from foreign quotations.
+_STRAY_SHARE = 0.01
+
+# A text needs this part of the usual share of familiar n-grams, less the allowance over the root of their number.
+_LEAST_FAMILIARITY = 0.9
+_SHORT_TEXT_ALLOWANCE = 1.5
+
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A fitted model. Only the n-grams in ``terms`` have ``weights``, one for each of the ``languages``."""
+    """A fitted model. Only the n-grams in ``terms`` have ``weights``, one for each of the ``languages``.
+
+    ``familiar`` marks the n-grams that are at home in any of them. ``usual_shares`` has, for each language, the share
+    of such n-grams to expect of a new text; 0 if there were too few examples to tell.
+    """
 
     languages: tuple[str, ...]
     idf: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
     temperature: float
+    familiar: np.ndarray
+    usual_shares: np.ndarray
 
     def prediction(self, text: Column | str) -> Column:
         """A struct of a whole text's likeliest language, ``lang_pred``, and its probability, ``score``."""
@@ -39,16 +53,20 @@ class LanguageModel:
     def _predict(self, texts: pa.StringArray) -> dict:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        vectors = tfidf.weigh(count_ngrams(texts), self.idf)
+        counts = count_ngrams(texts)
+        vectors = tfidf.weigh(counts, self.idf)
         # All n-grams without a weight share one row of zeros.
         weight_row = np.full(tfidf.TERMS, len(self.terms), np.int32)
         weight_row[self.terms] = np.arange(len(self.terms))
         logits = vectors._replace(terms=weight_row[vectors.terms]).times(np.pad(self.weights, [(0, 1), (0, 0)]))
         chances = softmax(logits / self.temperature)
         has_letter = [any(map(str.isalpha, text)) for text in texts.to_pylist()]
+        shares, totals = _familiar_shares(counts, self.familiar)
+        needed = _LEAST_FAMILIARITY * self.usual_shares[chances.argmax(axis=1)]
         return {
             "lang_pred": np.where(has_letter, np.array(self.languages)[chances.argmax(axis=1)], UNDETERMINED),
             "score": np.where(has_letter, chances.max(axis=1), 0.0),
+            "is_familiar": shares >= needed - _SHORT_TEXT_ALLOWANCE / np.sqrt(totals),
         }
 
 
@@ -64,7 +82,7 @@ def fit_language_model(
 
     Document frequencies cover all those rows. The weights are fitted on a sample of at most ``max_rows`` distinct
     texts and ``max_bytes`` bytes, shared evenly among the languages; allow about 200 kB for each. Every fifth
-    sampled text of a language is set aside to fit the temperature.
+    sampled text of a language is set aside to fit the temperature and the usual share of familiar n-grams.
     """
     labelled = docs.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
     idf = tfidf.inverse_document_frequencies(labelled, text_column, count_ngrams)
@@ -86,7 +104,8 @@ def fit_language_model(
         np.array([label for _, labels in unseen for label in labels]),
     )
     terms = np.flatnonzero(weights.any(axis=1))
-    return LanguageModel(languages, idf, terms, weights[terms], temperature)
+    familiar, usual_shares = _fit_familiarity(training, calibration, len(languages))
+    return LanguageModel(languages, idf, terms, weights[terms], temperature, familiar, usual_shares)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -101,17 +120,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float | None = None, text_column: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose language is identified with more than ``min_score``.
+    """The rows, unchanged, whose language is identified with more than ``min_score`` and looks like a learned one.
 
     By default that is a third above guessing and at most 0.5, so that a text in two known languages stays and one
     in an unknown script goes. So do texts that are null or have no letter. A model that knows no language can't
     judge, so it keeps all rows.
+
+    The score only compares the known languages, so another one in their alphabet can score high. Such a text goes
+    because too few of its n-grams are familiar from any of them. A few words are too little to tell, and stay.
     """
     if not model.languages:
         return docs
     if min_score is None:
         min_score = min(0.5, 4 / 3 / len(model.languages))
-    return docs.where(model.prediction(text_column)["score"] > min_score)
+    judgement = text_function(model._predict, _JUDGEMENT)(text_column)
+    return docs.where((judgement["score"] > min_score) & judgement["is_familiar"])
 
 
 def count_ngrams(texts: pa.StringArray) -> tfidf.SparseRows:
@@ -146,6 +169,33 @@ def _ngram_keys(stretch: str, rows: np.ndarray) -> list[np.ndarray]:
     return keys
 
 
+def _fit_familiarity(
+    training: list[tuple[str, int]], calibration: list[tuple[str, int]], languages: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A model's ``familiar`` and ``usual_shares``."""
+
+    def counts_of(examples: list[tuple[str, int]], language: int) -> tfidf.SparseRows:
+        return count_ngrams(pa.array([text for text, label in examples if label == language]))
+
+    familiar, usual_shares = np.zeros(tfidf.TERMS, bool), np.zeros(languages)
+    for language in range(languages):
+        counts = counts_of(training, language)
+        totals = np.bincount(counts.terms, counts.values, tfidf.TERMS)
+        ascending = np.sort(totals)
+        familiar |= totals >= ascending[np.searchsorted(np.cumsum(ascending), _STRAY_SHARE * totals.sum())]
+    if tested := sorted({label for _, label in calibration}):
+        # A text may mix languages, so the one whose n-grams are least well covered sets the bar for all.
+        shares = (_familiar_shares(counts_of(calibration, language), familiar)[0] for language in tested)
+        usual_shares[tested] = min(map(np.median, shares))
+    return familiar, usual_shares
+
+
+def _familiar_shares(counts: tfidf.SparseRows, familiar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The share of each text's n-grams that are familiar, and their whole number, at least 1."""
+    totals = np.maximum(segment_sums(counts.values, counts.offsets), 1)
+    return segment_sums(counts.values * familiar[counts.terms], counts.offsets) / totals, totals
+
+
 def _batches(examples: list[tuple[str, int]], idf: np.ndarray) -> list[tuple[tfidf.SparseRows, np.ndarray]]:
     order = np.random.default_rng(0).permutation(len(examples))
     batches = []

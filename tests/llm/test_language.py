@@ -44,6 +44,21 @@ def test_filtering_drops_unknown_scripts_and_leaves_columns_alone(spark, model):
     assert bag(language.keep_identified(docs, model)) == bag(docs.where("doc_id = 1"))
 
 
+@pytest.mark.parametrize("unlearned", ["de", "es"])
+def test_filtering_drops_an_unlearned_language_in_a_known_alphabet(spark, typical_dir, unlearned):
+    docs = read_table(spark, typical_dir, "documents").where("length(text) > 300")
+    model = language.fit_language_model(docs.where(~queries.is_held_out() & (docs.lang != unlearned)))
+    given, kept = bag(docs, "lang"), bag(language.keep_identified(docs, model), "lang")
+    assert kept[unlearned] < 0.05 * given.pop(unlearned)
+    assert all(kept[name] > 0.97 * count for name, count in given.items())
+
+
+def test_filtering_keeps_mixed_rare_and_short_texts_of_known_languages(spark, model):
+    texts = [prose(200, 900, "aa") + " " + prose(200, 900, "bb"), prose(400, 900, "cc"), prose(3, 900, "bb")]
+    docs = table(spark, enumerate(texts))
+    assert bag(language.keep_identified(docs, model)) == bag(docs)
+
+
 def test_a_tie_goes_to_the_first_language(spark, model):
     undecided = replace(model, weights=model.weights * 0)
     found = language.identify_language(table(spark, [(1, "text")]), undecided)

@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training batches: quality rules, language, near duplicates, packing.
+"""From raw documents to training batches: quality rules, language, near duplicates, packing.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the
 last return those documents' own columns, whatever else they hold. An empty input gives an empty result.
@@ -31,8 +31,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every sequence of every row in a length bucket and a batch. A null text is its end token alone."""
-    return queries.plan_batches(docs)
+    """Put the padded ids of every sequence of every row in a batch's slot. A null text is its end token alone."""
+    return queries.fill_batches(docs)
 
 
 STAGES = [

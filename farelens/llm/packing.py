@@ -36,9 +36,15 @@ def batch_by_length(
     ``batch_id`` and ``slot``, all counted from 0. A null or negative count is 0 tokens, and such a document has
     one empty sequence in the first bucket. Null ids and repeated rows are placed like any others.
     """
+    totals = docs.select(F.col(id_column).alias("doc_id"), F.greatest(n_tokens, F.lit(0)).cast("long").alias("total"))
+    return _plan(totals, max_length, buckets, token_budget, seed)
+
+
+def _plan(totals: DataFrame, max_length: int, buckets: int, token_budget: int, seed: int) -> DataFrame:
+    """Place the sequences of each ``doc_id`` with its ``total`` of tokens. Further columns stay, and break ties."""
     if buckets < 1 or not 1 <= max_length <= token_budget:
         raise InputError("there must be a bucket, and the longest sequence must fit the token budget")
-    sequences = stage(_sequences(docs, n_tokens, max_length, id_column), "sequences")
+    sequences = stage(_sequences(totals, max_length), "sequences")
     histogram = sorted(sequences.groupBy(F.expr("greatest(n_tokens, 1)")).count().collect())
     lengths, counts = np.array(histogram or [(1, 0)]).T
     limits = optimal_limits(lengths, counts, buckets)
@@ -52,7 +58,7 @@ def batch_by_length(
     bucketed = sequences.withColumns(
         {
             "bucket": F.size(F.filter(F.lit(limits.tolist()), lambda limit: limit < F.col("n_tokens"))),
-            "turn": F.struct(F.xxhash64("doc_id", "part", "n_tokens", F.lit(seed)).alias("draw"), "doc_id", "part"),
+            "turn": F.struct(F.xxhash64("doc_id", "part", "n_tokens", F.lit(seed)).alias("draw"), *sequences.columns),
             "one": F.lit(1),
         }
     )
@@ -76,25 +82,38 @@ def pack_batches(
     id_column: str = "doc_id",
     ids_column: str = "ids",
     seed: int = 0,
+    id_bytes: int | None = None,
 ) -> DataFrame:
     """Fill the batches of :func:`batch_by_length` with token ids, with one row per batch.
 
-    The columns are ``batch_id``, ``padded_length`` and ``sequences``: for each ``slot``, its ``doc_id``,
+    The columns are ``batch_id``, ``bucket``, ``padded_length`` and ``sequences``: for each ``slot``, its ``doc_id``,
     ``first_token``, ``n_tokens`` and the ``ids``, followed by ``pad_id`` up to that length. A row holds at most
     ``token_budget`` ids. A null or empty list is one sequence of padding. Null ids and repeated rows are all packed.
+
+    With ``id_bytes``, the ids come and go not as lists but as binary strings of little-endian numbers of that width.
+    They are stored once and shuffled twice, so narrow ones save much disk.
     """
-    key, ids = F.col(id_column).alias("doc_id"), F.coalesce(ids_column, F.array()).alias("ids")
+    if id_bytes is None:
+        empty, total = F.array(), "size(ids)"
+        piece = F.expr(f"slice(ids, first_token + 1, {max_length})")
+        padded = F.concat("ids", F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)")))
+    else:
+        empty, total = F.lit(b""), f"length(ids) DIV {id_bytes}"
+        piece = F.expr(f"substring(ids, first_token * {id_bytes} + 1, {max_length * id_bytes})")
+        padded = F.rpad("ids", F.expr(f"int(padded_length * {id_bytes})"), F.lit(pad_id.to_bytes(id_bytes, "little")))
+    key, ids = F.col(id_column).alias("doc_id"), F.coalesce(ids_column, empty).alias("ids")
     numbered = stage(encoded.select(key, ids, F.monotonically_increasing_id().alias("row")), "token-lists")
-    plan = batch_by_length(numbered, F.size("ids"), max_length, buckets, token_budget, "row", seed)
+    # Row numbers depend on the partitioning, so they may only decide between rows that are otherwise equal.
+    totals = numbered.selectExpr("doc_id", "xxhash64(ids) AS content", "row", f"bigint({total}) AS total")
+    plan = _plan(totals, max_length, buckets, token_budget, seed).drop("doc_id")
     # Lists are cut before the shuffle, so a long one isn't sent once for each of its sequences.
-    cut = numbered.selectExpr("*", f"explode({_first_tokens('size(ids)', max_length)}) AS first_token")
-    pieces = cut.withColumn("ids", F.expr(f"slice(ids, first_token + 1, {max_length})"))
-    padded = F.concat("ids", F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))).alias("ids")
-    sequence = F.struct("slot", "doc_id", "first_token", "n_tokens", padded)
+    cut = numbered.selectExpr("*", f"explode({_first_tokens(total, max_length)}) AS first_token")
+    pieces = cut.withColumn("ids", piece)
+    sequence = F.struct("slot", "doc_id", "first_token", "n_tokens", padded.alias("ids"))
     return (
-        pieces.join(plan.withColumnRenamed("doc_id", "row"), ["row", "first_token"])
+        pieces.join(plan, ["row", "first_token"])
         .repartition("batch_id")
-        .groupBy("batch_id", "padded_length")
+        .groupBy("batch_id", "bucket", "padded_length")
         .agg(F.sort_array(F.collect_list(sequence)).alias("sequences"))
     )
 
@@ -121,11 +140,11 @@ def optimal_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.
     return np.array(limits[::-1])
 
 
-def _sequences(docs: DataFrame, n_tokens: Column | str, max_length: int, id_column: str) -> DataFrame:
+def _sequences(totals: DataFrame, max_length: int) -> DataFrame:
     return (
-        docs.select(F.col(id_column).alias("doc_id"), F.greatest(n_tokens, F.lit(0)).cast("long").alias("total"))
-        .selectExpr("*", f"posexplode({_first_tokens('total', max_length)}) AS (part, first_token)")
-        .selectExpr("doc_id", "part", "first_token", f"least(total - first_token, {max_length}) AS n_tokens")
+        totals.selectExpr("*", f"posexplode({_first_tokens('total', max_length)}) AS (part, first_token)")
+        .selectExpr("*", f"least(total - first_token, {max_length}) AS n_tokens")
+        .drop("total")
     )
 
 

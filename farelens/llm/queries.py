@@ -29,12 +29,13 @@ from farelens.llm import (
 )
 from farelens.llm.text import offsets_of
 from farelens.llm.text_measures import measure_texts
-from farelens.llm.tokenizer import token_count
+from farelens.llm.tokenizer import bytes_per_id, id_list, token_bytes
 from farelens.sources.tables import read_table
 from farelens.sources.workspace import scratch_path
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+PAD_ID = 0
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEAR_COPIES = simhash.SimHash(shingle_words=4, max_distance=4, seed=42)
@@ -94,14 +95,26 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """The length bucket, batch and slot of every training sequence of the documents."""
-    return plan_batches(read_table(spark, data_dir, "documents"), tokenizer_path)
+    """The length bucket, batch and slot of every training sequence, with a checksum of the padded ids in that slot."""
 
+    @F.arrow_udf("long")
+    def crc32_of(ids: pa.Array) -> pa.Array:
+        return _digests(ids, crc32)
 
-def plan_batches(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Batch documents by their number of tokens, plus one that marks the end. A null text has only that one."""
-    tokens = token_count(docs.sparkSession, tokenizer_path or default_tokenizer())
-    return packing.batch_by_length(docs, tokens + 1)
+    filled = fill_batches(read_table(spark, data_dir, "documents"), tokenizer_path)
+    return filled.withColumn("ids_crc32", crc32_of("ids")).drop("ids")
+
+
+def fill_batches(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Batches of each text's tokens and an end id, a row of padded ``ids`` per slot. A null text has only that id."""
+    tokenizer_path = tokenizer_path or default_tokenizer()
+    width = bytes_per_id(tokenizer_path)
+    tokens = F.concat(token_bytes(docs.sparkSession, tokenizer_path, width), F.lit(END_ID.to_bytes(width, "little")))
+    batches = packing.pack_batches(docs.select("doc_id", tokens.alias("ids")), PAD_ID, id_bytes=width)
+    part, ids = F.expr(f"int(first_token DIV {packing.MAX_LENGTH}) AS part"), id_list("ids", width).alias("ids")
+    return batches.select("*", F.inline("sequences")).select(
+        "doc_id", part, "first_token", "n_tokens", "bucket", "padded_length", "batch_id", "slot", ids
+    )
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,17 @@ import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farelens.llm.text import Words, cut_words, in_range, text_function, utf8, word_starts
+from farelens.llm.text import Words, cut_words, in_range, offsets_of, text_function, utf8, word_starts
 
 TOKEN_IDS = pa.list_(pa.int32())
 
@@ -143,11 +145,29 @@ def share_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     return worker_encoder
 
 
-def token_count(spark: SparkSession, tokenizer_path: str, text: Column | str = "text") -> Column:
-    """The number of tokens in a whole text; 0 for a null one."""
+def bytes_per_id(tokenizer_path: str) -> int:
+    """How many bytes hold every id of a tokenizer: 2 or 4."""
+    return 2 if max(load_encoder(tokenizer_path).tokenizer.get_vocab().values()) < 1 << 16 else 4
+
+
+def token_bytes(spark: SparkSession, tokenizer_path: str, width: int, text: Column | str = "text") -> Column:
+    """The ids of a whole text as little-endian numbers of the ``width`` of :func:`bytes_per_id`; none for null."""
     encoder = share_encoder(spark, tokenizer_path)
 
-    def count(texts: pa.StringArray) -> dict:
-        return {"n_tokens": encoder().encode(texts).value_lengths().to_numpy()}
+    def encode(texts: pa.StringArray) -> dict:
+        ids = encoder().encode(texts)
+        values = ids.flatten().to_numpy().astype(f"<u{width}")
+        return {"ids": [values[a:b].tobytes() for a, b in pairwise(offsets_of(ids.value_lengths().to_numpy()))]}
+
+    return text_function(encode, pa.struct({"ids": pa.binary()}), ENCODER_BLOCK_BYTES)(text)["ids"]
+
+
+def id_list(ids: Column | str, width: int) -> Column:
+    """The numbers in a column of :func:`token_bytes`."""
+
+    @F.arrow_udf("array<int>")
+    def widen(strings: pa.Array) -> pa.Array:
+        values = np.frombuffer(b"".join(strings.to_pylist()), f"<u{width}").astype(np.int32)
+        return pa.ListArray.from_arrays(offsets_of(pc.binary_length(strings).to_numpy() // width), values)
 
-    return text_function(count, pa.struct({"n_tokens": pa.int64()}), ENCODER_BLOCK_BYTES)(text)["n_tokens"]
+    return widen(ids)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -80,3 +81,20 @@ def test_the_query_places_every_token_in_full_batches_within_the_budget(spark, c
         assert max(row.n_tokens for row in rows) <= length <= 65_536 / len(rows)
         short_batches[length] += len(rows) < 65_536 // length
     assert max(short_batches.values()) == 1
+
+
+def test_the_query_gives_a_checksum_of_each_slots_padded_ids(spark, corpus, corpus_dir, tokenizer):
+    encoded = {doc["doc_id"]: tokenizer.encode(doc["text"] or "").ids + [queries.END_ID] for doc in corpus}
+    for row in queries.batch_documents(spark, corpus_dir).collect():
+        ids = encoded[row.doc_id][row.first_token : row.first_token + packing.MAX_LENGTH]
+        assert row.ids_crc32 == crc32(np.array(ids + [queries.PAD_ID] * (row.padded_length - len(ids)), "<u4"))
+
+
+def test_filled_batches_follow_the_plan_under_any_partitioning(spark):
+    lists = [(number % 5 or None, [number] * (number % 4 * 7)) for number in range(60)]
+    encoded = spark.createDataFrame(lists, "doc_id long, ids array<int>")
+    shape = {"max_length": 16, "buckets": 3, "token_budget": 64}
+    first, second = (packing.pack_batches(rows, -1, **shape) for rows in (encoded, encoded.repartition(3)))
+    assert sorted(first.collect()) == sorted(second.collect())
+    plan = packing.batch_by_length(encoded, F.size("ids"), **shape).drop("part")
+    assert bag(first.select("*", F.inline("sequences")), *plan.columns) == bag(plan)

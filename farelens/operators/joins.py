@@ -11,6 +11,8 @@ from farelens.sources.workspace import materialize
 MAX_BROADCAST_ROWS = 1_000_000
 
 _MATCH_SALTS = 32
+# A word of a Bloom filter that holds this many hashes lets about one row in six pass by chance.
+_MAX_HASHES_PER_WORD = 16
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -29,16 +31,27 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Thin ``rows`` out to those that equal a wanted row in its columns, and a few with the same hash by chance.
+    """Thin ``rows`` out to those that equal a wanted row in its columns, and some that pass by chance.
 
-    The caller must still compare exactly. Each wanted hash is repeated for a number of salts, and a row takes
-    its salt from the task that reads it, so the copies of a much-repeated row never meet in one task.
+    The caller must still compare exactly. The wanted rows become a Bloom filter, a table of 64-bit words. It fits a
+    broadcast up to sixteen million of them, and then ``rows`` aren't shuffled. A larger one is repeated for a number
+    of salts, and a row takes its salt from the task that reads it, so its copies never meet in one task.
     """
     fingerprint = F.xxhash64(*wanted.columns)
     hashes = materialize(wanted.select(fingerprint.alias("_hash")).distinct())
-    salted = hashes.withColumn("_salt", F.expr(f"explode(sequence(0, {_MATCH_SALTS - 1}))"))
-    marked = rows.withColumns({"_hash": fingerprint, "_salt": F.spark_partition_id() % _MATCH_SALTS})
-    return marked.join(broadcast_if_small(salted), ["_hash", "_salt"], "semi").drop("_hash", "_salt")
+    size = hashes.count()
+    word = F.pmod("_hash", F.lit(max(1, min(size, MAX_BROADCAST_ROWS), size // _MAX_HASHES_PER_WORD)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (40, 46, 52, 58)))
+    words = materialize(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+    marked, lookup = rows.withColumn("_hash", fingerprint), broadcast_if_small(words)
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    if lookup is words:
+        # Spark's size estimate ignores the salts, so without the hint it may broadcast the table after all.
+        lookup = words.withColumn("_word_salt", F.expr(f"explode(sequence(0, {_MATCH_SALTS - 1}))")).hint("merge")
+        marked = marked.withColumn("_salt", F.spark_partition_id() % _MATCH_SALTS)
+        passes &= F.col("_salt") == F.col("_word_salt")
+    return marked.join(lookup, passes, "semi").drop("_hash", "_salt")
 
 
 def with_group_totals(

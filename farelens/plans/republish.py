@@ -6,43 +6,36 @@ from pyspark.sql import functions as F
 from farelens.operators.joins import with_group_totals
 from farelens.quality.saved_reports import HEADER, LINES_PER_TASK, parse_lines
 from farelens.schema import WEEKLY_REPORT
-from farelens.sources import filesystem
-from farelens.sources.report_files import DELIMITER, REPORT_LINES, as_published, number_lines
-from farelens.sources.tables import empty_table, replace_table
+from farelens.sources.report_files import DELIMITER, REPORT_LINES, as_published
+from farelens.sources.tables import replace_table
+from farelens.sources.text_files import FILE, read_files, write_files
 from farelens.sources.workspace import materialize
 
-_FILE = ("run_id", "side")
-
 
 def republish_weekly_files(lines: DataFrame, folder: str) -> None:
     """Write each file that has the standard header to ``files``: one line per week, in order, in plain decimals.
 
     Of lines with the same label, the first good one stays. Every line left out goes to ``quarantine`` with its
-    ``reason``. Spark writes all new files aside and only then moves them in, so a failure leaves the old ones.
+    ``reason``. Each new file is written aside and only then moved in, so a failure leaves every file whole.
     """
     judged = materialize(_with_reasons(lines))
     replace_table(judged.where("reason IS NOT NULL").select(*REPORT_LINES, "reason"), folder, "quarantine")
 
     fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in WEEKLY_REPORT)
-    weeks = as_published(judged.where("reason IS NULL")).select(*_FILE, "label", F.concat_ws(DELIMITER, *fields))
+    weeks = as_published(judged.where("reason IS NULL")).select(*FILE, "label", F.concat_ws(DELIMITER, *fields))
     # A null label sorts first.
     headers = (
-        lines.groupBy(*_FILE)
+        lines.groupBy(*FILE)
         .agg(F.min_by(F.col("line_text") == HEADER, "line_no").alias("is_standard"))
         .where("is_standard")
-        .select(*_FILE, F.lit(None).cast("string").alias("label"), F.lit(HEADER).alias("line_text"))
+        .select(*FILE, F.lit(None).cast("string").alias("label"), F.lit(HEADER).alias("line_text"))
     )
-    ordered = headers.union(weeks).repartition(*_FILE).sortWithinPartitions(*_FILE, "label").drop("label")
-    writer = ordered.write.partitionBy(*_FILE).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.text(f"{folder}/files", compression="none")
+    write_files(headers.union(weeks), f"{folder}/files", order="label")
 
 
 def read_republished(spark: SparkSession, folder: str) -> DataFrame:
     """The republished files as numbered lines."""
-    if not filesystem.exists(spark, f"{folder}/files"):
-        return empty_table(spark, REPORT_LINES)
-    reader = spark.read.schema("value string, run_id bigint, side string")
-    return number_lines(reader.text(f"{folder}/files", lineSep="\n"))
+    return read_files(spark, f"{folder}/files")
 
 
 def _with_reasons(lines: DataFrame) -> DataFrame:
@@ -55,5 +48,5 @@ def _with_reasons(lines: DataFrame) -> DataFrame:
     )
     first_good = (F.min, F.expr("if(reason IS NULL, line_no, NULL)"))
     block = F.expr(f"line_no DIV {LINES_PER_TASK}")
-    ranked = with_group_totals(materialize(parsed), [*_FILE, "label"], block, first=first_good)
+    ranked = with_group_totals(materialize(parsed), [*FILE, "label"], block, first=first_good)
     return ranked.withColumn("reason", F.expr("coalesce(reason, if(line_no > first, 'repeated_week', NULL))"))

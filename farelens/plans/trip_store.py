@@ -4,13 +4,15 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.config import CleaningRules, InputError
 from farelens.functions.calendar import year_month
-from farelens.operators.cleaning import clean_trips
+from farelens.operators.cleaning import plausible_trips
+from farelens.operators.grouping import distinct_in_pieces
 from farelens.reports.summary import DAILY_SUMMARY, daily_summary
 from farelens.schema import DROPOFF, TRIP
 from farelens.sources import filesystem
@@ -25,6 +27,9 @@ _TRIPS_PER_BUCKET = 2_000_000
 _LEAST_BUCKETS = 4
 # A task's hash table of this many trips takes about 150 MB.
 _MAX_HASHED_TRIPS = 1_000_000
+_TRIPS_PER_PIECE = 500_000
+# Each piece of a bucket adds a file to every month that it touches.
+_MAX_PIECES_PER_BUCKET = 1024
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,7 @@ class TripStore:
     """A folder with every clean trip once.
 
     * ``trips`` holds them by drop-off month, with the ``batch`` that first brought each. It is bucketed by a hash
-      of the trip, so a merge shuffles only its batch.
+      of the trip, so a merge shuffles only its batch, unless that is too large for the buckets.
     * ``summaries`` holds each batch's daily summary, so that reports can be kept current without reading
       the trips again.
     * ``settings.json`` holds the rules and the number of buckets. Opening a store with other rules is refused.
@@ -76,7 +81,8 @@ class TripStore:
         """
         check_batch_name(batch)
         with temporary_path(self.spark, "batch") as scratch:
-            incoming = replace_table(_keyed(clean_trips(rows, self.rules)), scratch, "trips")
+            clean = distinct_in_pieces(plausible_trips(rows, self.rules))
+            incoming = replace_table(_keyed(clean), scratch, "trips")
             extremes = (f"string({end}({DROPOFF}))" for end in ("min", "max"))
             size, months, *span = incoming.selectExpr("count(*)", "collect_set(year_month)", *extremes).first()
             self._begin(batch, size, months)
@@ -169,13 +175,18 @@ def _keyed(trips: DataFrame) -> DataFrame:
 def _not_yet_stored(trips: DataFrame, size: int, stored: DataFrame, buckets: int) -> DataFrame:
     """Those of ``size`` distinct trips that the bucketed ones lack.
 
-    If a bucket's share of them fits in memory, the stored trips stream past it and needn't be sorted. Spark can hash
-    the left side only of an outer join, not of an anti join.
+    A store's buckets may be too few for a batch. Then each is cut into pieces, at the price of shuffling the given
+    stored trips too. If a task's share of the batch fits in memory, the stored trips stream past it and needn't be
+    sorted. Spark can hash the left side only of an outer join, not of an anti join.
     """
-    by_bucket = trips.repartition(buckets, "trip_key")
-    if size <= buckets * _MAX_HASHED_TRIPS:
-        by_bucket = by_bucket.hint("shuffle_hash")
-    return _match(by_bucket, stored, "left").where("twin_key IS NULL").select(*trips.columns)
+    # With a multiple of the buckets, all trips of a task belong to the same one.
+    tasks = buckets * min(max(1, ceil(size / (buckets * _TRIPS_PER_PIECE))), _MAX_PIECES_PER_BUCKET)
+    dealt = trips.repartition(tasks, "trip_key")
+    if tasks > buckets:
+        stored = stored.repartition(tasks, "trip_key")
+    if size <= tasks * _MAX_HASHED_TRIPS:
+        dealt = dealt.hint("shuffle_hash")
+    return _match(dealt, stored, "left").where("twin_key IS NULL").select(*trips.columns)
 
 
 def _match(trips: DataFrame, others: DataFrame, how: str) -> DataFrame:

@@ -11,6 +11,7 @@ from farelens.config import CleaningRules
 from farelens.functions.calendar import month_number, month_start, week_start, year_month
 from farelens.functions.trip import rate_category
 from farelens.operators.cleaning import fails, nan_as_null, passes_rules, plausible_rows, plausible_trips
+from farelens.operators.grouping import distinct_in_pieces
 from farelens.operators.joins import possible_matches
 from farelens.operators.periods import months_touched, parse_requests
 from farelens.schema import ARCHIVE, DROPOFF, PICKUP, RATE_CATEGORIES, RECORD, TRIP
@@ -53,8 +54,7 @@ def file_acceptance(archive: DataFrame, rules: CleaningRules) -> DataFrame:
     passing = archive.select(*ARCHIVE).where(passes_rules(rules, ignoring=["period"])).where(in_own_month)
     per_category = [f"{category}_rows" for category in RATE_CATEGORIES]
     yields = (
-        nan_as_null(passing)
-        .distinct()
+        distinct_in_pieces(nan_as_null(passing))
         .groupBy("source_month", week_start().alias("week"), rate_category().alias("rate_category"))
         .agg(F.expr("count(*) AS kept"))
         .groupBy("source_month")

@@ -54,3 +54,9 @@ def test_a_small_first_file_does_not_limit_the_tasks_of_later_ones(spark, growin
     ledger = QUERIES["resumable_month_load"](spark, growing_dir)
     assert sorted(values(ledger, "table_rows", "duplicates")) == [(1, 0), (201, 1), (401, 0)]
     assert max(appended_per_task) < 40
+
+
+def test_files_are_tried_in_pieces(spark, growing_dir):
+    files = QUERIES["accept_month_files"](spark, growing_dir)
+    assert piece_counts(final_plan(files)) == [11]
+    assert sorted(values(files, "raw_rows", "kept_rows")) == [(1, 1), (200, 200), (201, 200)]

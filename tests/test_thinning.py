@@ -41,3 +41,9 @@ def test_a_filter_that_is_too_large_is_never_broadcast_and_keeps_every_match(spa
     kept = values(thinned, "id")
     assert set(range(0, 10_000, 10)) <= set(kept)
     assert len(set(kept)) == len(kept) < 3000
+
+
+def test_many_reversals_are_matched_without_shuffling_all_records(spark):
+    matched = match_reversals(frame(spark, [*TRIPS[5:], *({**trip, "total_amount": -10} for trip in TRIPS[:50])]))
+    assert_thinned_in_place(matched)
+    assert bag(matched, "cancelled", "unmatched") == {(1, 0): 45, (0, 1): 5}

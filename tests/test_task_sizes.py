@@ -56,6 +56,11 @@ def test_a_small_first_file_does_not_limit_the_tasks_of_later_ones(spark, growin
     assert max(appended_per_task) < 40
 
 
+def test_a_streamed_report_merges_large_batches_in_small_tasks(spark, growing_dir, appended_per_task):
+    assert sorted(values(QUERIES["stream_weekly_report"](spark, growing_dir), "total_services")) == [1, 200, 200]
+    assert max(appended_per_task) < 40
+
+
 def test_files_are_tried_in_pieces(spark, growing_dir):
     files = QUERIES["accept_month_files"](spark, growing_dir)
     assert piece_counts(final_plan(files)) == [11]

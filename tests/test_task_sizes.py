@@ -61,6 +61,11 @@ def test_a_streamed_report_merges_large_batches_in_small_tasks(spark, growing_di
     assert max(appended_per_task) < 40
 
 
+def test_streamed_trips_are_stored_once_by_small_tasks(spark, growing_dir, appended_per_task):
+    assert list(bag(QUERIES["stream_clean_trips"](spark, growing_dir)).values()) == [1] * 401
+    assert max(appended_per_task) < 40
+
+
 def test_files_are_tried_in_pieces(spark, growing_dir):
     files = QUERIES["accept_month_files"](spark, growing_dir)
     assert piece_counts(final_plan(files)) == [11]

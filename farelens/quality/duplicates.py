@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions.calendar import month_start, year_month
 from farelens.operators.cleaning import nan_as_null
+from farelens.operators.grouping import group_in_pieces
 from farelens.operators.joins import possible_matches
 from farelens.schema import ARCHIVE, RECORD, TRIP
 
@@ -29,7 +30,7 @@ def collisions(rows: DataFrame) -> DataFrame:
     their records are then compared, exactly and column by column.
     """
     records = nan_as_null(rows.select(*RECORD)).withColumn("trip", F.xxhash64(*TRIP))
-    repeated = records.groupBy("trip").count().where("count > 1").select("trip")
+    repeated = group_in_pieces(records, ["trip"], F.expr("count(*) AS copies")).where("copies > 1").select("trip")
     others = sorted(set(RECORD) - set(TRIP))
     # A column has several values if its extremes differ, or if it is null in only some variants.
     named_if_differing = ", ".join(

@@ -43,6 +43,12 @@ def test_a_filter_that_is_too_large_is_never_broadcast_and_keeps_every_match(spa
     assert len(set(kept)) == len(kept) < 3000
 
 
+def test_many_collisions_are_found_without_shuffling_all_records(spark):
+    found = collisions(frame(spark, [*TRIPS, *({**trip, "vendorid": 2} for trip in TRIPS[:50])]))
+    assert_thinned_in_place(found)
+    assert bag(found, "copies", "variants", "differing_columns") == {(2, 2, "vendorid"): 50}
+
+
 def test_many_reversals_are_matched_without_shuffling_all_records(spark):
     matched = match_reversals(frame(spark, [*TRIPS[5:], *({**trip, "total_amount": -10} for trip in TRIPS[:50])]))
     assert_thinned_in_place(matched)

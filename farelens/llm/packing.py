@@ -102,7 +102,8 @@ def pack_batches(
         piece = F.expr(f"substring(ids, first_token * {id_bytes} + 1, {max_length * id_bytes})")
         padded = F.rpad("ids", F.expr(f"int(padded_length * {id_bytes})"), F.lit(pad_id.to_bytes(id_bytes, "little")))
     key, ids = F.col(id_column).alias("doc_id"), F.coalesce(ids_column, empty).alias("ids")
-    numbered = stage(encoded.select(key, ids, F.monotonically_increasing_id().alias("row")), "token-lists")
+    # Ids seldom repeat in long runs, so only a codec that shortens frequent values makes them smaller.
+    numbered = stage(encoded.select(key, ids, F.monotonically_increasing_id().alias("row")), "token-lists", "zstd")
     # Row numbers depend on the partitioning, so they may only decide between rows that are otherwise equal.
     totals = numbered.selectExpr("doc_id", "xxhash64(ids) AS content", "row", f"bigint({total}) AS total")
     plan = _plan(totals, max_length, buckets, token_budget, seed).drop("doc_id")

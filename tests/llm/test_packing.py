@@ -98,3 +98,14 @@ def test_filled_batches_follow_the_plan_under_any_partitioning(spark):
     assert sorted(first.collect()) == sorted(second.collect())
     plan = packing.batch_by_length(encoded, F.size("ids"), **shape).drop("part")
     assert bag(first.select("*", F.inline("sequences")), *plan.columns) == bag(plan)
+
+
+def test_stored_ids_take_less_disk_than_their_plain_bytes(spark, tmp_path):
+    # Made-up ids, whose frequencies fall with their rank as those of words do.
+    ids = (49_000 ** np.random.default_rng(0).random((400, 1000))).astype("<u2")
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    encoded = session.createDataFrame([(key, row.tobytes()) for key, row in enumerate(ids)], "doc_id long, ids binary")
+    packing.pack_batches(encoded, pad_id=0, id_bytes=2)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("*token-lists*/*.parquet")) < 0.85 * ids.nbytes

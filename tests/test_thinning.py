@@ -43,6 +43,13 @@ def test_a_filter_that_is_too_large_is_never_broadcast_and_keeps_every_match(spa
     assert len(set(kept)) == len(kept) < 3000
 
 
+def test_a_reissue_does_not_multiply_the_changed_trips(spark):
+    archive = frame(spark, [*TRIPS, *({**trip, "source_month": "2022-03"} for trip in TRIPS[:10])])
+    changes = reissue._changed_trips(archive, frame(spark, [record(total_amount=7)]), DEFAULT_RULES)
+    assert_thinned_in_place(changes)
+    assert bag(changes, "in_old", "in_new") == {(True, False): 50, (False, True): 1}
+
+
 def test_many_collisions_are_found_without_shuffling_all_records(spark):
     found = collisions(frame(spark, [*TRIPS, *({**trip, "vendorid": 2} for trip in TRIPS[:50])]))
     assert_thinned_in_place(found)

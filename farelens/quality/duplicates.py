@@ -13,11 +13,12 @@ from farelens.schema import ARCHIVE, RECORD, TRIP
 def distinct_records(archive: DataFrame) -> DataFrame:
     """Each different record once, uncleaned, with its number of copies and the first and last file it is in."""
     # Extremes of dates can be kept in a hash table, whereas those of texts would make Spark sort every row.
-    records = (
-        nan_as_null(archive.select(*ARCHIVE))
-        .withColumn("file", month_start("source_month"))
-        .groupBy(*RECORD)
-        .agg(F.expr("count(*) AS copies"), F.expr("min(file) AS first_file"), F.expr("max(file) AS last_file"))
+    records = group_in_pieces(
+        nan_as_null(archive.select(*ARCHIVE)).withColumn("file", month_start("source_month")),
+        list(RECORD),
+        F.expr("count(*) AS copies"),
+        F.expr("min(file) AS first_file"),
+        F.expr("max(file) AS last_file"),
     )
     labels = {"first_source_month": year_month("first_file"), "last_source_month": year_month("last_file")}
     return records.withColumns(labels).drop("first_file", "last_file")

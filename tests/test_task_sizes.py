@@ -70,3 +70,10 @@ def test_files_are_tried_in_pieces(spark, growing_dir):
     files = QUERIES["accept_month_files"](spark, growing_dir)
     assert piece_counts(final_plan(files)) == [11]
     assert sorted(values(files, "raw_rows", "kept_rows")) == [(1, 1), (200, 200), (201, 200)]
+
+
+def test_records_are_shuffled_once_and_gathered_only_afterwards(spark, growing_dir):
+    records = QUERIES["dedupe_trips"](spark, growing_dir)
+    _, before_shuffle = final_plan(records).split("Exchange")
+    assert piece_counts(before_shuffle) == [11] and "Aggregate" not in before_shuffle
+    assert bag(records, "copies") == {1: 400, 2: 1}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farelens.config import CleaningRules, Period
 from farelens.functions.trip import trip_seconds, trip_speed
+from farelens.operators.grouping import distinct_in_pieces
 from farelens.schema import DROPOFF, PICKUP, RECORD, TRIP
 from farelens.sources.tables import conform
 
@@ -105,4 +106,4 @@ def clean_trips(rows: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def valid_records(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     """One row per valid record, for work that needs zones, vendors or single charges."""
-    return plausible_rows(conform(rows, RECORD), rules).distinct()
+    return distinct_in_pieces(plausible_rows(conform(rows, RECORD), rules))

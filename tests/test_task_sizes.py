@@ -77,3 +77,9 @@ def test_records_are_shuffled_once_and_gathered_only_afterwards(spark, growing_d
     _, before_shuffle = final_plan(records).split("Exchange")
     assert piece_counts(before_shuffle) == [11] and "Aggregate" not in before_shuffle
     assert bag(records, "copies") == {1: 400, 2: 1}
+
+
+def test_rate_categories_are_imputed_in_pieces(spark, growing_dir):
+    imputed = QUERIES["impute_rate_category"](spark, growing_dir)
+    assert piece_counts(final_plan(imputed)) == [11]
+    assert bag(imputed, "predicted_category") == {"regular": 200}

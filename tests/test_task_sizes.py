@@ -83,3 +83,9 @@ def test_rate_categories_are_imputed_in_pieces(spark, growing_dir):
     imputed = QUERIES["impute_rate_category"](spark, growing_dir)
     assert piece_counts(final_plan(imputed)) == [11]
     assert bag(imputed, "predicted_category") == {"regular": 200}
+
+
+def test_durations_are_predicted_in_pieces(spark, growing_dir):
+    predicted = QUERIES["predict_trip_duration"](spark, growing_dir)
+    assert piece_counts(final_plan(predicted)) == [11]
+    assert sorted(values(predicted, "trip_time_in_seconds")) == list(range(100, 300))

@@ -99,11 +99,15 @@ class TripStore:
         Only months that hold such a trip are rewritten. ``trips`` is read several times.
         """
         table, unwanted = self.table, _keyed(trips)
-        months, is_open = file_labels(unwanted, "year_month"), F.col("batch").startswith(batch_prefix)
+        size, months = unwanted.selectExpr("count(*)", "collect_set(year_month)").first()
+        is_open = F.col("batch").startswith(batch_prefix)
+        # Without a hint, Spark judges the trips by their compressed files and may gather them on the driver.
+        method = "shuffle_hash" if size <= table.buckets * _MAX_HASHED_TRIPS else "merge"
         with table.read_bucketed(months) as stored:
-            doomed = materialize(_match(unwanted, stored.where(is_open), "semi"))
+            doomed = materialize(_match(stored.where(is_open), unwanted.hint(method), "semi"))
             for month in file_labels(doomed, "year_month"):
-                table.rewrite(month, _match(stored.where(F.col("year_month") == month), doomed, "anti"))
+                in_month = F.col("year_month") == month
+                table.rewrite(month, _match(stored.where(in_month), doomed.where(in_month).hint(method), "anti"))
         for batch in self.summarised_batches():
             if months and batch.startswith(batch_prefix):
                 self._renew_summary(batch, months)

@@ -17,6 +17,7 @@ from farelens.schema import PICKUP, TRIP
 from farelens.sources.bucketed_table import BucketedTable
 from farelens.sources.monthly_files import store_months
 from farelens.sources.tables import read_table
+from farelens.sources.workspace import materialize
 from tests.builders import bag, frame, record, write_file
 
 QUERIES = all_queries()
@@ -105,6 +106,34 @@ def test_a_merge_reads_its_batch_once_and_never_shuffles_the_store(
     assert bag(store.trips(), "batch", "total_amount") == {("first", 10): 2, ("second", 7): 1}
 
 
+@pytest.mark.parametrize("fits_in_memory", [True, False])
+def test_a_retraction_passes_no_trips_through_the_driver(spark, tmp_path, monkeypatch, executed_plan, fits_in_memory):
+    if not fits_in_memory:
+        monkeypatch.setattr(trip_store, "_MAX_HASHED_TRIPS", 0)
+    store, rewrite, plans = TripStore(spark, str(tmp_path / "store"), DEFAULT_RULES), BucketedTable.rewrite, []
+    withdrawn, late = [record("2022-01-05"), record(ratecodeid=None)], record(total_amount=7)
+    store.merge(frame(spark, [*withdrawn, record(total_amount=8)]), "archive")
+    store.merge(frame(spark, [late]), "late")
+    write_file(tmp_path / "unwanted.parquet", [*withdrawn, *withdrawn, late, record("2022-03-05")])
+
+    def explain_and_materialize(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    def explain_and_rewrite(table, month, rows):
+        plans.append(executed_plan(rows))
+        rewrite(table, month, rows)
+
+    monkeypatch.setattr(trip_store, "materialize", explain_and_materialize)
+    monkeypatch.setattr(BucketedTable, "rewrite", explain_and_rewrite)
+    store.retract(spark.read.parquet(str(tmp_path / "unwanted.parquet")), "archive")
+    assert bag(store.trips(), "batch", "total_amount") == {("archive", 8): 1, ("late", 7): 1}
+    assert len(plans) == 3
+    for plan in plans:
+        assert "Broadcast" not in plan and "Bucketed: true" in plan
+        assert ("Sort" not in plan) == fits_in_memory
+
+
 @pytest.mark.parametrize("name", ["duplicate_collisions", "match_reversals", "monthly_report_net"])
 def test_raw_rows_are_counted_or_salted_before_any_shuffle(unbroadcast, awkward_dir, executed_plan, name):
     plan = executed_plan(QUERIES[name](unbroadcast, awkward_dir))

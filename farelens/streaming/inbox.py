@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelens.schema import Columns
+from farelens.session import tuned
 from farelens.sources import filesystem, mixed_files
 from farelens.sources.tables import conform, file_labels
 from farelens.sources.workspace import temporary_path
@@ -21,6 +22,8 @@ FILES_PER_BATCH = 1000
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _BATCHES_PER_RUN = 2
+# With one open file at a time, a task would first hold all that it reads, to sort it by file.
+_SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 64}
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,7 @@ def replay(table: DataFrame, file_column: str, columns: Columns, job: Callable[[
     with temporary_path(spark, "inbox") as inbox:
         for wave, arriving in (("newer", labels[middle:]), ("older", labels[:middle])):
             files = conform(table.where(F.col(file_column).isin(arriving)), {**columns, file_column: "string"})
-            files.write.parquet(f"{inbox}/{wave}", partitionBy=file_column)
+            with tuned(spark, _SEVERAL_OPEN_FILES):
+                files.write.parquet(f"{inbox}/{wave}", partitionBy=file_column)
             arrived = len(filesystem.glob(spark, f"{inbox}/{wave}/*/part-*"))
             job(Inbox(spark, inbox, max(1, ceil(arrived / _BATCHES_PER_RUN)))).awaitTermination()

@@ -1,11 +1,15 @@
 """Jobs whose number of tasks follows their input, so that no task's memory does."""
 
+from collections.abc import Iterator
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farelens.catalog import all_queries
 from farelens.operators import grouping
 from farelens.plans import trip_store
+from farelens.schema import TRIP, ddl
 from farelens.sources.bucketed_table import BucketedTable
 from tests.builders import NAN, bag, frame, record, values, write_file
 from tests.plans import final_plan, piece_counts
@@ -40,6 +44,23 @@ def appended_per_task(monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def replay_plans(spark, tmp_path, monkeypatch) -> Iterator[list[str]]:
+    """How Spark plans the writes that lay a table out as arriving files. Only one to a table can be explained."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, **options):
+        if options.get("partitionBy") == "source_month":
+            plans.append(spark.sql("EXPLAIN INSERT INTO arrivals TABLE {rows}", rows=writer._df).first()[0])
+        write(writer, path, **options)
+
+    layout = f"PARTITIONED BY (source_month string) LOCATION '{tmp_path}/arrivals'"
+    spark.sql(f"CREATE TABLE arrivals ({ddl(TRIP)}) USING parquet {layout}")
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    yield plans
+    spark.sql("DROP TABLE arrivals")
+
+
 def test_frequent_and_rare_keys_are_both_grouped_exactly(spark):
     keys = [(None, None)] * 100 + [("a", 0.0), ("a", -0.0), ("a", NAN), ("a", NAN)] + [("b", n) for n in range(50)]
     rows = frame(spark, keys, {"key": "string", "value": "double"})
@@ -61,6 +82,13 @@ def test_a_streamed_report_merges_large_batches_in_small_tasks(spark, growing_di
     assert max(appended_per_task) < 40
 
 
+def test_a_streamed_report_gets_its_files_without_a_sort_of_the_table(spark, growing_dir, replay_plans):
+    settings = spark.conf.getAll
+    assert sorted(values(QUERIES["stream_weekly_report"](spark, growing_dir), "total_services")) == [1, 200, 200]
+    assert [("WriteFiles" in plan, "Sort" in plan) for plan in replay_plans] == [(True, False)] * 2
+    assert spark.conf.getAll == settings
+
+
 def test_streamed_trips_are_stored_once_by_small_tasks(spark, growing_dir, appended_per_task):
     assert list(bag(QUERIES["stream_clean_trips"](spark, growing_dir)).values()) == [1] * 401
     assert max(appended_per_task) < 40

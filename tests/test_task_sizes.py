@@ -94,6 +94,14 @@ def test_streamed_trips_are_stored_once_by_small_tasks(spark, growing_dir, appen
     assert max(appended_per_task) < 40
 
 
+def test_a_task_may_replay_more_files_than_it_keeps_open(spark, tmp_path, replay_plans):
+    months = [f"{year}-{month:02d}" for year in range(2012, 2023) for month in range(1, 13)]
+    trips = [record(seconds=100 + number % 200, source_month=month) for number, month in enumerate(months * 2)]
+    write_file(tmp_path / "trips.parquet", trips)
+    assert list(bag(QUERIES["stream_clean_trips"](spark, str(tmp_path))).values()) == [1] * 200
+    assert [("WriteFiles" in plan, "Sort" in plan) for plan in replay_plans] == [(True, False)] * 2
+
+
 def test_files_are_tried_in_pieces(spark, growing_dir):
     files = QUERIES["accept_month_files"](spark, growing_dir)
     assert piece_counts(final_plan(files)) == [11]

@@ -15,6 +15,7 @@ from farelens.operators.cleaning import plausible_trips
 from farelens.operators.grouping import distinct_in_pieces
 from farelens.reports.summary import DAILY_SUMMARY, daily_summary
 from farelens.schema import DROPOFF, TRIP
+from farelens.session import tuned
 from farelens.sources import filesystem
 from farelens.sources.bucketed_table import BucketedTable, MonthFiles
 from farelens.sources.tables import file_labels, read_stored, replace_table
@@ -30,6 +31,8 @@ _MAX_HASHED_TRIPS = 1_000_000
 _TRIPS_PER_PIECE = 500_000
 # Each piece of a bucket adds a file to every month that it touches.
 _MAX_PIECES_PER_BUCKET = 1024
+# To deal rows into over 200 pieces, a task holds all that it reads. This much Parquet is about a million trips.
+_BYTES_PER_READ = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,8 @@ class TripStore:
         Months that they don't touch aren't read, nor row groups whose drop-offs all lie before or after theirs.
         """
         check_batch_name(batch)
-        with temporary_path(self.spark, "batch") as scratch:
+        small_reads = {"spark.sql.files.maxPartitionBytes": _BYTES_PER_READ}
+        with tuned(rows.sparkSession, small_reads), temporary_path(self.spark, "batch") as scratch:
             clean = distinct_in_pieces(plausible_trips(rows, self.rules))
             incoming = replace_table(_keyed(clean), scratch, "trips")
             extremes = (f"string({end}({DROPOFF}))" for end in ("min", "max"))

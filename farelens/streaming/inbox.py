@@ -24,6 +24,8 @@ _FILE_LISTING = "path string, modificationTime timestamp, length long, content b
 _BATCHES_PER_RUN = 2
 # With one open file at a time, a task would first hold all that it reads, to sort it by file.
 _SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 64}
+# Each open file holds a row group in memory, and tasks that read the file cannot share one.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,8 @@ def replay(table: DataFrame, file_column: str, columns: Columns, job: Callable[[
     with temporary_path(spark, "inbox") as inbox:
         for wave, arriving in (("newer", labels[middle:]), ("older", labels[:middle])):
             files = conform(table.where(F.col(file_column).isin(arriving)), {**columns, file_column: "string"})
+            writer = files.write.option("parquet.block.size", _ROW_GROUP_BYTES)
             with tuned(spark, _SEVERAL_OPEN_FILES):
-                files.write.parquet(f"{inbox}/{wave}", partitionBy=file_column)
+                writer.parquet(f"{inbox}/{wave}", partitionBy=file_column)
             arrived = len(filesystem.glob(spark, f"{inbox}/{wave}/*/part-*"))
             job(Inbox(spark, inbox, max(1, ceil(arrived / _BATCHES_PER_RUN)))).awaitTermination()

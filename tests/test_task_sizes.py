@@ -11,6 +11,7 @@ from farelens.operators import grouping
 from farelens.plans import trip_store
 from farelens.schema import TRIP, ddl
 from farelens.sources.bucketed_table import BucketedTable
+from farelens.streaming import inbox
 from tests.builders import NAN, bag, frame, record, values, write_file
 from tests.plans import final_plan, piece_counts
 
@@ -94,6 +95,23 @@ def test_streamed_trips_are_stored_once_by_small_tasks(spark, growing_dir, appen
     assert max(appended_per_task) < 40
 
 
+def test_a_large_arriving_file_is_read_by_many_small_tasks(spark, tmp_path, monkeypatch):
+    read_per_task, clean = [], trip_store.plausible_trips
+
+    def measure_and_clean(rows, rules):
+        read_per_task.extend(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return clean(rows, rules)
+
+    monkeypatch.setattr(trip_store, "plausible_trips", measure_and_clean)
+    monkeypatch.setattr(trip_store, "_BYTES_PER_READ", 4000)
+    monkeypatch.setattr(inbox, "_ROW_GROUP_BYTES", 1000)
+    write_file(tmp_path / "trips.parquet", [record(seconds=100 + number % 100) for number in range(3000)])
+    settings = spark.conf.getAll
+    assert list(bag(QUERIES["stream_clean_trips"](spark, str(tmp_path))).values()) == [1] * 100
+    assert sum(read_per_task) == 3000 and max(read_per_task) <= 600
+    assert spark.conf.getAll == settings
+
+
 def test_a_task_may_replay_more_files_than_it_keeps_open(spark, tmp_path, replay_plans):
     months = [f"{year}-{month:02d}" for year in range(2012, 2023) for month in range(1, 13)]
     trips = [record(seconds=100 + number % 200, source_month=month) for number, month in enumerate(months * 2)]

@@ -12,6 +12,10 @@ from farelens.sources.tables import read_stored, replace_table
 
 INGESTED: Columns = {mixed_files.SOURCE_FILE: "string", **TRIP}
 
+# Keeping the least and the greatest path means comparing every row's long path twice, to its last byte.
+# Readers can still skip row groups by their dictionary of paths.
+_NO_PATH_STATISTICS = {f"parquet.column.statistics.enabled#{mixed_files.SOURCE_FILE}": "false"}
+
 
 def ingest_folder(spark: SparkSession, source: str, folder: str) -> None:
     """Load every file under ``source``, in place of what an earlier load of a whole folder stored."""
@@ -23,7 +27,7 @@ def ingest_files(spark: SparkSession, paths: Sequence[str], folder: str, batch:
     check_batch_name(batch)
     rows, refusals = mixed_files.read_files(spark, paths, INGESTED, required=TRIP)
     mixed_files.store_refusals(spark, refusals, folder, batch)
-    replace_table(rows, f"{folder}/loaded", f"batch={batch}")
+    replace_table(rows, f"{folder}/loaded", f"batch={batch}", options=_NO_PATH_STATISTICS)
 
 
 def read_outcome(spark: SparkSession, folder: str) -> DataFrame:

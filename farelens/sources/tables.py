@@ -31,10 +31,15 @@ def read_stored(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
 
 
-def replace_table(rows: DataFrame, folder: str, name: str, partition: str | None = None) -> DataFrame:
-    """Store ``rows`` as the table ``name`` in ``folder``, in place of an earlier one, and read it back."""
-    path = f"{folder}/{name}"
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition)
+def replace_table(
+    rows: DataFrame, folder: str, name: str, partition: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store ``rows`` as the table ``name`` in ``folder``, in place of an earlier one, and read it back.
+
+    ``options`` go to the Parquet writer.
+    """
+    path, writer = f"{folder}/{name}", rows.write.options(**(options or {}))
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition)
     return read_stored(rows.sparkSession, path, dict(rows.dtypes))
 
 
